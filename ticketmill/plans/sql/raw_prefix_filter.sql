@@ -1,0 +1,4 @@
+SELECT object_key, strlen(content) AS size_bytes
+FROM upload_files
+WHERE starts_with(object_key, 'raw/')
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1

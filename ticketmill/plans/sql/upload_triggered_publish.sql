@@ -1,0 +1,2 @@
+SELECT * FROM {{raw_zone_processed}}
+WHERE object_key IN (SELECT decoded_key FROM {{notification_records}} WHERE action = 'process')
