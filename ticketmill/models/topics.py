@@ -1,40 +1,52 @@
-"""Recurring themes in the customers' messages, found by latent Dirichlet allocation."""
+"""Recurring themes in the customers' messages: k-means over their words, weighted by rarity.
 
+Words that mostly occur under one issue type are left out, so that the themes cut across the given types
+instead of finding them again.
+"""
+
+import math
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import words
 from ticketmill.models.base import NothingToLearn
-from ticketmill.workspace import stage
+from ticketmill.workspace import Staged, stage
 
 VOCABULARY_SIZE = 5000
 
 # A word can mark a theme if it is in at least the first and at most the second share of the messages.
-WORD_SHARES = (0.001, 0.5)
+WORD_SHARES = (0.002, 0.5)
+
+# A word belongs to an issue type if the type has this much more of its messages than the largest type has of all.
+TYPE_SURPLUS = 0.25
 
-_WORDS_PER_NAME = 6
+_WORDS_PER_NAME = 5
 
 
 @dataclass(frozen=True)
 class Themes:
-    """A fitted topic model. Its size depends on the vocabulary, never on the number of messages."""
+    """The fitted themes. Their size depends on the vocabulary, never on the number of messages."""
 
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, tickets: DataFrame, themes: int = 16, seed: int = 0) -> Self:
-        messages = stage(_with_words(tickets).select("words").where(F.size("words") > 0))
-        counter = CountVectorizerModel.from_vocabulary(_vocabulary(messages.rows, messages.count), "words", "features")
-        counts = stage(counter.transform(messages.rows).select("features")).rows
-        lda = LDA(k=themes, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
-        return cls(PipelineModel([counter, lda.fit(counts)]))
+    def fit(cls, standardized: DataFrame, themes: int = 20, seed: int = 0) -> Self:
+        messages = stage(_with_words(standardized).select("issue_type", "words"))
+        rarity = _vocabulary(messages)
+        vectorizer = [
+            CountVectorizerModel.from_vocabulary(list(rarity), "words", "counts"),
+            ElementwiseProduct(scalingVec=Vectors.dense(list(rarity.values())), inputCol="counts", outputCol="weighted"),
+            Normalizer(inputCol="weighted", outputCol="features"),
+        ]
+        vectors = stage(PipelineModel(vectorizer).transform(messages.rows).select("features")).rows
+        return cls(PipelineModel([*vectorizer, KMeans(k=themes, maxIter=15, seed=seed).fit(vectors)]))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -44,25 +56,18 @@ class Themes:
         self.pipeline.save(path)
 
     def names(self) -> list[str]:
-        """Each theme's most likely words."""
-        counter, lda = self.pipeline.stages
-        vocabulary = counter.vocabulary
-        described = sorted(lda.describeTopics(_WORDS_PER_NAME).collect())
-        return [" ".join(vocabulary[index] for index in theme.termIndices) for theme in described]
+        """Each theme's weightiest words."""
+        vocabulary, centres = self.pipeline.stages[0].vocabulary, self.pipeline.stages[-1].clusterCenters()
+        return [
+            " ".join(vocabulary[index] for index in (-centre).argsort()[:_WORDS_PER_NAME] if centre[index] > 0)
+            for centre in centres
+        ]
 
     def assign(self, tickets: DataFrame) -> DataFrame:
-        """Add each ticket's main theme: `topic_no`, `topic_words`, and its `topic_share` of the message.
-
-        All three are null for a message without a known word.
-        """
-        mixed = self.pipeline.transform(_with_words(tickets)).withColumn("shares", vector_to_array("topicDistribution"))
-        share = F.nullif(F.array_max("shares"), F.lit(0.0))
-        number = (F.array_position("shares", share) - 1).cast("int")
-        return mixed.select(
-            *tickets.columns,
-            number.alias("topic_no"),
-            F.get(F.lit(self.names()), number).alias("topic_words"),
-            share.alias("topic_share"),
+        """Add each ticket's nearest theme as `topic_no` and `topic_words`; both are null without words."""
+        number = F.when(F.size("words") > 0, F.col("prediction"))
+        return self.pipeline.transform(_with_words(tickets)).select(
+            *tickets.columns, number.alias("topic_no"), F.get(F.lit(self.names()), number).alias("topic_words")
         )
 
 
@@ -70,12 +75,19 @@ def _with_words(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("words", F.array_distinct(words(F.coalesce("initial_message", F.lit("")))))
 
 
-def _vocabulary(messages: DataFrame, count: int) -> list[str]:
-    rarest, commonest = (share * count for share in WORD_SHARES)
+def _vocabulary(messages: Staged) -> dict[str, float]:
+    """The most frequent words that can mark a theme, each with the logarithm of its rarity."""
+    (largest_type,) = messages.rows.groupBy("issue_type").count().agg(F.max("count")).first()
+    per_type = messages.rows.select("issue_type", F.explode("words").alias("word")).groupBy("word", "issue_type").count()
+    per_word = per_type.groupBy("word").agg(F.sum("count").alias("messages"), F.max("count").alias("in_one_type"))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    frequencies = messages.select(F.explode("words").alias("word")).groupBy("word").count()
-    useful = frequencies.where(F.col("count").between(rarest, commonest) & ~F.array_contains(stop_words, F.col("word")))
-    vocabulary = [row.word for row in useful.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-    if not vocabulary:
+    useful = per_word.where(
+        F.col("messages").between(*(share * messages.count for share in WORD_SHARES))
+        & (F.col("in_one_type") / F.col("messages") < F.try_divide(F.lit(largest_type), F.lit(messages.count)) + TYPE_SURPLUS)
+        & (F.length("word") > 1)
+        & ~F.array_contains(stop_words, F.col("word"))
+    )
+    chosen = useful.orderBy(F.desc("messages"), "word").limit(VOCABULARY_SIZE).collect()
+    if not chosen:
         raise NothingToLearn("the messages have no words that could mark a theme")
-    return vocabulary
+    return {row.word: math.log(messages.count / row.messages) for row in chosen}

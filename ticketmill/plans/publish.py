@@ -9,6 +9,10 @@ from ticketmill.lake import Lake
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans.steps import step
 from ticketmill.sources import paths
+from ticketmill.sources.catalog import PROCESSED_TABLE_PREFIX
+
+# What Spark leaves in a plain folder after a finished batch write, and in the folder of a stream.
+_COMPLETE_FOLDER_MARKS = {"_SUCCESS", "_spark_metadata"}
 
 
 def publish(
@@ -53,6 +57,25 @@ def attach_raw(lake: Lake, name: str) -> DataFrame:
     return lake.catalog.register_raw(name, location, "parquet")
 
 
+def attach_all(lake: Lake) -> None:
+    """Give every table of the lake its catalog name.
+
+    A table that merges or appends have spread over several folders gets a view for this session only.
+    """
+    for name in paths.names_in(lake.spark, lake.path("parsed")):
+        if lake.table(name, "parsed").exists():
+            attach_raw(lake, name)
+    for name in paths.names_in(lake.spark, lake.path("processed")):
+        table = lake.table(name)
+        if (head := table.head()) is None:
+            if _COMPLETE_FOLDER_MARKS.intersection(paths.names_in(lake.spark, table.path)):
+                lake.catalog.register_processed(name, table.path)
+        elif list(head.folders.values()) == [None]:
+            attach(lake, name)
+        else:
+            table.read().createOrReplaceTempView(PROCESSED_TABLE_PREFIX + name)
+
+
 def run_gated_publish(
     lake: Lake,
     source: str,

@@ -94,6 +94,12 @@ def catalog_raw_files(lake: Lake, files: DataFrame, name: str = "uploads") -> Da
     return columns.rows.drop("column_no")
 
 
+def catalog_raw_folder(lake: Lake, prefix: str = RAW_PREFIX, name: str = "uploads") -> DataFrame:
+    """`catalog_raw_files` for everything under the prefix, subfolders included."""
+    refuse_own_output(prefix)
+    return catalog_raw_files(lake, read_objects(loadable(list_objects(lake.spark, lake.root, prefix)), lake.root), name)
+
+
 def restore_uploads(lake: Lake, uploads: DataFrame) -> int:
     """Put the newest upload of every key in an archive back into the store, and return how many there are."""
     return put_objects(current_uploads(uploads, prefix=""), lake.root)
