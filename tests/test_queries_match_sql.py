@@ -4,8 +4,8 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tests.compare import assert_matches_sql
-from ticketmill.cli import named_queries
 from ticketmill.duckdb_sql import duckdb_sql
+from ticketmill.registry import named_queries
 
 stated_queries = pytest.mark.parametrize(
     "query", [pytest.param(query, id=name) for name, query in named_queries().items() if duckdb_sql(query)]

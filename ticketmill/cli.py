@@ -1,11 +1,9 @@
 """Run the ticket jobs from the command line: `python -m ticketmill <command> --help`."""
 
 import argparse
-import importlib
-import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,7 @@ from ticketmill.functions.object_keys import RAW_PREFIX
 from ticketmill.lake import Lake
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans import adhoc, compaction, etl, history, merge, publish, raw_zone
+from ticketmill.registry import named_queries
 from ticketmill.rules import AS_CODED, CORRECTED
 from ticketmill.session import build_session
 from ticketmill.sources.catalog import DEFAULT_DATABASE
@@ -21,7 +20,6 @@ from ticketmill.sources.sinks import export_result
 from ticketmill.streaming import ingest
 
 _PRESETS = {"as-coded": AS_CODED, "corrected": CORRECTED}
-_QUERY_PACKAGES = ("operators", "plans", "quality", "reports", "messages", "streaming", "models")
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -35,17 +33,6 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the packages' `queries` modules."""
-    modules = (importlib.import_module(f"ticketmill.{package}.queries") for package in _QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, args.root, args.database)
 

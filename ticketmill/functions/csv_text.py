@@ -4,18 +4,19 @@ Spark's CSV reader binds one schema to all files by position, while every upload
 its own. These expressions keep a record as an array of fields, so that it can be bound by name.
 
 The dialect is RFC 4180: records end at LF or CRLF, and inside double quotes commas and line breaks
-are data and a doubled quote is one quote. Backslashes mean nothing. All quantifiers are possessive,
-so matching never backtracks and needs no stack, however long a field is.
+are data and a doubled quote is one quote. Backslashes mean nothing, nor does a quote inside an unquoted
+field. The patterns take whole runs of characters and never give any back, so they need no stack however
+long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = _QUOTED + r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_IN_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_FIELD = rf'"?((?<="){_IN_QUOTES}(?=",)|(?>[^,]*))"?,'
 
-# A record starts anywhere but at a leading byte-order mark, an empty line or the end of the text.
-_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A record starts anywhere but at a leading byte-order mark or a line end.
+_RECORD = rf'(?!\A﻿)(?:(?>[^"\r\n]+)|(?<![^,\n﻿])"{_IN_QUOTES}"|"|\r(?!\n))++'
 
 
 def records(content: Column) -> Column:
@@ -24,27 +25,26 @@ def records(content: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """A record's fields as written, with their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
+    """A record's fields without their enclosing quotes. Only those that are used need go through `unescape`."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text that one of the `fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_value(field: Column) -> Column:
-    """Like `unquote`, but an empty field, quoted or not, is null."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    """Like `unescape`, but an empty field, quoted or not, is null."""
+    return F.when(field != "", unescape(field))
 
 
 def header(content: Column) -> Column:
     """The lower-cased names in the first record; an empty array if there is no record."""
     first = F.regexp_extract(content, _RECORD, 0)
     names = F.transform(F.array_remove(F.array(first), ""), fields)
-    return F.transform(F.flatten(names), lambda name: F.lower(unquote(name)))
+    return F.transform(F.flatten(names), lambda name: F.lower(unescape(name)))
 
 
 def absent_from(names: Column, expected: tuple[str, ...]) -> Column:

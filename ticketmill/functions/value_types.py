@@ -22,6 +22,9 @@ _SPELLINGS = {
 }
 _BITS = {data_type: 1 << place for place, data_type in enumerate(_SPELLINGS)}
 
+# Every spelling starts with one of these, which settles most text without trying a pattern.
+_FIRST_CHARACTERS = "0123456789+-.NtTfF"
+
 
 def _spelled_as(text: Column, data_type: str) -> Column:
     return text.rlike(rf"\A(?:{_SPELLINGS[data_type]})\z")
@@ -49,7 +52,8 @@ def fitting_types(text: Column) -> Column:
     )
     time = F.when(_spelled_as(text, "date"), _mask("date", "timestamp")).otherwise(_mask("timestamp"))
     return (
-        F.when(_spelled_as(text, "double"), number)
+        F.when(~F.ascii(text).isin(*map(ord, _FIRST_CHARACTERS)), 0)
+        .when(_spelled_as(text, "double"), number)
         .when(on_real_day, time)
         .when(_spelled_as(text, "boolean"), _mask("boolean"))
         .when(text.isNotNull(), 0)

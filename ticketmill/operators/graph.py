@@ -28,11 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, members = stage(_undirected(links)).rows, None
     while members is None or not edges.isEmpty():
-        trees = _climb(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
-        hooked = trees.rows.select("node", "root")
-        members = hooked if members is None else stage(_move_to_root(members, "root", trees).unionByName(hooked)).rows
-        edges = stage(_undirected(_move_to_root(_move_to_root(edges, "a", trees), "b", trees))).rows
-    return members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
+        hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+        trees = _climb(hooks).select("node", "root")
+        moves = trees.select(F.col("node").alias("_from"), F.col("root").alias("_to"))
+        members = trees.rows if members is None else stage(_moved(members, "root", moves).union(trees.rows)).rows
+        edges = stage(_undirected(_moved(_moved(edges, "a", moves), "b", moves))).rows
+    return members.union(members.select(F.col("root").alias("node"), "root").distinct())
 
 
 def _climb(parents: DataFrame) -> Staged:
@@ -47,9 +48,9 @@ def _climb(parents: DataFrame) -> Staged:
         F.coalesce("next.done", F.lit(True)).alias("done"),
     )
     while not (climbing := state.rows.where("NOT done")).isEmpty():
-        pointers = state.rows.selectExpr("node AS root", "struct(root, depth, done) AS next")
-        for _ in range(_BROADCAST_HOPS if can_broadcast(state) else 1):
-            climbing = join_lookup(climbing, pointers, ["root"], "left", state).select("node", "parent", *jumped)
+        pointers = state.select(F.col("node").alias("root"), F.struct("root", "depth", "done").alias("next"))
+        for _ in range(_BROADCAST_HOPS if can_broadcast(pointers) else 1):
+            climbing = join_lookup(climbing, pointers, ["root"], "left").select("node", "parent", *jumped)
         state = stage(climbing.unionByName(state.rows.where("done")))
     return state
 
@@ -60,7 +61,7 @@ def _undirected(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _move_to_root(rows: DataFrame, column: str, trees: Staged) -> DataFrame:
-    roots = trees.rows.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    joined = join_lookup(rows, roots, [column], "left", trees)
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+def _moved(rows: DataFrame, column: str, moves: Staged) -> DataFrame:
+    """Replace the node in `column` with its root, where it has one."""
+    joined = join_lookup(rows.withColumn("_from", F.col(column)), moves, ["_from"], "left")
+    return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)

@@ -10,7 +10,7 @@ from ticketmill.operators.skew import hot_keys, shuffle_partitions
 from ticketmill.workspace import Staged, stage
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", part_of: Staged | None = None) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key, without overloading any task.
 
     The lookup is staged and measured first. Up to the session's broadcast threshold it is broadcast, and
@@ -18,18 +18,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
-        part_of: Staged rows from which `lookup` only selects, and whose size therefore bounds its own.
     """
-    if part_of is None:
-        part_of = stage(lookup)
-        lookup = part_of.rows
-    if can_broadcast(part_of):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    staged = lookup if isinstance(lookup, Staged) else stage(lookup)
+    if can_broadcast(staged):
+        return rows.join(F.broadcast(staged.rows), list(keys), how)
+    return salted_join(rows, staged.rows, keys, how)
 
 
 def can_broadcast(staged: Staged) -> bool:
-    return staged.fits(broadcast_limit(staged.rows.sparkSession))
+    limit = broadcast_limit(staged.rows.sparkSession)
+    return limit >= 0 and staged.memory_bytes <= limit
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -23,7 +23,7 @@ def rake(
     value, and every cell's `sample` must be positive.
     """
     start = stage(cells.withColumn("weight", F.lit(1.0)))
-    fit = _rake_in_one_task if start.fits(one_task_bytes) else _rake_with_joins
+    fit = _rake_in_one_task if start.memory_bytes <= one_task_bytes else _rake_with_joins
     return fit(start.rows, list(margins) * sweeps, sample, target)
 
 

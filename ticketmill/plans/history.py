@@ -47,6 +47,6 @@ def update_history(lake: Lake, updates: DataFrame, name: str = "ticket_history")
     if not history.exists():
         return history.replace(periods(log.read()))
     touched = stage(versions.select("ticket_id").distinct())
-    rebuilt = periods(join_lookup(log.read(), touched.rows, ["ticket_id"], "left_semi", touched))
-    untouched = join_lookup(history.read(), touched.rows, ["ticket_id"], "left_anti", touched)
+    rebuilt = periods(join_lookup(log.read(), touched, ["ticket_id"], "left_semi"))
+    untouched = join_lookup(history.read(), touched, ["ticket_id"], "left_anti")
     return history.replace(rebuilt.unionByName(untouched))

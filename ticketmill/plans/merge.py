@@ -41,13 +41,13 @@ def merge_updates(lake: Lake, updates: DataFrame, name: str = TABLE_NAME, rules:
 
     versions = _with_month(transform_tickets(updates, rules)).select(*stored.columns)
     winners = _newer_than_stored(newest_versions(versions), stored)
-    replaced_ids = winners.rows.select("ticket_id", F.lit(True).alias("replaced"))
-    marked = join_lookup(stored, replaced_ids, ["ticket_id"], "left", winners)
+    replaced_ids = winners.select("ticket_id", F.lit(True).alias("replaced"))
+    marked = join_lookup(stored, replaced_ids, ["ticket_id"], "left")
 
     # The calendar bounds the number of months, so the touched ones can be named in a partition filter.
     changes = stage(_month_changes(marked, winners.rows))
     if touched := [row[MONTH] for row in changes.rows.where("rewritten").collect()]:
-        kept = join_lookup(stored.where(F.col(MONTH).isin(touched)), replaced_ids, ["ticket_id"], "left_anti", winners)
+        kept = join_lookup(stored.where(F.col(MONTH).isin(touched)), replaced_ids, ["ticket_id"], "left_anti")
         table.replace_partitions(winners.rows.unionByName(kept), touched)
     return changes.rows
 

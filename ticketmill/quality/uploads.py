@@ -61,7 +61,7 @@ def find_bad_records(uploads: DataFrame) -> DataFrame:
         "object_key",
         field_count.alias("field_count"),
         "reason",
-        F.transform("fields", csv_text.unquote).alias("fields"),
+        F.transform("fields", csv_text.unescape).alias("fields"),
     )
 
 

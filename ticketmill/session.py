@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Always applied, because results or their layout depend on them.
 SETTINGS = {
     # Ticket times carry no zone and mean UTC; so do all days, hours and months in the reports.
     "spark.sql.session.timeZone": "UTC",
@@ -17,17 +18,35 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Applied unless the session has a value of its own.
+TUNING = {
+    # Ticket text compresses so well that a few megabytes of Parquet are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM never compiles a longer method, and projections over all ticket columns can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# What only a new session can be given.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that repeat their steps per batch or pass would otherwise compile the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session that was created elsewhere, and return it."""
-    for key, value in SETTINGS.items():
+    """Apply `SETTINGS` and `TUNING` to a session that was created elsewhere, and return it."""
+    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
+    for key, value in (SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("ticketmill").config(map=settings or {})
+    builder = SparkSession.builder.appName("ticketmill").config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -38,7 +38,7 @@ def rejected(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
-    """One row per record: `record_no` from 1 and its `fields`, still quoted. The header is record 0."""
+    """One row per record: `record_no` from 1 and its `fields`. The header is record 0."""
     records = files.select("*", F.posexplode(csv_text.records(F.col("content"))).alias("record_no", "record"))
     if not keep_header:
         records = records.where(F.col("record_no") > 0)
@@ -51,7 +51,7 @@ def split_named_records(files: DataFrame, names: list[str]) -> tuple[DataFrame,
     Names are looked up once per file; of repeated names the first wins. The text is null if the
     file lacks the column, the record is too short or the field is empty.
     """
-    places = F.transform(F.lit(names), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
     records = split_records(with_header(files).withColumn("places", places))
     texts = {name: csv_text.field_value(F.get("fields", F.col("places")[i])) for i, name in enumerate(names)}
     return records, texts

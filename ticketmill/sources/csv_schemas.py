@@ -21,7 +21,7 @@ def _column_evidence(files: DataFrame, file_id: str) -> DataFrame:
     typed = cells.select(
         file_id,
         (F.col("place") + 1).alias("column_no"),
-        F.when(in_header, F.lower(csv_text.unquote(field))).alias("column_name"),
+        F.when(in_header, F.lower(csv_text.unescape(field))).alias("column_name"),
         F.when(~in_header, csv_text.field_value(field)).alias("text"),
     ).withColumn("types", fitting_types(F.col("text")))
     # Grouping by the name, rather than aggregating it, keeps this step a hash aggregation.

@@ -9,7 +9,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ticketmill.sources import paths
@@ -17,28 +17,25 @@ from ticketmill.sources import paths
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that were written to `folder` in working storage. They are measured only when asked."""
+    """Rows that lie in working storage, so that reading them again is cheap. They are measured only when asked."""
 
     rows: DataFrame
-    folder: str
 
     @cached_property
     def count(self) -> int:
         return self.rows.count()
 
-    @cached_property
-    def file_bytes(self) -> int:
-        return paths.total_bytes(self.rows.sparkSession, self.folder)
-
     @cached_property
     def memory_bytes(self) -> int:
-        """The size of the rows without compression."""
+        """The size of the rows without compression, which the size of their files says little about."""
         row = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in self.rows.schema)
         return self.rows.selectExpr(f"coalesce(sum({row}), 0)").first()[0]
 
-    def fits(self, limit: int) -> bool:
-        """Whether the rows take at most that many bytes in memory. Large files are not even read."""
-        return self.file_bytes <= limit and self.memory_bytes <= limit
+    def select(self, *columns: Column | str) -> "Staged":
+        return Staged(self.rows.select(*columns))
+
+    def where(self, condition: Column | str) -> "Staged":
+        return Staged(self.rows.where(condition))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,7 +62,7 @@ def stage(rows: DataFrame) -> Staged:
     rows.write.parquet(folder)
     file_system, location = paths.locate(spark, folder)
     file_system.deleteOnExit(location)
-    return Staged(spark.read.schema(rows.schema).parquet(folder), folder)
+    return Staged(spark.read.schema(rows.schema).parquet(folder))
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
