@@ -13,7 +13,7 @@ from urllib.parse import quote_plus
 import pyarrow.parquet as pq
 
 from tests import builders
-from ticketmill.schema import TICKET_COLUMNS, TICKET_SCHEMA, UPLOAD_SCHEMA
+from ticketmill.schema import MESSAGE_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
 
 _NAN, _INFINITY = float("nan"), float("inf")
 _CHOICES = {
@@ -128,9 +128,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     payloads = [*notified, *((payload, 0) for payload in _ODD_PAYLOADS), (json.dumps(notified[0][0]), 0)]
     tables = {
         "tickets": ([*tickets, *tickets[:60]], TICKET_SCHEMA),
-        "ticket_updates": ([*updates, *updates[:30]], builders.UPDATE_SCHEMA),
+        "ticket_updates": ([*updates, *updates[:30]], UPDATE_SCHEMA),
         "upload_files": (uploads, UPLOAD_SCHEMA),
-        "upload_events": ([builders.message(n, *payload) for n, payload in enumerate(payloads)], builders.MESSAGE_SCHEMA),
+        "upload_events": ([builders.message(n, *payload) for n, payload in enumerate(payloads)], MESSAGE_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(builders.arrow_table(rows, schema), folder / f"{name}.parquet")

@@ -10,25 +10,13 @@ from pyarrow import Table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
-from ticketmill.schema import TICKET_COLUMNS, TICKET_SCHEMA, UPLOAD_SCHEMA
+from ticketmill.schema import MESSAGE_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
 
 START = datetime(2025, 7, 1, tzinfo=UTC)
 
-UPDATE_SCHEMA = StructType(
-    [
-        StructField("update_id", LongType()),
-        StructField("exported_at", TimestampType()),
-        StructField("arrived_at", TimestampType()),
-        *TICKET_SCHEMA,
-    ]
-)
-MESSAGE_SCHEMA = StructType(
-    [StructField("event_id", LongType()), StructField("received_at", TimestampType()), StructField("payload", StringType())]
-)
-
 _PLAIN_TICKET = {
     "created_at": "2024-03-01T10:20:30",
     "priority": "low",
@@ -71,8 +59,8 @@ def message(event_id: int, payload: str, second: float = 0) -> dict:
 
 
 def notification(*keys: str, sequencer: str = "A") -> str:
-    records = [{"s3": {"bucket": {"name": "store"}, "object": {"key": key, "sequencer": sequencer}}} for key in keys]
-    return json.dumps({"Records": records})
+    objects = ({"bucket": {"name": "store"}, "object": {"key": key, "sequencer": sequencer}} for key in keys)
+    return json.dumps({"Records": [{"eventTime": START.isoformat(), "s3": named} for named in objects]})
 
 
 def csv_text(*rows: dict, columns=TICKET_COLUMNS, line_end: str = "\r\n") -> str:

@@ -3,24 +3,64 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.object_keys import RAW_PREFIX
 from ticketmill.lake import Lake
+from ticketmill.models.message_labels import IssueType, MessageSentiment
+from ticketmill.models.outcomes import BreachRisk, DetractorRisk, ResolutionHours
+from ticketmill.operators.cleaning import standardize
 from ticketmill.operators.transform import transform_tickets
-from ticketmill.plans import adhoc, compaction, etl, history, merge, publish, raw_zone
+from ticketmill.plans import adhoc, compaction, etl, history, merge, publish, raw_zone, star, validation
 from ticketmill.registry import named_queries
+from ticketmill.reports import customers, dashboards, resolution, satisfaction, service_levels, volume
 from ticketmill.rules import AS_CODED, CORRECTED
+from ticketmill.schema import MESSAGE_SCHEMA, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
 from ticketmill.session import build_session
 from ticketmill.sources.catalog import DEFAULT_DATABASE
 from ticketmill.sources.sinks import export_result
-from ticketmill.streaming import ingest
+from ticketmill.streaming import ingest, notifications, tickets
 
 _PRESETS = {"as-coded": AS_CODED, "corrected": CORRECTED}
 
+# Reports that need nothing but the processed table.
+_REPORTS = {
+    "breaches_by_plan": service_levels.breaches_by_plan,
+    "rolling_breaches": service_levels.rolling_breaches,
+    "risky_patterns": service_levels.risky_patterns,
+    "monthly_trend": volume.monthly_trend,
+    "weekly_heatmap": volume.weekly_heatmap,
+    "top_issues": volume.top_issues,
+    "percentiles": resolution.exact_percentiles,
+    "mean_sentiment": satisfaction.mean_sentiment,
+    "buckets_by_speed": satisfaction.buckets_by_speed,
+    "scorecard": customers.scorecard,
+    "cohorts": customers.cohorts,
+    "kpi_cube": dashboards.slicer_cube,
+    "customer_sketches": dashboards.customer_sketches,
+}
+
+# Each streaming job, and the schemas of the streams that it takes.
+_STREAMS = {
+    "hourly_kpis": (tickets.track_hourly_kpis, TICKET_SCHEMA),
+    "customer_episodes": (tickets.track_episodes, TICKET_SCHEMA),
+    "queue_counts": (tickets.track_queues, UPDATE_SCHEMA),
+    "breach_alerts": (tickets.track_breach_alerts, UPDATE_SCHEMA),
+    "load_requests": (notifications.track_load_requests, MESSAGE_SCHEMA),
+    "upload_notifications": (notifications.track_missed_uploads, UPLOAD_SCHEMA, MESSAGE_SCHEMA),
+}
+
+_MODELS = {
+    "breach_risk": BreachRisk,
+    "resolution_hours": ResolutionHours,
+    "detractor_risk": DetractorRisk,
+    "issue_type": IssueType,
+    "message_sentiment": MessageSentiment,
+}
+
 
 def _setting(text: str) -> tuple[str, object]:
     """`name=value`, where a value that is valid JSON keeps its type."""
@@ -55,6 +95,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the sound rows of a Parquet export, and quarantine and show the others."""
+    export = spark.read.parquet(args.source)
+    return validation.load_strictly(_lake(spark, args), export, rules=_PRESETS[args.rules]).quarantined
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Transform all CSV files in the raw zone and replace the flat snapshot."""
     return raw_zone.load_raw_zone(_lake(spark, args), args.prefix, rules=_PRESETS[args.rules]).processed
@@ -67,7 +113,8 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _notified(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Catalog and publish the files that a Parquet table of notifications names."""
-    load = raw_zone.publish_notified(_lake(spark, args), spark.read.parquet(args.source), args.prefix, rules=_PRESETS[args.rules])
+    messages = spark.read.parquet(args.source)
+    load = raw_zone.publish_notified(_lake(spark, args), messages, args.prefix, rules=_PRESETS[args.rules])
     return load.processed if load else None
 
 
@@ -104,12 +151,51 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return adhoc.run_sql(lake, args.text, dict(args.arg))
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compute a report from the published tickets, and publish it as a table of its name."""
+    lake = _lake(spark, args)
+    return publish.publish(lake, args.report, _REPORTS[args.report](publish.attach(lake, "tickets")))
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export the published tickets to the results zone as a fact table with dimensions."""
+    lake = _lake(spark, args)
+    return star.export_star(publish.attach(lake, "tickets"), lake.path("results", "star")).facts
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a live table up to date with the Parquet files that have arrived in a folder."""
+    job, *schemas = _STREAMS[args.job]
+    if len(args.folders) != len(schemas):
+        raise SystemExit(f"{args.job} reads {len(schemas)} folder(s), not {len(args.folders)}")
+    streams = (
+        spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+        for schema, folder in zip(schemas, args.folders)
+    )
+    return job(_lake(spark, args), *streams, every=args.every)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model on a Parquet export, and save it in a new folder."""
+    _MODELS[args.model].fit(standardize(spark.read.parquet(args.source))).save(args.model_folder)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a saved model to the tickets of a Parquet export."""
+    scored = _MODELS[args.model].load(args.model_folder).score(standardize(spark.read.parquet(args.source)))
+    return export_result(scored, args.save) if args.save else scored
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named report or job over a folder of input tables."""
     result = named_queries()[args.name](spark, args.data_dir)
     return export_result(result, args.save) if args.save else result
 
 
+def _one_of(choices: Iterable[str], metavar: str) -> dict:
+    return {"choices": sorted(choices), "metavar": metavar, "help": "one of: %(choices)s"}
+
+
 def _parser() -> argparse.ArgumentParser:
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     arguments = {
@@ -118,7 +204,12 @@ def _parser() -> argparse.ArgumentParser:
         "target": {"help": "the output folder, which is replaced"},
         "table": {"help": "the name of a table in the processed zone"},
         "text": {"help": "the SQL statement"},
-        "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "name": _one_of(named_queries(), "name"),
+        "report": _one_of(_REPORTS, "report"),
+        "job": _one_of(_STREAMS, "job"),
+        "model": _one_of(_MODELS, "model"),
+        "model_folder": {"help": "where the fitted model lies"},
+        "folders": {"nargs": "+", "help": "the folder to watch; for upload_notifications, uploads and notifications"},
         "data_dir": {"help": "the folder of input tables"},
         "--database": {"default": DEFAULT_DATABASE, "help": "the lake's catalog database"},
         "--rules": {"choices": _PRESETS, "default": "as-coded"},
@@ -128,12 +219,14 @@ def _parser() -> argparse.ArgumentParser:
         "--arg": {**settings, "help": "the value of a :name marker"},
         "--by-region": {"action": "store_true", "help": "store one folder per region"},
         "--append": {"action": "store_true", "help": "add the new files' rows instead of rebuilding the snapshot"},
+        "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds' or so"},
         "--save": {"metavar": "FOLDER", "help": "save the whole result as CSV below this folder"},
     }
     in_lake = ("root", "--database")
     commands = {
         "etl": (_etl, "source", "target", "--rules", "--format", "--option"),
         "publish": (_publish, *in_lake, "source", "--rules", "--format", "--option", "--by-region"),
+        "validate": (_validate, *in_lake, "source", "--rules"),
         "load": (_load, *in_lake, "--prefix", "--rules"),
         "catalog": (_catalog, *in_lake, "--prefix"),
         "notified": (_notified, *in_lake, "source", "--prefix", "--rules"),
@@ -143,6 +236,11 @@ def _parser() -> argparse.ArgumentParser:
         "history": (_history, *in_lake, "source"),
         "compact": (_compact, *in_lake, "table"),
         "sql": (_sql, *in_lake, "text", "--arg"),
+        "report": (_report, *in_lake, "report"),
+        "star": (_star, *in_lake),
+        "stream": (_stream, *in_lake, "job", "folders", "--every"),
+        "train": (_train, "model", "model_folder", "source"),
+        "score": (_score, "model", "model_folder", "source", "--save"),
         "query": (_query, "name", "data_dir", "--save"),
     }
     parser = argparse.ArgumentParser(prog="ticketmill", description="Support-ticket data jobs on Spark.")

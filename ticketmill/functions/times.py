@@ -16,6 +16,10 @@ _EXPORT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}
 # A longer duration ends after the year 9999, whenever it starts.
 _ENDLESS_HOURS = 10_000 * 366 * 24
 
+# With Monday as day 0, Unix time starts on a Thursday, and the first five days are worked.
+_EPOCH_WEEKDAY = 3
+_WORKDAYS = 5
+
 
 def parse_time(text: Column, fmt: str = CREATED_AT_FORMAT) -> Column:
     """The timestamp that `text` spells in exactly that format; null for anything else."""
@@ -40,3 +44,15 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def open_seconds(hours: Column) -> Column:
     """How long a ticket stays open, to the nearest second; null if it never closes."""
     return F.when((hours > 0) & (hours < _ENDLESS_HOURS), F.round(hours * SECONDS_PER_HOUR).cast("long"))
+
+
+def office_clock(second: Column, opens: int, closes: int) -> Column:
+    """The reading, at a Unix second, of a clock that runs only between those hours on Monday to Friday.
+
+    The difference of two readings is the number of office seconds between them, however far apart they are.
+    """
+    days = F.floor(second / SECONDS_PER_DAY) + _EPOCH_WEEKDAY
+    weekday, per_day = F.pmod(days, 7), (closes - opens) * SECONDS_PER_HOUR
+    since_opening = F.greatest(F.pmod(second, SECONDS_PER_DAY) - opens * SECONDS_PER_HOUR, F.lit(0))
+    today = F.when(weekday < _WORKDAYS, F.least(since_opening, F.lit(per_day))).otherwise(0)
+    return (F.floor(days / 7) * _WORKDAYS + F.least(weekday, F.lit(_WORKDAYS))) * per_day + today

@@ -13,6 +13,9 @@ from ticketmill.workspace import stage
 LABEL = "label"
 WEIGHT = "weight"
 
+# What says which ticket a prediction is for.
+IDENTITY = ("ticket_id", "created_at")
+
 
 class NothingToLearn(ValueError):
     """No ticket in the training data has what the model learns from."""
@@ -24,10 +27,12 @@ class TicketModel(ABC):
     Attributes:
         actual: The name of the true value in scored rows.
         predicted: The name of the prediction.
+        prior: What to predict while there is nothing to learn from.
     """
 
     actual: ClassVar[str]
     predicted: ClassVar[str]
+    prior: ClassVar[float | str]
 
     def __init__(self, pipeline: PipelineModel):
         self.pipeline = pipeline
@@ -73,7 +78,12 @@ class TicketModel(ABC):
         """Store the model in a folder that doesn't exist yet."""
         self.pipeline.save(path)
 
-    def score(self, tickets: DataFrame, keep: tuple[str, ...] = ("ticket_id", "created_at")) -> DataFrame:
+    def score(self, tickets: DataFrame, keep: tuple[str, ...] = IDENTITY) -> DataFrame:
         """One row per ticket: the `keep` columns, the true value if known, and the prediction."""
         scored = self.pipeline.transform(tickets.withColumns(self.inputs()))
         return scored.select(*keep, self.truth().alias(self.actual), self.outcome().alias(self.predicted))
+
+    @classmethod
+    def guess(cls, tickets: DataFrame, keep: tuple[str, ...] = IDENTITY) -> DataFrame:
+        """The rows of `score`, with the `prior` as every prediction."""
+        return tickets.select(*keep, cls.truth().alias(cls.actual), F.lit(cls.prior).alias(cls.predicted))

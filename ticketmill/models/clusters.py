@@ -36,7 +36,8 @@ def fit_clusters(habits: DataFrame, clusters: int = 5, seed: int = 0) -> Pipelin
     if not points.count:
         raise NothingToLearn("there are no customers to cluster")
     assembler = VectorAssembler(inputCols=list(HABITS), outputCol="features")
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", seed=seed)
+    # The block solver fails if there are fewer different points than clusters.
+    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", seed=seed, solver="row")
     return PipelineModel([assembler, kmeans.fit(assembler.transform(points.rows))])
 
 

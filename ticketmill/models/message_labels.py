@@ -40,6 +40,7 @@ class IssueType(_MessageModel):
 
     actual = "issue_type"
     predicted = "predicted_type"
+    prior = "Unknown"
 
     @classmethod
     def truth(cls) -> Column:
@@ -51,6 +52,7 @@ class MessageSentiment(_MessageModel):
 
     actual = "actual_score"
     predicted = "predicted_score"
+    prior = 0
 
     @classmethod
     def truth(cls) -> Column:

@@ -44,6 +44,7 @@ def _at_creation() -> dict[str, Column]:
 
 class _RiskModel(TicketModel):
     predicted = "risk"
+    prior = 0.5
 
     @classmethod
     def stages(cls) -> list:
@@ -94,6 +95,7 @@ class ResolutionHours(TicketModel):
 
     actual = "actual_hours"
     predicted = "predicted_hours"
+    prior = 24.0
 
     @classmethod
     def truth(cls) -> Column:

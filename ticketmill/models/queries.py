@@ -3,6 +3,7 @@
 Each learns from the earlier tickets, is saved in a scratch lake, and is applied to tickets it has not seen.
 """
 
+import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ticketmill.functions.tickets import sla_limit
 from ticketmill.functions.times import moment
 from ticketmill.lake import Lake
 from ticketmill.models import clusters
-from ticketmill.models.base import TicketModel
+from ticketmill.models.base import IDENTITY, NothingToLearn, TicketModel
 from ticketmill.models.forecast import forecast_volume
 from ticketmill.models.message_labels import IssueType, MessageSentiment
 from ticketmill.models.outcomes import BreachRisk, DetractorRisk, ResolutionHours
@@ -23,6 +24,8 @@ from ticketmill.workspace import stage
 
 TRAINING_END = datetime(2025, 1, 1, tzinfo=UTC)
 
+_log = logging.getLogger(__name__)
+
 
 def _is_early() -> Column:
     return F.col("created_at") < moment(TRAINING_END)
@@ -36,40 +39,44 @@ def _with_message(tickets: DataFrame) -> DataFrame:
     return tickets.where(F.isnotnull("initial_message"))
 
 
-def _trained(kind: type[TicketModel], tickets: DataFrame) -> TicketModel:
-    model = kind.fit(tickets.where(_is_early()))
+def _predictions(
+    kind: type[TicketModel], tickets: DataFrame, wanted: Column, keep: tuple[str, ...] = IDENTITY
+) -> DataFrame:
+    """Fit and save a model on the early tickets, and score the `wanted` ones."""
+    try:
+        model = kind.fit(tickets.where(_is_early()))
+    except NothingToLearn as reason:
+        _log.warning("%s; predicting %r for every ticket", reason, kind.prior)
+        return kind.guess(tickets.where(wanted), keep)
     model.save(Lake.scratch(tickets.sparkSession).path("models", kind.__name__))
-    return model
+    return model.score(tickets.where(wanted), keep)
 
 
 def breach_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a breach for each later ticket whose plan has a limit."""
     tickets = _dated_tickets(spark, data_dir).where(sla_limit().isNotNull())
-    return _trained(BreachRisk, tickets).score(tickets.where(~_is_early()), ("ticket_id", "created_at", "sla_plan"))
+    return _predictions(BreachRisk, tickets, ~_is_early(), (*IDENTITY, "sla_plan"))
 
 
 def resolution_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted hours of each later ticket."""
-    tickets = _dated_tickets(spark, data_dir)
-    return _trained(ResolutionHours, tickets).score(tickets.where(~_is_early()))
+    return _predictions(ResolutionHours, _dated_tickets(spark, data_dir), ~_is_early())
 
 
 def issue_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted issue type of each later ticket that has a message."""
-    tickets = _with_message(_dated_tickets(spark, data_dir))
-    return _trained(IssueType, tickets).score(tickets.where(~_is_early()))
+    return _predictions(IssueType, _with_message(_dated_tickets(spark, data_dir)), ~_is_early())
 
 
 def message_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sentiment of each later message, and of earlier ones for which none was recorded."""
     tickets = _with_message(_dated_tickets(spark, data_dir))
-    return _trained(MessageSentiment, tickets).score(tickets.where(~_is_early() | MessageSentiment.truth().isNull()))
+    return _predictions(MessageSentiment, tickets, ~_is_early() | MessageSentiment.truth().isNull())
 
 
 def detractor_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of an unhappy customer for each later ticket, and for earlier ones that were not rated."""
-    tickets = _dated_tickets(spark, data_dir)
-    return _trained(DetractorRisk, tickets).score(tickets.where(~_is_early() | DetractorRisk.truth().isNull()))
+    return _predictions(DetractorRisk, _dated_tickets(spark, data_dir), ~_is_early() | DetractorRisk.truth().isNull())
 
 
 def daily_volume_forecast(
@@ -82,7 +89,10 @@ def daily_volume_forecast(
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's habits and cluster. The five centres are stored as a table."""
     habits = stage(clusters.support_habits(read_table(spark, data_dir, "tickets"))).rows
-    model = clusters.fit_clusters(habits)
+    try:
+        model = clusters.fit_clusters(habits)
+    except NothingToLearn:
+        return habits.withColumn("cluster_no", F.lit(0))
     Lake.scratch(spark).table("customer_clusters", "models").replace(clusters.cluster_centres(spark, model))
     return clusters.assign_clusters(model, habits)
 
@@ -90,6 +100,11 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main theme of every ticket's message, beside the issue type that it was given."""
     tickets = read_standardized(spark, data_dir).select("ticket_id", "issue_type", "initial_message")
-    themes = Themes.fit(tickets)
+    try:
+        themes = Themes.fit(tickets)
+    except NothingToLearn as reason:
+        _log.warning("%s; no ticket gets a theme", reason)
+        no_theme = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
+        return tickets.drop("initial_message").withColumns(no_theme)
     themes.save(Lake.scratch(spark).path("models", "Themes"))
     return themes.assign(tickets).drop("initial_message")

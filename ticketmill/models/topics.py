@@ -46,7 +46,8 @@ class Themes:
             Normalizer(inputCol="weighted", outputCol="features"),
         ]
         vectors = stage(PipelineModel(vectorizer).transform(messages.rows).select("features")).rows
-        return cls(PipelineModel([*vectorizer, KMeans(k=themes, maxIter=15, seed=seed).fit(vectors)]))
+        kmeans = KMeans(k=themes, maxIter=15, seed=seed, solver="row")
+        return cls(PipelineModel([*vectorizer, kmeans.fit(vectors)]))
 
     @classmethod
     def load(cls, path: str) -> Self:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.lake import Lake
-from ticketmill.operators.joins import join_lookup
+from ticketmill.operators.joins import can_broadcast, join_lookup
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.operators.versions import newest_versions
 from ticketmill.rules import AS_CODED, Rules
 from ticketmill.schema import VERSION_ORDER
+from ticketmill.sources.sinks import group_for_folders
 from ticketmill.sources.snapshots import SnapshotTable
 from ticketmill.workspace import Staged, stage
 
@@ -48,7 +49,12 @@ def merge_updates(lake: Lake, updates: DataFrame, name: str = TABLE_NAME, rules:
     changes = stage(_month_changes(marked, winners.rows))
     if touched := [row[MONTH] for row in changes.rows.where("rewritten").collect()]:
         kept = join_lookup(stored.where(F.col(MONTH).isin(touched)), replaced_ids, ["ticket_id"], "left_anti")
-        table.replace_partitions(winners.rows.unionByName(kept), touched)
+        # After a broadcast join the kept rows still lie together by month, and only the new ones need a shuffle.
+        if can_broadcast(replaced_ids):
+            rewritten = group_for_folders(winners.rows, [MONTH]).unionByName(kept)
+        else:
+            rewritten = group_for_folders(winners.rows.unionByName(kept), [MONTH])
+        table.replace_partitions(rewritten, touched)
     return changes.rows
 
 

@@ -44,6 +44,11 @@ def upload_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def notification_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long raw uploads waited for the notification that starts their load."""
+    return uploads.notification_delays(read_table(spark, data_dir, "upload_events"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every raw ticket column."""
     return profiles.profile_columns(read_table(spark, data_dir, "tickets"))

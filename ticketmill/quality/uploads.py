@@ -141,3 +141,20 @@ def reconcile_notifications(uploads: DataFrame, messages: DataFrame, prefix: str
         .otherwise("ok")
     )
     return counts.withColumn("verdict", verdict)
+
+
+def notification_delays(messages: DataFrame, prefix: str = RAW_PREFIX, slow_seconds: int = 900) -> DataFrame:
+    """Per day, the writes under the prefix and how long each waited for its first notification."""
+    writes = (
+        notified_uploads(messages, prefix)
+        .dropna(subset=["sequencer", "written_at"])
+        .groupBy("object_key", "sequencer")
+        .agg(F.min("written_at").alias("written_at"), F.min("received_at").alias("received_at"))
+    )
+    delay = (F.unix_micros("received_at") - F.unix_micros("written_at")) / 1e6
+    return writes.groupBy(F.to_date("written_at").alias("written_day")).agg(
+        F.count("*").alias("writes"),
+        F.count_if(delay > slow_seconds).alias("slow_writes"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

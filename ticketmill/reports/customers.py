@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.tickets import rating, sound_hours, was_reopened
-from ticketmill.functions.times import SECONDS_PER_DAY, month_start, open_seconds
+from ticketmill.functions.tickets import lookup, rating, sla_limit, sound_hours, was_reopened
+from ticketmill.functions.times import SECONDS_PER_DAY, hours_between, month_start, open_seconds
 from ticketmill.operators.cleaning import dated
-from ticketmill.operators.windows import max_before, split_window, sum_before
+from ticketmill.operators.windows import max_before, min_after, split_window, sum_before
 from ticketmill.reports.service_levels import outcome_counts
+from ticketmill.rules import SLA_HOURS
 
 
 def with_customer(tickets: DataFrame) -> DataFrame:
@@ -64,6 +65,49 @@ def mark_repeat_contacts(processed: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def lasting_resolutions(processed: DataFrame, days: int = 7) -> DataFrame:
+    """Per product area and month, the resolved tickets, and those that `held`.
+
+    A resolution holds if the ticket isn't reopened and the customer files no later one about that area within `days`.
+    """
+    keys = ["customer_id", "product_area"]
+    contacts = (
+        processed.dropna(subset=[*keys, "created_at"])
+        .groupBy(*keys, "created_at")
+        .agg(
+            F.sum("is_resolved").alias("resolved"),
+            F.sum(F.when(was_reopened(), 0).otherwise(F.col("is_resolved"))).alias("not_reopened"),
+        )
+    )
+    followed = split_window(contacts, keys, ["created_at"], next_at=min_after("created_at"))
+    held = F.sum(F.when(hours_between("created_at", "next_at") <= days * 24, 0).otherwise(F.col("not_reopened")))
+    return followed.groupBy("product_area", month_start("created_at").alias("month_start")).agg(
+        F.sum("resolved").alias("resolved"), held.alias("held"), F.try_divide(held, F.sum("resolved")).alias("held_share")
+    )
+
+
+def plan_moves(processed: DataFrame) -> DataFrame:
+    """Per month and pair of plans with a limit: how often a customer's next ticket came under the other plan.
+
+    `after_breach` counts the moves whose last ticket under the old plan breached. Of several plans in one second,
+    the last in alphabetical order counts.
+    """
+    state = F.max(F.struct("created_at", "sla_plan", "sla_breached")).alias("state")
+    seen = dated(with_customer(processed)).where(sla_limit().isNotNull()).groupBy("customer_id", "created_at").agg(state)
+    moves = split_window(seen, ["customer_id"], ["created_at"], before=max_before("state")).select(
+        month_start("created_at").alias("month_start"),
+        F.col("before.sla_plan").alias("from_plan"),
+        F.col("state.sla_plan").alias("to_plan"),
+        "before.sla_breached",
+    )
+    old, new = F.col("from_plan"), F.col("to_plan")
+    return (
+        moves.where(old != new)
+        .groupBy("month_start", old, new, (lookup(new, SLA_HOURS) < lookup(old, SLA_HOURS)).alias("is_upgrade"))
+        .agg(F.count("*").alias("moves"), F.sum("sla_breached").alias("after_breach"))
+    )
+
+
 def cohorts(processed: DataFrame) -> DataFrame:
     """For the customers who started in each month, how many file tickets in each later month."""
     activity = dated(with_customer(processed)).groupBy("customer_id", month_start("created_at").alias("month")).count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.tickets import rating, timed_hours
 from ticketmill.functions.times import month_start
 from ticketmill.operators.cleaning import dated
+from ticketmill.operators.rollups import with_rollups
 from ticketmill.reports.customers import with_customer
 from ticketmill.reports.service_levels import outcome_counts
 
@@ -20,26 +21,32 @@ SKETCH_BITS = 14
 def slicer_cube(processed: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     """Key figures for every combination of the slicers. `rolled_up` has a bit set for each one left open.
 
-    Tickets are summed per customer and cell first, so the cube multiplies those sums and not the tickets,
-    and customers can still be counted exactly.
+    Sums are rolled up from the finest cells. Customers cannot be added up, so each one's distinct cells are
+    brought together and rolled up where they lie: only the cube's own rows are shuffled after that. A customer
+    has at most one row per cell by then, however many tickets they file.
     """
-    per_customer = processed.groupBy(*slicers, "customer_id").agg(
+    sums = processed.groupBy(*slicers).agg(
         *outcome_counts(),
         F.sum(timed_hours()).alias("hours"),
         F.count(timed_hours()).alias("timed"),
         F.sum(rating()).alias("points"),
         F.count(rating()).alias("rated"),
     )
-    cube = per_customer.cube(*slicers).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("tickets").alias("tickets"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("resolved").alias("resolved"),
-        F.sum("breached").alias("breached"),
-        F.try_divide(F.sum("hours"), F.sum("timed")).alias("mean_hours"),
-        F.try_divide(F.sum("points"), F.sum("rated")).alias("mean_csat"),
+    visited = with_customer(processed).select(*slicers, "customer_id").distinct().repartition("customer_id")
+    customers = with_rollups(visited, slicers).distinct().groupBy("rolled_up", *slicers).count()
+    return (
+        with_rollups(sums, slicers)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("rolled_up", *slicers)
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("customers"),
+            F.sum("resolved").alias("resolved"),
+            F.sum("breached").alias("breached"),
+            F.try_divide(F.sum("hours"), F.sum("timed")).alias("mean_hours"),
+            F.try_divide(F.sum("points"), F.sum("rated")).alias("mean_csat"),
+        )
     )
-    return cube.select("rolled_up", *(name for name in cube.columns if name != "rolled_up"))
 
 
 def customer_sketches(processed: DataFrame) -> DataFrame:

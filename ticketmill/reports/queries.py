@@ -35,6 +35,11 @@ def sla_limit_what_if(spark: SparkSession, data_dir: str, limits: Sequence[int]
     return service_levels.breaches_under_limits(read_processed(spark, data_dir), limits)
 
 
+def office_hours_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each plan's breaches remain if only office hours count."""
+    return service_levels.breaches_in_office_hours(read_processed(spark, data_dir))
+
+
 def overdue_open_tickets(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """The queue of open tickets that are already past their limit."""
     return service_levels.overdue_queue(read_standardized(spark, data_dir), now)
@@ -73,6 +78,11 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.backlog(read_processed(spark, data_dir), FIRST_DAY, LAST_DAY)
 
 
+def backlog_aging(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """How long the open tickets of each priority have been waiting."""
+    return volume.open_by_age(read_standardized(spark, data_dir), now)
+
+
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely outages, from the first day that has four weeks of history."""
     return volume.spikes(read_processed(spark, data_dir), FIRST_DAY + timedelta(weeks=4), LAST_DAY)
@@ -128,6 +138,16 @@ def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.mark_repeat_contacts(read_processed(spark, data_dir))
 
 
+def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of resolved tickets after which the customer had no need to come back."""
+    return customers.lasting_resolutions(read_processed(spark, data_dir))
+
+
+def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers change plans, and how often they do so right after a breach."""
+    return customers.plan_moves(read_processed(spark, data_dir))
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers keep filing tickets in the months after their first."""
     return customers.cohorts(read_processed(spark, data_dir))

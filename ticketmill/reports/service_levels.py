@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.numbers import exact
 from ticketmill.functions.tickets import sla_limit
-from ticketmill.functions.times import hours_between, moment
+from ticketmill.functions.times import SECONDS_PER_HOUR, hours_between, moment, office_clock, open_seconds
 from ticketmill.operators.calendar import day_window
 from ticketmill.operators.cleaning import dated
 from ticketmill.operators.joins import join_lookup
+from ticketmill.operators.rollups import with_rollups
 from ticketmill.operators.windows import split_window, sum_before
 from ticketmill.workspace import stage
 
@@ -67,6 +67,23 @@ def breaches_under_limits(processed: DataFrame, limits: Sequence[int]) -> DataFr
     )
 
 
+def breaches_in_office_hours(processed: DataFrame, opens: int = 9, closes: int = 17) -> DataFrame:
+    """Per plan, the finished tickets' mean hours and breaches, around the clock and in office hours only.
+
+    The office is open from hour `opens` to hour `closes` (UTC) on Monday to Friday.
+    """
+    start, lasts = F.unix_seconds("created_at"), open_seconds(F.col("resolution_time_hours"))
+    worked = (office_clock(F.col("end"), opens, closes) - office_clock(start, opens, closes)) / SECONDS_PER_HOUR
+    finished = processed.withColumn("end", start + lasts).dropna(subset=["end"]).withColumn("worked", worked)
+    return finished.groupBy("sla_plan").agg(
+        F.count("*").alias("finished"),
+        F.avg("resolution_time_hours").alias("mean_hours"),
+        F.avg("worked").alias("mean_office_hours"),
+        F.sum("sla_breached").alias("breached"),
+        F.count_if(F.col("worked") > sla_limit()).alias("office_breached"),
+    )
+
+
 def overdue_queue(standardized: DataFrame, now: datetime) -> DataFrame:
     """The open tickets that are past their plan's limit at `now`, ranked within the plan from the oldest.
 
@@ -100,14 +117,12 @@ def risky_patterns(
     cells = stage(processed.groupBy(*columns).agg(*outcome_counts()).drop("resolved"))
     all_tickets, all_breached = (F.lit(total or 0) for total in cells.rows.agg(*sums.values()).first())
 
-    groupings = [subset for size in range(1, most_columns + 1) for subset in combinations(columns, size)]
-    null_values = sum(F.isnull(name).cast("int") - F.grouping(name) for name in columns)
-    patterns = cells.rows.groupingSets(groupings, *columns).agg(
-        *(total.alias(name) for name, total in sums.items()), null_values.alias("null_values")
-    )
+    matched = with_rollups(cells.rows, columns, range(1, most_columns + 1))
+    fixes_no_null = sum(F.isnull(name).cast("int") for name in columns) == F.bit_count("rolled_up")
+    patterns = matched.where(fixes_no_null).groupBy(*columns).agg(*(total.alias(name) for name, total in sums.items()))
     tickets, breached = F.col("tickets"), F.col("breached")
     common = exact(tickets) * min_share.denominator >= exact(all_tickets) * min_share.numerator
     risky = exact(breached) * all_tickets * min_lift.denominator >= exact(all_breached) * tickets * min_lift.numerator
-    return patterns.where((F.col("null_values") == 0) & (breached > 0) & common & risky).select(
+    return patterns.where((breached > 0) & common & risky).select(
         *columns, tickets, breached, (breached / tickets * F.try_divide(all_tickets, all_breached)).alias("lift")
     )

@@ -3,14 +3,15 @@
 Tickets are counted per day or month before any window runs, so a window holds one row per period.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.numbers import exact
 from ticketmill.functions.tickets import sound_hours, was_reopened
-from ticketmill.functions.times import SECONDS_PER_DAY, month_start, open_seconds
+from ticketmill.functions.times import SECONDS_PER_DAY, hours_between, moment, month_start, open_seconds
 from ticketmill.operators.calendar import day_window, every_day
 from ticketmill.operators.cleaning import dated
 from ticketmill.operators.versions import top_per_group
@@ -106,6 +107,16 @@ def backlog(processed: DataFrame, first: date, last: date) -> DataFrame:
     return every_day(daily, ["priority"], "calendar_day", first, last).withColumn("backlog", so_far).drop("change")
 
 
+def open_by_age(standardized: DataFrame, now: datetime, bands: Sequence[int] = (0, 1, 7, 30, 90)) -> DataFrame:
+    """Per priority and age band, the tickets that are open at `now`. A band is named by its first day."""
+    age_days = hours_between("created_at", moment(now)) / 24
+    band = F.coalesce(*(F.when(age_days >= days, days) for days in sorted(bands, reverse=True))).alias("from_days")
+    waiting = standardized.where(F.isnull("resolution_time_hours") & (age_days >= min(bands)))
+    return waiting.groupBy("priority", band).agg(
+        F.count("*").alias("tickets"), F.avg(age_days).alias("mean_age_days"), F.min("created_at").alias("oldest_at")
+    )
+
+
 def spikes(
     processed: DataFrame, first: date, last: date, baseline_days: int = 28, deviations: int = 3, min_tickets: int = 5
 ) -> DataFrame:

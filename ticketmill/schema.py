@@ -55,6 +55,16 @@ REQUIRED_COLUMNS = tuple(
     if name not in ("ticket_id", "customer_id", "reopened", "extra_col", *LONG_TEXT_COLUMNS)
 )
 
+# One later version of a ticket.
+UPDATE_SCHEMA = StructType(
+    [
+        StructField("update_id", LongType()),
+        StructField("exported_at", TimestampType()),
+        StructField("arrived_at", TimestampType()),
+        *TICKET_SCHEMA,
+    ]
+)
+
 # Versions of one ticket are ordered by these columns, never by arrival.
 VERSION_ORDER = ("exported_at", "update_id")
 
@@ -71,6 +81,15 @@ UPLOAD_SCHEMA = StructType(
 # Uploads under one object key are ordered by these columns.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
+# One delivery of a notification from the object store.
+MESSAGE_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("payload", StringType()),
+    ]
+)
+
 
 class MissingColumnsError(ValueError):
     """The input lacks columns that a job needs."""

@@ -1,15 +1,16 @@
 """Unpacking the object store's notifications of new objects. Works on batches and on streams.
 
-A `payload` looks like `{"Records": [{"s3": {"bucket": {"name"}, "object": {"key", "sequencer"}}}]}`.
+A `payload` looks like `{"Records": [{"eventTime", "s3": {"bucket": {"name"}, "object": {"key", "sequencer"}}}]}`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.object_keys import RAW_PREFIX, decode_key, in_zone
+from ticketmill.functions.value_types import read_as
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string, sequencer: string>>"
+_RECORD = "eventTime string, s3 struct<bucket: struct<name: string>, object: struct<key: string, sequencer: string>>"
 
 
 def _parse_message(payload: Column) -> Column:
@@ -27,7 +28,7 @@ def _parse_message(payload: Column) -> Column:
 def route_notifications(messages: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """One row per record of a message, saying whether it starts a load.
 
-    Replaces `payload` with `record_no`, `bucket`, `object_key` (still encoded), `sequencer` and
+    Replaces `payload` with `record_no`, `bucket`, `object_key` (still encoded), `sequencer`, `written_at` and
     `action`: `process` for a key under the prefix, `skip` for another key, `invalid` without bucket
     or key. A payload that can't be read gives one `unreadable` row numbered 0, and keeps its text in
     `unreadable_payload`. A message without records gives no row.
@@ -52,6 +53,7 @@ def route_notifications(messages: DataFrame, prefix: str = RAW_PREFIX) -> DataFr
         F.col("record.s3.bucket.name").alias("bucket"),
         F.col("record.s3.object.key").alias("object_key"),
         F.col("record.s3.object.sequencer").alias("sequencer"),
+        read_as(F.col("record.eventTime"), "timestamp").alias("written_at"),
         "unreadable_payload",
     )
     action = (

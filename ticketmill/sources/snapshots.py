@@ -96,7 +96,7 @@ class SnapshotTable:
         `check` is given the written rows before any reader sees them, and prevents the commit by raising.
         """
         head = self.head()
-        folder = self._write(rows, partition_by)
+        folder = self._write(group_for_folders(rows, [partition_by]) if partition_by else rows, partition_by)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(self._location(folder)))
         self._commit(head, rows.schema, {folder: None}, partition_by, label)
@@ -110,13 +110,15 @@ class SnapshotTable:
         if separate_by is None:
             folder = self._write(rows, None)
         else:
-            folder = self._write(rows.withColumn("file_group", separate_by), "file_group")
+            grouped = group_for_folders(rows.withColumn("file_group", separate_by), ["file_group"])
+            folder = self._write(grouped, "file_group")
         self._commit(head, rows.schema, {**(head.folders if head else {}), folder: None})
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows` the content of those partitions, and leave the files of all others untouched.
 
         A listed partition without rows ceases to exist. Values must be plain names, such as months.
+        Every task writes a file for each partition that it holds, so scattered rows should be grouped first.
         """
         head = self._existing_head()
         folders = {}
@@ -146,8 +148,7 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> str:
         folder = uuid.uuid4().hex
-        writer = group_for_folders(rows, [partition_by]).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(self._location(folder))
+        rows.write.parquet(self._location(folder), partitionBy=partition_by)
         return folder
 
     def _commit(

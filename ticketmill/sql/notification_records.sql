@@ -2,6 +2,7 @@ SELECT event_id, received_at, record_no,
        element ->> '$.s3.bucket.name' AS bucket,
        element ->> '$.s3.object.key' AS object_key,
        element ->> '$.s3.object.sequencer' AS sequencer,
+       try_cast(element ->> '$.eventTime' AS TIMESTAMPTZ) AS written_at,
        CASE WHEN bucket IS NULL OR object_key IS NULL THEN 'invalid'
             WHEN starts_with(object_key, 'raw/') THEN 'process' ELSE 'skip' END AS action,
        CASE WHEN regexp_full_match(object_key, '([^%]|%[0-9A-Fa-f]{2})*')
