@@ -5,6 +5,7 @@ one ticket, one customer and one object key each hold a third of their table.
 """
 
 import json
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,9 +14,15 @@ from urllib.parse import quote_plus
 import pyarrow.parquet as pq
 
 from tests import builders
+from ticketmill.operators.skew import HOT_KEY_ROWS
 from ticketmill.schema import MESSAGE_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
 
-_NAN, _INFINITY = float("nan"), float("inf")
+# Settings that make small inputs take the paths meant for large ones: nothing is broadcast, and a key is hot early.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "15"}
+
+_ODD_HOURS = [0.0, -3.0, math.nan, math.inf, -math.inf, 1e-6, 1e12]
+_ODD_TEXTS = ["", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\", "#x", "🙂"]
+_SENTIMENTS = ["very_negative", "Very Negative", "NEGATIVE", "neutral", "positive", "VERY_POSITIVE", " positive"]
 _CHOICES = {
     "priority": ["low", "LOW", "high", " high", None],
     "status": ["resolved", "RESOLVED", "resolved", "open", "in_progress", " resolved", "", None],
@@ -26,11 +33,11 @@ _CHOICES = {
     "product_area": ["billing", "billing", "BILLING", "mobile  app", None],
     "issue_type": ["defect", "how_to", "data loss", None],
     "platform": ["iOS", "web", None],
-    "resolution_time_hours": [None, None, None, 0.0, -3.0, _NAN, _INFINITY, -_INFINITY, 1e-6, 1e12, 4.0, 8.0, 24.0, 48.0, 72.0],
+    "resolution_time_hours": [None, None, None, *_ODD_HOURS, 4.0, 8.0, 24.0, 48.0, 72.0],
     "reopened": [0, 0, 1, 7, None],
-    "resolution_summary": [None, "Pending", "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\", "#x", "🙂"],
+    "resolution_summary": [None, "Pending", *_ODD_TEXTS],
     "csat_score": [None, 1, 2, 3, 4, 5, 0, -1, 6, 2**31 - 1],
-    "customer_sentiment": ["very_negative", "Very Negative", "NEGATIVE", "neutral", "positive", "VERY_POSITIVE", " positive", None],
+    "customer_sentiment": [*_SENTIMENTS, None],
     "agent_first_reply": ["Reply in 4 hours", "reply  in\t48 HOURS ", " \r\n", "", "Merci", "\N{NO-BREAK SPACE}", None],
     "extra_col": [0, 1, None],
 }
@@ -96,13 +103,14 @@ def _ticket(chance: random.Random, ids: int) -> dict:
 
 
 def _file(chance: random.Random) -> str:
-    columns = list(TICKET_COLUMNS)
-    columns = chance.choice(
-        [columns, columns[::-1], [name.upper() for name in columns], [*columns, "a.b c", "region", ""], columns[1:-3], columns[3:]]
-    )
-    rows = [_ticket(chance, 50) | {"a.b c": chance.choice(["2024-01-31", "2024-01-31 10:00:00.5Z"])} for _ in range(chance.randrange(6))]
+    declared = list(TICKET_COLUMNS)
+    upper_case, wider = [name.upper() for name in declared], [*declared, "a.b c", "region", ""]
+    columns = chance.choice([declared, declared[::-1], upper_case, wider, declared[1:-3], declared[3:]])
+    days = ["2024-01-31", "2024-01-31 10:00:00.5Z"]
+    rows = [_ticket(chance, 50) | {"a.b c": chance.choice(days)} for _ in range(chance.randrange(6))]
     for row in rows[:1]:
-        row |= {"csat_score": chance.choice(["4.0", "+4", " 4", "3000000000"]), "reopened": chance.choice(["TRUE", "1"])}
+        row["csat_score"] = chance.choice(["4.0", "+4", " 4", "3000000000"])
+        row["reopened"] = chance.choice(["TRUE", "1"])
     text = builders.csv_text(*rows, columns=columns, line_end=chance.choice(["\n", "\r\n", "\n\n"]))
     tail = chance.choice(["", "", "T9,short", '""\n', "x," * 30, builders.csv_text(columns=columns)])
     return chance.choice(["", "", "\N{BYTE ORDER MARK}", "\r\n"]) + text + tail
@@ -111,13 +119,17 @@ def _file(chance: random.Random) -> str:
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     chance = random.Random(seed)
     tickets = [_ticket(chance, 600) for _ in range(700)]
+    delays = [-0.0001, 0, 1, 1.0001, 50]
     updates = [
-        builders.version(number, hour=chance.randrange(40) / 4, delay_hours=chance.choice([-0.0001, 0, 1, 1.0001, 50]), **row)
+        builders.version(number, hour=chance.randrange(40) / 4, delay_hours=chance.choice(delays), **row)
         for number, row in enumerate([*(_ticket(chance, 700) for _ in range(300)), *tickets[:40]])
     ]
     contents = ["", "\n", "a plain note", "a;b\n1;2\n", *(_file(chance) for _ in range(30))]
     keys = [*_KEYS, *["raw/again.csv"] * 25, *(f"raw/2025/{number}.csv" for number in range(30))]
-    uploads = [builders.upload(900 - n, key, chance.choice(contents), chance.randrange(30) * 900) for n, key in enumerate(keys)]
+    uploads = [
+        builders.upload(900 - number, key, chance.choice(contents), chance.randrange(30) * 900)
+        for number, key in enumerate(keys)
+    ]
     notified = [
         (
             builders.notification(quote_plus(row["object_key"], "/"), "raw/lost.csv", sequencer=chance.choice("AB")),

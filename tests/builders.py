@@ -51,7 +51,8 @@ def version(update_id: int, ticket_id: str | None, hour: float, delay_hours: flo
 
 
 def upload(upload_id: int, key: str, content: str = "", second: float = 0) -> dict:
-    return {"upload_id": upload_id, "object_key": key, "uploaded_at": START + timedelta(seconds=second), "content": content}
+    uploaded_at = START + timedelta(seconds=second)
+    return {"upload_id": upload_id, "object_key": key, "uploaded_at": uploaded_at, "content": content}
 
 
 def message(event_id: int, payload: str, second: float = 0) -> dict:

@@ -4,8 +4,9 @@ import uuid
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tests.awkward_tables import AS_IF_LARGE, write_awkward_tables
+from tests.builders import tickets
 from ticketmill import Lake, build_session
-from ticketmill.operators.skew import HOT_KEY_ROWS
 from ticketmill.session import settings_applied
 
 # Every example is a Spark job, so there are few of them and each holds many rows.
@@ -25,7 +26,6 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -37,6 +37,18 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex}")
 
 
+@pytest.fixture
+def export(spark, tmp_path):
+    """Store tickets as a new Parquet export, and return its path."""
+
+    def write(*rows: dict) -> str:
+        path = str(tmp_path / f"export-{uuid.uuid4().hex}")
+        tickets(spark, *rows).write.parquet(path)
+        return path
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -47,8 +59,12 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths meant for large ones: nothing is broadcast, and a key is hot early."""
-    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "15"}):
+    with settings_applied(spark, AS_IF_LARGE):
         yield

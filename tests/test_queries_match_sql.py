@@ -1,27 +1,38 @@
-"""Every query that has a DuckDB statement returns the same columns, types and rows."""
+"""Every query that has a DuckDB statement returns the same columns, types and rows.
+
+On tables this small a query mostly waits for planning, so several are compared at once, each in its own session.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import AS_IF_LARGE
 from tests.compare import assert_matches_sql
 from ticketmill.duckdb_sql import duckdb_sql
 from ticketmill.registry import named_queries
+from ticketmill.session import settings_applied
 
-stated_queries = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in named_queries().items() if duckdb_sql(query)]
-)
+STATED_QUERIES = [query for query in named_queries().values() if duckdb_sql(query)]
 
 
 @pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def comparisons(request, spark, small_tables, awkward_tables):
+    """The running comparison of each selected test."""
+    cases = {"ordinary": (small_tables, {}), "awkward": (awkward_tables, AS_IF_LARGE)}
 
+    def compare(query, tables):
+        session, (data_dir, settings) = spark.newSession(), cases[tables]
+        with settings_applied(session, settings):
+            assert_matches_sql(query(session, data_dir), duckdb_sql(query), data_dir)
 
-@stated_queries
-def test_on_ordinary_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), duckdb_sql(query), small_tables)
+    selected = (test for test in request.session.items if test.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@stated_queries
-def test_on_awkward_tables_with_hot_keys(spark, awkward_tables, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_tables), duckdb_sql(query), awkward_tables)
+@pytest.mark.parametrize("query", STATED_QUERIES)
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
+def test_query_matches_its_sql(request, comparisons, query, tables):
+    comparisons[request.node.name].result()

@@ -12,11 +12,12 @@ long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = "\N{BYTE ORDER MARK}"
 _IN_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _FIELD = rf'"?((?<="){_IN_QUOTES}(?=",)|(?>[^,]*))"?,'
 
 # A record starts anywhere but at a leading byte-order mark or a line end.
-_RECORD = rf'(?!\A﻿)(?:(?>[^"\r\n]+)|(?<![^,\n﻿])"{_IN_QUOTES}"|"|\r(?!\n))++'
+_RECORD = rf'(?!\A{_MARK})(?:(?>[^"\r\n]+)|(?<![^,\n{_MARK}])"{_IN_QUOTES}"|"|\r(?!\n))++'
 
 
 def records(content: Column) -> Column:

@@ -14,7 +14,8 @@ def keywords(standardized: DataFrame, count: int = 10) -> DataFrame:
     messages = standardized.select("issue_type", "initial_message").dropna()
     # Every message also gives the empty word, so that the same pass counts the messages.
     word = F.explode(F.array_union(words("initial_message"), F.lit([""]))).alias("word")
-    counts = stage(messages.select("issue_type", word).groupBy("issue_type", "word").agg(F.count("*").alias("messages"))).rows
+    uses = messages.select("issue_type", word)
+    counts = stage(uses.groupBy("issue_type", "word").agg(F.count("*").alias("messages"))).rows
     (all_messages,) = counts.where(F.col("word") == "").agg(F.sum("messages")).first()
     per_type = counts.where(F.col("word") != "")
     rarity = per_type.groupBy("word").agg(F.log(F.lit(all_messages) / F.sum("messages")).alias("rarity"))

@@ -24,16 +24,17 @@ def forecast_volume(processed: DataFrame, first: date, last: date, days: int = 2
     is given for comparison and has no influence on `forecast`.
     """
     day, actual = F.col("forecast_day"), F.col("actual")
-    daily = dated(processed).groupBy("region", F.to_date("created_at").alias("forecast_day")).agg(F.count("*").alias("actual"))
+    by_day = dated(processed).groupBy("region", F.to_date("created_at").alias("forecast_day"))
+    daily = by_day.agg(F.count("*").alias("actual"))
     series = (
         every_day(daily, ["region"], "forecast_day", first, last + timedelta(days))
         .withColumn("since", F.min(F.when(actual > 0, day)).over(Window.partitionBy("region")))
         .where(F.col("since") <= last)
         .withColumn("observed", F.when(day.between(F.col("since"), last), actual))
     )
-    expected = F.col("forecast")
+    expected, observed = F.col("forecast"), F.col("observed")
     ceiling = expected * (1 + _OUTAGE_SHARE) + _OUTAGE_DEVIATIONS * F.sqrt(expected + 1)
-    calmed = _fit(series).withColumn("observed", F.when(F.col("observed") > ceiling, ceiling).otherwise(F.col("observed")))
+    calmed = _fit(series).withColumn("observed", F.when(observed > ceiling, ceiling).otherwise(observed))
     return _fit(calmed).where(day > last).select("region", "forecast_day", "actual", "forecast")
 
 

@@ -40,9 +40,10 @@ class Themes:
     def fit(cls, standardized: DataFrame, themes: int = 20, seed: int = 0) -> Self:
         messages = stage(_with_words(standardized).select("issue_type", "words"))
         rarity = _vocabulary(messages)
+        weights = Vectors.dense(list(rarity.values()))
         vectorizer = [
             CountVectorizerModel.from_vocabulary(list(rarity), "words", "counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(list(rarity.values())), inputCol="counts", outputCol="weighted"),
+            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
             Normalizer(inputCol="weighted", outputCol="features"),
         ]
         vectors = stage(PipelineModel(vectorizer).transform(messages.rows).select("features")).rows
@@ -79,12 +80,14 @@ def _with_words(tickets: DataFrame) -> DataFrame:
 def _vocabulary(messages: Staged) -> dict[str, float]:
     """The most frequent words that can mark a theme, each with the logarithm of its rarity."""
     (largest_type,) = messages.rows.groupBy("issue_type").count().agg(F.max("count")).first()
-    per_type = messages.rows.select("issue_type", F.explode("words").alias("word")).groupBy("word", "issue_type").count()
+    largest_share = F.try_divide(F.lit(largest_type), F.lit(messages.count))
+    uses = messages.rows.select("issue_type", F.explode("words").alias("word"))
+    per_type = uses.groupBy("word", "issue_type").count()
     per_word = per_type.groupBy("word").agg(F.sum("count").alias("messages"), F.max("count").alias("in_one_type"))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     useful = per_word.where(
         F.col("messages").between(*(share * messages.count for share in WORD_SHARES))
-        & (F.col("in_one_type") / F.col("messages") < F.try_divide(F.lit(largest_type), F.lit(messages.count)) + TYPE_SURPLUS)
+        & (F.col("in_one_type") / F.col("messages") < largest_share + TYPE_SURPLUS)
         & (F.length("word") > 1)
         & ~F.array_contains(stop_words, F.col("word"))
     )

@@ -15,7 +15,12 @@ ONE_TASK_BYTES = 32 << 20
 
 
 def rake(
-    cells: DataFrame, margins: Sequence[str], sample: str, target: str, sweeps: int, one_task_bytes: int = ONE_TASK_BYTES
+    cells: DataFrame,
+    margins: Sequence[str],
+    sample: str,
+    target: str,
+    sweeps: int,
+    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
     """Add a `weight`, such that weight times `sample` sums to about `target` for each value of each margin.
 

@@ -26,18 +26,20 @@ def compact(table: SnapshotTable, order_by: str = "created_at", file_bytes: int
     """Rewrite the table into files of about `file_bytes` that cover consecutive ranges of `order_by`.
 
     Readers switch to the new files in one commit, once these are known to hold as many rows as the old.
+    A partitioned table keeps its partitions, and is ordered within each.
     """
-    rows = table.read()
+    rows, partition_by = table.read(), table.head().partition_by
     stored_bytes = sum(paths.total_bytes(table.spark, location) for location in table.locations())
     files = max(math.ceil(stored_bytes / file_bytes), min(FEWEST_FILES, len(rows.inputFiles()) - 1), 1)
 
     # A row's place in the old files breaks ties, so that one very frequent time, or null, can span files.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    ordered = placed.repartitionByRange(files, order_by, "_place").sortWithinPartitions(order_by).drop("_place")
+    order = [partition_by, order_by] if partition_by else [order_by]
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ordered = placed.repartitionByRange(files, *order, "_place").sortWithinPartitions(*order).drop("_place")
 
     def keeps_every_row(written: DataFrame) -> None:
         before, after = rows.count(), written.count()
         if before != after:
             raise CheckFailed(f"compaction read {before} rows but wrote {after}")
 
-    return table.replace(ordered, check=keeps_every_row)
+    return table.replace(ordered, partition_by, check=keeps_every_row)

@@ -24,7 +24,8 @@ TABLE_NAME = "tickets_by_month"
 def store_by_month(lake: Lake, tickets: DataFrame, name: str = TABLE_NAME, rules: Rules = AS_CODED) -> DataFrame:
     """Start the table from a full export. Its rows have no version, so any update is newer."""
     unversioned = {"exported_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long")}
-    return lake.table(name).replace(_with_month(transform_tickets(tickets, rules).withColumns(unversioned)), MONTH)
+    rows = _with_month(transform_tickets(tickets, rules).withColumns(unversioned))
+    return lake.table(name).replace(group_for_folders(rows, [MONTH]), MONTH)
 
 
 def merge_updates(lake: Lake, updates: DataFrame, name: str = TABLE_NAME, rules: Rules = AS_CODED) -> DataFrame:

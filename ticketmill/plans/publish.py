@@ -10,6 +10,8 @@ from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans.steps import step
 from ticketmill.sources import paths
 from ticketmill.sources.catalog import PROCESSED_TABLE_PREFIX
+from ticketmill.sources.csv_files import header_schema
+from ticketmill.sources.sinks import group_for_folders
 
 # What Spark leaves in a plain folder after a finished batch write, and in the folder of a stream.
 _COMPLETE_FOLDER_MARKS = {"_SUCCESS", "_spark_metadata"}
@@ -36,7 +38,8 @@ def publish(
     table = lake.table(name)
     with step("write"):
         if run_id is None or not table.has_label(run_id):
-            table.replace(rows, partition_by, run_id, check)
+            grouped = group_for_folders(rows, [partition_by]) if partition_by else rows
+            table.replace(grouped, partition_by, run_id, check)
     with step("catalog output"):
         return attach(lake, name)
 
@@ -88,7 +91,7 @@ def run_gated_publish(
 ) -> DataFrame:
     """Catalog the export at `source` as `raw_<name>`, transform it, and publish it as `processed_<name>`.
 
-    Each step runs only when the one before has finished.
+    Each step runs only when the one before has finished. CSV is read with the declared types, in one pass.
 
     Raises:
         StepFailed: naming `catalog input`, `transform`, `write` or `catalog output`.
@@ -96,7 +99,9 @@ def run_gated_publish(
     if paths.overlap(lake.spark, source, lake.table(name).path):
         raise ValueError(f"the input {source} overlaps the job's own output")
     with step("catalog input"):
-        raw = lake.catalog.register_raw(name, source, source_format, **options)
+        options = {"recursiveFileLookup": True} | options
+        schema = header_schema(lake.spark, source, **options) if source_format == "csv" else None
+        raw = lake.catalog.register_raw(name, source, source_format, schema, **options)
     with step("transform"):
         processed = transform(raw)
     return publish(lake, name, processed, partition_by, run_id)

@@ -101,8 +101,12 @@ def catalog_raw_folder(lake: Lake, prefix: str = RAW_PREFIX, name: str = "upload
 
 
 def restore_uploads(lake: Lake, uploads: DataFrame) -> int:
-    """Put the newest upload of every key in an archive back into the store, and return how many there are."""
-    return put_objects(current_uploads(uploads, prefix=""), lake.root)
+    """Put the newest upload of every key in an archive back into the store, and return how many there are.
+
+    Keys in the output zones are left out: those folders belong to the jobs.
+    """
+    outside_output = uploads.where(~F.substring_index("object_key", "/", 1).isin(*OUTPUT_ZONES))
+    return put_objects(current_uploads(outside_output, prefix=""), lake.root)
 
 
 def _list_rejected(lake: Lake, name: str, listing: DataFrame) -> DataFrame:

@@ -32,9 +32,10 @@ def monthly_drift(processed: DataFrame) -> DataFrame:
     counts = cells.groupBy("column_name", "month_start", "value").count()
 
     # Each count serves twice: in its own month, and as the earlier count of the next.
+    count, next_month = F.col("count"), F.add_months("month_start", 1)
     roles = F.array(
-        F.struct("month_start", F.col("count").alias("now"), F.lit(0).alias("before")),
-        F.struct(F.add_months("month_start", 1).alias("month_start"), F.lit(0).alias("now"), F.col("count").alias("before")),
+        F.struct("month_start", count.alias("now"), F.lit(0).alias("before")),
+        F.struct(next_month.alias("month_start"), F.lit(0).alias("now"), count.alias("before")),
     )
     paired = stage(
         counts.select("column_name", "value", F.inline(roles))

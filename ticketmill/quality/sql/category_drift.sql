@@ -1,8 +1,11 @@
 WITH shares AS (
-    SELECT column_name, month_start, value, count(*) / sum(count(*)) OVER (PARTITION BY column_name, month_start) AS share
-    FROM (SELECT *, date_trunc('month', created_at)::DATE AS month_start FROM {{standardized}} WHERE created_at IS NOT NULL)
+    SELECT column_name, month_start, value,
+           count(*) / sum(count(*)) OVER (PARTITION BY column_name, month_start) AS share
+    FROM (SELECT *, date_trunc('month', created_at)::DATE AS month_start FROM {{standardized}}
+          WHERE created_at IS NOT NULL)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (
-        priority, status, channel, customer_segment, sla_plan, region, product_area, issue_type, platform, customer_sentiment))
+        priority, status, channel, customer_segment, sla_plan, region, product_area, issue_type, platform,
+        customer_sentiment))
     GROUP BY column_name, month_start, value),
 paired AS (
     SELECT column_name, month_start, value, max(now) AS now, max(before) AS before

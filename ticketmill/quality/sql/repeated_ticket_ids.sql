@@ -7,5 +7,6 @@ WITH repeats AS (
     GROUP BY ticket_id HAVING count(*) > 1)
 SELECT ticket_id, row_count, len(variants) AS distinct_rows,
        coalesce(array_to_string(list_filter(names, lambda name, place: len(list_filter(
-           variants, lambda cells: cells[place] IS DISTINCT FROM variants[1][place])) > 0), ','), '') AS differing_columns
+           variants, lambda cells: cells[place] IS DISTINCT FROM variants[1][place])) > 0), ','),
+           '') AS differing_columns
 FROM (SELECT *, (SELECT list(column_name) FROM (DESCRIBE tickets)) AS names FROM repeats)

@@ -4,5 +4,6 @@ SELECT object_key, count(upload_id) AS uploads, count(sequencer) AS deliveries,
 FROM (
     SELECT object_key, upload_id FROM upload_files WHERE starts_with(object_key, 'raw/')
     UNION ALL BY NAME
-    SELECT decoded_key AS object_key, sequencer FROM {{notification_records}} WHERE action = 'process' AND sequencer IS NOT NULL)
+    SELECT decoded_key AS object_key, sequencer FROM {{notification_records}} WHERE action = 'process'
+           AND sequencer IS NOT NULL)
 GROUP BY object_key

@@ -34,7 +34,9 @@ def preview_merge(processed: DataFrame, updates: DataFrame) -> DataFrame:
     differing = names_where({name: ~old[name].eqNullSafe(new[name]) for name in processed.columns})
     compared = newest.select("ticket_id", row.alias("new")).join(stored, "ticket_id", "left")
     return compared.select(
-        "ticket_id", change_type.alias("change_type"), F.when(change_type == "changed", differing).alias("changed_columns")
+        "ticket_id",
+        change_type.alias("change_type"),
+        F.when(change_type == "changed", differing).alias("changed_columns"),
     )
 
 

@@ -82,7 +82,9 @@ def lasting_resolutions(processed: DataFrame, days: int = 7) -> DataFrame:
     followed = split_window(contacts, keys, ["created_at"], next_at=min_after("created_at"))
     held = F.sum(F.when(hours_between("created_at", "next_at") <= days * 24, 0).otherwise(F.col("not_reopened")))
     return followed.groupBy("product_area", month_start("created_at").alias("month_start")).agg(
-        F.sum("resolved").alias("resolved"), held.alias("held"), F.try_divide(held, F.sum("resolved")).alias("held_share")
+        F.sum("resolved").alias("resolved"),
+        held.alias("held"),
+        F.try_divide(held, F.sum("resolved")).alias("held_share"),
     )
 
 
@@ -93,7 +95,8 @@ def plan_moves(processed: DataFrame) -> DataFrame:
     the last in alphabetical order counts.
     """
     state = F.max(F.struct("created_at", "sla_plan", "sla_breached")).alias("state")
-    seen = dated(with_customer(processed)).where(sla_limit().isNotNull()).groupBy("customer_id", "created_at").agg(state)
+    on_a_plan = dated(with_customer(processed)).where(sla_limit().isNotNull())
+    seen = on_a_plan.groupBy("customer_id", "created_at").agg(state)
     moves = split_window(seen, ["customer_id"], ["created_at"], before=max_before("state")).select(
         month_start("created_at").alias("month_start"),
         F.col("before.sla_plan").alias("from_plan"),

@@ -51,7 +51,11 @@ def breach_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_daily_volume(
-    spark: SparkSession, data_dir: str, region: str = "Eu", first: date = date(2024, 10, 1), last: date = date(2025, 3, 31)
+    spark: SparkSession,
+    data_dir: str,
+    region: str = "Eu",
+    first: date = date(2024, 10, 1),
+    last: date = date(2025, 3, 31),
 ) -> DataFrame:
     """One region's daily volume, answered from the table that is published by region."""
     by_region = publish(Lake.scratch(spark), "tickets", read_processed(spark, data_dir), partition_by="region")

@@ -17,7 +17,8 @@ def sample_resolved(
     is repeated, and the sample depends on `seed` but not on the order or partitioning of the rows.
     """
     resolved = identified(processed).where(F.col("is_resolved") == 1)
-    candidates = resolved.select(*strata, "ticket_id").distinct().select(F.struct(*strata).alias("stratum"), "ticket_id")
+    distinct = resolved.select(*strata, "ticket_id").distinct()
+    candidates = distinct.select(F.struct(*strata).alias("stratum"), "ticket_id")
     lot = F.xxhash64(F.lit(seed), "stratum", "ticket_id")
     drawn = top_per_group(candidates, ["stratum"], [lot, "ticket_id"], size)
     counts = candidates.groupBy("stratum").agg(F.count("ticket_id").alias("candidates"))

@@ -1,6 +1,7 @@
 WITH totals AS (SELECT count(*)::HUGEINT AS all_tickets, sum(sla_breached) AS all_breached FROM {{processed}}),
 patterns AS (
-    SELECT priority, channel, sla_plan, region, product_area, issue_type, count(*) AS tickets, sum(sla_breached)::BIGINT AS breached,
+    SELECT priority, channel, sla_plan, region, product_area, issue_type, count(*) AS tickets,
+           sum(sla_breached)::BIGINT AS breached,
            6 - bit_count(grouping(priority, channel, sla_plan, region, product_area, issue_type)) AS fixed
     FROM {{processed}}
     GROUP BY CUBE (priority, channel, sla_plan, region, product_area, issue_type))

@@ -1,6 +1,7 @@
 WITH rated AS (SELECT *, {{timed_hours}} AS hours FROM {{processed}} WHERE {{rating}} IS NOT NULL),
 ranked AS (
-    SELECT *, rank() OVER by_hours + count(*) OVER by_hours AS hours_rank, rank() OVER by_score + count(*) OVER by_score AS score_rank
+    SELECT *, rank() OVER by_hours + count(*) OVER by_hours AS hours_rank,
+           rank() OVER by_score + count(*) OVER by_score AS score_rank
     FROM rated
     WINDOW by_hours AS (PARTITION BY customer_segment, hours IS NULL ORDER BY hours),
            by_score AS (PARTITION BY customer_segment, hours IS NULL ORDER BY csat_score)),

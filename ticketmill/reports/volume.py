@@ -57,7 +57,9 @@ def weekly_heatmap(processed: DataFrame) -> DataFrame:
         "channel", (F.weekday("hour") + 1).alias("weekday_no"), F.hour("hour").alias("hour_of_day")
     ).agg(F.sum("count").alias("tickets"), F.max("count").alias("peak_tickets"))
     share = F.col("tickets") / F.sum("tickets").over(Window.partitionBy("channel"))
-    return cells.select("channel", "weekday_no", "hour_of_day", "tickets", share.alias("share_of_channel"), "peak_tickets")
+    return cells.select(
+        "channel", "weekday_no", "hour_of_day", "tickets", share.alias("share_of_channel"), "peak_tickets"
+    )
 
 
 def top_issues(processed: DataFrame, count: int = 5) -> DataFrame:
@@ -126,7 +128,8 @@ def spikes(
     out into whole numbers, so that a day exactly on the threshold is never decided by a floating point.
     """
     known = dated(processed).dropna(subset=["product_area"])
-    daily = known.groupBy("product_area", F.to_date("created_at").alias("created_day")).agg(F.count("*").alias("tickets"))
+    by_day = known.groupBy("product_area", F.to_date("created_at").alias("created_day"))
+    daily = by_day.agg(F.count("*").alias("tickets"))
     tickets, before = exact(F.col("tickets")), day_window(["product_area"], "created_day", -baseline_days, -1)
     summed = daily.withColumns(
         {

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from ticketmill.sources import paths
+from ticketmill.sources.csv_files import infer_csv_schema
 from ticketmill.workspace import shared_folder
 
 # The database, and the prefixes of its raw and processed tables.
@@ -53,10 +54,11 @@ class Catalog:
 
         Without `schema` it is discovered from the files. CSV files must share one header.
         """
-        defaults = {"recursiveFileLookup": True}
+        options = {"recursiveFileLookup": True} | options
         if file_format == "csv":
-            defaults |= {"header": True, "inferSchema": schema is None, "enforceSchema": False}
-        settings = {key: str(value) for key, value in (defaults | options).items()}
+            schema = schema or infer_csv_schema(self.spark, path, **options)
+            options = {"header": True, "enforceSchema": False} | options
+        settings = {key: str(value) for key, value in options.items()}
         view = self.raw_name(name)
         table = self._new_table_name(view)
         self.spark.catalog.createTable(table, paths.qualified(self.spark, path), file_format, schema, **settings)

@@ -11,20 +11,27 @@ from ticketmill.schema import TICKET_SCHEMA
 # Reader options for files whose quoted fields hold line breaks and doubled quotes.
 QUOTED_TEXT = {"multiLine": True, "escape": '"'}
 
+# Left to itself, inference takes ticket ids such as `T12` for times of the current day.
+_INFERRED_TIMES = {"timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]"}
+
+
+def header_schema(spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA, **options) -> StructType:
+    """The columns in the order of the header, as declared in `schema` or else as text. Reads only the header."""
+    declared = {field.name.lower(): field for field in schema}
+    names = spark.read.options(**options).csv(path, header=True).columns
+    return StructType([declared.get(name.lower(), StructField(name, StringType())) for name in names])
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA, **options) -> DataFrame:
     """Read CSV with a header in a single pass, giving declared columns their declared types.
 
-    Spark binds a schema by position, so the schema is first put in the order of the header. Columns
-    that it doesn't declare are kept as text. A file with another header fails the read instead of
-    filling the wrong columns.
+    Spark binds a schema by position, so it is given the `header_schema`. A file with another header fails
+    the read instead of filling the wrong columns.
     """
-    declared = {field.name.lower(): field for field in schema}
-    names = spark.read.options(**options).csv(path, header=True).columns
-    in_file_order = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in names])
+    in_file_order = header_schema(spark, path, schema, **options)
     return spark.read.options(**options).csv(path, in_file_order, header=True, enforceSchema=False)
 
 
 def infer_csv_schema(spark: SparkSession, path: str, **options) -> StructType:
     """The column types that Spark derives from a full pass over the values."""
-    return spark.read.options(**options).csv(path, header=True, inferSchema=True).schema
+    return spark.read.options(**(_INFERRED_TIMES | options)).csv(path, header=True, inferSchema=True).schema

@@ -54,7 +54,11 @@ def export_result(rows: DataFrame, folder: str, file_format: str = "csv") -> Dat
     rows = rows.toDF(*_unique_names(rows.columns))
     if file_format == "csv":
         rows = rows.select(*(_flat(rows[place], field) for place, field in enumerate(rows.schema)))
-    rows.write.options(**(_CSV_DIALECT if file_format == "csv" else {})).format(file_format).save(path)
+        # A lone null would be an empty line, which is no record. So a single column gets an empty one beside it.
+        padded = rows.select("*", F.lit(None).cast("string").alias("")) if len(rows.columns) == 1 else rows
+        padded.write.options(**_CSV_DIALECT).csv(path)
+    else:
+        rows.write.save(path, file_format)
     return read_result(rows.sparkSession, path, rows.schema, file_format)
 
 

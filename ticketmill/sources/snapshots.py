@@ -4,6 +4,8 @@ Overwriting a folder destroys the old rows before the new ones exist. Here every
 folder under `data/`, and only then a small numbered file under `commits/` says which folders make
 up the table. Readers follow the newest commit, so they never see a failed or running write. A table
 has one writer at a time. Nothing is deleted; `unused_folders` tells a retention job what can go.
+
+Every task writes a file for each partition that it holds, so pass scattered rows through `group_for_folders`.
 """
 
 import json
@@ -96,7 +98,7 @@ class SnapshotTable:
         `check` is given the written rows before any reader sees them, and prevents the commit by raising.
         """
         head = self.head()
-        folder = self._write(group_for_folders(rows, [partition_by]) if partition_by else rows, partition_by)
+        folder = self._write(rows, partition_by)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(self._location(folder)))
         self._commit(head, rows.schema, {folder: None}, partition_by, label)
@@ -118,7 +120,6 @@ class SnapshotTable:
         """Make `rows` the content of those partitions, and leave the files of all others untouched.
 
         A listed partition without rows ceases to exist. Values must be plain names, such as months.
-        Every task writes a file for each partition that it holds, so scattered rows should be grouped first.
         """
         head = self._existing_head()
         folders = {}
@@ -162,4 +163,5 @@ class SnapshotTable:
         """Record the state that follows `previous`. Fails if another writer got there first."""
         version = previous.version + 1 if previous else 1
         commit = Commit(version, schema.toNullable().jsonValue(), folders, partition_by, label)
-        paths.create_text(self.spark, paths.join(self.path, "commits"), f"{version:010d}.json", json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        paths.create_text(self.spark, paths.join(self.path, "commits"), f"{version:010d}.json", text)

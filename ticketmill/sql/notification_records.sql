@@ -9,4 +9,5 @@ SELECT event_id, received_at, record_no,
             THEN coalesce(try(url_decode(replace(object_key, '+', ' '))), object_key) ELSE object_key END AS decoded_key
 FROM (
     SELECT event_id, received_at, unnest(elements) AS element, generate_subscripts(elements, 1)::INTEGER AS record_no
-    FROM (SELECT *, json_extract(if(json_valid(payload), payload, 'null'), '$.Records[*]') AS elements FROM upload_events))
+    FROM (SELECT *, json_extract(if(json_valid(payload), payload, 'null'), '$.Records[*]') AS elements
+          FROM upload_events))

@@ -11,7 +11,8 @@ FROM (
            row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1 AS is_current,
            list_transform(
                list_filter(
-                   regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10), '((?:"[^"]*"|[^"\n])*?)\r?\n', 1),
+                   regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10),
+                       '((?:"[^"]*"|[^"\n])*?)\r?\n', 1),
                    lambda line: line <> ''),
                lambda line: list_transform(
                    regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),

@@ -18,7 +18,9 @@ from ticketmill.sources import paths
 
 _STREAM_SETTINGS = {
     # State grows with the tickets, so it is kept on disk, and a batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No result here waits for a watermark, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -86,7 +88,8 @@ def maintain_aggregate(
         if not table.has_label(label := f"batch {batch}"):
             table.replace(finish(_read_state(lake, name, batch, aggregate.schema)), label=label)
 
-    run_streams(lake, {name: aggregate.writeStream.outputMode("update").format("noop"), **(beside or {})}, publish, every)
+    writer = aggregate.writeStream.outputMode("update").format("noop")
+    run_streams(lake, {name: writer, **(beside or {})}, publish, every)
     return table.read()
 
 

@@ -42,7 +42,9 @@ def track_queues(lake: Lake, updates: DataFrame, name: str = "queue_counts", eve
     return maintain_aggregate(lake, name, current, count_queues, every=every)
 
 
-def track_breach_alerts(lake: Lake, updates: DataFrame, name: str = "breach_alerts", every: str | None = None) -> DataFrame:
+def track_breach_alerts(
+    lake: Lake, updates: DataFrame, name: str = "breach_alerts", every: str | None = None
+) -> DataFrame:
     """Keep one alert per ticket, from its earliest version that is past the plan's limit, finished or not."""
     versions = parse_created_at(title_case(identified(updates), ["sla_plan"])).withColumns(
         {
@@ -60,7 +62,9 @@ def track_breach_alerts(lake: Lake, updates: DataFrame, name: str = "breach_aler
     return maintain_aggregate(lake, name, alerts, flatten, every=every)
 
 
-def track_episodes(lake: Lake, tickets: DataFrame, name: str = "customer_episodes", every: str | None = None) -> DataFrame:
+def track_episodes(
+    lake: Lake, tickets: DataFrame, name: str = "customer_episodes", every: str | None = None
+) -> DataFrame:
     """Keep each customer's episodes: runs of tickets that are at most `EPISODE_GAP_HOURS` apart.
 
     The state is one summary per customer and slot of that length, since a slot's tickets always belong
