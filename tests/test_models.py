@@ -97,18 +97,21 @@ def test_habits_are_shares_of_all_rows_of_a_customer(spark, tmp_path):
     assert_same_rows(queries.customer_clusters(spark, str(tmp_path)), [("C1", math.log10(5), 0.2, 0.4, 0.2, 0)])
 
 
-def test_themes_cut_across_issue_types(spark, tmp_path):
-    subjects = ["invoice refund payment", "password login passkey", "chart export report"]
+def test_themes_cut_across_issue_types_and_ignore_pleasantries(spark, lake):
+    subjects = {"invoice total": "billing", "refund form": "billing", "passkey prompt": "login", "pie chart": "reports"}
     rows = (
-        ticket(subject, issue_type=issue, initial_message=f"The {subject} is {issue}")
-        for subject in subjects
-        for issue in ["broken", "slow", "missing"] * 10
+        ticket(subject, product_area=area, issue_type=issue, initial_message=f"{greeting}, the {subject} is {issue}")
+        for subject, area in subjects.items()
+        for issue in ("broken", "slow", "missing")
+        for greeting in ("Hi", "Good morning to the whole team", "Dear madam or sir")
     )
-    standardized = standardize(tickets(spark, *rows, ticket("silent", initial_message=None)))
-    Themes.fit(standardized, themes=3).save(str(tmp_path / "themes"))
-    assigned = Themes.load(str(tmp_path / "themes")).assign(standardized)
-    named = assigned.select("ticket_id", F.sort_array(F.split("topic_words", " "))).distinct()
-    assert_same_rows(named, [("silent", None), *((subject, sorted(subject.split())) for subject in subjects)])
+    odd = [ticket("silent", initial_message=None), ticket("vague"), ticket("pie chart", initial_message="That chart!")]
+    standardized = standardize(tickets(spark, *rows, *odd))
+    Themes.fit(standardized).save(lake.table("themes", "models"))
+    assigned = Themes.load(lake.table("themes", "models")).assign(standardized)
+    named = [(subject, " ".join(sorted(subject.split()))) for subject in subjects]
+    found = assigned.select("ticket_id", "topic_words").distinct()
+    assert_same_rows(found, [("silent", None), ("vague", None), *named])
 
 
 @pytest.mark.parametrize("query", SOUND_PREDICTIONS)

@@ -1 +1 @@
-"""Models that are fitted on tickets with Spark's MLlib, and the volume forecast."""
+"""Models that are fitted on tickets with Spark's MLlib, the volume forecast, and the themes of the messages."""

@@ -98,13 +98,8 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main theme of every ticket's message, beside the issue type that it was given."""
-    tickets = read_standardized(spark, data_dir).select("ticket_id", "issue_type", "initial_message")
-    try:
-        themes = Themes.fit(tickets)
-    except NothingToLearn as reason:
-        _log.warning("%s; no ticket gets a theme", reason)
-        no_theme = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
-        return tickets.drop("initial_message").withColumns(no_theme)
-    themes.save(Lake.scratch(spark).path("models", "Themes"))
+    """The main theme of every ticket's message, beside the product area and issue type that it was given."""
+    tickets = read_standardized(spark, data_dir).select("ticket_id", "product_area", "issue_type", "initial_message")
+    themes = Themes.fit(tickets)
+    themes.save(Lake.scratch(spark).table("themes", "models"))
     return themes.assign(tickets).drop("initial_message")

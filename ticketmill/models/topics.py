@@ -1,97 +1,97 @@
-"""Recurring themes in the customers' messages: k-means over their words, weighted by rarity.
+"""Recurring themes in the customers' messages: frequent combinations of the words that say what one is about.
 
-Words that mostly occur under one issue type are left out, so that the themes cut across the given types
-instead of finding them again.
+Such *telling* words point to a product area, which greetings and pleasantries don't. Words that point even more
+to an issue type are left out, so that the themes cut across the given types instead of finding them again.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.numbers import jaccard
 from ticketmill.functions.text import words
-from ticketmill.models.base import NothingToLearn
+from ticketmill.operators.joins import join_lookup
+from ticketmill.sources.snapshots import SnapshotTable
 from ticketmill.workspace import Staged, stage
 
 VOCABULARY_SIZE = 5000
 
-# A word can mark a theme if it is in at least the first and at most the second share of the messages.
-WORD_SHARES = (0.002, 0.5)
+# A word or a combination recurs if it is in at least this many messages, and in at least this share of them.
+# The share also bounds the number of themes.
+FEWEST_MESSAGES = 5
+LEAST_SHARE = 0.002
 
-# A word belongs to an issue type if the type has this much more of its messages than the largest type has of all.
-TYPE_SURPLUS = 0.25
+# A word points to a category if it takes the category's chance at least this far towards certainty.
+LEAST_PULL = 0.5
 
-_WORDS_PER_NAME = 5
+_CATEGORIES = ["product_area", "issue_type"]
 
 
 @dataclass(frozen=True)
 class Themes:
-    """The fitted themes. Their size depends on the vocabulary, never on the number of messages."""
+    """The telling words, and the themes from the most frequent on, each as its words joined by spaces."""
 
-    pipeline: PipelineModel
+    vocabulary: list[str]
+    names: list[str]
 
     @classmethod
-    def fit(cls, standardized: DataFrame, themes: int = 20, seed: int = 0) -> Self:
-        messages = stage(_with_words(standardized).select("issue_type", "words"))
-        rarity = _vocabulary(messages)
-        weights = Vectors.dense(list(rarity.values()))
-        vectorizer = [
-            CountVectorizerModel.from_vocabulary(list(rarity), "words", "counts"),
-            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-        vectors = stage(PipelineModel(vectorizer).transform(messages.rows).select("features")).rows
-        kmeans = KMeans(k=themes, maxIter=15, seed=seed, solver="row")
-        return cls(PipelineModel([*vectorizer, kmeans.fit(vectors)]))
+    def fit(cls, standardized: DataFrame) -> Self:
+        messages = stage(standardized.select(*_CATEGORIES, F.array_distinct(words("initial_message")).alias("words")))
+        vocabulary = _telling_words(messages)
+        combinations = messages.rows.groupBy(_combination(F.col("words"), vocabulary).alias("name")).count()
+        recurring = combinations.where(F.col("count") >= _fewest(messages)).orderBy(F.desc("count"), "name")
+        return cls(vocabulary, [row.name for row in recurring.collect() if row.name])
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(path))
+    def load(cls, table: SnapshotTable) -> Self:
+        return cls(**table.read().first().asDict())
 
-    def save(self, path: str) -> None:
-        self.pipeline.save(path)
-
-    def names(self) -> list[str]:
-        """Each theme's weightiest words."""
-        vocabulary, centres = self.pipeline.stages[0].vocabulary, self.pipeline.stages[-1].clusterCenters()
-        return [
-            " ".join(vocabulary[index] for index in (-centre).argsort()[:_WORDS_PER_NAME] if centre[index] > 0)
-            for centre in centres
-        ]
+    def save(self, table: SnapshotTable) -> None:
+        columns = {name: pa.array([texts], pa.list_(pa.string())) for name, texts in vars(self).items()}
+        table.replace(table.spark.createDataFrame(pa.table(columns)))
 
     def assign(self, tickets: DataFrame) -> DataFrame:
-        """Add each ticket's nearest theme as `topic_no` and `topic_words`; both are null without words."""
-        number = F.when(F.size("words") > 0, F.col("prediction"))
-        return self.pipeline.transform(_with_words(tickets)).select(
-            *tickets.columns, number.alias("topic_no"), F.get(F.lit(self.names()), number).alias("topic_words")
+        """Add `topic_no` and `topic_words` of the theme most like each message; null if none shares a word."""
+        names, found = F.lit(self.names).cast("array<string>"), F.col("_combination")
+
+        def likeness(name: Column) -> Column:
+            ours, theirs = F.split(found, " "), F.split(name, " ")
+            return jaccard(F.size(F.array_intersect(ours, theirs)), F.size(ours), F.size(theirs))
+
+        # Most messages are a theme exactly, and need not be compared with the others.
+        scored = tickets.withColumn("_combination", _combination(words("initial_message"), self.vocabulary)).withColumn(
+            "_scores", F.when(~F.array_contains(names, found), F.transform(names, likeness))
         )
+        nearest = F.array_position("_scores", F.nullifzero(F.array_max("_scores")))
+        number = (F.coalesce(F.nullifzero(F.array_position(names, found)), nearest) - 1).cast("int")
+        return scored.select(*tickets.columns, number.alias("topic_no"), F.get(names, number).alias("topic_words"))
+
+
+def _combination(found: Column, vocabulary: list[str]) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(F.filter(found, lambda word: word.isin(vocabulary)))), " ")
 
 
-def _with_words(tickets: DataFrame) -> DataFrame:
-    return tickets.withColumn("words", F.array_distinct(words(F.coalesce("initial_message", F.lit("")))))
+def _fewest(messages: Staged) -> float:
+    return max(FEWEST_MESSAGES, LEAST_SHARE * messages.count)
 
 
-def _vocabulary(messages: Staged) -> dict[str, float]:
-    """The most frequent words that can mark a theme, each with the logarithm of its rarity."""
-    (largest_type,) = messages.rows.groupBy("issue_type").count().agg(F.max("count")).first()
-    largest_share = F.try_divide(F.lit(largest_type), F.lit(messages.count))
-    uses = messages.rows.select("issue_type", F.explode("words").alias("word"))
-    per_type = uses.groupBy("word", "issue_type").count()
-    per_word = per_type.groupBy("word").agg(F.sum("count").alias("messages"), F.max("count").alias("in_one_type"))
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    useful = per_word.where(
-        F.col("messages").between(*(share * messages.count for share in WORD_SHARES))
-        & (F.col("in_one_type") / F.col("messages") < largest_share + TYPE_SURPLUS)
-        & (F.length("word") > 1)
-        & ~F.array_contains(stop_words, F.col("word"))
+def _telling_words(messages: Staged) -> list[str]:
+    """The most frequent words that point to a product area more than to any issue type."""
+    labelled = messages.rows.unpivot("words", _CATEGORIES, "column", "value").dropna()
+    sizes = labelled.groupBy("column", "value").agg(F.count("*").alias("size"))
+    uses = stage(labelled.withColumn("word", F.explode("words")).groupBy("word", "column", "value").count()).rows
+    totals = uses.groupBy("word", "column").agg(F.sum("count").alias("messages"))
+    frequent = totals.where(F.col("messages") >= _fewest(messages))
+    shares = join_lookup(join_lookup(uses, frequent, ["word", "column"]), sizes, ["column", "value"])
+    usual = F.col("size") / messages.count
+    pulls = shares.withColumn("pull", F.try_divide(F.col("count") / F.col("messages") - usual, 1 - usual))
+    per_word = (
+        pulls.where(F.col("pull") >= LEAST_PULL)
+        .groupBy("word")
+        .agg(F.max(F.struct("pull", "column"))["column"].alias("points_to"), F.max("messages").alias("messages"))
     )
-    chosen = useful.orderBy(F.desc("messages"), "word").limit(VOCABULARY_SIZE).collect()
-    if not chosen:
-        raise NothingToLearn("the messages have no words that could mark a theme")
-    return {row.word: math.log(messages.count / row.messages) for row in chosen}
+    telling = per_word.where(F.col("points_to") == "product_area")
+    return [row.word for row in telling.orderBy(F.desc("messages"), "word").limit(VOCABULARY_SIZE).collect()]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.operators.windows import max_before, split_window
+from ticketmill.operators.windows import OrderedGroups, max_before
 from ticketmill.schema import VERSION_ORDER
 
 
@@ -33,15 +33,15 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return last_per_key(identified(updates), "ticket_id", VERSION_ORDER)
 
 
-def state_changes(updates: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The versions that are a ticket's first, or differ from the one before in a tracked column.
+def state_changes(updates: DataFrame, tracked: Sequence[str]) -> OrderedGroups:
+    """Each ticket's first version, and those that differ from the one before in a tracked column.
 
-    Returns `ticket_id`, the ordering columns and the tracked ones. Redeliveries count once, and null
-    equals null.
+    Null equals null. A redelivery follows its own copy, and so is never a change.
     """
-    versions = identified(updates).select("ticket_id", *VERSION_ORDER, *tracked).distinct()
+    versions = identified(updates).select("ticket_id", *VERSION_ORDER, *tracked)
     state = F.struct(*tracked)
-    compared = split_window(
-        versions, ["ticket_id"], VERSION_ORDER, previous=max_before(F.struct(*VERSION_ORDER, state.alias("state")))
+    return (
+        OrderedGroups.of(versions, ["ticket_id"], VERSION_ORDER)
+        .with_running(previous=max_before(F.struct(*VERSION_ORDER, state.alias("state"))))
+        .where(~state.eqNullSafe(F.col("previous.state")))
     )
-    return compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous")

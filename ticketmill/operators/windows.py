@@ -1,12 +1,13 @@
 """Ordered windows over groups that may be too large for one task.
 
-An ordinary window sorts a whole group in one task. `split_window` does that only for ordinary groups.
+An ordinary window sorts a whole group in one task. `OrderedGroups` does that only for ordinary groups.
 It cuts the hot ones into consecutive blocks, runs the window inside every block, and adds what the
 other blocks contribute from a table with one row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketmill.operators.skew import hot_keys, shuffle_partitions
 from ticketmill.workspace import stage
 
+# Blocks are dealt out by hash, which is even only if there are several for each task.
 _BLOCKS_PER_TASK = 4
 
 
@@ -56,32 +58,58 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
-def split_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
-    """Add one column per measure, exactly as a window over `keys` ordered by `order` would.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by `keys` and ordered by `order`, on which successive windows share one shuffle.
 
-    Null keys form a group. Rows that tie in `order` cannot be separated, so aggregate them first.
+    Null keys form a group. Rows that tie in `order` come in any order, so aggregate them first if that matters.
     """
-    staged = stage(rows).rows
-    is_hot = hot_keys(staged, keys)
-    whole = {name: m.merge(F.lit(None), m.over(m.value, keys, order)) for name, m in measures.items()}
-    if is_hot is None:
-        return staged.withColumns(whole)
-    ordinary = staged.where(~is_hot).withColumns(whole)
-    return ordinary.unionByName(_window_in_blocks(staged.where(is_hot), keys, order, measures))
-
-
-def _window_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
-) -> DataFrame:
-    # The cuts between ranges come from a sample. Staging keeps them the same for both readings below.
-    ranges = rows.repartitionByRange(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), *keys, *order)
-    blocked = stage(ranges.withColumn("_block", F.struct(*keys, F.spark_partition_id().alias("_no")))).rows
-
-    carries = {name: f"_carry_{name}" for name in measures}
-    totals = blocked.groupBy("_block").agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    group = [f"_block.{key}" for key in keys]
-    from_other_blocks = totals.select(
-        "_block", *(m.over(name, group, ["_block._no"]).alias(carries[name]) for name, m in measures.items())
-    )
-    merged = {name: m.merge(F.col(carries[name]), m.over(m.value, ["_block"], order)) for name, m in measures.items()}
-    return blocked.join(from_other_blocks, "_block").withColumns(merged).drop("_block", *carries.values())
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    in_blocks: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Set the hot groups apart. `rows` are read more than once, so stage them if they are costly."""
+        is_hot = hot_keys(rows, keys)
+        if is_hot is None:
+            return cls(keys, order, rows)
+        blocks = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        hot = rows.where(is_hot).withColumn("_tie", F.spark_partition_id())
+        ranges = hot.repartitionByRange(blocks, *keys, *order, "_tie").drop("_tie")
+        # The cuts between ranges come from a sample. Staging keeps them the same for every later reading.
+        in_blocks = stage(ranges.withColumn("_block", F.struct(*keys, F.spark_partition_id().alias("_no")))).rows
+        return cls(keys, order, rows.where(~is_hot), in_blocks)
+
+    def with_running(self, **measures: Running) -> Self:
+        """Add one column per measure, exactly as a window over the whole group would."""
+        whole = {name: m.merge(F.lit(None), m.over(m.value, self.keys, self.order)) for name, m in measures.items()}
+        in_blocks = None if self.in_blocks is None else self._across_blocks(measures)
+        return replace(self, ordinary=self.ordinary.withColumns(whole), in_blocks=in_blocks)
+
+    def where(self, condition: Column) -> Self:
+        in_blocks = None if self.in_blocks is None else self.in_blocks.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), in_blocks=in_blocks)
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.in_blocks is None else self.ordinary.unionByName(self.in_blocks.drop("_block"))
+
+    def _across_blocks(self, measures: Mapping[str, Running]) -> DataFrame:
+        carries = {f"_carry_{name}": measure for name, measure in measures.items()}
+        totals = self.in_blocks.groupBy("_block").agg(*(m.aggregate(m.value).alias(c) for c, m in carries.items()))
+        group = [f"_block.{key}" for key in self.keys]
+        from_other_blocks = totals.withColumns({c: m.over(c, group, ["_block._no"]) for c, m in carries.items()})
+        merged = {
+            name: m.merge(F.col(carry), m.over(m.value, ["_block"], self.order))
+            for name, (carry, m) in zip(measures, carries.items())
+        }
+        # A hot group compresses so well that Spark, left to choose, would merge its blocks into one task again.
+        dealt = self.in_blocks.repartition(shuffle_partitions(totals.sparkSession), "_block")
+        return dealt.join(from_other_blocks, "_block").withColumns(merged).drop(*carries)
+
+
+def split_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+    """Compute `rows` once, and add one column per measure over their `OrderedGroups`."""
+    return OrderedGroups.of(stage(rows).rows, keys, order).with_running(**measures).rows()

@@ -7,7 +7,7 @@ from ticketmill.lake import Lake
 from ticketmill.operators.cleaning import title_case
 from ticketmill.operators.joins import join_lookup
 from ticketmill.operators.versions import identified, state_changes
-from ticketmill.operators.windows import min_after, split_window, sum_before
+from ticketmill.operators.windows import min_after, sum_before
 from ticketmill.schema import VERSION_ORDER
 from ticketmill.workspace import stage
 
@@ -16,13 +16,8 @@ TRACKED = ("status", "priority", "sla_plan")
 
 def periods(versions: DataFrame) -> DataFrame:
     """One row per change of state in cleaned versions, valid from its export until the next change."""
-    numbered = split_window(
-        state_changes(versions, TRACKED),
-        ["ticket_id"],
-        VERSION_ORDER,
-        earlier=sum_before(F.lit(1)),
-        valid_to=min_after("exported_at"),
-    )
+    changes = state_changes(versions, TRACKED)
+    numbered = changes.with_running(earlier=sum_before(F.lit(1)), valid_to=min_after("exported_at")).rows()
     return numbered.select(
         "ticket_id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),

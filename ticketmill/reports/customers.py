@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ticketmill.functions.tickets import lookup, rating, sla_limit, sound_hours, was_reopened
 from ticketmill.functions.times import SECONDS_PER_DAY, hours_between, month_start, open_seconds
 from ticketmill.operators.cleaning import dated
-from ticketmill.operators.windows import max_before, min_after, split_window, sum_before
+from ticketmill.operators.windows import OrderedGroups, max_before, min_after, split_window, sum_before
 from ticketmill.reports.service_levels import outcome_counts
 from ticketmill.rules import SLA_HOURS
+from ticketmill.workspace import stage
 
 
 def with_customer(tickets: DataFrame) -> DataFrame:
@@ -44,16 +45,14 @@ def mark_repeat_contacts(processed: DataFrame, days: int = 7) -> DataFrame:
     when the span has passed, and reads the count just before the changes of its second.
     """
     keys = ["customer_id", "product_area"]
-    contacts = processed.select("ticket_id", *keys, "created_at").distinct().dropna()
+    contacts = stage(processed.select("ticket_id", *keys, "created_at").distinct()).rows.dropna()
     second, change = F.unix_seconds("created_at"), F.col("change")
     roles = F.array(_event(second, 0), _event(second, 1), _event(second + days * SECONDS_PER_DAY, -1))
     events = contacts.select("ticket_id", *keys, F.inline(roles)).withColumn("is_change", change != 0)
-    counted = split_window(
-        events,
-        keys,
-        ["second", "is_change", "ticket_id"],
-        previous=max_before(F.when(change == 1, F.col("second"))),
-        prior=sum_before(change),
+    counted = (
+        OrderedGroups.of(events, keys, ["second", "is_change", "ticket_id"])
+        .with_running(previous=max_before(F.when(change == 1, F.col("second"))), prior=sum_before(change))
+        .rows()
     )
     return counted.where(~F.col("is_change")).select(
         "ticket_id",

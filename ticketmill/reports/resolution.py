@@ -91,7 +91,7 @@ def survival(standardized: DataFrame, now: datetime, horizons: Sequence[int]) ->
 def transitions(updates: DataFrame) -> DataFrame:
     """Per pair of statuses: the moves between them, by how many tickets, and after how long a stay."""
     stays = state_changes(title_case(updates.dropna(subset=["status"]), ["status"]), ["status"])
-    followed = split_window(stays, ["ticket_id"], VERSION_ORDER, next=min_after(F.struct(*VERSION_ORDER, "status")))
+    followed = stays.with_running(next=min_after(F.struct(*VERSION_ORDER, "status"))).rows()
     moves = followed.dropna(subset=["next"]).select(
         "ticket_id",
         F.col("status").alias("from_status"),

@@ -22,6 +22,8 @@ SETTINGS = {
 TUNING = {
     # Ticket text compresses so well that a few megabytes of Parquet are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Files come out about a third smaller than with the default codec, in the same time.
+    "spark.sql.parquet.compression.codec": "zstd",
     # The JVM never compiles a longer method, and projections over all ticket columns can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -38,12 +40,20 @@ _AT_START = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `SETTINGS` and `TUNING` to a session that was created elsewhere, and return it."""
-    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
+    tuning = TUNING | {"spark.sql.shuffle.partitions": str(_fitting_partitions(spark))}
+    unset = {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}
     for key, value in (SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
 
+def _fitting_partitions(spark: SparkSession) -> int:
+    """Spark's 200 leave most of a large cluster idle, and give a stream on one machine 200 state stores."""
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    return cores if context.master.startswith("local") else max(200, 2 * cores)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("ticketmill").config(map={**_AT_START, **(settings or {})})

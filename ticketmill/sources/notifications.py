@@ -36,15 +36,12 @@ def route_notifications(messages: DataFrame, prefix: str = RAW_PREFIX) -> DataFr
     carried = [name for name in messages.columns if name != "payload"]
     parsed = F.col("parsed")
     readable = parsed.damaged.isNull() & parsed.message.isNotNull() & parsed.complete.isNotNull()
-    elements = (
-        messages.withColumn("parsed", _parse_message(F.col("payload")))
-        .withColumn("unreadable_payload", F.when(~readable, F.col("payload")))
-        .select(
-            *carried,
-            "unreadable_payload",
-            F.posexplode(F.when(readable, parsed.message.Records).otherwise(F.lit([""]))).alias("place", "text"),
-        )
-        .withColumn("record", F.from_json("text", _RECORD))
+    texts = F.when(readable, parsed.message.Records).otherwise(F.lit([""]))
+    # Records are parsed before they are exploded. After it, every filter on a field would parse them again.
+    elements = messages.withColumn("parsed", _parse_message(F.col("payload"))).select(
+        *carried,
+        F.when(~readable, F.col("payload")).alias("unreadable_payload"),
+        F.posexplode(F.transform(texts, lambda text: F.from_json(text, _RECORD))).alias("place", "record"),
     )
     unreadable = F.col("unreadable_payload").isNotNull()
     records = elements.select(

@@ -22,16 +22,20 @@ from ticketmill.workspace import stage
 PIECE_BYTES = 8 << 20
 TASK_BYTES = 128 << 20
 
+# Folders down to this depth, such as years and months, are each listed by a task of their own.
+_SHARED_LEVELS = 2
+
 _ENTRY = "object_key string, path string, size long, modified long"
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> DataFrame:
     """The listing of all files whose key starts with the prefix. Subfolders are listed side by side."""
-    folders = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([prefix.rpartition("/")[0], ESCAPED_FOLDER])).alias("path")
-    )
-    top = _for_each(folders, root, StoreFiles.entries, _ENTRY).where(F.col("path") != ESCAPED_FOLDER)
-    files = _for_each(_spread(top, "path"), root, StoreFiles.files_below, _ENTRY).where(in_zone(prefix))
+    folders = F.explode(F.lit([prefix.rpartition("/")[0], ESCAPED_FOLDER])).alias("path")
+    entries = spark.range(1, numPartitions=1).select(folders).to(StructType.fromDDL(_ENTRY))
+    for _ in range(_SHARED_LEVELS):
+        opened = _for_each(entries, root, StoreFiles.opened, _ENTRY)
+        entries = _spread(opened.where(F.col("path") != ESCAPED_FOLDER), "path")
+    files = _for_each(entries, root, StoreFiles.files_below, _ENTRY).where(in_zone(prefix))
     return _with_heads(_spread(files, "path"), root)
 
 
@@ -97,8 +101,11 @@ def _with_heads(files: DataFrame, root: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
-    """Share out rows that each stand for file access. By their own small size Spark would merge them."""
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *by)
+    """Share out rows that each stand for file access. By their own small size Spark would merge them.
+
+    Spark drops a repartition by the very columns of an earlier shuffle, so this one goes by their hash.
+    """
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), F.xxhash64(*by))
 
 
 def _for_each(rows: DataFrame, root: str, method: Callable, output: str) -> DataFrame:

@@ -7,6 +7,8 @@ Spark's file sources skip every name that starts with `_` or `.`, and uploads ma
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -17,6 +19,9 @@ from pyspark import cloudpickle
 # name are stored in this folder, under the hexadecimal form of the key.
 ESCAPED_FOLDER = ".escaped"
 
+# Most uploads are small, and a remote store takes far longer to answer than to send them.
+_REQUESTS_AT_ONCE = 16
+
 _NAME_BYTES = 240
 _READ_BYTES = 1 << 16
 _BEFORE_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*+")
@@ -31,24 +36,19 @@ class StoreFiles:
     """The files under one root. Each public method yields the output rows for one input row."""
 
     def __init__(self, root: str):
-        scheme = urlsplit(root).scheme
-        if scheme == "file":
+        if urlsplit(root).scheme == "file":
             self._system, base = fs.LocalFileSystem(), root.removeprefix("file:")
         else:
             self._system, base = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
         self._base = base.rstrip("/") + "/"
 
-    def entries(self, path: str, recursive: bool = False) -> Iterator[tuple]:
-        """`(object_key, path, size, modified)` for what lies in a folder; size is None for a subfolder."""
-        selector = fs.FileSelector((self._base + path).rstrip("/"), allow_not_found=True, recursive=recursive)
-        return (self._entry(info) for info in self._system.get_file_info(selector))
+    def opened(self, object_key: str | None, path: str, size: int | None, modified: int | None) -> Iterator[tuple]:
+        """An entry itself if it is a file, else the entries of the folder. Only files have a size."""
+        yield from self._entries(path) if size is None else [(object_key, path, size, modified)]
 
-    def files_below(self, object_key: str, path: str, size: int | None, modified: int) -> Iterator[tuple]:
-        """An entry itself if it is a file, else all files below it."""
-        if size is not None:
-            yield object_key, path, size, modified
-        else:
-            yield from (entry for entry in self.entries(path, recursive=True) if entry[2] is not None)
+    def files_below(self, object_key: str | None, path: str, size: int | None, modified: int | None) -> Iterator[tuple]:
+        """An entry itself if it is a file, else all entries below it."""
+        yield from self._entries(path, recursive=True) if size is None else [(object_key, path, size, modified)]
 
     def find(self, object_key: str) -> Iterator[tuple]:
         """The entry of the file with that key, if there is one. No key leads outside the root."""
@@ -90,6 +90,12 @@ class StoreFiles:
         """A range of a file's bytes, behind a copy of the header unless the range holds it."""
         yield file, (head if start else b"") + self._read(path, start, end)
 
+    def _entries(self, path: str, recursive: bool = False) -> Iterator[tuple]:
+        folder = (self._base + path).rstrip("/")
+        if not self._system.get_file_info(folder).is_file:
+            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+            yield from map(self._entry, self._system.get_file_info(selector))
+
     def _entry(self, info: fs.FileInfo) -> tuple:
         path = info.path.removeprefix(self._base)
         if not info.is_file:
@@ -129,10 +135,12 @@ def task(root: str, method: Callable[..., Iterable[tuple]], schema: pa.Schema) -
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = StoreFiles(root)
-        for batch in batches:
-            for row in batch.to_pylist():
-                if found := list(method(store, **row)):
-                    yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _REQUESTS_AT_ONCE):
+                    rows = batch.slice(start, _REQUESTS_AT_ONCE).to_pylist()
+                    if found := list(chain.from_iterable(pool.map(lambda row: list(method(store, **row)), rows))):
+                        yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
 
     return run
 

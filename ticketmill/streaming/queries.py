@@ -1,6 +1,7 @@
 """The streaming jobs, fed with the input tables in `data_dir` and writing to a scratch lake.
 
-A table is replayed in `BATCHES` batches. The job stops after each, and resumes from its checkpoint.
+The columns that a job reads are replayed in `BATCHES` batches. The job stops after each, and resumes
+from its checkpoint.
 """
 
 from collections.abc import Callable
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.lake import Lake
 from ticketmill.operators.batches import batch_by_hash, batch_by_time
-from ticketmill.operators.cleaning import drop_long_text
 from ticketmill.plans.raw_zone import restore_uploads
+from ticketmill.schema import VERSION_ORDER
 from ticketmill.sources.tables import read_table
 from ticketmill.streaming import ingest, notifications, tickets
 from ticketmill.streaming.inbox import replay
@@ -28,10 +29,6 @@ def _replayed(job: Callable[[Lake, DataFrame], Result], rows: DataFrame) -> Resu
     return result
 
 
-def _without_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return drop_long_text(read_table(spark, data_dir, name))
-
-
 def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot that is published once the files in the raw-zone folder have been noticed."""
     lake = Lake.scratch(spark)
@@ -51,22 +48,26 @@ def ingest_on_arrival_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets, resolutions and breaches per hour and plan."""
-    return _replayed(tickets.track_hourly_kpis, _without_messages(spark, data_dir, "tickets"))
+    columns = ["created_at", "status", "sla_plan", "resolution_time_hours"]
+    return _replayed(tickets.track_hourly_kpis, read_table(spark, data_dir, "tickets").select(columns))
 
 
 def stream_customer_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's episodes of close contact."""
-    return _replayed(tickets.track_episodes, _without_messages(spark, data_dir, "tickets"))
+    columns = ["customer_id", "created_at", "reopened"]
+    return _replayed(tickets.track_episodes, read_table(spark, data_dir, "tickets").select(columns))
 
 
 def stream_queue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets by their current status and priority."""
-    return _replayed(tickets.track_queues, _without_messages(spark, data_dir, "ticket_updates"))
+    columns = ["ticket_id", *VERSION_ORDER, "status", "priority", "reopened"]
+    return _replayed(tickets.track_queues, read_table(spark, data_dir, "ticket_updates").select(columns))
 
 
 def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each ticket that some version shows past its limit."""
-    return _replayed(tickets.track_breach_alerts, _without_messages(spark, data_dir, "ticket_updates"))
+    columns = ["ticket_id", *VERSION_ORDER, "created_at", "sla_plan", "resolution_time_hours"]
+    return _replayed(tickets.track_breach_alerts, read_table(spark, data_dir, "ticket_updates").select(columns))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ticketmill.functions.tickets import sla_limit, was_reopened
 from ticketmill.functions.times import hours_between
 from ticketmill.lake import Lake
 from ticketmill.operators.cleaning import dated, parse_created_at, title_case
-from ticketmill.operators.transform import transform_tickets
+from ticketmill.operators.features import add_is_resolved, add_sla_breached
 from ticketmill.operators.versions import identified
 from ticketmill.reports.customers import with_customer
 from ticketmill.reports.service_levels import outcome_counts
@@ -25,7 +25,8 @@ EPISODE_GAP_HOURS = 24
 def track_hourly_kpis(lake: Lake, tickets: DataFrame, name: str = "hourly_kpis", every: str | None = None) -> DataFrame:
     """Keep the counts of tickets, resolutions and breaches per hour of creation and plan."""
     hour_start = F.date_trunc("hour", "created_at").alias("hour_start")
-    counts = dated(transform_tickets(tickets)).groupBy(hour_start, "sla_plan").agg(*outcome_counts())
+    cleaned = dated(parse_created_at(title_case(tickets, ["status", "sla_plan"])))
+    counts = add_sla_breached(add_is_resolved(cleaned)).groupBy(hour_start, "sla_plan").agg(*outcome_counts())
     return maintain_aggregate(lake, name, counts, every=every)
 
 
