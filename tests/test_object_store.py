@@ -1,6 +1,7 @@
 """Listing, finding and reading the files of the store, and unpacking its notifications."""
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.builders import csv_text, frame, message, messages, notification, put_files, ticket, tickets, values
@@ -45,6 +46,14 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
     assert_same_rows(read_records(pieces).drop("object_key"), tickets(spark, *rows))
 
 
+def test_a_file_that_has_grown_since_it_was_listed_is_not_read_in_part(spark, tmp_path):
+    put_files(tmp_path, {"raw/a.csv": "a\n1"})
+    listing = list_objects(spark, str(tmp_path))
+    put_files(tmp_path, {"raw/a.csv": "a\n123"})
+    with pytest.raises(PythonException, match="written again"):
+        read_objects(listing, str(tmp_path)).collect()
+
+
 def test_keys_are_decoded_unless_they_are_malformed(spark):
     cases = {"a+b%2Bc": "a b+c", "%C3%a9": "é", "%2520": "%20", "%EF%BF%BD": "\N{REPLACEMENT CHARACTER}"}
     cases |= {key: key for key in ("a+100%", "%zz+", "%-1", "%C3+")}

@@ -11,6 +11,7 @@ from tests.builders import csv_text, frame, message, notification, put_files, ti
 from tests.compare import assert_same_rows
 from ticketmill.schema import MESSAGE_SCHEMA, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
 from ticketmill.sources.snapshots import SnapshotTable
+from ticketmill.streaming import runner
 from ticketmill.streaming.inbox import Inbox
 from ticketmill.streaming.ingest import append_uploads, ingest_raw_zone, refresh_on_uploads
 from ticketmill.streaming.notifications import track_load_requests, track_missed_uploads
@@ -92,13 +93,25 @@ def test_no_ticket_is_too_late_for_its_hour(lake, arrive):
     assert_same_rows(counts, [(datetime(2024, 3, 1, 10), "Gold", 2, 1, 1), (datetime(2052, 1, 1), None, 1, 1, 0)])
 
 
-def test_a_restart_publishes_the_batch_that_a_stop_left_unpublished(lake, arrive, monkeypatch):
+@pytest.mark.parametrize("more", [0, 1])
+def test_a_restart_publishes_the_batch_that_a_stop_left_unpublished(lake, arrive, monkeypatch, more):
     track_hourly_kpis(lake, arrive(TICKET_SCHEMA, ticket()))
     with monkeypatch.context() as outage, pytest.raises(AttributeError):
         outage.delattr(SnapshotTable, "_commit")
         track_hourly_kpis(lake, arrive(TICKET_SCHEMA, ticket()))
     assert values(lake.table("hourly_kpis").read(), "tickets") == [1]
-    assert values(track_hourly_kpis(lake, arrive(TICKET_SCHEMA)), "tickets") == [2]
+    assert values(track_hourly_kpis(lake, arrive(TICKET_SCHEMA, *[ticket()] * more)), "tickets") == [2 + more]
+
+
+def test_a_batch_writes_only_what_it_changed_until_the_table_is_written_afresh(spark, lake, arrive, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_CHANGE_SETS", 1)
+    stored_rows = []
+    for plans in (["gold", "trial", None], [None], ["gold"]):
+        counts = track_hourly_kpis(lake, arrive(TICKET_SCHEMA, *(ticket(sla_plan=plan) for plan in plans)))
+        assert counts.count() == 3
+        stored_rows.append([spark.read.parquet(folder).count() for folder in lake.table("hourly_kpis").locations()])
+    assert stored_rows == [[3], [3, 1], [3]]
+    assert_same_rows(counts.select("sla_plan", "tickets"), [("Gold", 2), ("Trial", 1), (None, 2)])
 
 
 def test_a_job_without_input_has_an_empty_table(lake, arrive):
@@ -169,3 +182,12 @@ def test_a_notification_counts_for_the_uploads_of_the_quarter_hour_before(lake,
     seen = track_missed_uploads(lake, arrive(UPLOAD_SCHEMA, last), arrive(MESSAGE_SCHEMA, *later))
     expected = [(1, 2, False), (2, 2, False), (3, 0, True), (4, 0, True)]
     assert_same_rows(seen.select("upload_id", "notifications", "missed"), expected)
+
+
+def test_only_months_with_new_rows_are_matched_again(lake, arrive):
+    end_of_june, in_august = upload(1, "raw/a", second=-60), upload(2, "raw/a", second=40 * 24 * 3600)
+    track_missed_uploads(lake, arrive(UPLOAD_SCHEMA, end_of_june, in_august), arrive(MESSAGE_SCHEMA))
+    in_july = message(1, notification("raw/a"), second=60)
+    seen = track_missed_uploads(lake, arrive(UPLOAD_SCHEMA), arrive(MESSAGE_SCHEMA, in_july))
+    assert_same_rows(seen.select("upload_id", "missed"), [(1, False), (2, True)])
+    assert list(lake.table("upload_notifications").head().folders.values()) == [["2025-08"], ["2025-06"]]

@@ -18,9 +18,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence, count:
     return ranked.where(F.col("rank_no") <= count)
 
 
-def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, one row with the greatest values of `order`."""
-    return top_per_group(rows, [key], [F.desc(name) for name in order], 1).drop("rank_no")
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("rank_no")
 
 
 def identified(tickets: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def identified(tickets: DataFrame) -> DataFrame:
 
 def newest_versions(updates: DataFrame) -> DataFrame:
     """The newest version of each ticket, whatever the order of arrival."""
-    return last_per_key(identified(updates), "ticket_id", VERSION_ORDER)
+    return last_per_key(identified(updates), ["ticket_id"], VERSION_ORDER)
 
 
 def state_changes(updates: DataFrame, tracked: Sequence[str]) -> OrderedGroups:

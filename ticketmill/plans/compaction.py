@@ -28,12 +28,12 @@ def compact(table: SnapshotTable, order_by: str = "created_at", file_bytes: int
     Readers switch to the new files in one commit, once these are known to hold as many rows as the old.
     A partitioned table keeps its partitions, and is ordered within each.
     """
-    rows, partition_by = table.read(), table.head().partition_by
+    rows, head = table.read(), table.head()
     stored_bytes = sum(paths.total_bytes(table.spark, location) for location in table.locations())
     files = max(math.ceil(stored_bytes / file_bytes), min(FEWEST_FILES, len(rows.inputFiles()) - 1), 1)
 
     # A row's place in the old files breaks ties, so that one very frequent time, or null, can span files.
-    order = [partition_by, order_by] if partition_by else [order_by]
+    order = [head.partition_by, order_by] if head.partition_by else [order_by]
     placed = rows.withColumn("_place", F.monotonically_increasing_id())
     ordered = placed.repartitionByRange(files, *order, "_place").sortWithinPartitions(*order).drop("_place")
 
@@ -42,4 +42,4 @@ def compact(table: SnapshotTable, order_by: str = "created_at", file_bytes: int
         if before != after:
             raise CheckFailed(f"compaction read {before} rows but wrote {after}")
 
-    return table.replace(ordered, partition_by, check=keeps_every_row)
+    return table.replace(ordered, head.partition_by, head.label, keeps_every_row)

@@ -55,7 +55,7 @@ def read_objects(listing: DataFrame, root: str, carry: Sequence[str] = (), piece
     listing = listing.withColumn("file", F.struct("object_key", *carry))
     is_large = F.col("size") > piece_bytes
     pieces = listing.where(~is_large).select(
-        "file", "path", "head", F.lit(0).alias("start"), F.col("size").alias("end")
+        "file", "path", "size", "head", F.lit(0).alias("start"), F.col("size").alias("end")
     )
     tasks = math.ceil((total or 0) / TASK_BYTES)
     if largest and largest > piece_bytes:
@@ -79,7 +79,7 @@ def _cut_between_records(listing: DataFrame, root: str, piece_bytes: int, tasks:
     start = F.col("start")
     blocks = listing.select(
         "path", "size", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes))).alias("start")
-    ).select("path", "start", F.least(start + piece_bytes, "size").alias("end"))
+    ).select("path", "size", "start", F.least(start + piece_bytes, "size").alias("end"))
     scanned = _for_each(
         _spread(blocks, "path", "start", tasks=tasks),
         root,
@@ -91,7 +91,7 @@ def _cut_between_records(listing: DataFrame, root: str, piece_bytes: int, tasks:
     cut = F.when(start == 0, 0).when(in_quotes, F.col("if_inside")).otherwise(F.col("if_outside"))
     cuts = scanned.select("path", cut.alias("start")).join(listing, "path")
     return cuts.where((start == 0) | (start >= F.length("head"))).select(
-        "file", "path", "head", "start", F.coalesce(F.lead("start").over(in_file), "size").alias("end")
+        "file", "path", "size", "head", "start", F.coalesce(F.lead("start").over(in_file), "size").alias("end")
     )
 
 

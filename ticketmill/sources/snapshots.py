@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketmill.operators.versions import last_per_key
 from ticketmill.sources import paths
 from ticketmill.sources.sinks import group_for_folders
 
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -31,6 +34,7 @@ class Commit:
         folders: For each data folder, the partitions that it still serves; None for all its rows.
         partition_by: The column by which rows are stored in subfolders, if any.
         label: What the state was built from, by which a restarted job recognizes finished work.
+        keys: The columns by which rows of later folders supersede those of earlier ones, if any.
     """
 
     version: int
@@ -38,6 +42,7 @@ class Commit:
     folders: dict[str, list[str] | None]
     partition_by: str | None = None
     label: str | None = None
+    keys: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -77,6 +82,9 @@ class SnapshotTable:
         schema = StructType.fromJson(head.schema)
         if not head.folders:
             return self.spark.createDataFrame([], schema)
+        if head.keys:
+            stored = self.spark.read.schema(schema.add(_VERSION, "integer")).parquet(*map(self._location, head.folders))
+            return last_per_key(stored, head.keys, [_VERSION]).drop(_VERSION)
         reader = self.spark.read.schema(schema)
         if head.partition_by is None:
             return reader.parquet(*map(self._location, head.folders), recursiveFileLookup=True)
@@ -107,8 +115,8 @@ class SnapshotTable:
     def append(self, rows: DataFrame, separate_by: Column | None = None) -> None:
         """Add rows to an unpartitioned table, in separate files for each value of `separate_by`."""
         head = self.head()
-        if head and head.partition_by:
-            raise ValueError(f"{self.path} is partitioned; use replace_partitions")
+        if head and (head.partition_by or head.keys):
+            raise ValueError(f"{self.path} has partitions or keys; use replace_partitions or supersede")
         if separate_by is None:
             folder = self._write(rows, None)
         else:
@@ -116,7 +124,16 @@ class SnapshotTable:
             folder = self._write(grouped, "file_group")
         self._commit(head, rows.schema, {**(head.folders if head else {}), folder: None})
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def supersede(self, rows: DataFrame, keys: list[str], label: str | None = None) -> None:
+        """Add one row per key to an unpartitioned table, in place of any stored row with that key.
+
+        No file is rewritten. Instead, readers pick each key's newest row until the next `replace`.
+        """
+        head = self._existing_head()
+        folder = self._write(rows.withColumn(_VERSION, F.lit(head.version)), None)
+        self._commit(head, rows.schema, {**head.folders, folder: None}, label=label, keys=keys)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], label: str | None = None) -> None:
         """Make `rows` the content of those partitions, and leave the files of all others untouched.
 
         A listed partition without rows ceases to exist. Values must be plain names, such as months.
@@ -132,7 +149,7 @@ class SnapshotTable:
         if strays:
             raise ValueError(f"rows belong to partitions that aren't being replaced: {sorted(strays)}")
         in_use = {folder: served for folder, served in folders.items() if served}
-        self._commit(head, rows.schema, in_use, head.partition_by)
+        self._commit(head, rows.schema, in_use, head.partition_by, label)
 
     def _existing_head(self) -> Commit:
         head = self.head()
@@ -159,9 +176,10 @@ class SnapshotTable:
         folders: dict[str, list[str] | None],
         partition_by: str | None = None,
         label: str | None = None,
+        keys: list[str] | None = None,
     ) -> None:
         """Record the state that follows `previous`. Fails if another writer got there first."""
         version = previous.version + 1 if previous else 1
-        commit = Commit(version, schema.toNullable().jsonValue(), folders, partition_by, label)
+        commit = Commit(version, schema.toNullable().jsonValue(), folders, partition_by, label, keys)
         text = json.dumps(asdict(commit))
         paths.create_text(self.spark, paths.join(self.path, "commits"), f"{version:010d}.json", text)

@@ -80,15 +80,15 @@ class StoreFiles:
                 end = _TO_RECORD_END.match(data, _BEFORE_HEADER.match(data).end())
         yield object_key, path, size, modified, data[: end.end()] if end else data
 
-    def record_ends(self, path: str, start: int, end: int) -> Iterator[tuple]:
+    def record_ends(self, path: str, size: int, start: int, end: int) -> Iterator[tuple]:
         """A block's number of quotes, and where its first record ends if it starts outside or inside quotes."""
-        data = self._read(path, start, end)
+        data = self._read(path, size, start, end)
         found = (pattern.match(data) for pattern in (_TO_RECORD_END, _TO_RECORD_END_FROM_QUOTES))
         yield path, start, data.count(b'"'), *(start + match.end() if match else None for match in found)
 
-    def piece(self, file: dict, path: str, head: bytes, start: int, end: int) -> Iterator[tuple]:
+    def piece(self, file: dict, path: str, size: int, head: bytes, start: int, end: int) -> Iterator[tuple]:
         """A range of a file's bytes, behind a copy of the header unless the range holds it."""
-        yield file, (head if start else b"") + self._read(path, start, end)
+        yield file, (head if start else b"") + self._read(path, size, start, end)
 
     def _entries(self, path: str, recursive: bool = False) -> Iterator[tuple]:
         folder = (self._base + path).rstrip("/")
@@ -102,8 +102,10 @@ class StoreFiles:
             return None, path, None, None
         return _key_of(path), path, info.size, info.mtime_ns // 1000
 
-    def _read(self, path: str, start: int, end: int) -> bytes:
+    def _read(self, path: str, size: int, start: int, end: int) -> bytes:
         with self._system.open_input_file(self._base + path) as file:
+            if file.size() != size:
+                raise OSError(f"{path} was written again after it had been listed; run the job again")
             return file.read_at(end - start, start)
 
     def _write(self, path: str, content: str) -> None:

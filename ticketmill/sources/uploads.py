@@ -16,7 +16,7 @@ def zone_uploads(uploads: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
 def replaced_uploads(uploads: DataFrame) -> DataFrame:
     """The `upload_id` of every upload whose key was written again. Reads no content."""
     entries = uploads.select("object_key", *UPLOAD_ORDER)
-    newest = last_per_key(entries, "object_key", UPLOAD_ORDER)
+    newest = last_per_key(entries, ["object_key"], UPLOAD_ORDER)
     return entries.select("upload_id").join(newest, "upload_id", "left_anti")
 
 

@@ -1,17 +1,23 @@
 """Live tables from the stream of upload notifications."""
 
+import json
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.object_keys import RAW_PREFIX
+from ticketmill.functions.tickets import flag
+from ticketmill.functions.times import month_start
 from ticketmill.lake import Lake
+from ticketmill.operators.windows import OrderedGroups, min_after, sum_before
 from ticketmill.sources.notifications import notified_uploads, route_notifications
+from ticketmill.sources.sinks import group_for_folders
 from ticketmill.sources.uploads import zone_uploads
 from ticketmill.streaming.runner import append_to, maintain_aggregate, read_appended, run_streams
 
 UPLOAD_COLUMNS = ("upload_id", "object_key", "uploaded_at")
+MONTH = "upload_month"
 
 
 def track_load_requests(
@@ -38,44 +44,60 @@ def track_missed_uploads(
     messages: DataFrame,
     name: str = "upload_notifications",
     within: timedelta = timedelta(minutes=15),
-    disorder: str = "1 hour",
     prefix: str = RAW_PREFIX,
     every: str | None = None,
 ) -> DataFrame:
     """Keep, per raw upload, the notifications that followed it `within` the span, and whether it was `missed`.
 
-    The streams are joined under watermarks, so the state holds only recent rows; each may be out of order
-    by up to `disorder`. An upload is listed at once, and as missed until its first notification arrives.
-    The newest uploads thus don't have to wait for later ones to move the watermark.
+    An upload is listed at once, and as missed until its first notification arrives. Both streams go into one
+    journal by month, and after a batch only the months that have grown are matched again. A notification is
+    journaled under every month in which it could follow an upload.
     """
-    stored = zone_uploads(uploads, prefix).select(*UPLOAD_COLUMNS)
-    notified = notified_uploads(messages, prefix).select("object_key", "received_at")
-
-    # Joining on a time slot as well spreads a key that is written again and again over many tasks.
-    def slot(time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / within.total_seconds())
-
-    slots = F.explode(F.array(slot("received_at"), slot("received_at") - 1))
-    matches = (
-        stored.withWatermark("uploaded_at", disorder)
-        .withColumn("slot", slot("uploaded_at"))
-        .join(notified.withWatermark("received_at", disorder).withColumn("slot", slots), ["object_key", "slot"])
-        .where((F.col("received_at") >= F.col("uploaded_at")) & (F.col("received_at") <= F.col("uploaded_at") + within))
-    )
-    sightings = matches.drop("slot").unionByName(stored, allowMissingColumns=True)
+    received_at, monthly = F.col("received_at"), F.expr("INTERVAL 1 MONTH")
+    months = F.explode(F.sequence(month_start(received_at - within), month_start(received_at), monthly))
+    stored = zone_uploads(uploads, prefix).select(*UPLOAD_COLUMNS, month_start("uploaded_at").alias(MONTH))
+    notified = notified_uploads(messages, prefix).select("object_key", received_at, months.alias(MONTH))
+    both = stored.unionByName(notified, allowMissingColumns=True).withColumn(MONTH, F.date_format(MONTH, "yyyy-MM"))
     journal, table = lake.path("checkpoints", f"{name}_journal"), lake.table(name)
 
-    def publish(batch: int) -> None:
-        if not table.has_label(label := f"batch {batch}"):
-            table.replace(_count_notifications(read_appended(sightings, journal)), label=label)
+    def publish(_batch: int) -> None:
+        journaled, head = read_appended(both, journal), table.head()
+        sizes = dict(journaled.groupBy(MONTH).count().collect())
+        matched = json.loads(head.label) if head else {}
+        grown = [month for month, size in sizes.items() if size != matched.get(month)]
+        rows = group_for_folders(_match_in_time(journaled.where(F.col(MONTH).isin(grown)), within), [MONTH])
+        if head is None:
+            table.replace(rows, MONTH, json.dumps(sizes))
+        elif grown:
+            table.replace_partitions(rows, grown, json.dumps(sizes))
+
+    run_streams(lake, {name: append_to(both, journal).partitionBy(MONTH)}, publish, every)
+    return table.read().drop(MONTH)
 
-    run_streams(lake, {name: append_to(sightings, journal)}, publish, every)
-    return table.read()
 
+def _match_in_time(journaled: DataFrame, within: timedelta) -> DataFrame:
+    """Read a running count of a key's notifications where each upload's span opens, and where it closes.
 
-def _count_notifications(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*UPLOAD_COLUMNS).agg(
-        F.count("received_at").alias("notifications"),
-        F.min("received_at").alias("first_received_at"),
-        (F.count("received_at") == 0).alias("missed"),
+    A join would pair every upload of a much-rewritten key with all the notifications of its neighbours.
+    """
+    uploaded_at, side = F.col("uploaded_at"), F.col("side")
+    opening, inside, closing = (
+        F.struct(time.alias("time"), F.lit(number).alias("side"))
+        for number, time in enumerate((uploaded_at, F.col("received_at"), uploaded_at + within), -1)
+    )
+    marks = F.when(uploaded_at.isNull(), F.array(inside)).otherwise(F.array(opening, closing))
+    counted = (
+        OrderedGroups.of(journaled.select("*", F.inline(marks)), ["object_key", MONTH], ["time", "side"])
+        .with_running(so_far=sum_before(flag(side == 0)), next_at=min_after("received_at"))
+        .rows()
+    )
+    notifications = F.sum(side * F.col("so_far"))
+    return (
+        counted.where(side != 0)
+        .groupBy(MONTH, *UPLOAD_COLUMNS)
+        .agg(
+            notifications.alias("notifications"),
+            F.when(notifications > 0, F.min("next_at")).alias("first_received_at"),
+            (notifications == 0).alias("missed"),
+        )
     )

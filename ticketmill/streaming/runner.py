@@ -2,10 +2,10 @@
 
 Spark's file sink can only append, and it appends an aggregate only once a watermark has closed it, which
 loses late rows. So an aggregate lives in Spark's state store, where a batch touches only its own keys
-and nothing is ever too late, and `maintain_aggregate` publishes that state after each batch.
+and nothing is ever too late. After each batch, Spark's `statestore` source carries it over into a table.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticketmill.lake import Lake
+from ticketmill.operators.versions import last_per_key
 from ticketmill.session import settings_applied
 from ticketmill.sources import paths
 
@@ -27,6 +28,9 @@ _STREAM_SETTINGS = {
 }
 _POLL_SECONDS = 1
 
+# A table that has gathered this many sets of changes is written afresh, which keeps it quick to read.
+MOST_CHANGE_SETS = 30
+
 
 def run_streams(
     lake: Lake,
@@ -71,28 +75,56 @@ def maintain_aggregate(
     lake: Lake,
     name: str,
     aggregate: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
+    columns: Sequence[str] = ("*",),
     beside: Mapping[str, DataStreamWriter] | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Run a streaming aggregation, keep `finish` of its current rows in the table `name`, and return that.
+    """Run a streaming aggregation, keep its current rows in the table `name`, and return that.
+
+    A batch writes only the rows that it has changed.
 
     Args:
         aggregate: A plain `groupBy(...).agg(...)` of counts, integer sums, minima and maxima. The stored
             state of these is their value.
+        columns: What to keep of each row; at least the grouping keys.
         beside: Further streams to run at the same time.
     """
     table = lake.table(name)
+    retained_batches = int(lake.spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
 
     def publish(batch: int) -> None:
-        if not table.has_label(label := f"batch {batch}"):
-            table.replace(finish(_read_state(lake, name, batch, aggregate.schema)), label=label)
+        head = table.head()
+        published = int(head.label) if head and head.label else None
+        if published == batch:
+            return
+        if published is None or not 0 < batch - published < retained_batches or len(head.folders) > MOST_CHANGE_SETS:
+            table.replace(_read_state(lake, name, batch, aggregate.schema).select(*columns), label=str(batch))
+        else:
+            keys, changed = _read_changes(lake, name, published + 1, batch, aggregate.schema)
+            table.supersede(changed.select(*columns), keys, str(batch))
+
+    run_streams(lake, {name: _into_state(aggregate), **(beside or {})}, publish, every)
+    return table.read()
+
 
-    writer = aggregate.writeStream.outputMode("update").format("noop")
-    run_streams(lake, {name: writer, **(beside or {})}, publish, every)
+def maintain_summary(
+    lake: Lake, name: str, aggregate: DataFrame, summarize: Callable[[DataFrame], DataFrame], every: str | None = None
+) -> DataFrame:
+    """Like `maintain_aggregate`, for a table that `summarize` derives anew from all the aggregate's rows."""
+    table = lake.table(name)
+
+    def publish(batch: int) -> None:
+        if not table.has_label(str(batch)):
+            table.replace(summarize(_read_state(lake, name, batch, aggregate.schema)), label=str(batch))
+
+    run_streams(lake, {name: _into_state(aggregate)}, publish, every)
     return table.read()
 
 
+def _into_state(aggregate: DataFrame) -> DataStreamWriter:
+    return aggregate.writeStream.outputMode("update").format("noop")
+
+
 def _start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with settings_applied(lake.spark, _STREAM_SETTINGS):
@@ -107,7 +139,18 @@ def _newest_batch(lake: Lake, name: str) -> int:
 def _read_state(lake: Lake, name: str, batch: int, schema: StructType) -> DataFrame:
     if batch < 0:
         return lake.spark.createDataFrame([], schema)
-    state = lake.spark.read.load(lake.path("checkpoints", name), "statestore", batchId=batch)
+    return _as_rows(lake.spark.read.load(lake.path("checkpoints", name), "statestore", batchId=batch), schema)
+
+
+def _read_changes(lake: Lake, name: str, first: int, last: int, schema: StructType) -> tuple[list[str], DataFrame]:
+    """The names of the grouping keys, and the newest row of each key that those batches changed."""
+    options = {"readChangeFeed": True, "changeStartBatchId": first, "changeEndBatchId": last}
+    feed = lake.spark.read.load(lake.path("checkpoints", name), "statestore", **options)
+    newest = feed if first == last else last_per_key(feed, ["key"], ["batch_id"])
+    return schema.names[: len(feed.schema["key"].dataType)], _as_rows(newest, schema)
+
+
+def _as_rows(state: DataFrame, schema: StructType) -> DataFrame:
     keys, fields = len(state.schema["key"].dataType), schema.toNullable()
     named = state.select(F.col("key").cast(fields[:keys]), F.col("value").cast(fields[keys:]))
     return named.select("key.*", "value.*")

@@ -16,7 +16,7 @@ from ticketmill.operators.versions import identified
 from ticketmill.reports.customers import with_customer
 from ticketmill.reports.service_levels import outcome_counts
 from ticketmill.schema import VERSION_ORDER
-from ticketmill.streaming.runner import maintain_aggregate
+from ticketmill.streaming.runner import maintain_aggregate, maintain_summary
 
 # A longer silence of a customer ends an episode.
 EPISODE_GAP_HOURS = 24
@@ -40,7 +40,7 @@ def track_queues(lake: Lake, updates: DataFrame, name: str = "queue_counts", eve
         queues = state.select("newest.*").groupBy(*queue)
         return queues.agg(F.count("*").alias("tickets"), F.count_if(was_reopened()).alias("reopened"))
 
-    return maintain_aggregate(lake, name, current, count_queues, every=every)
+    return maintain_summary(lake, name, current, count_queues, every)
 
 
 def track_breach_alerts(
@@ -55,12 +55,8 @@ def track_breach_alerts(
     )
     earliest = F.min(F.struct(*VERSION_ORDER, "sla_plan", "elapsed_hours", "still_open")).alias("alert")
     alerts = versions.where(F.col("elapsed_hours") > sla_limit()).groupBy("ticket_id").agg(earliest)
-
-    def flatten(state: DataFrame) -> DataFrame:
-        fields = ("update_id", "exported_at", "sla_plan", "elapsed_hours", "still_open")
-        return state.select("ticket_id", *(f"alert.{field}" for field in fields))
-
-    return maintain_aggregate(lake, name, alerts, flatten, every=every)
+    fields = (f"alert.{field}" for field in ("update_id", "exported_at", "sla_plan", "elapsed_hours", "still_open"))
+    return maintain_aggregate(lake, name, alerts, ["ticket_id", *fields], every=every)
 
 
 def track_episodes(
@@ -82,7 +78,7 @@ def track_episodes(
             F.count_if(was_reopened()).alias("reopened"),
         )
     )
-    return maintain_aggregate(lake, name, slots, _chain_slots, every=every)
+    return maintain_summary(lake, name, slots, _chain_slots, every)
 
 
 def _chain_slots(slots: DataFrame) -> DataFrame:
