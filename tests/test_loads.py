@@ -44,6 +44,14 @@ def test_the_output_may_not_hold_the_input(spark, export, tmp_path):
         run_etl(spark, export(ticket()), str(tmp_path))
 
 
+@pytest.mark.parametrize("target", ["home", "home/notes.txt"])
+def test_only_an_earlier_output_is_replaced(spark, export, tmp_path, target):
+    put_files(tmp_path, {"home/notes.txt": "keep"})
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        run_etl(spark, export(ticket()), str(tmp_path / target))
+    assert (tmp_path / "home/notes.txt").read_text() == "keep"
+
+
 def test_the_raw_zone_is_loaded_and_rejected_files_are_listed(lake):
     files = {
         "raw/a.csv": csv_text(ticket("T1")),

@@ -32,6 +32,22 @@ SOUND_PREDICTIONS = {
     queries.message_topics: "(topic_no IS NULL) = (topic_words IS NULL)",
 }
 
+# For each supervised model, a ticket's true value and the condition under which it is scored.
+SCORED_TICKETS = {
+    queries.breach_risk_model: (
+        "int(hours > decode(sla_plan, 'Standard', 48, 'Gold', 24, 'Platinum', 8))",
+        "later AND sla_plan IN ('Standard', 'Gold', 'Platinum')",
+    ),
+    queries.detractor_risk_model: ("decode(csat_score, 1, 1, 2, 1, 3, 0, 4, 0, 5, 0)", "later OR truth IS NULL"),
+    queries.resolution_hours_model: ("hours", "later"),
+    queries.issue_type_model: ("issue_type", "later AND initial_message IS NOT NULL"),
+    queries.message_sentiment_model: (
+        "decode(replace(lower(customer_sentiment), ' ', '_'), "
+        "'very_negative', -2, 'negative', -1, 'neutral', 0, 'positive', 1, 'very_positive', 2)",
+        "(later OR truth IS NULL) AND initial_message IS NOT NULL",
+    ),
+}
+
 
 def area_under_curve(labels, scores):
     positives = labels.sum()
@@ -116,7 +132,17 @@ def test_themes_cut_across_issue_types_and_ignore_pleasantries(spark, lake):
 
 @pytest.mark.parametrize("query", SOUND_PREDICTIONS)
 def test_awkward_tickets_all_get_a_sound_prediction(spark, awkward_tables, query):
-    assert set(rows_of(query(spark, awkward_tables).selectExpr(SOUND_PREDICTIONS[query]))) == {(True,)}
+    result = query(spark, awkward_tables)
+    assert set(rows_of(result.selectExpr(SOUND_PREDICTIONS[query]))) == {(True,)}
+    if query in SCORED_TICKETS:
+        truth, condition = SCORED_TICKETS[query]
+        helpers = {
+            "later": F.expr("created_at >= '2025-01-01'"),
+            "hours": F.expr("if(resolution_time_hours BETWEEN 1e-300 AND 1e300, resolution_time_hours, NULL)"),
+        }
+        known = read_standardized(spark, awkward_tables).dropna(subset="created_at").withColumns(helpers)
+        expected = known.withColumn("truth", F.expr(truth)).where(condition).select("ticket_id", "created_at", "truth")
+        assert_same_rows(result.select("ticket_id", "created_at", result.columns[-2]), expected)
 
 
 @pytest.mark.parametrize("query", SOUND_PREDICTIONS)

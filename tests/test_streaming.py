@@ -10,8 +10,7 @@ import pytest
 from tests.builders import csv_text, frame, message, notification, put_files, ticket, upload, values, version
 from tests.compare import assert_same_rows
 from ticketmill.schema import MESSAGE_SCHEMA, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
-from ticketmill.sources.snapshots import SnapshotTable
-from ticketmill.streaming import runner
+from ticketmill.sources import snapshots
 from ticketmill.streaming.inbox import Inbox
 from ticketmill.streaming.ingest import append_uploads, ingest_raw_zone, refresh_on_uploads
 from ticketmill.streaming.notifications import track_load_requests, track_missed_uploads
@@ -97,14 +96,14 @@ def test_no_ticket_is_too_late_for_its_hour(lake, arrive):
 def test_a_restart_publishes_the_batch_that_a_stop_left_unpublished(lake, arrive, monkeypatch, more):
     track_hourly_kpis(lake, arrive(TICKET_SCHEMA, ticket()))
     with monkeypatch.context() as outage, pytest.raises(AttributeError):
-        outage.delattr(SnapshotTable, "_commit")
+        outage.delattr(snapshots.SnapshotTable, "_commit")
         track_hourly_kpis(lake, arrive(TICKET_SCHEMA, ticket()))
     assert values(lake.table("hourly_kpis").read(), "tickets") == [1]
     assert values(track_hourly_kpis(lake, arrive(TICKET_SCHEMA, *[ticket()] * more)), "tickets") == [2 + more]
 
 
 def test_a_batch_writes_only_what_it_changed_until_the_table_is_written_afresh(spark, lake, arrive, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_CHANGE_SETS", 1)
+    monkeypatch.setattr(snapshots, "MOST_CHANGE_SETS", 1)
     stored_rows = []
     for plans in (["gold", "trial", None], [None], ["gold"]):
         counts = track_hourly_kpis(lake, arrive(TICKET_SCHEMA, *(ticket(sla_plan=plan) for plan in plans)))

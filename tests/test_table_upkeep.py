@@ -30,10 +30,10 @@ def stopped_before_commit(monkeypatch):
     create_text = paths.create_text
 
     def run(table, job):
-        def unless_in_table(spark, folder, name, text):
-            if folder.startswith(f"{table.path}/"):
+        def unless_in_table(spark, path, text):
+            if path.startswith(f"{table.path}/"):
                 raise InterruptedError
-            create_text(spark, folder, name, text)
+            create_text(spark, path, text)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(paths, "create_text", unless_in_table)

@@ -16,7 +16,7 @@ from ticketmill.operators.cleaning import standardize
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans import adhoc, compaction, etl, history, merge, publish, raw_zone, star, validation
 from ticketmill.registry import named_queries
-from ticketmill.reports import customers, dashboards, resolution, satisfaction, service_levels, volume
+from ticketmill.reports import customers, dashboards, resolution, sampling, satisfaction, service_levels, volume
 from ticketmill.rules import AS_CODED, CORRECTED
 from ticketmill.schema import MESSAGE_SCHEMA, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
 from ticketmill.session import build_session
@@ -31,12 +31,20 @@ _REPORTS = {
     "breaches_by_plan": service_levels.breaches_by_plan,
     "rolling_breaches": service_levels.rolling_breaches,
     "risky_patterns": service_levels.risky_patterns,
+    "office_hours": service_levels.breaches_in_office_hours,
     "monthly_trend": volume.monthly_trend,
     "weekly_heatmap": volume.weekly_heatmap,
     "top_issues": volume.top_issues,
     "percentiles": resolution.exact_percentiles,
     "mean_sentiment": satisfaction.mean_sentiment,
     "buckets_by_speed": satisfaction.buckets_by_speed,
+    "rating_correlations": satisfaction.rating_correlations,
+    "response_weights": satisfaction.response_weights,
+    "review_sample": sampling.sample_resolved,
+    "repeat_contacts": customers.mark_repeat_contacts,
+    "lasting_resolutions": customers.lasting_resolutions,
+    "plan_moves": customers.plan_moves,
+    "peak_open": customers.peak_open_tickets,
     "scorecard": customers.scorecard,
     "cohorts": customers.cohorts,
     "kpi_cube": dashboards.slicer_cube,
@@ -141,7 +149,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite a processed table into a few time-ordered files."""
-    return compaction.compact(_lake(spark, args).table(args.table))
+    return compaction.compact(_lake(spark, args).table(args.table), args.order_by)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -219,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         "--arg": {**settings, "help": "the value of a :name marker"},
         "--by-region": {"action": "store_true", "help": "store one folder per region"},
         "--append": {"action": "store_true", "help": "add the new files' rows instead of rebuilding the snapshot"},
+        "--order-by": {"default": "created_at", "help": "the column that queries mostly filter on"},
         "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds' or so"},
         "--save": {"metavar": "FOLDER", "help": "save the whole result as CSV below this folder"},
     }
@@ -234,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
         "store": (_store, *in_lake, "source", "--rules"),
         "merge": (_merge, *in_lake, "source", "--rules"),
         "history": (_history, *in_lake, "source"),
-        "compact": (_compact, *in_lake, "table"),
+        "compact": (_compact, *in_lake, "table", "--order-by"),
         "sql": (_sql, *in_lake, "text", "--arg"),
         "report": (_report, *in_lake, "report"),
         "star": (_star, *in_lake),

@@ -1,5 +1,6 @@
 """Grouping customers by how they use support."""
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -48,5 +49,6 @@ def assign_clusters(model: PipelineModel, habits: DataFrame) -> DataFrame:
 
 def cluster_centres(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The typical habits of each cluster."""
-    centres = [(number, *map(float, centre)) for number, centre in enumerate(model.stages[-1].clusterCenters())]
-    return spark.createDataFrame(centres, ", ".join(["cluster_no int", *(f"{name} double" for name in HABITS)]))
+    centres = model.stages[-1].clusterCenters()
+    rows = [{"cluster_no": number, **dict(zip(HABITS, centre))} for number, centre in enumerate(centres)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -41,7 +41,7 @@ def update_history(lake: Lake, updates: DataFrame, name: str = "ticket_history")
     log.append(versions)
     if not history.exists():
         return history.replace(periods(log.read()))
-    touched = stage(versions.select("ticket_id").distinct())
-    rebuilt = periods(join_lookup(log.read(), touched, ["ticket_id"], "left_semi"))
-    untouched = join_lookup(history.read(), touched, ["ticket_id"], "left_anti")
-    return history.replace(rebuilt.unionByName(untouched))
+    touched = join_lookup(log.read(), versions.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
+    # A further version never lowers a ticket's number of periods, so every stored one is superseded.
+    history.supersede(periods(stage(touched).rows), ["ticket_id", "version_no"])
+    return history.read()

@@ -16,6 +16,7 @@ from ticketmill.plans.star import DIMENSIONS, export_star
 from ticketmill.plans.validation import load_strictly
 from ticketmill.quality.profiles import describe_table
 from ticketmill.rules import CORRECTED, SLA_HOURS
+from ticketmill.schema import UPLOAD_SCHEMA, no_rows
 from ticketmill.sources.csv_records import read_records
 from ticketmill.sources.csv_schemas import schema_per_file
 from ticketmill.sources.object_store import list_objects
@@ -106,7 +107,7 @@ def upload_triggered_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed records of the files that the notifications name, each with its `object_key`."""
     load = publish_notified(_restored_lake(spark, data_dir), read_table(spark, data_dir, "upload_events"))
     if load is None:
-        return transform_tickets(read_records(spark.createDataFrame([], "object_key string, content string")))
+        return transform_tickets(read_records(no_rows(spark, UPLOAD_SCHEMA).select("object_key", "content")))
     return load.processed
 
 

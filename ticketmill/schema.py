@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 TICKET_SCHEMA = StructType(
@@ -105,3 +105,8 @@ def require_columns(rows: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS)
     missing = [name for name in required if name not in present]
     if missing:
         raise MissingColumnsError(missing)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. Unlike one made from an empty list, it starts no Python workers."""
+    return spark.range(0).select().to(schema.toNullable())

@@ -32,12 +32,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that a glob pattern stands for; a plain path stands for itself if it exists."""
-    system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)
@@ -75,13 +69,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file under a hidden name and then rename it, so that nobody reads half of it."""
-    draft = join(folder, f".{uuid.uuid4().hex}")
+    draft = join(path.rpartition("/")[0], f".{uuid.uuid4().hex}")
     system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, join(folder, name))
+    move(spark, draft, path)

@@ -26,6 +26,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
     A failed write leaves it incomplete; where readers must never notice, use a `SnapshotTable`.
     """
+    _refuse_foreign_files(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -40,6 +41,7 @@ def group_for_folders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str] = ("region",)) -> DataFrame:
     """Replace the folder with one subfolder per value of `by`. Spark reads an empty value back as null."""
+    _refuse_foreign_files(rows.sparkSession, path)
     writer = group_for_folders(rows, by).write.option("partitionOverwriteMode", "static")
     writer.partitionBy(*by).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
@@ -71,6 +73,15 @@ def read_result(spark: SparkSession, path: str, schema: StructType, file_format:
     return reader.load(path)
 
 
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Only an earlier output may be replaced, so that a mistyped path destroys nothing."""
+    if paths.exists(spark, paths.join(path, "_SUCCESS")):
+        return
+    for name in paths.names_in(spark, path):
+        if not name.startswith(("part-", "_temporary", ".spark-staging-")) and "=" not in name:
+            raise FileExistsError(f"{path} holds {name}, which is no part of an earlier output")
+
+
 def _unique_names(names: Sequence[str]) -> list[str]:
     taken: dict[str, str] = {}
     for place, name in enumerate(names, 1):

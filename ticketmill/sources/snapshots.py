@@ -10,6 +10,7 @@ Every task writes a file for each partition that it holds, so pass scattered row
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -19,9 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketmill.operators.versions import last_per_key
+from ticketmill.schema import no_rows
 from ticketmill.sources import paths
 from ticketmill.sources.sinks import group_for_folders
 
+# A table that has gathered more sets of changes than this is written afresh, which keeps it quick to read.
+MOST_CHANGE_SETS = 30
+
 _VERSION = "_version"
 
 
@@ -51,15 +56,15 @@ class SnapshotTable:
     path: str
 
     def head(self) -> Commit | None:
-        """The newest commit; None if the table was never written."""
-        folder = paths.join(self.path, "commits")
-        names = [name for name in paths.names_in(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return None
-        return Commit(**json.loads(paths.read_text(self.spark, paths.join(folder, names[-1]))))
+        """The newest commit; None if the table was never written. A live table has too many to list."""
+        limit = 1
+        while not self._lacks_commit(limit):
+            limit *= 2
+        newest = bisect_left(range(limit), True, lo=limit // 2 + 1, key=self._lacks_commit) - 1
+        return Commit(**json.loads(paths.read_text(self.spark, self._commit_path(newest)))) if newest else None
 
     def exists(self) -> bool:
-        return self.head() is not None
+        return not self._lacks_commit(1)
 
     def has_label(self, label: str) -> bool:
         """Whether the newest commit was made under that label."""
@@ -81,7 +86,7 @@ class SnapshotTable:
         head = self._existing_head()
         schema = StructType.fromJson(head.schema)
         if not head.folders:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         if head.keys:
             stored = self.spark.read.schema(schema.add(_VERSION, "integer")).parquet(*map(self._location, head.folders))
             return last_per_key(stored, head.keys, [_VERSION]).drop(_VERSION)
@@ -127,11 +132,13 @@ class SnapshotTable:
     def supersede(self, rows: DataFrame, keys: list[str], label: str | None = None) -> None:
         """Add one row per key to an unpartitioned table, in place of any stored row with that key.
 
-        No file is rewritten. Instead, readers pick each key's newest row until the next `replace`.
+        As a rule no file is rewritten, and readers pick each key's newest row; see `MOST_CHANGE_SETS`.
         """
         head = self._existing_head()
         folder = self._write(rows.withColumn(_VERSION, F.lit(head.version)), None)
         self._commit(head, rows.schema, {**head.folders, folder: None}, label=label, keys=keys)
+        if len(head.folders) > MOST_CHANGE_SETS:
+            self.replace(self.read(), label=label)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], label: str | None = None) -> None:
         """Make `rows` the content of those partitions, and leave the files of all others untouched.
@@ -157,6 +164,12 @@ class SnapshotTable:
             raise FileNotFoundError(f"no snapshot has been committed at {self.path}")
         return head
 
+    def _commit_path(self, version: int) -> str:
+        return paths.join(self.path, "commits", f"{version:010d}.json")
+
+    def _lacks_commit(self, version: int) -> bool:
+        return not paths.exists(self.spark, self._commit_path(version))
+
     def _location(self, folder: str) -> str:
         return paths.join(self.path, "data", folder)
 
@@ -181,5 +194,4 @@ class SnapshotTable:
         """Record the state that follows `previous`. Fails if another writer got there first."""
         version = previous.version + 1 if previous else 1
         commit = Commit(version, schema.toNullable().jsonValue(), folders, partition_by, label, keys)
-        text = json.dumps(asdict(commit))
-        paths.create_text(self.spark, paths.join(self.path, "commits"), f"{version:010d}.json", text)
+        paths.create_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))

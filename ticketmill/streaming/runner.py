@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ticketmill.lake import Lake
 from ticketmill.operators.versions import last_per_key
+from ticketmill.schema import no_rows
 from ticketmill.session import settings_applied
 from ticketmill.sources import paths
 
@@ -28,9 +29,6 @@ _STREAM_SETTINGS = {
 }
 _POLL_SECONDS = 1
 
-# A table that has gathered this many sets of changes is written afresh, which keeps it quick to read.
-MOST_CHANGE_SETS = 30
-
 
 def run_streams(
     lake: Lake,
@@ -97,7 +95,7 @@ def maintain_aggregate(
         published = int(head.label) if head and head.label else None
         if published == batch:
             return
-        if published is None or not 0 < batch - published < retained_batches or len(head.folders) > MOST_CHANGE_SETS:
+        if published is None or not 0 < batch - published < retained_batches:
             table.replace(_read_state(lake, name, batch, aggregate.schema).select(*columns), label=str(batch))
         else:
             keys, changed = _read_changes(lake, name, published + 1, batch, aggregate.schema)
@@ -138,7 +136,7 @@ def _newest_batch(lake: Lake, name: str) -> int:
 
 def _read_state(lake: Lake, name: str, batch: int, schema: StructType) -> DataFrame:
     if batch < 0:
-        return lake.spark.createDataFrame([], schema)
+        return no_rows(lake.spark, schema)
     return _as_rows(lake.spark.read.load(lake.path("checkpoints", name), "statestore", batchId=batch), schema)
 
 
