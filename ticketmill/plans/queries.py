@@ -19,7 +19,7 @@ from ticketmill.rules import CORRECTED, SLA_HOURS
 from ticketmill.schema import UPLOAD_SCHEMA, no_rows
 from ticketmill.sources.csv_records import read_records
 from ticketmill.sources.csv_schemas import schema_per_file
-from ticketmill.sources.object_store import list_objects
+from ticketmill.sources.object_store import list_entries
 from ticketmill.sources.sinks import write_parquet, write_partitioned
 from ticketmill.sources.tables import read_processed, read_table, table_path
 from ticketmill.sources.uploads import current_uploads, zone_uploads
@@ -94,8 +94,8 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_prefix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the store that a load admits, with their sizes."""
-    listing = list_objects(spark, _restored_lake(spark, data_dir).root)
-    return listing.select("object_key", F.col("size").alias("size_bytes"))
+    entries = list_entries(spark, _restored_lake(spark, data_dir).root)
+    return entries.select("object_key", F.col("size").alias("size_bytes"))
 
 
 def raw_zone_etl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Listing and reading the CSV files of an object store, in parallel and whatever their names.
 
-A *listing* has one row per file: `object_key`, `path` below the root, `size`, `modified` (in
-microseconds) and `head`, the bytes of its header. It is taken once, so that all steps of a job see the same files.
+A file's *entry* is its `object_key`, `path` below the root, `size` and `modified` (in microseconds). A *listing*
+adds `head`, the bytes up to the end of its first record, and the `header` that they spell. It is taken once, so
+that all steps of a job see the same files.
 """
 
 import math
@@ -29,27 +30,37 @@ _ENTRY = "object_key string, path string, size long, modified long"
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> DataFrame:
-    """The listing of all files whose key starts with the prefix. Subfolders are listed side by side."""
+    """The listing of all files whose key starts with the prefix."""
+    return with_heads(list_entries(spark, root, prefix), root)
+
+
+def list_entries(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> DataFrame:
+    """The entries of all files whose key starts with the prefix. No file is opened."""
     folders = F.explode(F.lit([prefix.rpartition("/")[0], ESCAPED_FOLDER])).alias("path")
     entries = spark.range(1, numPartitions=1).select(folders).to(StructType.fromDDL(_ENTRY))
     for _ in range(_SHARED_LEVELS):
         opened = _for_each(entries, root, StoreFiles.opened, _ENTRY)
         entries = _spread(opened.where(F.col("path") != ESCAPED_FOLDER), "path")
-    files = _for_each(entries, root, StoreFiles.files_below, _ENTRY).where(in_zone(prefix))
-    return _with_heads(_spread(files, "path"), root)
+    return _for_each(entries, root, StoreFiles.files_below, _ENTRY).where(in_zone(prefix))
+
+
+def with_heads(entries: DataFrame, root: str) -> DataFrame:
+    """The listing of those entries."""
+    listing = _for_each(_spread(entries, "path"), root, StoreFiles.head, f"{_ENTRY}, head binary")
+    return stage(listing.withColumn("header", csv_text.header(F.col("head").cast("string")))).rows
 
 
 def find_objects(keys: DataFrame, root: str) -> DataFrame:
     """The listing of the files named in `object_key`. Keys without a file are left out."""
     wanted = _spread(keys.select("object_key").distinct(), "object_key")
-    return _with_heads(_for_each(wanted, root, StoreFiles.find, _ENTRY), root)
+    return with_heads(_for_each(wanted, root, StoreFiles.find, _ENTRY), root)
 
 
 def read_objects(listing: DataFrame, root: str, carry: Sequence[str] = (), piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The `object_key`, the `carry` columns and the `content` of the listed files, ready for `csv_records`.
 
     A file above `piece_bytes` comes as several rows, cut between records and each with the header,
-    so that no task reads a large file alone.
+    so that no task reads a large file alone. Its quotes must come in pairs for the cuts to be right.
     """
     total, largest = listing.agg(F.sum("size"), F.max("size")).first()
     listing = listing.withColumn("file", F.struct("object_key", *carry))
@@ -95,11 +106,6 @@ def _cut_between_records(listing: DataFrame, root: str, piece_bytes: int, tasks:
     )
 
 
-def _with_heads(files: DataFrame, root: str) -> DataFrame:
-    listing = _for_each(files, root, StoreFiles.head, f"{_ENTRY}, head binary")
-    return stage(listing.withColumn("header", csv_text.header(F.col("head").cast("string")))).rows
-
-
 def _spread(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
     """Share out rows that each stand for file access. By their own small size Spark would merge them.
 

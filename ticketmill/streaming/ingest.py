@@ -16,11 +16,10 @@ from ticketmill.plans.raw_zone import Load, refuse_own_output
 from ticketmill.rules import AS_CODED, Rules
 from ticketmill.schema import UPLOAD_SCHEMA
 from ticketmill.sources.csv_records import loadable, read_records, rejected, with_header
-from ticketmill.sources.object_store import list_objects, read_objects
+from ticketmill.sources.object_store import list_entries, read_objects, with_heads
 from ticketmill.sources.uploads import replaced_uploads, zone_uploads
 from ticketmill.streaming.inbox import Inbox
 from ticketmill.streaming.runner import append_to, read_appended, run_streams
-from ticketmill.workspace import stage
 
 
 def append_uploads(
@@ -93,12 +92,15 @@ def ingest_raw_zone(
         raise ValueError(f"unknown mode {mode!r}; expected one of {tuple(jobs)}")
     refuse_own_output(prefix)
     inbox = Inbox(lake.spark, lake.path("checkpoints", f"{name}_inbox"), UPLOAD_SCHEMA)
-    listing = list_objects(lake.spark, lake.root, prefix).withColumns(
-        {"upload_id": F.xxhash64("object_key", "size", "modified"), "uploaded_at": F.timestamp_micros("modified")}
-    )
-    new = stage(listing.join(inbox.read(), "upload_id", "left_anti"))
-    if new.count:
-        inbox.deliver(read_objects(new.rows, lake.root, carry=("upload_id", "uploaded_at")))
+    identity = {
+        "upload_id": F.xxhash64("object_key", "size", "modified"),
+        "uploaded_at": F.timestamp_micros("modified"),
+    }
+    entries = list_entries(lake.spark, lake.root, prefix)
+    new = entries.withColumns(identity).join(inbox.read(), "upload_id", "left_anti").select(*entries.columns)
+    listing = with_heads(new, lake.root).withColumns(identity)
+    if not listing.isEmpty():
+        inbox.deliver(read_objects(listing, lake.root, carry=list(identity)))
     return jobs[mode](lake, inbox.stream(), name, prefix, rules)
 
 

@@ -6,37 +6,50 @@ outlive a lost executor, and they tell later steps their true size.
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ticketmill.sources import paths
 
+# Files up to this many times a limit may still hold a selection of columns or rows that is within it.
+_WORTH_MEASURING = 8
+
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that lie in working storage, so that reading them again is cheap. They are measured only when asked."""
+    """Rows that lie in `folder`, so that reading them again is cheap. They are measured only when asked."""
 
     rows: DataFrame
+    folder: str
 
     @cached_property
     def count(self) -> int:
         return self.rows.count()
 
+    def fits(self, memory_bytes: int) -> bool:
+        """Whether the rows are known to take no more memory than that. Large folders are not even read."""
+        return self._file_bytes <= _WORTH_MEASURING * memory_bytes and self._memory_bytes <= memory_bytes
+
+    def select(self, *columns: Column | str) -> Self:
+        return replace(self, rows=self.rows.select(*columns))
+
+    def where(self, condition: Column | str) -> Self:
+        return replace(self, rows=self.rows.where(condition))
+
     @cached_property
-    def memory_bytes(self) -> int:
-        """The size of the rows without compression, which the size of their files says little about."""
+    def _file_bytes(self) -> int:
+        return paths.total_bytes(self.rows.sparkSession, self.folder)
+
+    @cached_property
+    def _memory_bytes(self) -> int:
+        """The size of the rows without compression, which small files say little about."""
         row = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in self.rows.schema)
         return self.rows.selectExpr(f"coalesce(sum({row}), 0)").first()[0]
 
-    def select(self, *columns: Column | str) -> "Staged":
-        return Staged(self.rows.select(*columns))
-
-    def where(self, condition: Column | str) -> "Staged":
-        return Staged(self.rows.where(condition))
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
@@ -62,7 +75,7 @@ def stage(rows: DataFrame) -> Staged:
     rows.write.parquet(folder)
     file_system, location = paths.locate(spark, folder)
     file_system.deleteOnExit(location)
-    return Staged(spark.read.schema(rows.schema).parquet(folder))
+    return Staged(spark.read.schema(rows.schema).parquet(folder), folder)
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
