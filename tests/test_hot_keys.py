@@ -14,6 +14,7 @@ from ticketmill.operators.graph import connected_components, find_roots
 from ticketmill.operators.joins import broadcast_limit, join_lookup
 from ticketmill.operators.raking import rake
 from ticketmill.operators.rollups import with_rollups
+from ticketmill.operators.skew import hot_keys
 from ticketmill.operators.versions import newest_versions
 from ticketmill.operators.windows import max_before, min_after, split_window, sum_after, sum_before
 from ticketmill.session import settings_applied
@@ -41,6 +42,11 @@ def largest_task(rows):
     return max(Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*"))).values())
 
 
+def test_a_key_is_hot_only_if_it_is_large_beside_the_others(spark, skewed, as_if_large):
+    assert_same_rows(skewed.where(hot_keys(skewed, ["key"])).select("key").distinct(), [(0,), (None,)])
+    assert hot_keys(spark.range(ROWS).select((F.col("id") % 100).alias("key")), ["key"]) is None
+
+
 def test_a_split_window_equals_a_plain_one_but_spreads_the_hot_key(skewed, uncoalesced):
     in_order = Window.partitionBy("key").orderBy("id")
     plain = skewed.select(

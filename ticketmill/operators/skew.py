@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = "spark.ticketmill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 
+# However many rows a key has, it is left whole below this part of what each task gets anyway.
+_HARMLESS_PART = 0.25
+
 # Any key beyond this many larger ones holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 
@@ -32,6 +35,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     threshold = hot_key_rows(rows.sparkSession)
     sightings = min(threshold, _SIGHTINGS)
     key_hash = F.xxhash64(*keys)
-    seen = rows.select(key_hash.alias("key")).sample(sightings / threshold, seed=0).groupBy("key").count()
-    hottest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()
-    return key_hash.isin([row.key for row in hottest]) if hottest else None
+    seen = rows.select(key_hash.alias("key")).sample(sightings / threshold, seed=0).rollup("key").count()
+    counts = dict(seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
+    per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = [key for key, count in counts.items() if count >= _HARMLESS_PART * per_task]
+    return key_hash.isin(hot) if hot else None
