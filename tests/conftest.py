@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -34,7 +35,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex}")
+    """An empty lake. Its tests have a handful of rows, for which two tasks and state stores are enough."""
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield Lake(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture
