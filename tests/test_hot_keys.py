@@ -70,6 +70,16 @@ def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_key(spark, skewed,
     assert largest_task(joined) < ROWS / 4
 
 
+def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, skewed, uncoalesced):
+    counted = split_window(skewed, ["key"], ["id"], before=sum_before("value"))
+    joined = join_lookup(counted, skewed.groupBy("key").count(), ["key"], "left")
+    first = joined.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert len(first) == ROWS
+    assert_same_rows(joined.collect(), first)
+
+
 def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, skewed):
     small = spark.range(2000).select(F.col("id").alias("key"))
     compressible = small.withColumn("text", F.repeat(F.lit("x"), broadcast_limit(spark) // 1000))

@@ -92,6 +92,15 @@ def test_of_two_writers_the_second_to_finish_fails(spark, lake):
     assert values(table.read()) == ["quick"]
 
 
+def test_the_newest_of_many_commits_is_found(spark, lake):
+    table = lake.table("numbers")
+    assert table.head() is None
+    for count in range(1, 11):
+        table.append(spark.range(1))
+        assert table.head().version == count
+    assert table.read().count() == 10
+
+
 def test_the_published_name_follows_the_columns(spark, lake):
     rows = in_regions(spark, "eu")
     publish(lake, "tickets", rows.withColumn("old", F.lit(1)))

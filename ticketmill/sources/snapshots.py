@@ -76,7 +76,10 @@ class SnapshotTable:
         return [self._location(folder) for folder in self._existing_head().folders]
 
     def unused_folders(self) -> list[str]:
-        """Data folders outside the newest commit: older states, and what failed writes left behind."""
+        """Data folders outside the newest commit: older states, and what failed writes left behind.
+
+        A running write looks the same, so ask only while no job writes. The commit files must all be kept.
+        """
         head = self.head()
         stored = paths.names_in(self.spark, paths.join(self.path, "data"))
         return [self._location(folder) for folder in stored if head is None or folder not in head.folders]
