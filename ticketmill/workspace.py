@@ -6,6 +6,9 @@ outlive a lost executor, and they tell later steps their true size.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -13,11 +16,18 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from ticketmill.session import settings_applied
 from ticketmill.sources import paths
 
 # Files up to this many times a limit may still hold a selection of columns or rows that is within it.
 _WORTH_MEASURING = 8
 
+# Once rows are staged nothing reads the shuffles behind them, which would otherwise wait for the garbage collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Hadoop's file system and path of each folder that the innermost `releasing_stages` block has staged.
+_to_release: ContextVar[list | None] = ContextVar("to_release", default=None)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -69,15 +79,41 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame) -> Staged:
-    """Compute `rows` once and cut their lineage. The files are removed when the application ends."""
-    spark = rows.sparkSession
+    """Compute `rows` once and cut their lineage.
+
+    The files are removed when the surrounding `releasing_stages` block ends, or else with the application.
+    """
+    return stage_result(rows.sparkSession, lambda: rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Staged:
+    """Stage what `compute` returns, and remove whatever it has staged on the way."""
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
     file_system, location = paths.locate(spark, folder)
+    if (outer := _to_release.get()) is not None:
+        outer.append((file_system, location))
+    with releasing_stages():
+        rows = compute()
+        with settings_applied(spark, _FREE_SHUFFLES):
+            rows.write.parquet(folder)
     file_system.deleteOnExit(location)
     return Staged(spark.read.schema(rows.schema).parquet(folder), folder)
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Remove the folders that are staged inside the block when it ends, so that long jobs don't pile them up."""
+    folders = []
+    token = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for file_system, location in folders:
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def _size_sql(value: str, data_type: DataType) -> str:
     """An expression for the bytes of a value, with eight for each fixed-width field, offset and null mask."""
     if isinstance(data_type, (StringType, BinaryType)):
