@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed character n-grams. Each is scaled by the log of how much more often toxic texts hold
-it than others, and logistic regression weighs the scaled features. A long text holds thousands of n-grams whose ratio
-is mere chance, and they would drown the few that offend. So every ratio is first shrunk by what chance explains.
+The features of a text are the hashed character n-grams within its words, each worth `1 + ln(count)`. Each is scaled
+by the log of how much more often toxic texts hold it than others, and logistic regression weighs the scaled features.
+A long text holds thousands of n-grams whose ratio is mere chance, and they would drown the few that offend. So every
+ratio is first shrunk by what chance explains, and the regression also sees the length of the text.
 """
 
 import math
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from ticketmill.llm.tasks import Batches, Values, add_text_columns, count_cells,
 from ticketmill.llm.text_features import folded, ngram_buckets
 from ticketmill.workspace import releasing_stages, stage
 
-_NGRAM_SIZES = 3, 4, 5
+_NGRAM_SIZES = 4, 6, 8
 _HASH_BITS = 20
 
 # The likelihood-ratio statistic that an n-gram without any bearing exceeds once in a thousand times.
@@ -32,12 +34,16 @@ _CHANCE = 10.83
 # The weight of the elastic-net penalty, counted in training examples.
 _PENALTY = 1.0
 
+# Texts much shorter than this many characters hardly differ in their length feature.
+_ORDINARY_LENGTH = 2000
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the `weights` of the buckets that its n-grams fall into."""
+    """The log-odds of a text are `bias` plus its features times their `weights`, which include the ratios."""
 
     weights: np.ndarray
+    length_weight: float
     bias: float
 
 
@@ -61,13 +67,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int =
         ratios = log_count_ratios(*_document_frequencies(examples))
         telling = np.flatnonzero(ratios)
         if not len(telling):
-            return ToxicityModel(ratios, math.log((toxic + 1) / (total - toxic + 2)))
+            return ToxicityModel(ratios, 0.0, math.log((toxic + 1) / (total - toxic + 2)))
         regression = LogisticRegression(
             regParam=_PENALTY / total, elasticNetParam=0.5, standardization=False, maxIter=40, tol=1e-4
         )
         fitted = regression.fit(stage(_scaled_features(examples, ratios)).rows)
-    ratios[telling] *= fitted.coefficients.toArray()
-    return ToxicityModel(ratios, fitted.intercept)
+    coefficients = fitted.coefficients.toArray()
+    ratios[telling] *= coefficients[:-1]
+    return ToxicityModel(ratios, coefficients[-1], fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,14 +83,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing but the text counts, so repeated rows and null ids make no difference. Null and empty texts get the score
     of the model's bias, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.weights != 0))
-    bias = model.bias
+    shared = docs.sparkSession.sparkContext.broadcast((model, model.weights != 0))
 
     def score(texts: pa.Array) -> Values:
-        weights, counts = shared.value
-        present = _present_buckets(texts, counts)
-        log_odds = bias + np.bincount(present.rows, weights[present.values], len(present))
-        scores = 0.5 + 0.5 * np.tanh(log_odds / 2)
+        local, has_weight = shared.value
+        present, worths = _features(texts, has_weight)
+        from_ngrams = np.bincount(present.rows, local.weights[present.values] * worths, len(present))
+        scores = 0.5 + 0.5 * np.tanh((local.bias + from_ngrams + local.length_weight * _length_feature(texts)) / 2)
         return scores, (scores >= 0.5).astype(np.int32)
 
     return add_text_columns(docs, score, "score double, predicted int")
@@ -103,16 +109,22 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return ratios
 
 
-def _present_buckets(texts: pa.Array, wanted: np.ndarray | None = None) -> Ragged:
-    """The distinct buckets of each text's n-grams, in ascending order; all, or those that `wanted` marks."""
+def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct buckets in ascending order, all or those that `wanted` marks, and their worths."""
     codes = folded(texts, r"[\p{L}\p{M}\p{N}]")
+    word_no = np.cumsum(codes.values == ord(" "), dtype=np.int32)
     found = []
-    for buckets in ngram_buckets(codes, _NGRAM_SIZES, _HASH_BITS):
+    for size, buckets in zip(_NGRAM_SIZES, ngram_buckets(codes, _NGRAM_SIZES, _HASH_BITS)):
         places = np.flatnonzero(buckets > 0 if wanted is None else wanted.take(buckets))
+        places = places[word_no[places] == word_no[places + size - 2]]
         found.append(codes.rows[places] << _HASH_BITS | buckets[places])
-    keys = np.sort(np.concatenate(found))
-    keys = keys[np.diff(keys, prepend=-1) > 0]
-    return Ragged(keys & (1 << _HASH_BITS) - 1, np.searchsorted(keys, np.arange(len(codes) + 1) << _HASH_BITS))
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    bounds = np.searchsorted(keys, np.arange(len(codes) + 1) << _HASH_BITS)
+    return Ragged(keys & (1 << _HASH_BITS) - 1, bounds), 1 + np.log(counts)
+
+
+def _length_feature(texts: pa.Array) -> np.ndarray:
+    return np.log1p(pc.utf8_length(texts).to_numpy() / _ORDINARY_LENGTH)
 
 
 def _document_frequencies(examples: DataFrame) -> np.ndarray:
@@ -120,26 +132,29 @@ def _document_frequencies(examples: DataFrame) -> np.ndarray:
 
     def cells(batches: Batches) -> Iterator[np.ndarray]:
         for batch in sliced(batches, "text"):
-            present = _present_buckets(batch["text"])
+            present, _ = _features(batch["text"])
             yield batch["label"].to_numpy()[present.rows] << _HASH_BITS | present.values
 
     return count_cells(examples, cells, 2 << _HASH_BITS).reshape(2, -1)
 
 
 def _scaled_features(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """The examples as sparse vectors over the buckets whose ratio is not 0."""
+    """The examples as sparse vectors over the buckets whose ratio is not 0, followed by the length."""
     shared = examples.sparkSession.sparkContext.broadcast(ratios)
 
     def vectorize(batches: Batches) -> Iterator[Values]:
         is_telling = shared.value != 0
         telling = np.flatnonzero(is_telling)
         for batch in sliced(batches, "text"):
-            present = _present_buckets(batch["text"], is_telling)
+            present, worths = _features(batch["text"], is_telling)
+            ends = present.bounds[1:]
+            indices = np.insert(np.searchsorted(telling, present.values), ends, len(telling))
+            values = np.insert(shared.value[present.values] * worths, ends, _length_feature(batch["text"]))
             sparse_vector = {
                 "type": np.zeros(len(batch), np.int8),
-                "size": np.full(len(batch), len(telling), np.int32),
-                "indices": Ragged(np.searchsorted(telling, present.values), present.bounds).to_lists(),
-                "values": Ragged(shared.value[present.values], present.bounds).to_lists(),
+                "size": np.full(len(batch), len(telling) + 1, np.int32),
+                "indices": Ragged.of_lengths(indices, present.lengths + 1).to_lists(),
+                "values": Ragged.of_lengths(values, present.lengths + 1).to_lists(),
             }
             yield batch["label"], pa.record_batch(sparse_vector).to_struct_array()
 
