@@ -48,9 +48,16 @@ class SecretModel:
 
     log_ratios: tuple[float, ...]
 
-    def log_likelihood_ratio(self, token: Column) -> Column:
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+    def log_likelihood_ratios(self, tokens: Column) -> Column:
+        """The ratio of each token in an array."""
+
+        def scored(table: Column) -> Column:
+            def add(total: Column, step: Column) -> Column:
+                return total + F.get(table, step)
+
+            return F.transform(tokens, lambda token: F.aggregate(_transitions(token), F.lit(0.0), add))
+
+        return let(F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"), scored)
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
@@ -119,14 +126,15 @@ def find_secrets(docs: DataFrame, model: SecretModel, least_ratio: float = 8.0)
     """
     by_kind = [_spans(shape, order) for order, shape in enumerate([*SHAPES, RANDOM])]
 
-    def judged(span: Column) -> Column:
+    def judged(span: Column, ratio: Column) -> Column:
         return F.struct(
             *(span[name].alias(name) for name in ("kind", "start", "end")),
             (span["end"] - F.length(span["value"])).alias("value_start"),
-            model.log_likelihood_ratio(span["value"]).alias("log_ratio"),
+            ratio.alias("log_ratio"),
         )
 
-    spans = F.transform(F.sort_array(F.concat(*by_kind)), judged)
+    in_order = F.sort_array(F.concat(*by_kind))
+    spans = let(in_order, lambda found: F.zip_with(found, model.log_likelihood_ratios(found["value"]), judged))
     return docs.withColumn(
         "secrets", F.filter(spans, lambda span: (span["kind"] != RANDOM.kind) | (span["log_ratio"] >= least_ratio))
     )
