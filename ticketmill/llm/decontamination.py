@@ -41,7 +41,7 @@ class LeakRules:
         quoted_words: It also leaks the item if they have this many consecutive words in common.
         least_words: Fewer common words are never a leak, since any text might hold them by chance.
         least_cosine: How close a window must come to a passage of an item to be checked.
-        least_overlap: How much of that passage's vector the window must hold, which a single rare word does not.
+        least_overlap: How much of that passage the window must hold: of its vector, and of its words in their order.
         rank: The dimensions of the latent space.
         fit_documents: The bound of the sample that the space is fitted on. All documents are searched.
         block_bytes: The items are broadcast and sought in blocks with this much text.
@@ -51,8 +51,8 @@ class LeakRules:
     least_share_with_answer: float = 0.5
     quoted_words: int = 13
     least_words: int = 5
-    least_cosine: float = 0.55
-    least_overlap: float = 0.35
+    least_cosine: float = 0.35
+    least_overlap: float = 0.4
     rank: int = 96
     fit_documents: int = 300
     block_bytes: int = 2 << 20
@@ -100,6 +100,7 @@ class _Items:
         passages = cut_passages(self.words)
         sought = self.words.lengths[passages.rows] >= rules.least_words
         self.rows, self.starts, self.ends = passages.rows[sought], passages.starts[sought], passages.ends[sought]
+        self.terms = passages.terms[sought]
         self.directions, self.lengths = _normalized(space.project(passages)[sought])
 
     def leaks_in(self, texts: Ragged, space: LatentSpace) -> dict[tuple[int, int], tuple[float, float, bool, bool]]:
@@ -135,11 +136,23 @@ class _Items:
                 close = np.flatnonzero(cosines >= self.rules.least_cosine)
                 window, passage = top + close // cosines.shape[1], left + close % cosines.shape[1]
                 cosine = cosines.ravel()[close]
-                keep = cosine * lengths[window] >= self.rules.least_overlap * self.lengths[passage]
+                keep = np.flatnonzero(cosine * lengths[window] >= self.rules.least_overlap * self.lengths[passage])
+                own_terms = np.hstack([passages.terms[firsts[window[keep]]], passages.terms[lasts[window[keep]]]])
+                keep = keep[self._share_held(passage[keep], own_terms) >= self.rules.least_overlap]
                 first, last = firsts[window[keep]], lasts[window[keep]]
                 columns = passages.rows[first], passages.starts[first], passages.ends[last], passage[keep], cosine[keep]
                 yield from zip(*(column.tolist() for column in columns))
 
+    def _share_held(self, passages: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """`longest_common_subsequence` for many passages and their windows at once, as a share of each passage."""
+        terms, sizes = self.terms[passages], (self.ends - self.starts)[passages]
+        is_equal = windows.T[:, :, None] == terms
+        unmatched = everything = (1 << sizes) - 1
+        for matches in np.packbits(is_equal, bitorder="little").view("<u2").reshape(windows.T.shape):
+            matches = matches & unmatched
+            unmatched = (unmatched + matches | unmatched - matches) & everything
+        return 1 - np.bitwise_count(unmatched) / sizes
+
     def _evidence(self, item: int, stretch: list[int]) -> tuple[float, bool, bool] | None:
         rules, item_words = self.rules, self.words[item].tolist()
         common = longest_common_subsequence(item_words, stretch)
