@@ -26,13 +26,16 @@ class Lake:
     quarantine/   what a load turned away, with reasons
     results/      saved query results
     models/       fitted models
-    checkpoints/  progress and state of the streams
+    checkpoints/  progress and state of the streams and incremental loads
     ```
+
+    With `keep_versions`, a table is cleaned of all older versions whenever it changes; see `SnapshotTable.clean`.
     """
 
     spark: SparkSession
     root: str
     database: str = DEFAULT_DATABASE
+    keep_versions: int | None = None
 
     def __post_init__(self):
         configure(self.spark)
@@ -54,4 +57,4 @@ class Lake:
 
     def table(self, name: str, zone: str = "processed") -> SnapshotTable:
         """The versioned table of that name, whether or not it has been written yet."""
-        return SnapshotTable(self.spark, self.path(zone, name))
+        return SnapshotTable(self.spark, self.path(zone, name), self.keep_versions)

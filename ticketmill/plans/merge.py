@@ -10,11 +10,12 @@ from ticketmill.lake import Lake
 from ticketmill.operators.joins import can_broadcast, join_lookup
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.operators.versions import newest_versions
+from ticketmill.plans.publish import attach
 from ticketmill.rules import AS_CODED, Rules
 from ticketmill.schema import VERSION_ORDER
 from ticketmill.sources.sinks import group_for_folders
 from ticketmill.sources.snapshots import SnapshotTable
-from ticketmill.workspace import Staged, stage
+from ticketmill.workspace import Staged, stage, stage_result
 
 MONTH = "created_month"
 UNKNOWN_MONTH = "unknown"
@@ -22,63 +23,76 @@ TABLE_NAME = "tickets_by_month"
 
 
 def store_by_month(lake: Lake, tickets: DataFrame, name: str = TABLE_NAME, rules: Rules = AS_CODED) -> DataFrame:
-    """Start the table from a full export. Its rows have no version, so any update is newer."""
+    """Start `processed_<name>` from a full export. Its rows have no version, so any update is newer."""
     unversioned = {"exported_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long")}
     rows = _with_month(transform_tickets(tickets, rules).withColumns(unversioned))
-    return lake.table(name).replace(group_for_folders(rows, [MONTH]), MONTH)
+    lake.table(name).replace(group_for_folders(rows, [MONTH]), MONTH)
+    return attach(lake, name)
 
 
 def merge_updates(lake: Lake, updates: DataFrame, name: str = TABLE_NAME, rules: Rules = AS_CODED) -> DataFrame:
     """Let each ticket's newest version replace all its stored rows, unless the stored one is as new.
 
     So batches may come in any order, or twice. The merge is one commit: if it stops, the table is as it
-    was. Updates without a ticket id go to `quarantine/<name>`.
+    was. `processed_<name>` then shows the result. Updates without a ticket id go to `quarantine/<name>`.
 
     Returns:
         Per month: `rows_before`, `rows_removed`, `rows_added`, and whether it was `rewritten`.
     """
-    table = lake.table(name)
-    stored = table.read()
     _quarantine(lake.table(name, "quarantine"), updates.where(F.col("ticket_id").isNull()))
+    changes = stage_result(lake.spark, lambda: _merge(lake.table(name), transform_tickets(updates, rules)))
+    attach(lake, name)
+    return changes.rows
 
-    versions = _with_month(transform_tickets(updates, rules)).select(*stored.columns)
-    winners = _newer_than_stored(newest_versions(versions), stored)
-    replaced_ids = winners.select("ticket_id", F.lit(True).alias("replaced"))
-    marked = join_lookup(stored, replaced_ids, ["ticket_id"], "left")
+
+def _merge(table: SnapshotTable, versions: DataFrame) -> DataFrame:
+    stored = table.read()
+    newest = stage(newest_versions(_with_month(versions).select(*stored.columns)))
+    winners = _newer_than_stored(newest, stored)
 
     # The calendar bounds the number of months, so the touched ones can be named in a partition filter.
-    changes = stage(_month_changes(marked, winners.rows))
-    if touched := [row[MONTH] for row in changes.rows.where("rewritten").collect()]:
+    changes = stage(_month_changes(stored, winners.rows)).rows
+    if touched := [row[MONTH] for row in changes.where("rewritten").collect()]:
+        added, replaced_ids = winners.rows.drop("replaces"), winners.where("size(replaces) > 0").select("ticket_id")
         kept = join_lookup(stored.where(F.col(MONTH).isin(touched)), replaced_ids, ["ticket_id"], "left_anti")
         # After a broadcast join the kept rows still lie together by month, and only the new ones need a shuffle.
         if can_broadcast(replaced_ids):
-            rewritten = group_for_folders(winners.rows, [MONTH]).unionByName(kept)
+            rewritten = group_for_folders(added, [MONTH]).unionByName(kept)
         else:
-            rewritten = group_for_folders(winners.rows.unionByName(kept), [MONTH])
+            rewritten = group_for_folders(added.unionByName(kept), [MONTH])
         table.replace_partitions(rewritten, touched)
-    return changes.rows
+    return changes
 
 
 def _with_month(processed: DataFrame) -> DataFrame:
     return processed.withColumn(MONTH, F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit(UNKNOWN_MONTH)))
 
 
-def _newer_than_stored(versions: DataFrame, stored: DataFrame) -> Staged:
-    """Both sides have one row per ticket: a merged version has replaced all rows of its id."""
+def _newer_than_stored(newest: Staged, stored: DataFrame) -> Staged:
+    """The versions that win, each with the months and numbers of the rows that it `replaces`.
+
+    This is the only look at the ids of the whole table, and just those of the batch get past the scan.
+    """
     version = F.struct(*VERSION_ORDER)
-    merged = stored.where(F.col("update_id").isNotNull()).select("ticket_id", version.alias("stored"))
-    compared = versions.join(merged, "ticket_id", "left")
-    return stage(compared.where(F.col("stored").isNull() | (version > F.col("stored"))).select(*stored.columns))
-
-
-def _month_changes(marked: DataFrame, added: DataFrame) -> DataFrame:
-    old = marked.select(MONTH, F.lit(False).alias("is_new"), "replaced")
-    both = old.unionByName(added.select(MONTH, F.lit(True).alias("is_new")), allowMissingColumns=True)
-    counts = both.groupBy(MONTH).agg(
-        F.count_if(~F.col("is_new")).alias("rows_before"),
-        F.count("replaced").alias("rows_removed"),
-        F.count_if("is_new").alias("rows_added"),
+    ids = stored.select("ticket_id", MONTH, version.alias("stored"))
+    per_month = join_lookup(ids, newest.select("ticket_id"), ["ticket_id"], "left_semi").groupBy("ticket_id", MONTH)
+    found = (
+        per_month.agg(F.count("*").alias("rows"), F.max("stored").alias("stored"))
+        .groupBy("ticket_id")
+        .agg(F.collect_list(F.struct(MONTH, "rows")).alias("replaces"), F.max("stored").alias("stored"))
     )
+    # The fields of an unversioned row's version are null, and so less than any other.
+    winning = newest.rows.join(found, "ticket_id", "left").where(F.isnull("stored") | (version > F.col("stored")))
+    return stage(winning.select(*stored.columns, F.coalesce("replaces", F.array()).alias("replaces")))
+
+
+def _month_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Of the stored table this needs only the number of rows in each folder."""
+    before = stored.select(MONTH, F.lit(1).alias("rows_before"))
+    removed = winners.select(F.inline("replaces").alias(MONTH, "rows_removed"))
+    added = winners.select(MONTH, F.lit(1).alias("rows_added"))
+    rows = before.unionByName(removed, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
+    counts = rows.groupBy(MONTH).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
     return counts.withColumn("rewritten", F.col("rows_removed") + F.col("rows_added") > 0)
 
 

@@ -1,5 +1,6 @@
 """Publishing processed tickets under a catalog name, so that readers only ever see complete snapshots."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,15 @@ from ticketmill.lake import Lake
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans.steps import step
 from ticketmill.sources import paths
-from ticketmill.sources.catalog import PROCESSED_TABLE_PREFIX
-from ticketmill.sources.csv_files import header_schema
+from ticketmill.sources.csv_files import QUOTED_TEXT, header_schema
 from ticketmill.sources.sinks import group_for_folders
 
 # What Spark leaves in a plain folder after a finished batch write, and in the folder of a stream.
 _COMPLETE_FOLDER_MARKS = {"_SUCCESS", "_spark_metadata"}
 
+# Says what a stream's folder will hold, before it holds any file.
+_SCHEMA_FILE = "_schema.json"
+
 
 def publish(
     lake: Lake,
@@ -45,13 +48,27 @@ def publish(
 
 
 def attach(lake: Lake, name: str) -> DataFrame:
-    """Point `processed_<name>` at the last complete snapshot. A new session finds its tables this way."""
-    table = lake.table(name)
-    (location,) = table.locations()
-    head = table.head()
-    if head.partition_by is None:
-        return lake.catalog.register_processed(name, location)
-    return lake.catalog.register_partitioned(name, location, StructType.fromJson(head.schema), [head.partition_by])
+    """Point `processed_<name>` at the table's current rows, from its storage alone, and return them.
+
+    No row is copied, however many folders hold them. A new session finds its tables this way.
+    """
+    table, catalog = lake.table(name), lake.catalog
+    if (head := table.head()) is None:
+        declared = paths.join(table.path, _SCHEMA_FILE)
+        if not paths.exists(lake.spark, declared):
+            return catalog.register_processed(name, table.path)
+        schema = StructType.fromJson(json.loads(paths.read_text(lake.spark, declared)))
+        return catalog.register_processed(name, table.path, schema)
+    schema = StructType.fromJson(head.schema)
+    if head.partition_by:
+        return catalog.register_partitioned(name, table.partitions(), schema, head.partition_by)
+    return catalog.register_folders(name, table.locations(), schema, head.keys)
+
+
+def declare_schema(lake: Lake, name: str, schema: StructType) -> None:
+    """Let `attach` know the columns of the plain folder `processed/<name>` even while it has no rows."""
+    if not paths.exists(lake.spark, declared := lake.path("processed", name, _SCHEMA_FILE)):
+        paths.create_text(lake.spark, declared, schema.toNullable().json())
 
 
 def attach_raw(lake: Lake, name: str) -> DataFrame:
@@ -61,22 +78,14 @@ def attach_raw(lake: Lake, name: str) -> DataFrame:
 
 
 def attach_all(lake: Lake) -> None:
-    """Give every table of the lake its catalog name.
-
-    A table that merges or appends have spread over several folders gets a view for this session only.
-    """
+    """Give every table of the lake its name in the database."""
     for name in paths.names_in(lake.spark, lake.path("parsed")):
         if lake.table(name, "parsed").exists():
             attach_raw(lake, name)
     for name in paths.names_in(lake.spark, lake.path("processed")):
         table = lake.table(name)
-        if (head := table.head()) is None:
-            if _COMPLETE_FOLDER_MARKS.intersection(paths.names_in(lake.spark, table.path)):
-                lake.catalog.register_processed(name, table.path)
-        elif list(head.folders.values()) == [None]:
+        if table.exists() or _COMPLETE_FOLDER_MARKS.intersection(paths.names_in(lake.spark, table.path)):
             attach(lake, name)
-        else:
-            table.read().createOrReplaceTempView(PROCESSED_TABLE_PREFIX + name)
 
 
 def run_gated_publish(
@@ -99,7 +108,7 @@ def run_gated_publish(
     if paths.overlap(lake.spark, source, lake.table(name).path):
         raise ValueError(f"the input {source} overlaps the job's own output")
     with step("catalog input"):
-        options = {"recursiveFileLookup": True} | options
+        options = {"recursiveFileLookup": True} | (QUOTED_TEXT if source_format == "csv" else {}) | options
         schema = header_schema(lake.spark, source, **options) if source_format == "csv" else None
         raw = lake.catalog.register_raw(name, source, source_format, schema, **options)
     with step("transform"):

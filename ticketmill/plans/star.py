@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketmill.plans.steps import CheckFailed
 from ticketmill.sources import paths
 from ticketmill.sources.sinks import write_parquet
+from ticketmill.workspace import stage
 
 DIMENSIONS = {
     "account": ("customer_segment", "sla_plan", "region"),
@@ -52,14 +53,16 @@ def export_star(processed: DataFrame, target: str) -> Star:
     combination keeps its key from one export to the next. A collision would fail the check.
     """
     keys = {f"{name}_key": _key(columns) for name, columns in DIMENSIONS.items()}
+    described = [column for columns in DIMENSIONS.values() for column in columns]
+    combinations = stage(processed.select(*described).distinct()).rows
     dimensions = {
         name: write_parquet(
-            processed.select(*columns).distinct().select(keys[f"{name}_key"].alias(f"{name}_key"), *columns),
+            combinations.select(*columns).distinct().select(keys[f"{name}_key"].alias(f"{name}_key"), *columns),
             paths.join(target, f"dim_{name}"),
         )
         for name, columns in DIMENSIONS.items()
     }
-    facts = processed.withColumns(keys).drop(*(column for columns in DIMENSIONS.values() for column in columns))
+    facts = processed.withColumns(keys).drop(*described)
     star = Star(write_parquet(facts, paths.join(target, "fact_tickets")), dimensions)
     star.check_keys()
     return star

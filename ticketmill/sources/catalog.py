@@ -1,6 +1,6 @@
 """Names under which SQL finds the raw and the processed tickets.
 
-Each name is a view over an external table. Cataloging again creates a new table from the files as
+Each name is a view over external tables. Cataloging again creates new tables from the files as
 they are now and then repoints the view in one step, so the name never dangles and keeps no stale
 column. Dropping an external table touches no file.
 """
@@ -13,8 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from ticketmill.session import settings_applied
 from ticketmill.sources import paths
 from ticketmill.sources.csv_files import infer_csv_schema
+from ticketmill.sources.partition_folders import STAND_IN, stand_in_sql, stored_schema, text_column
+from ticketmill.sources.snapshots import VERSION
 from ticketmill.workspace import shared_folder
 
 # The database, and the prefixes of its raw and processed tables.
@@ -22,7 +25,7 @@ DEFAULT_DATABASE = "helpdesk_db"
 RAW_TABLE_PREFIX = "raw_"
 PROCESSED_TABLE_PREFIX = "processed_"
 
-_BACKING_TABLE = "ticketmill.table"
+_BACKING_TABLES = "ticketmill.tables"
 
 
 def quoted(name: str) -> str:
@@ -30,6 +33,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _plain(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} may hold only letters, digits and underscores")
@@ -62,37 +69,74 @@ class Catalog:
         view = self.raw_name(name)
         table = self._new_table_name(view)
         self.spark.catalog.createTable(table, paths.qualified(self.spark, path), file_format, schema, **settings)
-        return self._repoint(view, table, "*")
+        return self._repoint(view, [table], f"SELECT * FROM {table}")
 
-    def register_processed(self, name: str, path: str) -> DataFrame:
-        """Expose a flat Parquet folder as `processed_<name>`, with the schema found in its files."""
+    def register_processed(self, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+        """Expose a flat Parquet folder as `processed_<name>`, by default with the schema found in its files.
+
+        Of a folder that a stream appends to, the name shows the batches that are complete by now.
+        """
         view = self.processed_name(name)
         table = self._new_table_name(view)
-        self.spark.catalog.createTable(table, paths.qualified(self.spark, path), "parquet")
-        return self._repoint(view, table, "*")
+        self.spark.catalog.createTable(table, paths.qualified(self.spark, path), "parquet", schema)
+        return self._repoint(view, [table], f"SELECT * FROM {table}")
 
-    def register_partitioned(self, name: str, path: str, schema: StructType, by: Sequence[str]) -> DataFrame:
-        """Expose a partitioned Parquet folder, with all its partitions, as `processed_<name>`.
+    def register_folders(
+        self, name: str, folders: Sequence[str], schema: StructType, keys: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Expose the unpartitioned data folders of a `SnapshotTable` as `processed_<name>`.
 
-        The schema is given, because folder names alone would turn the region `007` into the number 7.
-        Text partition columns must be free of nulls: Spark stores empty text in the folder for null,
-        and the view turns it back into empty text.
+        The schema of a single folder is discovered from its files. Several may differ, and are read under `schema`.
+        With `keys`, the name shows only each key's newest rows.
         """
         view = self.processed_name(name)
         table = self._new_table_name(view)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(quoted, by))}) LOCATION :path",
-            args={"path": paths.qualified(self.spark, path)},
-        )
-        self.spark.catalog.recoverPartitions(table)
-        columns = (
-            f"coalesce({quoted(field.name)}, '') AS {quoted(field.name)}"
-            if field.name in by and field.dataType == StringType()
-            else quoted(field.name)
-            for field in schema
-        )
-        return self._repoint(view, table, ", ".join(columns))
+        parents, _, names = zip(*(folder.rpartition("/") for folder in folders))
+        pattern = paths.join(paths.without_wildcards(paths.qualified(self.spark, parents[0])), f"{{{','.join(names)}}}")
+        stored = StructType([*schema]).add(VERSION, "integer") if len(folders) > 1 else None
+        self.spark.catalog.createTable(table, pattern, "parquet", stored, recursiveFileLookup="true")
+        rows = table
+        if keys:
+            rank = f"rank() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {VERSION} DESC)"
+            rows = f"(SELECT *, {rank} AS _rank FROM {table}) WHERE _rank = 1"
+        return self._repoint(view, [table], f"SELECT {', '.join(map(quoted, schema.names))} FROM {rows}")
+
+    def register_partitioned(
+        self, name: str, folders: Mapping[str, Sequence[str] | None], schema: StructType, by: str
+    ) -> DataFrame:
+        """Expose the given partitions of Parquet folders, or all of a folder's for None, as `processed_<name>`.
+
+        The schema is given, because folder names alone would turn the region `007` into the number 7.
+        A text partition column must be free of nulls: Spark stores empty text in the folder for null,
+        and the view turns it back into empty text.
+        """
+        view, column = self.processed_name(name), quoted(by)
+        tables, selections = [], []
+
+        def select(value: str, condition: str) -> None:
+            columns = (f"{value} AS {column}" if field == by else quoted(field) for field in schema.names)
+            selections.append(f"SELECT {', '.join(columns)} FROM {tables[-1]} WHERE {condition}")
+
+        for path, partitions in folders.items():
+            tables.append(self._partitioned_table(view, path, stored_schema(schema, [by]), by))
+            served = "true" if partitions is None else f"{column} IN ({', '.join(map(_literal, partitions))})"
+            if any(STAND_IN in folder for folder in paths.names_in(self.spark, path)):
+                stands_in = f"coalesce(startswith({column}, {_literal(STAND_IN)}), false)"
+                in_its_folder = f"{column} = {stand_in_sql(text_column(by))}"
+                select(quoted(text_column(by)), f"{served} AND {stands_in} AND {in_its_folder}")
+                served += f" AND NOT {stands_in}"
+            select(f"coalesce({column}, '')" if schema[by].dataType == StringType() else column, served)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+        return self._repoint(view, tables, " UNION ALL ".join(selections) or f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def drop(self) -> None:
+        """Forget every name in this database. No file is touched."""
+        if self.spark.catalog.databaseExists(self.database):
+            views = self.spark.sql(f"SHOW VIEWS IN {_plain(self.database)}").where("NOT isTemporary")
+            for view in (f"{self.database}.{quoted(row.viewName)}" for row in views.collect()):
+                tables = self._backing_tables(view)
+                self.spark.sql(f"DROP VIEW {view}")
+                self._drop_tables(tables)
 
     def sql(self, text: str, args: Mapping | Sequence | None = None) -> DataFrame:
         """Run SQL in which this database's tables need no qualifier. `args` fill `:name` or `?` markers."""
@@ -116,15 +160,31 @@ class Catalog:
         self._ensure_database()
         return f"{view}__{uuid.uuid4().hex[:12]}"
 
-    def _repoint(self, view: str, table: str, columns: str) -> DataFrame:
-        query = f"SELECT {columns} FROM {table}"
-        backing = f"TBLPROPERTIES ('{_BACKING_TABLE}' = '{table}')"
+    def _partitioned_table(self, view: str, path: str, schema: StructType, by: str) -> str:
+        table = self._new_table_name(view)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"PARTITIONED BY ({quoted(by)}) LOCATION :path",
+            args={"path": paths.qualified(self.spark, path)},
+        )
+        with settings_applied(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.catalog.recoverPartitions(table)
+        return table
+
+    def _repoint(self, view: str, tables: Sequence[str], query: str) -> DataFrame:
+        backing = f"TBLPROPERTIES ('{_BACKING_TABLES}' = '{' '.join(tables)}')"
         if not self.spark.catalog.tableExists(view):
             self.spark.sql(f"CREATE VIEW {view} {backing} AS {query}")
             return self.spark.table(view)
-        previous = dict(self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_BACKING_TABLE)
+        previous = self._backing_tables(view)
         self.spark.sql(f"ALTER VIEW {view} AS {query}")
         self.spark.sql(f"ALTER VIEW {view} SET {backing}")
-        if previous:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": previous})
+        self._drop_tables(previous)
         return self.spark.table(view)
+
+    def _backing_tables(self, view: str) -> list[str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_BACKING_TABLES, "").split()
+
+    def _drop_tables(self, tables: Sequence[str]) -> None:
+        for table in tables:
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": table})

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,11 @@ def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
+def without_wildcards(path: str) -> str:
+    """The path as a pattern for Spark's readers that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +38,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)

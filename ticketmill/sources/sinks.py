@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NullType, StructField, StructType, VariantType
 
 from ticketmill.sources import paths
+from ticketmill.sources.partition_folders import with_folder_values, with_true_values
 
 # RFC 4180 text in which nothing is trimmed. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
@@ -42,9 +43,9 @@ def group_for_folders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str] = ("region",)) -> DataFrame:
     """Replace the folder with one subfolder per value of `by`. Spark reads an empty value back as null."""
     _refuse_foreign_files(rows.sparkSession, path)
-    writer = group_for_folders(rows, by).write.option("partitionOverwriteMode", "static")
-    writer.partitionBy(*by).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    stored = with_folder_values(group_for_folders(rows, by), by)
+    stored.write.option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path, mode="overwrite")
+    return with_true_values(rows.sparkSession.read.schema(stored.schema).parquet(path), by).to(rows.schema.toNullable())
 
 
 def export_result(rows: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:

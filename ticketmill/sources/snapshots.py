@@ -3,7 +3,7 @@
 Overwriting a folder destroys the old rows before the new ones exist. Here every write goes to a new
 folder under `data/`, and only then a small numbered file under `commits/` says which folders make
 up the table. Readers follow the newest commit, so they never see a failed or running write. A table
-has one writer at a time. Nothing is deleted; `unused_folders` tells a retention job what can go.
+has one writer at a time. Earlier versions stay readable until `clean` lets them expire.
 
 Every task writes a file for each partition that it holds, so pass scattered rows through `group_for_folders`.
 """
@@ -15,19 +15,32 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketmill.operators.versions import last_per_key
+from ticketmill.operators.joins import join_lookup
 from ticketmill.schema import no_rows
 from ticketmill.sources import paths
+from ticketmill.sources.partition_folders import STAND_IN, stored_schema, with_folder_values, with_true_values
 from ticketmill.sources.sinks import group_for_folders
+from ticketmill.workspace import Staged
 
 # A table that has gathered more sets of changes than this is written afresh, which keeps it quick to read.
 MOST_CHANGE_SETS = 30
 
-_VERSION = "_version"
+# Further columns of a table with keys: the version that wrote a row, and a hash of its key that orders each file.
+VERSION, _BUCKET = "_version", "_bucket"
+_BUCKETS = 4096
+
+# A reader skips the pages of a file that hold none of its buckets, so these are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
+
+# Beyond this many buckets, hardly a page could be skipped.
+_MOST_NAMED_BUCKETS = 256
+
+# The data folders that this process has begun to write. It deletes no others.
+_own_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -52,8 +65,11 @@ class Commit:
 
 @dataclass(frozen=True)
 class SnapshotTable:
+    """The table at `path`. With `keep_versions`, it is cleaned after every commit."""
+
     spark: SparkSession
     path: str
+    keep_versions: int | None = None
 
     def head(self) -> Commit | None:
         """The newest commit; None if the table was never written. A live table has too many to list."""
@@ -61,7 +77,7 @@ class SnapshotTable:
         while not self._lacks_commit(limit):
             limit *= 2
         newest = bisect_left(range(limit), True, lo=limit // 2 + 1, key=self._lacks_commit) - 1
-        return Commit(**json.loads(paths.read_text(self.spark, self._commit_path(newest)))) if newest else None
+        return self._read_commit(newest) if newest else None
 
     def exists(self) -> bool:
         return not self._lacks_commit(1)
@@ -75,32 +91,85 @@ class SnapshotTable:
         """The data folders of the newest commit."""
         return [self._location(folder) for folder in self._existing_head().folders]
 
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the newest commit: older states, and what failed writes left behind.
+    def partitions(self) -> dict[str, list[str] | None]:
+        """For each data folder of the newest commit, the partitions that it serves; None for all."""
+        return {self._location(folder): served for folder, served in self._existing_head().folders.items()}
+
+    def versions(self) -> range:
+        """The versions that can be read."""
+        head, expired = self.head(), paths.names_in(self.spark, paths.join(self.path, "expired"))
+        last_expired = max((int(name) for name in expired if name.isdigit()), default=0)
+        return range(last_expired + 1, head.version + 1 if head else 1)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders and partitions that none of the newest versions uses, and what failed writes left behind.
 
         A running write looks the same, so ask only while no job writes. The commit files must all be kept.
         """
-        head = self.head()
-        stored = paths.names_in(self.spark, paths.join(self.path, "data"))
-        return [self._location(folder) for folder in stored if head is None or folder not in head.folders]
-
-    def read(self) -> DataFrame:
-        """The rows of the newest commit. Later commits don't change what this DataFrame returns."""
-        head = self._existing_head()
-        schema = StructType.fromJson(head.schema)
-        if not head.folders:
+        commits = [self._read_commit(version) for version in self.versions()[-keep_versions:]]
+        unused = []
+        for folder in paths.names_in(self.spark, paths.join(self.path, "data")):
+            location, uses = self._location(folder), [c.folders[folder] for c in commits if folder in c.folders]
+            if not uses:
+                unused.append(location)
+            elif None not in uses:
+                stale = self._partitions_in(folder).items()
+                unused += [paths.join(location, name) for value, name in stale if not any(value in use for use in uses)]
+        return unused
+
+    def clean(self, keep_versions: int = 1) -> list[str]:
+        """Let all but the newest versions expire, and free the `unused_folders`. It can be stopped and run again.
+
+        Only folders that this process has written are deleted, so no path, however mistyped, can cost other data.
+
+        Returns:
+            The unused folders from earlier runs. Nothing reads them any more, and their owner may remove them.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        if expiring := self.versions()[:-keep_versions]:
+            paths.create_text(self.spark, paths.join(self.path, "expired", f"{expiring[-1]:010d}"), "")
+        left = []
+        for unused in self.unused_folders(keep_versions):
+            if _own_folders.isdisjoint([unused, unused.rpartition("/")[0]]):
+                left.append(unused)
+            else:
+                file_system, location = paths.locate(self.spark, unused)
+                file_system.delete(location, True)
+                _own_folders.discard(unused)
+        return left
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Later commits don't change what this DataFrame returns."""
+        if version is not None and version not in self.versions():
+            raise FileNotFoundError(f"{self.path} has no version {version}, or it has expired")
+        commit = self._existing_head() if version is None else self._read_commit(version)
+        schema = StructType.fromJson(commit.schema)
+        if not commit.folders:
             return no_rows(self.spark, schema)
-        if head.keys:
-            stored = self.spark.read.schema(schema.add(_VERSION, "integer")).parquet(*map(self._location, head.folders))
-            return last_per_key(stored, head.keys, [_VERSION]).drop(_VERSION)
-        reader = self.spark.read.schema(schema)
-        if head.partition_by is None:
-            return reader.parquet(*map(self._location, head.folders), recursiveFileLookup=True)
-        parts = []
-        for folder, partitions in head.folders.items():
-            rows = reader.parquet(self._location(folder))
-            parts.append(rows if partitions is None else rows.where(F.col(head.partition_by).isin(partitions)))
-        return reduce(DataFrame.unionByName, parts).to(schema)
+        if commit.keys and len(commit.folders) > 1:
+            return _newest(self._change_sets(commit), commit.keys)
+        if commit.partition_by is None:
+            locations = map(self._location, commit.folders)
+            return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
+        by, parts = [commit.partition_by], []
+        for folder, partitions in commit.folders.items():
+            rows = self.spark.read.schema(stored_schema(schema, by)).parquet(self._location(folder))
+            if partitions is not None:
+                rows = rows.where(F.col(commit.partition_by).isin(partitions))
+            if any(value.startswith(STAND_IN) for value in partitions or self._partitions_in(folder)):
+                rows = with_true_values(rows, by)
+            parts.append(rows.to(schema))
+        return reduce(DataFrame.union, parts)
+
+    def read_keys(self, keys: Staged) -> DataFrame:
+        """The newest rows of the distinct `keys` that `supersede` was given. For a few, most pages are skipped."""
+        head, names = self._existing_head(), keys.rows.columns
+        stored = self._change_sets(head)
+        buckets = [bucket for (bucket,) in keys.rows.select(_bucket(names)).distinct().collect()]
+        if head.keys == names and len(buckets) <= _MOST_NAMED_BUCKETS:
+            stored = stored.where(F.col(_BUCKET).isin(buckets))
+        return _newest(join_lookup(stored, keys, names, "left_semi").select(*stored.columns), names)
 
     def replace(
         self,
@@ -133,15 +202,16 @@ class SnapshotTable:
         self._commit(head, rows.schema, {**(head.folders if head else {}), folder: None})
 
     def supersede(self, rows: DataFrame, keys: list[str], label: str | None = None) -> None:
-        """Add one row per key to an unpartitioned table, in place of any stored row with that key.
+        """Add rows to an unpartitioned table, in place of all stored rows with the same keys.
 
-        As a rule no file is rewritten, and readers pick each key's newest row; see `MOST_CHANGE_SETS`.
+        As a rule no file is rewritten, and readers pick each key's newest rows; see `MOST_CHANGE_SETS`.
         """
-        head = self._existing_head()
-        folder = self._write(rows.withColumn(_VERSION, F.lit(head.version)), None)
-        self._commit(head, rows.schema, {**head.folders, folder: None}, label=label, keys=keys)
-        if len(head.folders) > MOST_CHANGE_SETS:
-            self.replace(self.read(), label=label)
+        head = self.head()
+        earlier = head.folders if head else {}
+        self._commit(head, rows.schema, {**earlier, self._write_changes(rows, keys, head): None}, None, label, keys)
+        if len(earlier) > MOST_CHANGE_SETS:
+            head = self.head()
+            self._commit(head, rows.schema, {self._write_changes(self.read(), keys, head): None}, None, label, keys)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], label: str | None = None) -> None:
         """Make `rows` the content of those partitions, and leave the files of all others untouched.
@@ -154,7 +224,7 @@ class SnapshotTable:
             served = self._partitions_in(folder) if served is None else served
             folders[folder] = sorted(set(served) - set(partitions))
         written = self._write(rows, head.partition_by)
-        folders[written] = self._partitions_in(written)
+        folders[written] = list(self._partitions_in(written))
         strays = set(folders[written]) - set(partitions)
         if strays:
             raise ValueError(f"rows belong to partitions that aren't being replaced: {sorted(strays)}")
@@ -176,13 +246,27 @@ class SnapshotTable:
     def _location(self, folder: str) -> str:
         return paths.join(self.path, "data", folder)
 
-    def _partitions_in(self, folder: str) -> list[str]:
+    def _read_commit(self, version: int) -> Commit:
+        return Commit(**json.loads(paths.read_text(self.spark, self._commit_path(version))))
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        """The name of the subfolder for each value."""
         names = paths.names_in(self.spark, self._location(folder))
-        return [name.partition("=")[2] for name in names if "=" in name]
+        return {name.partition("=")[2]: name for name in names if "=" in name}
+
+    def _change_sets(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(VERSION, "integer").add(_BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._location, commit.folders))
+
+    def _write_changes(self, rows: DataFrame, keys: list[str], head: Commit | None) -> str:
+        marked = rows.withColumns({VERSION: F.lit(head.version if head else 0), _BUCKET: _bucket(keys)})
+        return self._write(marked.sortWithinPartitions(_BUCKET), None, **_SHORT_PAGES)
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None, **options) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._location(folder), partitionBy=partition_by)
+        _own_folders.add(self._location(folder))
+        stored = with_folder_values(rows, [partition_by]) if partition_by else rows
+        stored.write.options(**options).parquet(self._location(folder), partitionBy=partition_by)
         return folder
 
     def _commit(
@@ -198,3 +282,14 @@ class SnapshotTable:
         version = previous.version + 1 if previous else 1
         commit = Commit(version, schema.toNullable().jsonValue(), folders, partition_by, label, keys)
         paths.create_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
+        if self.keep_versions:
+            self.clean(self.keep_versions)
+
+
+def _bucket(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _BUCKETS).cast("int")
+
+
+def _newest(change_sets: DataFrame, keys: list[str]) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
+    return change_sets.withColumn(VERSION, rank).where(F.col(VERSION) == 1).drop(VERSION, _BUCKET)
