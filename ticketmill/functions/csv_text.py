@@ -5,8 +5,9 @@ its own. These expressions keep a record as an array of fields, so that it can b
 
 The dialect is RFC 4180: records end at LF or CRLF, and inside double quotes commas and line breaks
 are data and a doubled quote is one quote. Backslashes mean nothing, nor does a quote inside an unquoted
-field. The patterns take whole runs of characters and never give any back, so they need no stack however
-long a field is.
+field or one that nothing closes. The patterns take whole runs of characters and never give any back, so they
+need no stack however long a field is. They mean the same to Java and to Python, so that files are cut into
+pieces by the very grammar that parses them.
 """
 
 from pyspark.sql import Column
@@ -16,8 +17,20 @@ _MARK = "\N{BYTE ORDER MARK}"
 _IN_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _FIELD = rf'"?((?<="){_IN_QUOTES}(?=",)|(?>[^,]*))"?,'
 
+THROUGH_CLOSING_QUOTE = f'{_IN_QUOTES}"'
+
+# A quote opens a field only at its start. A byte-order mark can precede only the very first.
+_QUOTED = rf'(?<![^,\n])"{THROUGH_CLOSING_QUOTE}'
+_QUOTED_AFTER_MARK = rf'(?<=\A{_MARK})"{THROUGH_CLOSING_QUOTE}'
+
 # A record starts anywhere but at a leading byte-order mark or a line end.
-_RECORD = rf'(?!\A{_MARK})(?:(?>[^"\r\n]+)|(?<![^,\n{_MARK}])"{_IN_QUOTES}"|"|\r(?!\n))++'
+_RECORD = rf'(?!\A{_MARK})(?:(?>[^"\r\n]+)|{_QUOTED}|{_QUOTED_AFTER_MARK}|"|\r(?!\n))++'
+
+# These match only if every quote that opens is closed, so more text cannot change where they end.
+THROUGH_RECORD_END = rf'(?:[^"\n]++|{_QUOTED}|(?<=[^,\n])")*+\n'
+THROUGH_HEADER = (
+    rf'\A(?:(?!{_MARK})(?:\r?\n)*+|{_MARK}(?:(?!")(?:\r?\n)*+|{_QUOTED_AFTER_MARK})){THROUGH_RECORD_END}'
+)
 
 
 def records(content: Column) -> Column:

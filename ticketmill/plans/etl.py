@@ -6,8 +6,9 @@ from ticketmill.operators.transform import transform_tickets
 from ticketmill.rules import AS_CODED, Rules
 from ticketmill.session import configure
 from ticketmill.sources import paths
-from ticketmill.sources.csv_files import read_csv
+from ticketmill.sources.csv_files import QUOTED_TEXT, read_csv, read_export
 from ticketmill.sources.sinks import write_parquet
+from ticketmill.workspace import releasing_stages
 
 
 def run_etl(
@@ -15,18 +16,22 @@ def run_etl(
 ) -> DataFrame:
     """Transform the export at `source`, replace the flat folder `target`, and return its rows.
 
-    The job is one pass without a shuffle. It fails before touching `target` if a required column is
-    absent, or if replacing `target` would destroy the input.
+    The tickets are read once and never shuffled. The job fails before touching `target` if a required column
+    is absent, or if replacing `target` would destroy the input.
 
     Args:
         source_format: `csv`, or any format that carries its own schema.
-        options: Options for the reader.
+        options: Options for Spark's reader. CSV needs them only for another dialect, such as `sep=";"`. Each file
+            is then read by one task, unless `multiLine=False` promises that no field holds a line break.
     """
     configure(spark)
     if paths.overlap(spark, source, target):
         raise ValueError(f"the output {target} overlaps the input {source}")
-    if source_format == "csv":
-        tickets = read_csv(spark, source, **options)
-    else:
-        tickets = spark.read.load(source, source_format, **options)
-    return write_parquet(transform_tickets(tickets, rules), target)
+    with releasing_stages():
+        if source_format != "csv":
+            tickets = spark.read.load(source, source_format, **options)
+        elif options:
+            tickets = read_csv(spark, source, **(QUOTED_TEXT | options))
+        else:
+            tickets = read_export(spark, source)
+        return write_parquet(transform_tickets(tickets, rules), target)

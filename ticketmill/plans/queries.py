@@ -11,15 +11,13 @@ from ticketmill.plans.compaction import append_arrivals, compact
 from ticketmill.plans.etl import run_etl
 from ticketmill.plans.history import update_history
 from ticketmill.plans.publish import publish
-from ticketmill.plans.raw_zone import catalog_raw_files, load_raw_zone, publish_notified, restore_uploads
+from ticketmill.plans.raw_zone import catalog_raw_files
 from ticketmill.plans.star import DIMENSIONS, export_star
 from ticketmill.plans.validation import load_strictly
 from ticketmill.quality.profiles import describe_table
 from ticketmill.rules import CORRECTED, SLA_HOURS
-from ticketmill.schema import UPLOAD_SCHEMA, no_rows
 from ticketmill.sources.csv_records import read_records
 from ticketmill.sources.csv_schemas import schema_per_file
-from ticketmill.sources.object_store import list_entries
 from ticketmill.sources.sinks import write_parquet, write_partitioned
 from ticketmill.sources.tables import read_processed, read_table, table_path
 from ticketmill.sources.uploads import current_uploads, zone_uploads
@@ -35,13 +33,6 @@ def _published_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _restored_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A lake that holds the current file of every key in the archive of uploads."""
-    lake = Lake.scratch(spark)
-    restore_uploads(lake, read_table(spark, data_dir, "upload_files"))
-    return lake
-
-
 def ticket_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every ticket cleaned, extended by five features, and stored as a flat snapshot."""
     return run_etl(spark, table_path(data_dir, "tickets"), Lake.scratch(spark).path("processed", "snapshot"))
@@ -92,25 +83,6 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_per_file(zone_uploads(read_table(spark, data_dir, "upload_files")), "upload_id")
 
 
-def raw_prefix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of the store that a load admits, with their sizes."""
-    entries = list_entries(spark, _restored_lake(spark, data_dir).root)
-    return entries.select("object_key", F.col("size").alias("size_bytes"))
-
-
-def raw_zone_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job from files: every record in the raw zone, processed and stored as a flat snapshot."""
-    return load_raw_zone(_restored_lake(spark, data_dir)).processed
-
-
-def upload_triggered_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed records of the files that the notifications name, each with its `object_key`."""
-    load = publish_notified(_restored_lake(spark, data_dir), read_table(spark, data_dir, "upload_events"))
-    if load is None:
-        return transform_tickets(read_records(no_rows(spark, UPLOAD_SCHEMA).select("object_key", "content")))
-    return load.processed
-
-
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one schema that fits all files in the raw zone, under which they are cataloged."""
     return catalog_raw_files(Lake.scratch(spark), current_uploads(read_table(spark, data_dir, "upload_files")))
@@ -147,7 +119,8 @@ def breach_list_sql_export(spark: SparkSession, data_dir: str, plan: str = "Plat
 def adhoc_sql(spark: SparkSession, data_dir: str, text: str = adhoc.RAW_AND_PROCESSED_SQL) -> DataFrame:
     """The saved result of any SQL over `processed_tickets` and `raw_uploads`."""
     lake = _published_lake(spark, data_dir)
-    catalog_raw_files(lake, current_uploads(read_table(spark, data_dir, "upload_files")))
+    if "raw_uploads" in text.lower():
+        catalog_raw_files(lake, current_uploads(read_table(spark, data_dir, "upload_files")))
     return adhoc.run_sql(lake, text)
 
 

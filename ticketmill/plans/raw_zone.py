@@ -1,28 +1,29 @@
 """Loading the CSV files that are uploaded to the raw zone, on a schedule or on notification."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from ticketmill.functions.object_keys import RAW_PREFIX
 from ticketmill.lake import OUTPUT_ZONES, Lake
+from ticketmill.operators.joins import join_lookup
 from ticketmill.operators.transform import transform_tickets
-from ticketmill.plans.publish import attach_raw, publish
+from ticketmill.plans.publish import attach, attach_raw, publish
 from ticketmill.plans.steps import step
 from ticketmill.rules import AS_CODED, Rules
-from ticketmill.schema import TICKET_SCHEMA
-from ticketmill.sources.csv_records import loadable, read_records, rejected
+from ticketmill.schema import FEATURE_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
+from ticketmill.sources.csv_records import header_names, loadable, read_records, rejected, text_schema
 from ticketmill.sources.csv_schemas import shared_schema
 from ticketmill.sources.notifications import notified_uploads
-from ticketmill.sources.object_store import find_objects, list_objects, put_objects, read_objects
+from ticketmill.sources.object_store import find_entries, list_objects, read_objects, read_zone, with_heads
 from ticketmill.sources.sinks import write_parquet
-from ticketmill.sources.uploads import current_uploads
-from ticketmill.workspace import stage
+from ticketmill.sources.snapshots import SnapshotTable
+from ticketmill.workspace import Staged, releasing_stages, stage
 
-# Headers that name more columns than this between them are not one table.
-MOST_RAW_COLUMNS = 2000
+SOURCE_COLUMNS = ("object_key", "compressed")
 
 
 @dataclass(frozen=True)
@@ -33,42 +34,100 @@ class Load:
     rejected: DataFrame
 
 
-def load_raw_zone(lake: Lake, prefix: str = RAW_PREFIX, name: str = "snapshot", rules: Rules = AS_CODED) -> Load:
-    """Transform every record of the files under the prefix, and replace the flat folder `processed/<name>`.
+def load_raw_zone(
+    lake: Lake,
+    prefix: str = RAW_PREFIX,
+    name: str = "snapshot",
+    rules: Rules = AS_CODED,
+    with_source: bool = False,
+    extra_columns: bool = False,
+) -> Load:
+    """Transform every record of the files under the prefix, and replace the flat folder behind `processed_<name>`.
 
-    Files are bound by their own headers. One that lacks a required column is left out whole, and listed
-    in `quarantine/<name>_files`.
+    Files are bound by their own headers, and unpacked if their first bytes say gzip. One that lacks a required column
+    or cannot be read is left out whole, and listed with the `reason` in `quarantine/<name>_files`.
+
+    Args:
+        with_source: Start each row with its file's `object_key` and whether that is `compressed`.
+        extra_columns: Keep every further column that an accepted file names, as text; null for the other files.
     """
     refuse_own_output(prefix)
-    listing = list_objects(lake.spark, lake.root, prefix)
-    records = read_records(read_objects(loadable(listing), lake.root)).drop("object_key")
-    processed = write_parquet(transform_tickets(records, rules), lake.path("processed", name))
-    return Load(processed, _list_rejected(lake, name, listing))
+    source = SOURCE_COLUMNS if with_source else ()
+    with releasing_stages():
+        listing = list_objects(lake.spark, lake.root, prefix)
+        named = header_names(loadable(listing)) if extra_columns else []
+        extra = sorted(set(named) - {"", *source, *TICKET_COLUMNS, *FEATURE_COLUMNS})
+        files = read_zone(listing, lake.root, prefix, loadable).select(*source, "content")
+        records = read_records(files, text_schema([*TICKET_COLUMNS, *extra]))
+        write_parquet(transform_tickets(records, rules), lake.path("processed", name))
+        return Load(attach(lake, name), list_rejected(lake, name, listing))
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The `records` of every version of a file that was ever taken in, so that none is read twice.
+
+    A version is known by its `upload_id`, a hash of its key, size and time. The table `files` lists the versions.
+    """
+
+    root: str
+    records: SnapshotTable
+    files: SnapshotTable
+
+    def take_in(self, entries: DataFrame, convert: Callable[[DataFrame], DataFrame]) -> Staged:
+        """Append the converted records of the unknown `entries`, exactly once, and return the ids of all entries."""
+        identified = stage(entries.withColumn("upload_id", _upload_id()))
+        new = identified.rows
+        if self.files.exists():
+            new = new.join(self.files.read(), "upload_id", "left_anti")
+        listing = with_heads(new, self.root).withColumn("upload_id", _upload_id())
+        if not (self.files.exists() and listing.isEmpty()):
+            unread = loadable(listing)
+            # A stop between the two appends leaves records of files that are not listed yet.
+            if self.records.exists():
+                unread = unread.join(self.records.read().select("upload_id").distinct(), "upload_id", "left_anti")
+            pieces = read_objects(stage(unread).rows, self.root, ["upload_id"])
+            self.records.append(convert(read_records(pieces.select("upload_id", "object_key", "content"))))
+            self.files.append(listing.drop("head"))
+        return identified.select("upload_id")
+
+    def records_of(self, ids: Staged) -> DataFrame:
+        return join_lookup(self.records.read(), ids, ["upload_id"], "left_semi").drop("upload_id")
+
+    def files_of(self, ids: Staged) -> DataFrame:
+        return self.files.read().join(ids.rows, "upload_id", "left_semi")
 
 
 def publish_notified(
     lake: Lake, messages: DataFrame, prefix: str = RAW_PREFIX, name: str = "uploads", rules: Rules = AS_CODED
 ) -> Load | None:
-    """Catalog the files that the notifications name as `raw_<name>`, and publish them as `processed_<name>`.
+    """Catalog all files that notifications have named so far as `raw_<name>`, and publish them as `processed_<name>`.
 
-    A file is read once, however often it is named. If no message names an existing file under the
-    prefix, nothing is published and the result is None.
+    So it makes no difference how the messages are divided over calls. A file is read once, however often it is
+    named, and again only if it has changed. If these messages name no existing file under the prefix, nothing is
+    published and the result is None.
 
     Raises:
         StepFailed: naming `find files`, `catalog input`, `transform`, `write` or `catalog output`.
     """
     refuse_own_output(prefix)
-    with step("find files"):
-        listing = find_objects(notified_uploads(messages, prefix), lake.root)
-    if listing.isEmpty():
-        return None
-    with step("catalog input"):
-        turned_away = _list_rejected(lake, name, listing)
-        lake.table(name, "parsed").replace(read_records(read_objects(loadable(listing), lake.root)))
-        raw = attach_raw(lake, name)
-    with step("transform"):
-        processed = transform_tickets(raw, rules)
-    return Load(publish(lake, name, processed), turned_away)
+    notified, records, files = (lake.table(f"{name}_{part}", "checkpoints") for part in ("keys", "parsed", "read"))
+    parsed = ParsedFiles(lake.root, records, files)
+    with releasing_stages():
+        with step("find files"):
+            keys = stage(notified_uploads(messages, prefix).select("object_key").distinct())
+            if keys.count:
+                notified.append(keys.rows)
+            if find_entries(keys.rows, lake.root).isEmpty():
+                return None
+        with step("catalog input"):
+            current = parsed.take_in(find_entries(notified.read(), lake.root), lambda raw: raw)
+            turned_away = list_rejected(lake, name, parsed.files_of(current))
+            lake.table(name, "parsed").replace(parsed.records_of(current))
+            raw = attach_raw(lake, name)
+        with step("transform"):
+            processed = transform_tickets(raw, rules)
+        return Load(publish(lake, name, processed), turned_away)
 
 
 def catalog_raw_files(lake: Lake, files: DataFrame, name: str = "uploads") -> DataFrame:
@@ -78,39 +137,32 @@ def catalog_raw_files(lake: Lake, files: DataFrame, name: str = "uploads") -> Da
     Each run examines all files again and replaces the table.
 
     Args:
-        files: `object_key` and `content`, from `read_objects` or from the archive of uploads.
+        files: `object_key` and `content`, from the store or from the archive of uploads.
 
     Returns:
         One row per column: its name and type, and in how many files and values it was found.
     """
     accepted = loadable(files)
-    columns = stage(shared_schema(accepted, "object_key"))
-    if columns.count > MOST_RAW_COLUMNS:
-        raise ValueError(f"the headers name {columns.count} columns; a table may have {MOST_RAW_COLUMNS}")
-    found = columns.rows.orderBy("column_no", "column_name").limit(MOST_RAW_COLUMNS).collect()
-    schema = StructType([StructField(row.column_name, DataType.fromDDL(row.data_type)) for row in found])
+    columns = stage(shared_schema(accepted, "object_key")).rows
+    found = columns.orderBy("column_no", "column_name").select("column_name", "data_type").collect()
+    types = {text: DataType.fromDDL(text) for text in {row.data_type for row in found}}
+    schema = StructType([StructField(column, types[data_type]) for column, data_type in found])
     lake.table(name, "parsed").replace(read_records(accepted.select("header", "content"), schema or TICKET_SCHEMA))
     attach_raw(lake, name)
-    return columns.rows.drop("column_no")
+    return columns.drop("column_no")
 
 
 def catalog_raw_folder(lake: Lake, prefix: str = RAW_PREFIX, name: str = "uploads") -> DataFrame:
     """`catalog_raw_files` for everything under the prefix, subfolders included."""
     refuse_own_output(prefix)
-    return catalog_raw_files(lake, read_objects(loadable(list_objects(lake.spark, lake.root, prefix)), lake.root), name)
-
-
-def restore_uploads(lake: Lake, uploads: DataFrame) -> int:
-    """Put the newest upload of every key in an archive back into the store, and return how many there are.
-
-    Keys in the output zones are left out: those folders belong to the jobs.
-    """
-    outside_output = uploads.where(~F.substring_index("object_key", "/", 1).isin(*OUTPUT_ZONES))
-    return put_objects(current_uploads(outside_output, prefix=""), lake.root)
+    listing = list_objects(lake.spark, lake.root, prefix)
+    return catalog_raw_files(lake, read_zone(listing, lake.root, prefix, loadable), name)
 
 
-def _list_rejected(lake: Lake, name: str, listing: DataFrame) -> DataFrame:
-    files = rejected(listing).select("object_key", F.col("size").alias("size_bytes"), "missing_columns")
+def list_rejected(lake: Lake, name: str, listing: DataFrame) -> DataFrame:
+    """Store the listed files that cannot be loaded as `quarantine/<name>_files`, and return them."""
+    reason = F.coalesce("problem", F.lit("missing columns")).alias("reason")
+    files = rejected(listing).select("object_key", F.col("size").alias("size_bytes"), reason, "missing_columns")
     return lake.table(f"{name}_files", "quarantine").replace(files)
 
 
@@ -119,3 +171,7 @@ def refuse_own_output(prefix: str) -> None:
     for zone in OUTPUT_ZONES:
         if f"{zone}/".startswith(prefix) or prefix.startswith(f"{zone}/"):
             raise ValueError(f"the prefix {prefix!r} would admit the jobs' own output in {zone}/")
+
+
+def _upload_id() -> Column:
+    return F.xxhash64("object_key", "size", "modified")

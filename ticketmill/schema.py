@@ -48,6 +48,9 @@ CATEGORY_COLUMNS = (
 # Message bodies, which stay in the raw layer.
 LONG_TEXT_COLUMNS = ("initial_message", "agent_first_reply")
 
+# Columns that the transform derives.
+FEATURE_COLUMNS = ("is_resolved", "sla_breached", "sentiment_score", "csat_bucket", "resolution_speed")
+
 # Columns that some rule reads. Input without one of them cannot be loaded.
 REQUIRED_COLUMNS = tuple(
     name

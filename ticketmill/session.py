@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Title-casing then maps a first letter to one letter, and is several times faster on ASCII.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A notification that repeats a field is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Partitioned writes and ordinary joins count on adaptive execution to split oversized tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,12 +1,13 @@
-"""CSV exports whose files share one header, read with Spark's own CSV source.
-
-For a folder of uploads with differing headers, see `object_store` and `csv_records`.
-"""
+"""CSV exports: a file, or a folder of files, that is loaded whole or not at all."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ticketmill.schema import TICKET_SCHEMA
+from ticketmill.schema import TICKET_SCHEMA, MissingColumnsError
+from ticketmill.sources import paths
+from ticketmill.sources.csv_records import header_names, loadable, read_records, rejected, text_schema
+from ticketmill.sources.object_store import PIECE_BYTES, find_entries, list_entries, read_objects, read_zone, with_heads
 
 # Reader options for files whose quoted fields hold line breaks and doubled quotes.
 QUOTED_TEXT = {"multiLine": True, "escape": '"'}
@@ -15,15 +16,41 @@ QUOTED_TEXT = {"multiLine": True, "escape": '"'}
 _INFERRED_TIMES = {"timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]"}
 
 
+def read_export(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The tickets in standard CSV, plain or gzip, read as the raw zone is: a large file by many tasks.
+
+    Declared columns get their types and all others pass through as text, under lower-cased names. In a folder,
+    empty files and names that start with `_` or `.` are no part of the export.
+
+    Raises:
+        MissingColumnsError: if any file lacks a required column.
+        ValueError: if any file cannot be read.
+    """
+    if is_folder := paths.is_folder(spark, path):
+        root, entries = path, list_entries(spark, path, "").where(~F.col("object_key").rlike("(^|/)[_.]"))
+    else:
+        root, _, name = paths.qualified(spark, path).rpartition("/")
+        entries = find_entries(spark.range(1, numPartitions=1).select(F.lit(name).alias("object_key")), root)
+    listing = with_heads(entries.where("size > 0"), root)
+    if unfit := rejected(listing).first():
+        if unfit.problem:
+            raise ValueError(f"{unfit.object_key}: {unfit.problem}")
+        raise MissingColumnsError(unfit.missing_columns.split(","))
+    if is_folder:
+        pieces = read_zone(listing, root, "", loadable, piece_bytes)
+    else:
+        pieces = read_objects(listing, root, piece_bytes=piece_bytes)
+    names = [name for name in header_names(listing) if name]
+    return read_records(pieces.select("content"), text_schema(names) or TICKET_SCHEMA)
+
+
 def header_schema(spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA, **options) -> StructType:
     """The columns in the order of the header, as declared in `schema` or else as text. Reads only the header."""
-    declared = {field.name.lower(): field for field in schema}
-    names = spark.read.options(**options).csv(path, header=True).columns
-    return StructType([declared.get(name.lower(), StructField(name, StringType())) for name in names])
+    return text_schema(spark.read.options(**options).csv(path, header=True).columns, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA, **options) -> DataFrame:
-    """Read CSV with a header in a single pass, giving declared columns their declared types.
+    """Read CSV in any dialect with Spark's own source, giving declared columns their declared types.
 
     Spark binds a schema by position, so it is given the `header_schema`. A file with another header fails
     the read instead of filling the wrong columns.

@@ -5,9 +5,11 @@ records, beside any columns that identify the file. Those are carried onto every
 file may come as several rows, each with a copy of the header (see `object_store.read_objects`).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticketmill.functions import csv_text
 from ticketmill.functions.value_types import read_as
@@ -21,6 +23,18 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", csv_text.header(F.col("content")))
 
 
+def header_names(files: DataFrame) -> list[str]:
+    """Every name in any `header`, by the earliest place that it has in one."""
+    named = files.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place"))
+    return [name for name, _ in sorted(named.collect(), key=lambda row: row[::-1])]
+
+
+def text_schema(names: Sequence[str], declared: StructType = TICKET_SCHEMA) -> StructType:
+    """These columns as they are declared, whatever their case, or else as text."""
+    fields = {field.name.lower(): field for field in declared}
+    return StructType([fields.get(name.lower(), StructField(name, StringType())) for name in names])
+
+
 def missing_columns() -> Column:
     """The required ticket columns that `header` lacks."""
     return csv_text.absent_from(F.col("header"), REQUIRED_COLUMNS)
@@ -51,7 +65,7 @@ def split_named_records(files: DataFrame, names: list[str]) -> tuple[DataFrame,
     Names are looked up once per file; of repeated names the first wins. The text is null if the
     file lacks the column, the record is too short or the field is empty.
     """
-    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
+    places = F.transform(F.lit(names), lambda name: (F.array_position("header", name) - 1).cast("int"))
     records = split_records(with_header(files).withColumn("places", places))
     texts = {name: csv_text.field_value(F.get("fields", F.col("places")[i])) for i, name in enumerate(names)}
     return records, texts

@@ -10,19 +10,20 @@ from ticketmill.functions.object_keys import RAW_PREFIX, decode_key, in_zone
 from ticketmill.functions.value_types import read_as
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RECORD = "eventTime string, s3 struct<bucket: struct<name: string>, object: struct<key: string, sequencer: string>>"
 
 
 def _parse_message(payload: Column) -> Column:
-    """A struct with the `message` and its records as text, and `damaged` if it isn't JSON of that shape.
+    """The payload and a closing mark, as the two elements of an array; anything else if it isn't one JSON object.
 
-    The JSON reader stops after the first value. Nesting the payload makes it see trailing text too.
+    The JSON reader stops after the first value, so only the mark shows that no text follows. It is the payload's own
+    digest, which the payload cannot imitate.
     """
-    return F.from_json(
-        F.concat(F.lit('{"message":'), payload, F.lit(',"complete":true}')),
-        "message struct<Records: array<string>>, complete boolean, damaged string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "damaged"},
-    )
+    listed = F.concat(F.lit("["), payload, F.lit(',{"closing mark":"'), F.md5(payload), F.lit('"}]'))
+    return F.from_json(listed, "array<struct<Records: variant, `closing mark`: string>>", _STRICT_JSON)
+
+
+def _text_at(path: str) -> Column:
+    return F.try_variant_get("record", f"$.{path}", "string")
 
 
 def route_notifications(messages: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -35,22 +36,24 @@ def route_notifications(messages: DataFrame, prefix: str = RAW_PREFIX) -> DataFr
     """
     carried = [name for name in messages.columns if name != "payload"]
     parsed = F.col("parsed")
-    readable = parsed.damaged.isNull() & parsed.message.isNotNull() & parsed.complete.isNotNull()
-    texts = F.when(readable, parsed.message.Records).otherwise(F.lit([""]))
-    # Records are parsed before they are exploded. After it, every filter on a field would parse them again.
+    ends_there = (F.size(parsed) == 2) & (F.get(parsed, 1)["closing mark"] == F.md5("payload"))
+    message = F.get(parsed, 0)
+    listed = message.Records.try_cast("array<variant>")
+    has_no_records = message.Records.isNull() | F.is_variant_null(message.Records)
+    readable = F.coalesce(ends_there & message.isNotNull() & (has_no_records | listed.isNotNull()), F.lit(False))
     elements = messages.withColumn("parsed", _parse_message(F.col("payload"))).select(
         *carried,
         F.when(~readable, F.col("payload")).alias("unreadable_payload"),
-        F.posexplode(F.transform(texts, lambda text: F.from_json(text, _RECORD))).alias("place", "record"),
+        F.posexplode(F.when(readable, listed).otherwise(F.array(F.lit(None).cast("variant")))).alias("place", "record"),
     )
     unreadable = F.col("unreadable_payload").isNotNull()
     records = elements.select(
         *carried,
         F.when(unreadable, 0).otherwise(F.col("place") + 1).alias("record_no"),
-        F.col("record.s3.bucket.name").alias("bucket"),
-        F.col("record.s3.object.key").alias("object_key"),
-        F.col("record.s3.object.sequencer").alias("sequencer"),
-        read_as(F.col("record.eventTime"), "timestamp").alias("written_at"),
+        _text_at("s3.bucket.name").alias("bucket"),
+        _text_at("s3.object.key").alias("object_key"),
+        _text_at("s3.object.sequencer").alias("sequencer"),
+        read_as(_text_at("eventTime"), "timestamp").alias("written_at"),
         "unreadable_payload",
     )
     action = (

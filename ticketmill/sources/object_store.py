@@ -1,12 +1,15 @@
 """Listing and reading the CSV files of an object store, in parallel and whatever their names.
 
-A file's *entry* is its `object_key`, `path` below the root, `size` and `modified` (in microseconds). A *listing*
-adds `head`, the bytes up to the end of its first record, and the `header` that they spell. It is taken once, so
-that all steps of a job see the same files.
+A file's *entry* is its `object_key` below the root, its `size`, and when it was `modified` (in microseconds). A
+*listing* adds whether it is `compressed`, its `head` (the text up to the end of the first record), the `header` that
+this spells, and any `problem` that makes it unreadable. Files are read as *pieces*: `object_key`, `compressed`, the
+`start` that orders a file's pieces, and `content`, which is the header and some whole records.
 """
 
 import math
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from ticketmill.functions import csv_text
 from ticketmill.functions.object_keys import RAW_PREFIX, in_zone
+from ticketmill.schema import no_rows
 from ticketmill.sources import paths
-from ticketmill.sources.store_files import ESCAPED_FOLDER, StoreFiles, task
+from ticketmill.sources.store_files import GZIP_MAGIC, HEAD_BYTES, StoreFiles, for_each_row, task
 from ticketmill.workspace import stage
 
 # Larger files are cut into pieces of about this size, and a task reads about this many bytes in all.
@@ -26,7 +30,11 @@ TASK_BYTES = 128 << 20
 # Folders down to this depth, such as years and months, are each listed by a task of their own.
 _SHARED_LEVELS = 2
 
-_ENTRY = "object_key string, path string, size long, modified long"
+_ENTRY = "object_key string, size long, modified long"
+_BLOCK = (
+    "object_key string, start long, if_outside long, if_inside long, "
+    "opens boolean, stays_open boolean, can_close boolean"
+)
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -36,74 +44,120 @@ def list_objects(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> Da
 
 def list_entries(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> DataFrame:
     """The entries of all files whose key starts with the prefix. No file is opened."""
-    folders = F.explode(F.lit([prefix.rpartition("/")[0], ESCAPED_FOLDER])).alias("path")
-    entries = spark.range(1, numPartitions=1).select(folders).to(StructType.fromDDL(_ENTRY))
+    folder = F.lit(prefix.rpartition("/")[0]).alias("object_key")
+    entries = spark.range(1, numPartitions=1).select(folder).to(StructType.fromDDL(_ENTRY))
     for _ in range(_SHARED_LEVELS):
-        opened = _for_each(entries, root, StoreFiles.opened, _ENTRY)
-        entries = _spread(opened.where(F.col("path") != ESCAPED_FOLDER), "path")
-    return _for_each(entries, root, StoreFiles.files_below, _ENTRY).where(in_zone(prefix))
+        entries = _spread(_for_each(entries, root, StoreFiles.opened, _ENTRY).where(in_zone(prefix)), "object_key")
+    return _for_each(entries, root, StoreFiles.files_below, _ENTRY)
+
+
+def find_entries(keys: DataFrame, root: str) -> DataFrame:
+    """The entries of the files named in `object_key`. Keys without a file are left out."""
+    return _for_each(_spread(keys.select("object_key").distinct(), "object_key"), root, StoreFiles.find, _ENTRY)
 
 
 def with_heads(entries: DataFrame, root: str) -> DataFrame:
-    """The listing of those entries."""
-    listing = _for_each(_spread(entries, "path"), root, StoreFiles.head, f"{_ENTRY}, head binary")
+    """The listing of those entries. It is taken once, so that all steps of a job see the same files."""
+    output = f"{_ENTRY}, compressed boolean, head binary, problem string"
+    shared_out = _spread(entries.select("object_key", "size", "modified"), "object_key")
+    listing = _for_each(shared_out, root, StoreFiles.head, output)
     return stage(listing.withColumn("header", csv_text.header(F.col("head").cast("string")))).rows
 
 
-def find_objects(keys: DataFrame, root: str) -> DataFrame:
-    """The listing of the files named in `object_key`. Keys without a file are left out."""
-    wanted = _spread(keys.select("object_key").distinct(), "object_key")
-    return with_heads(_for_each(wanted, root, StoreFiles.find, _ENTRY), root)
+def read_zone(
+    listing: DataFrame,
+    root: str,
+    prefix: str,
+    wanted: Callable[[DataFrame], DataFrame],
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """The pieces of the files under the prefix that `wanted` picks by their `header`, given the listing of all.
+
+    Spark's own source reads the ordinary ones. Only those that it skips, and large or compressed ones, pass
+    through Python. The records are the same either way.
+    """
+    spark, folder = listing.sparkSession, paths.join(root, prefix.rpartition("/")[0])
+    if not paths.exists(spark, folder):
+        return read_objects(wanted(listing), root, piece_bytes=piece_bytes)
+    files = spark.read.load(paths.without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
+    # Hadoop cannot open a local file with a colon in its name.
+    files = files.where((F.col("length") <= piece_bytes) & ~F.col("_metadata.file_name").contains(":")).select(
+        F.substr("path", F.lit(len(paths.join(paths.qualified(spark, root), "")) + 1)).alias("object_key"),
+        F.col("length").alias("size"),
+        F.lit(False).alias("compressed"),
+        F.lit(0).cast("long").alias("start"),
+        "content",
+    )
+    others = wanted(listing).join(files.drop("content"), ["object_key", "size", "compressed"], "left_anti")
+
+    content = F.col("content")
+    beginning = F.concat(content.substr(1, HEAD_BYTES), F.lit(b"\n")).substr(1, HEAD_BYTES).cast("string")
+    is_plain = content.substr(1, len(GZIP_MAGIC)) != GZIP_MAGIC
+    ordinary = files.where(in_zone(prefix) & is_plain & beginning.rlike(csv_text.THROUGH_HEADER))
+    ordinary = ordinary.withColumns({"content": content.cast("string"), "header": csv_text.header(beginning)})
+    through_python = read_objects(stage(others).rows, root, piece_bytes=piece_bytes)
+    return through_python.unionByName(wanted(ordinary).drop("size", "header"))
 
 
 def read_objects(listing: DataFrame, root: str, carry: Sequence[str] = (), piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The `object_key`, the `carry` columns and the `content` of the listed files, ready for `csv_records`.
+    """The pieces of the listed files that have no problem, with their `carry` columns, ready for `csv_records`.
 
-    A file above `piece_bytes` comes as several rows, cut between records and each with the header,
-    so that no task reads a large file alone. Its quotes must come in pairs for the cuts to be right.
+    A plain file above `piece_bytes` is cut between records and read by many tasks. A compressed one can only be
+    unpacked by one, which hands it on piece by piece. The cuts change no record, whatever quotes a file holds.
     """
+    listing = listing.where(F.isnull("problem"))
     total, largest = listing.agg(F.sum("size"), F.max("size")).first()
-    listing = listing.withColumn("file", F.struct("object_key", *carry))
-    is_large = F.col("size") > piece_bytes
-    pieces = listing.where(~is_large).select(
-        "file", "path", "size", "head", F.lit(0).alias("start"), F.col("size").alias("end")
+    output = f"{listing.select('object_key', 'compressed', *carry).schema.toNullable().toDDL()}, start long, content"
+    if total is None:
+        return no_rows(listing.sparkSession, StructType.fromDDL(f"{output} string"))
+    is_large, tasks = (F.col("size") > piece_bytes) & ~F.col("compressed"), math.ceil(total / TASK_BYTES)
+    ranges = listing.where(~is_large).withColumns({"start": F.length("head").cast("long"), "end": F.col("size")})
+    if largest > piece_bytes:
+        ranges = ranges.unionByName(_cut_between_records(listing.where(is_large), root, piece_bytes, tasks))
+    ranges = ranges.select(
+        "object_key", "size", "compressed", "head", "start", "end", F.lit(piece_bytes).alias("piece_bytes"), *carry
     )
-    tasks = math.ceil((total or 0) / TASK_BYTES)
-    if largest and largest > piece_bytes:
-        pieces = pieces.unionByName(_cut_between_records(listing.where(is_large), root, piece_bytes, tasks))
-    output = f"file {listing.schema['file'].dataType.simpleString()}, content binary"
-    read = _for_each(_spread(pieces, "path", "start", tasks=tasks), root, StoreFiles.piece, output)
-    return read.select("file.*", F.col("content").cast("string"))
+    read = _for_each(_spread(ranges, "object_key", "start", tasks=tasks), root, StoreFiles.pieces, f"{output} binary")
+    return read.withColumn("content", F.col("content").cast("string"))
 
 
-def put_objects(files: DataFrame, root: str) -> int:
-    """Store each row's `content` under its `object_key`, and return how many files were written."""
-    return _for_each(files.select("object_key", "content"), root, StoreFiles.put, "path string").count()
+def rewrite_objects(parts: DataFrame, order: Sequence[str], root: str, drafts: str) -> None:
+    """Replace the content of each `object_key` with the binary `text` of its parts, packed if it is `compressed`.
+
+    A file keeps its old content until the new one is complete. `parts` must not be read from these very files.
+
+    Args:
+        drafts: A folder below the root, outside the raw zone, in which new contents are written first.
+    """
+    in_order = _spread(parts, "object_key").sortWithinPartitions("object_key", *order)
+    _in_tasks(in_order, root, partial(StoreFiles.rewrite, drafts=drafts), "object_key string").count()
 
 
 def _cut_between_records(listing: DataFrame, root: str, piece_bytes: int, tasks: int) -> DataFrame:
     """Byte ranges of whole records, found without reading any file from its start.
 
-    Whether a line break ends a record depends on the number of quotes before it. So each block counts
-    its quotes and finds its first record end for both cases, and a running sum picks the true one.
+    A line break ends a record unless it lies in quotes, which depends on all that came before. So each block is
+    scanned for both cases. It either ends in the same state for both, or hands its state on, perhaps reversed; hence
+    the true state follows from the last block of the first kind and the reversals since.
     """
-    start = F.col("start")
-    blocks = listing.select(
-        "path", "size", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes))).alias("start")
-    ).select("path", "size", "start", F.least(start + piece_bytes, "size").alias("end"))
-    scanned = _for_each(
-        _spread(blocks, "path", "start", tasks=tasks),
-        root,
-        StoreFiles.record_ends,
-        "path string, start long, quotes long, if_outside long, if_inside long",
-    )
-    in_file = Window.partitionBy("path").orderBy("start")
-    in_quotes = (F.sum("quotes").over(in_file) - F.col("quotes")).bitwiseAND(1) == 1
-    cut = F.when(start == 0, 0).when(in_quotes, F.col("if_inside")).otherwise(F.col("if_outside"))
-    cuts = scanned.select("path", cut.alias("start")).join(listing, "path")
-    return cuts.where((start == 0) | (start >= F.length("head"))).select(
-        "file", "path", "size", "head", "start", F.coalesce(F.lead("start").over(in_file), "size").alias("end")
-    )
+    start, after_head = F.col("start"), F.length("head").cast("long")
+    starts = F.explode(F.sequence(after_head, F.greatest(F.col("size") - 1, after_head), F.lit(piece_bytes)))
+    blocks = listing.select("object_key", "size", starts.alias("start"))
+    blocks = blocks.withColumn("end", F.least(start + piece_bytes, "size"))
+    scanned = _for_each(_spread(blocks, "object_key", "start", tasks=tasks), root, StoreFiles.record_starts, _BLOCK)
+
+    in_file = Window.partitionBy("object_key").orderBy("start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, reversals = F.col("opens"), F.col("reversals")
+    scanned = scanned.withColumn("reversals", F.count_if(opens & ~F.col("stays_open")).over(earlier))
+    last_certain = F.last(F.when(opens == F.col("stays_open"), opens.cast("int") + reversals), True).over(earlier)
+    # A quote that nothing closes is plain text.
+    closes_later = F.max("can_close").over(Window.partitionBy("object_key").orderBy(F.desc("start")))
+    in_quotes = ((F.zeroifnull(last_certain) + reversals) % 2 == 1) & closes_later
+    cut = F.when(F.row_number().over(in_file) == 1, start).when(in_quotes, F.col("if_inside"))
+    cuts = scanned.select("object_key", cut.otherwise(F.col("if_outside")).alias("start")).dropna()
+    ranges = cuts.join(listing, "object_key").withColumn("start", F.least(start, "size"))
+    return ranges.withColumn("end", F.coalesce(F.lead("start").over(in_file), "size"))
 
 
 def _spread(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
@@ -115,5 +169,9 @@ def _spread(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
 
 
 def _for_each(rows: DataFrame, root: str, method: Callable, output: str) -> DataFrame:
+    return _in_tasks(rows, root, for_each_row(method), output)
+
+
+def _in_tasks(rows: DataFrame, root: str, work: Callable, output: str) -> DataFrame:
     schema = StructType.fromDDL(output)
-    return rows.mapInArrow(task(paths.qualified(rows.sparkSession, root), method, to_arrow_schema(schema)), schema)
+    return rows.mapInArrow(task(paths.qualified(rows.sparkSession, root), work, to_arrow_schema(schema)), schema)

@@ -1,39 +1,47 @@
-"""File access to an object store from inside tasks, through Arrow's file systems.
+"""File access from inside tasks, through Arrow's file systems, for what Spark's own sources cannot do.
 
-Spark's file sources skip every name that starts with `_` or `.`, and uploads may have such names.
-`object_store` spreads these calls over the cluster.
+They skip every name that starts with `_` or `.`, tell compression by the name, and cannot split a file whose fields
+hold line breaks. `object_store` spreads these calls over the cluster.
 """
 
+import gzip
+import os
 import re
 import sys
+import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import chain
+from itertools import batched, chain, groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-# Keys that are no valid path (such as `raw//a` or `raw/../a`) or that clash with a folder of the same
-# name are stored in this folder, under the hexadecimal form of the key.
-ESCAPED_FOLDER = ".escaped"
+from ticketmill.functions import csv_text
+
+GZIP_MAGIC = b"\x1f\x8b"
+
+# A file whose first record does not end within this many bytes has no header.
+HEAD_BYTES = 1 << 20
 
 # Most uploads are small, and a remote store takes far longer to answer than to send them.
 _REQUESTS_AT_ONCE = 16
 
-_NAME_BYTES = 240
-_READ_BYTES = 1 << 16
-_BEFORE_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*+")
+_FIRST_READ_BYTES = 1 << 12
+_BATCH_BYTES, _ROW_BYTES = 4 << 20, 1 << 10
 
-# Up to and including the first line break outside quotes, starting outside and inside of quotes.
-_LINE = rb'(?:[^"\n]++|"[^"]*+")*+\n'
-_TO_RECORD_END = re.compile(_LINE)
-_TO_RECORD_END_FROM_QUOTES = re.compile(rb'[^"]*+"' + _LINE)
+_HEAD = re.compile(csv_text.THROUGH_HEADER.encode())
+_WHOLE_RECORDS = re.compile(f"(?:{csv_text.THROUGH_RECORD_END})*+".encode())
+_CLOSING_QUOTE = re.compile(csv_text.THROUGH_CLOSING_QUOTE.encode())
+_REST_OF_RECORD = re.compile((csv_text.THROUGH_CLOSING_QUOTE + csv_text.THROUGH_RECORD_END).encode())
 
 
 class StoreFiles:
-    """The files under one root. Each public method yields the output rows for one input row."""
+    """The files under one root. Each public method but `rewrite` yields the output rows for one input row."""
 
     def __init__(self, root: str):
         if urlsplit(root).scheme == "file":
@@ -42,107 +50,170 @@ class StoreFiles:
             self._system, base = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
         self._base = base.rstrip("/") + "/"
 
-    def opened(self, object_key: str | None, path: str, size: int | None, modified: int | None) -> Iterator[tuple]:
+    def opened(self, object_key: str, size: int | None, modified: int | None) -> Iterator[tuple]:
         """An entry itself if it is a file, else the entries of the folder. Only files have a size."""
-        yield from self._entries(path) if size is None else [(object_key, path, size, modified)]
+        yield from self._entries(object_key) if size is None else [(object_key, size, modified)]
 
-    def files_below(self, object_key: str | None, path: str, size: int | None, modified: int | None) -> Iterator[tuple]:
-        """An entry itself if it is a file, else all entries below it."""
-        yield from self._entries(path, recursive=True) if size is None else [(object_key, path, size, modified)]
+    def files_below(self, object_key: str, size: int | None, modified: int | None) -> Iterator[tuple]:
+        """An entry itself if it is a file, else all files below it."""
+        for entry in self.opened(object_key, size, modified):
+            yield from self.files_below(*entry) if entry[1] is None else [entry]
 
     def find(self, object_key: str) -> Iterator[tuple]:
         """The entry of the file with that key, if there is one. No key leads outside the root."""
-        for path in _places(object_key):
-            info = self._system.get_file_info(self._base + path)
-            if info.is_file:
-                yield self._entry(info)
-                return
-
-    def put(self, object_key: str, content: str) -> Iterator[tuple]:
-        """Store a file under its key. Doing so twice, as a retried task would, changes nothing."""
-        *preferred, last_resort = _places(object_key)
-        for path in preferred:
+        if "\0" in object_key or {"", ".", ".."}.intersection(object_key.split("/")):
+            return
+        if self._system.type_name == "local" and max(map(len, object_key.encode().split(b"/"))) > 255:
+            return
+        if (info := self._system.get_file_info(self._base + object_key)).is_file:
+            yield self._entry(info)
+
+    def head(self, object_key: str, size: int, modified: int) -> Iterator[tuple]:
+        """The entry, whether it is compressed, its text up to the end of the header, and any problem with it.
+
+        A compressed file is unpacked to its end, so that a damaged one is known before any record is loaded.
+        """
+        with self._open(object_key, size) as file:
+            compressed = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+            file.seek(0)
+            text = gzip.GzipFile(fileobj=file, mode="rb") if compressed else file
             try:
-                self._write(path, content)
-            except (FileExistsError, IsADirectoryError, NotADirectoryError):
-                continue
-            yield (path,)
+                head = _head_of(text)
+                problem = "the header does not end" if head is None else None
+                while compressed and not problem and text.read(HEAD_BYTES):
+                    pass
+            except (gzip.BadGzipFile, EOFError, zlib.error):
+                head, problem = None, "cannot be unpacked"
+        yield object_key, size, modified, compressed, head or b"", problem
+
+    def record_starts(self, object_key: str, size: int, start: int, end: int) -> Iterator[tuple]:
+        """What follows for the lines that begin in a block, were the first of them outside or inside quotes.
+
+        For both cases: where a record first begins, and whether the last line ends inside quotes. Finally, whether
+        the block has a quote that would close an open field.
+        """
+        with self._open(object_key, size) as file:
+            file.seek(start - 1)
+            before, line_end, lines = file.read(end - start + 1).partition(b"\n")
+            if lines and not lines.endswith(b"\n"):
+                lines += _rest_of_line(file)
+        first = start - 1 + len(before + line_end)
+        rest = _REST_OF_RECORD.match(lines)
+        yield (
+            object_key,
+            start,
+            first if lines else None,
+            first + rest.end() if rest else None,
+            _WHOLE_RECORDS.match(lines).end() < len(lines),
+            not rest or _WHOLE_RECORDS.match(lines, rest.end()).end() < len(lines),
+            bool(_CLOSING_QUOTE.match(lines)),
+        )
+
+    def pieces(
+        self, object_key: str, size: int, compressed: bool, head: bytes, start: int, end: int, piece_bytes: int, **carry
+    ) -> Iterator[tuple]:
+        """A range of a plain file, or all of a compressed one in pieces, each behind a copy of the header."""
+        with self._open(object_key, size) as file:
+            if not compressed:
+                yield object_key, compressed, *carry.values(), start, head + file.read_at(end - start, start)
+                return
+            text, pending, more = gzip.GzipFile(fileobj=file, mode="rb"), b"", True
+            text.read(len(head))
+            while more:
+                more = text.read(wanted := max(piece_bytes, len(pending)))
+                pending, more = pending + more, len(more) == wanted
+                cut = _WHOLE_RECORDS.match(pending).end() if more else len(pending)
+                if cut or not more:
+                    yield object_key, compressed, *carry.values(), start, head + pending[:cut]
+                    start, pending = start + cut, pending[cut:]
+
+    def rewrite(self, parts: Iterable[dict], drafts: str) -> Iterator[tuple]:
+        """Give each file the `text` of its consecutive parts. It is drafted aside, and takes the key in one step."""
+        self._system.create_dir(self._base + drafts)
+        for (object_key, compressed), own_parts in groupby(parts, itemgetter("object_key", "compressed")):
+            draft = f"{self._base}{drafts}/{uuid.uuid4().hex}"
+            with self._system.open_output_stream(draft, "gzip" if compressed else None, HEAD_BYTES) as file:
+                for part in own_parts:
+                    file.write(part["text"])
+            self._system.move(draft, self._base + object_key)
+            yield (object_key,)
+
+    def _entries(self, folder_key: str) -> Iterator[tuple]:
+        """Mounted folders are read in pages. For a remote store Arrow offers only one call for a whole folder."""
+        folder = (self._base + folder_key).rstrip("/")
+        if self._system.get_file_info(folder).type != fs.FileType.Directory:
+            return
+        if self._system.type_name != "local":
+            yield from map(self._entry, self._system.get_file_info(fs.FileSelector(folder)))
             return
-        self._write(last_resort, content)
-        yield (last_resort,)
-
-    def head(self, object_key: str, path: str, size: int, modified: int) -> Iterator[tuple]:
-        """The entry, followed by the file's bytes up to the end of its first record."""
-        data, end = b"", None
-        with self._system.open_input_file(self._base + path) as file:
-            while end is None and (more := file.read(max(_READ_BYTES, len(data)))):
-                data += more
-                end = _TO_RECORD_END.match(data, _BEFORE_HEADER.match(data).end())
-        yield object_key, path, size, modified, data[: end.end()] if end else data
-
-    def record_ends(self, path: str, size: int, start: int, end: int) -> Iterator[tuple]:
-        """A block's number of quotes, and where its first record ends if it starts outside or inside quotes."""
-        data = self._read(path, size, start, end)
-        found = (pattern.match(data) for pattern in (_TO_RECORD_END, _TO_RECORD_END_FROM_QUOTES))
-        yield path, start, data.count(b'"'), *(start + match.end() if match else None for match in found)
-
-    def piece(self, file: dict, path: str, size: int, head: bytes, start: int, end: int) -> Iterator[tuple]:
-        """A range of a file's bytes, behind a copy of the header unless the range holds it."""
-        yield file, (head if start else b"") + self._read(path, size, start, end)
-
-    def _entries(self, path: str, recursive: bool = False) -> Iterator[tuple]:
-        folder = (self._base + path).rstrip("/")
-        if not self._system.get_file_info(folder).is_file:
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-            yield from map(self._entry, self._system.get_file_info(selector))
+        with os.scandir(folder) as names:
+            for page in batched(names, 1000):
+                found = self._system.get_file_info([name.path for name in page])
+                yield from (self._entry(info) for info in found if info.type != fs.FileType.NotFound)
 
     def _entry(self, info: fs.FileInfo) -> tuple:
-        path = info.path.removeprefix(self._base)
-        if not info.is_file:
-            return None, path, None, None
-        return _key_of(path), path, info.size, info.mtime_ns // 1000
+        object_key = info.path.removeprefix(self._base)
+        return (object_key, info.size, info.mtime_ns // 1000) if info.is_file else (object_key, None, None)
 
-    def _read(self, path: str, size: int, start: int, end: int) -> bytes:
-        with self._system.open_input_file(self._base + path) as file:
-            if file.size() != size:
-                raise OSError(f"{path} was written again after it had been listed; run the job again")
-            return file.read_at(end - start, start)
+    def _open(self, object_key: str, size: int) -> pa.NativeFile:
+        file = self._system.open_input_file(self._base + object_key)
+        if file.size() != size:
+            file.close()
+            raise OSError(f"{object_key} was written again after it had been listed; run the job again")
+        return file
 
-    def _write(self, path: str, content: str) -> None:
-        self._system.create_dir((self._base + path).rpartition("/")[0])
-        with self._system.open_output_stream(self._base + path, compression=None) as file:
-            file.write(content.encode())
 
+def _head_of(text: BinaryIO) -> bytes | None:
+    """The text through the header, or all of it if it has no record; None if the header does not end."""
+    data = b""
+    while len(data) < HEAD_BYTES:
+        more = text.read(min(max(_FIRST_READ_BYTES, len(data)), HEAD_BYTES - len(data)))
+        data += more
+        if found := _HEAD.match(data if more else data + b"\n"):
+            return data[: found.end()]
+        if not more:
+            return None if b'"' in data else data
+    return None
 
-def _places(object_key: str) -> list[str]:
-    """The paths at which a key's file may lie, the preferred one first."""
-    digits = object_key.encode().hex()
-    names = [digits[start : start + _NAME_BYTES] for start in range(0, len(digits), _NAME_BYTES)]
-    escaped = f"{ESCAPED_FOLDER}/{'/'.join(names)}.key"
-    is_path = "\0" not in object_key and all(
-        name not in ("", ".", "..", ESCAPED_FOLDER) and len(name.encode()) <= 255 for name in object_key.split("/")
-    )
-    return [object_key, escaped] if is_path else [escaped]
 
+def _rest_of_line(file: BinaryIO) -> bytes:
+    parts = [file.read(_FIRST_READ_BYTES)]
+    while parts[-1] and b"\n" not in parts[-1]:
+        parts.append(file.read(2 * len(parts[-1])))
+    return b"".join(parts).partition(b"\n")[0] + b"\n"
 
-def _key_of(path: str) -> str:
-    folder, _, rest = path.partition("/")
-    if folder != ESCAPED_FOLDER:
-        return path
-    return bytes.fromhex(rest.removesuffix(".key").replace("/", "")).decode()
 
+def for_each_row(method: Callable[..., Iterator[tuple]]) -> Callable[[StoreFiles, Iterable[dict]], Iterator[tuple]]:
+    """Call a method with each row's columns. Several calls wait for their first answer at the same time."""
 
-def task(root: str, method: Callable[..., Iterable[tuple]], schema: pa.Schema) -> Callable:
-    """A function for `mapInArrow` that calls a method of `StoreFiles` with each row's columns."""
+    def run(store: StoreFiles, rows: Iterable[dict]) -> Iterator[tuple]:
+        def started(row: dict) -> Iterator[tuple]:
+            results = method(store, **row)
+            return chain(list(islice(results, 1)), results)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = StoreFiles(root)
         with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_AT_ONCE):
-                    rows = batch.slice(start, _REQUESTS_AT_ONCE).to_pylist()
-                    if found := list(chain.from_iterable(pool.map(lambda row: list(method(store, **row)), rows))):
-                        yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
+            for some in batched(rows, _REQUESTS_AT_ONCE):
+                yield from chain.from_iterable(pool.map(started, some))
+
+    return run
+
+
+def task(root: str, work: Callable[[StoreFiles, Iterable[dict]], Iterator[tuple]], schema: pa.Schema) -> Callable:
+    """A function for `mapInArrow` that hands on what `work` yields in batches of bounded size."""
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for row in work(StoreFiles(root), (row for batch in batches for row in batch.to_pylist())):
+            found.append(row)
+            size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
+            if size >= _BATCH_BYTES:
+                yield as_batch(found)
+                found, size = [], 0
+        if found:
+            yield as_batch(found)
 
     return run
 

@@ -1,9 +1,11 @@
-"""The four input tables, each stored as `<name>.parquet` in one folder.
+"""The input tables, each stored as `<name>.parquet` in one folder.
 
 - `tickets`: the raw ticket export, as `schema.TICKET_SCHEMA` declares it. It has no key.
 - `ticket_updates`: later whole-row versions: `update_id`, `exported_at`, `arrived_at` and the ticket.
 - `upload_files`: the archive of uploads: `upload_id`, `object_key`, `uploaded_at`, `content`.
 - `upload_events`: the store's notifications: `event_id`, `received_at`, `payload`.
+- `office_hours`: the desks' shifts: `region`, `time_zone`, `weekday_no`, `opens_minute`, `closes_minute`.
+- `office_holidays`: the days on which a desk is closed: `region`, `holiday_date`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
