@@ -1,9 +1,11 @@
 """Loading uploads as they land. In both modes each upload is parsed and transformed only once.
 
-An *upload* has an `upload_id`, `object_key`, `uploaded_at` and `content`. A large one may come as several
-rows that differ only in their piece of the content.
+An *upload* has an `upload_id`, `object_key`, `uploaded_at` and `content`. Uploads come either as a stream of such
+rows, or as files that are found in the raw zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from ticketmill.functions.object_keys import RAW_PREFIX
 from ticketmill.lake import Lake
 from ticketmill.operators.joins import join_lookup
 from ticketmill.operators.transform import transform_tickets
-from ticketmill.plans.publish import attach, publish
-from ticketmill.plans.raw_zone import Load, refuse_own_output
+from ticketmill.operators.versions import last_per_key
+from ticketmill.plans.publish import attach, declare_schema, publish
+from ticketmill.plans.raw_zone import Load, ParsedFiles, list_rejected, refuse_own_output
 from ticketmill.rules import AS_CODED, Rules
-from ticketmill.schema import UPLOAD_SCHEMA
+from ticketmill.schema import UPLOAD_ORDER, no_rows
 from ticketmill.sources.csv_records import loadable, read_records, rejected, with_header
-from ticketmill.sources.object_store import list_entries, read_objects, with_heads
-from ticketmill.sources.uploads import replaced_uploads, zone_uploads
-from ticketmill.streaming.inbox import Inbox
+from ticketmill.sources.object_store import list_entries
+from ticketmill.sources.uploads import zone_uploads
 from ticketmill.streaming.runner import append_to, read_appended, run_streams
+from ticketmill.workspace import releasing_stages
 
 
 def append_uploads(
@@ -32,13 +35,15 @@ def append_uploads(
 ) -> Load:
     """Append the processed records of each upload under the prefix to `processed/<name>`, exactly once.
 
-    A further upload under a known key adds its rows too. Rejected uploads go to `quarantine/<name>`.
+    A further upload under a known key adds its rows too. After each batch, `processed_<name>` shows all rows so far.
+    Rejected uploads go to `quarantine/<name>`.
     """
     zone = zone_uploads(uploads, prefix)
     processed, turned_away = _processed_records(zone, rules), rejected(zone)
     target, quarantine = lake.path("processed", name), lake.path("quarantine", name)
     writers = {name: append_to(processed, target), f"{name}_quarantine": append_to(turned_away, quarantine)}
-    run_streams(lake, writers, every=every)
+    declare_schema(lake, name, processed.schema)
+    run_streams(lake, writers, lambda: attach(lake, name), every)
     return Load(read_appended(processed, target), read_appended(turned_away, quarantine).distinct())
 
 
@@ -65,18 +70,15 @@ def refresh_on_uploads(
     def journaled(kind: str, like: DataFrame) -> DataFrame:
         return read_appended(both, journal).where(F.col("kind") == kind).select(*like.columns)
 
-    def rebuild(_batch: int) -> None:
-        # Reading the records first means that none of them belongs to an upload that is not known yet.
-        records, known = journaled("record", processed), journaled("upload", entries)
-        run_id = f"{known.count()} uploads"
-        if lake.table(name).has_label(run_id):
-            attach(lake, name)
-            return
-        current = join_lookup(records, replaced_uploads(known.distinct()), ["upload_id"], "left_anti")
-        publish(lake, name, current.drop("upload_id"), run_id=run_id)
+    def rebuild() -> None:
+        # The uploads are read first, so the records of every one of them are there. Later ones wait for their turn.
+        known, records = journaled("upload", entries), journaled("record", processed)
+        if count := known.count():
+            _publish_once(lake, name, f"{count} uploads", lambda: _of_current_uploads(records, known))
 
     run_streams(lake, {name: append_to(both, journal).partitionBy("kind")}, rebuild, every)
-    return Load(lake.spark.table(lake.catalog.processed_name(name)), rejected(journaled("upload", entries)).distinct())
+    snapshot = _published(lake, name, processed.drop("upload_id"))
+    return Load(snapshot, rejected(journaled("upload", entries)).distinct())
 
 
 def ingest_raw_zone(
@@ -84,24 +86,41 @@ def ingest_raw_zone(
 ) -> Load:
     """Load the files that have landed under the prefix since the last call, in `refresh` or `append` mode.
 
-    Spark's file source would miss names that start with `_` and files that are written again. So the zone
-    is listed, and every file with a new key, size or modification time is handed to the stream.
+    Spark's file source would miss names that start with `_` and files that are written again. So the zone is listed,
+    and only files with a new key, size or modification time are read. `append` adds their rows to `processed_<name>`.
+    `refresh` publishes the rows of exactly the files that are there now, if these have changed; a zone that never
+    held a file publishes nothing.
     """
-    jobs = {"refresh": refresh_on_uploads, "append": append_uploads}
-    if mode not in jobs:
-        raise ValueError(f"unknown mode {mode!r}; expected one of {tuple(jobs)}")
+    if mode not in ("refresh", "append"):
+        raise ValueError(f"unknown mode {mode!r}; expected 'refresh' or 'append'")
     refuse_own_output(prefix)
-    inbox = Inbox(lake.spark, lake.path("checkpoints", f"{name}_inbox"), UPLOAD_SCHEMA)
-    identity = {
-        "upload_id": F.xxhash64("object_key", "size", "modified"),
-        "uploaded_at": F.timestamp_micros("modified"),
-    }
-    entries = list_entries(lake.spark, lake.root, prefix)
-    new = entries.withColumns(identity).join(inbox.read(), "upload_id", "left_anti").select(*entries.columns)
-    listing = with_heads(new, lake.root).withColumns(identity)
-    if not listing.isEmpty():
-        inbox.deliver(read_objects(listing, lake.root, carry=list(identity)))
-    return jobs[mode](lake, inbox.stream(), name, prefix, rules)
+    records = lake.table(name) if mode == "append" else lake.table(f"{name}_records", "checkpoints")
+    parsed = ParsedFiles(lake.root, records, lake.table(f"{name}_{mode}_files", "checkpoints"))
+    with releasing_stages():
+        entries = list_entries(lake.spark, lake.root, prefix)
+        current = parsed.take_in(entries, lambda raw: transform_tickets(raw.drop("object_key"), rules))
+        if mode == "refresh" and not parsed.files.read().isEmpty():
+            count, digest = current.rows.agg(F.count("*"), F.bit_xor("upload_id")).first()
+            _publish_once(lake, name, f"{count} files, {digest}", lambda: parsed.records_of(current))
+        turned_away = list_rejected(lake, name, parsed.files_of(current))
+    return Load(_published(lake, name, records.read().drop("upload_id")), turned_away)
+
+
+def _publish_once(lake: Lake, name: str, run_id: str, snapshot: Callable[[], DataFrame]) -> None:
+    """The job notes its progress apart from the table, which other jobs may publish to in between."""
+    progress = lake.table(f"{name}_published", "checkpoints")
+    if not progress.has_label(run_id):
+        publish(lake, name, snapshot(), run_id=run_id)
+        progress.replace(lake.spark.range(0), label=run_id)
+
+
+def _published(lake: Lake, name: str, like: DataFrame) -> DataFrame:
+    return attach(lake, name) if lake.table(name).exists() else no_rows(lake.spark, like.schema)
+
+
+def _of_current_uploads(records: DataFrame, known: DataFrame) -> DataFrame:
+    current = last_per_key(known, ["object_key"], UPLOAD_ORDER).select("upload_id")
+    return join_lookup(records, current, ["upload_id"], "left_semi").drop("upload_id")
 
 
 def _processed_records(uploads: DataFrame, rules: Rules) -> DataFrame:

@@ -1,23 +1,21 @@
 """Live tables from the stream of upload notifications."""
 
-import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.object_keys import RAW_PREFIX
-from ticketmill.functions.tickets import flag
-from ticketmill.functions.times import month_start
 from ticketmill.lake import Lake
 from ticketmill.operators.windows import OrderedGroups, min_after, sum_before
 from ticketmill.sources.notifications import notified_uploads, route_notifications
-from ticketmill.sources.sinks import group_for_folders
+from ticketmill.sources.snapshots import SnapshotTable
 from ticketmill.sources.uploads import zone_uploads
-from ticketmill.streaming.runner import append_to, maintain_aggregate, read_appended, run_streams
+from ticketmill.streaming.live_tables import Aggregate, maintain_aggregate, maintain_summary
+from ticketmill.streaming.runner import append_to
 
 UPLOAD_COLUMNS = ("upload_id", "object_key", "uploaded_at")
-MONTH = "upload_month"
+DAY = "upload_day"
 
 
 def track_load_requests(
@@ -28,14 +26,17 @@ def track_load_requests(
     Messages that cannot be read are appended to `quarantine/<name>`.
     """
     records = route_notifications(messages, prefix)
-    requests = (
-        records.where((F.col("action") == "process") & F.isnotnull("sequencer"))
-        .groupBy("object_key", "sequencer")
-        .agg(F.min("received_at").alias("first_received_at"), F.count("*").alias("deliveries"))
+    requests = Aggregate(
+        records.where((F.col("action") == "process") & F.isnotnull("sequencer")),
+        ["object_key", "sequencer"],
+        totals={"deliveries": F.lit(1)},
+        least={"first_received_at": F.col("received_at")},
     )
+    columns = [*requests.keys, "first_received_at", "deliveries"]
     unreadable = records.where(F.col("action") == "unreadable").withColumnRenamed("unreadable_payload", "payload")
     quarantine = append_to(unreadable.select(*messages.columns), lake.path("quarantine", name))
-    return maintain_aggregate(lake, name, requests, beside={f"{name}_quarantine": quarantine}, every=every)
+    beside = {f"{name}_quarantine": quarantine}
+    return maintain_aggregate(lake, name, requests, lambda rows: rows.select(columns), beside, every)
 
 
 def track_missed_uploads(
@@ -49,33 +50,24 @@ def track_missed_uploads(
 ) -> DataFrame:
     """Keep, per raw upload, the notifications that followed it `within` the span, and whether it was `missed`.
 
-    An upload is listed at once, and as missed until its first notification arrives. Both streams go into one
-    journal by month, and after a batch only the months that have grown are matched again. A notification is
-    journaled under every month in which it could follow an upload.
+    An upload is listed at once, and as missed until its first notification arrives. Both streams are kept by key
+    and day of upload, and a batch matches only its own keys and days again. A notification is kept under every day
+    on which it could follow an upload.
     """
-    received_at, monthly = F.col("received_at"), F.expr("INTERVAL 1 MONTH")
-    months = F.explode(F.sequence(month_start(received_at - within), month_start(received_at), monthly))
-    stored = zone_uploads(uploads, prefix).select(*UPLOAD_COLUMNS, month_start("uploaded_at").alias(MONTH))
-    notified = notified_uploads(messages, prefix).select("object_key", received_at, months.alias(MONTH))
-    both = stored.unionByName(notified, allowMissingColumns=True).withColumn(MONTH, F.date_format(MONTH, "yyyy-MM"))
-    journal, table = lake.path("checkpoints", f"{name}_journal"), lake.table(name)
+    received_at = F.col("received_at")
+    days = F.explode(F.sequence(F.to_date(received_at - within), F.to_date(received_at)))
+    stored = zone_uploads(uploads, prefix).select(*UPLOAD_COLUMNS, F.to_date("uploaded_at").alias(DAY))
+    notified = notified_uploads(messages, prefix).select("object_key", received_at, days.alias(DAY))
+    both = stored.unionByName(notified, allowMissingColumns=True)
+    events, group = Aggregate(both, both.columns, totals={"times": F.lit(1)}), ["object_key", DAY]
 
-    def publish(_batch: int) -> None:
-        journaled, head = read_appended(both, journal), table.head()
-        sizes = dict(journaled.groupBy(MONTH).count().collect())
-        matched = json.loads(head.label) if head else {}
-        grown = [month for month, size in sizes.items() if size != matched.get(month)]
-        rows = group_for_folders(_match_in_time(journaled.where(F.col(MONTH).isin(grown)), within), [MONTH])
-        if head is None:
-            table.replace(rows, MONTH, json.dumps(sizes))
-        elif grown:
-            table.replace_partitions(rows, grown, json.dumps(sizes))
+    def rematch(table: SnapshotTable, _before: DataFrame, after: DataFrame, label: str) -> None:
+        table.supersede(_match_in_time(after, within), group, label)
 
-    run_streams(lake, {name: append_to(both, journal).partitionBy(MONTH)}, publish, every)
-    return table.read().drop(MONTH)
+    return maintain_summary(lake, name, events, group, rematch, every).drop(DAY)
 
 
-def _match_in_time(journaled: DataFrame, within: timedelta) -> DataFrame:
+def _match_in_time(events: DataFrame, within: timedelta) -> DataFrame:
     """Read a running count of a key's notifications where each upload's span opens, and where it closes.
 
     A join would pair every upload of a much-rewritten key with all the notifications of its neighbours.
@@ -87,14 +79,14 @@ def _match_in_time(journaled: DataFrame, within: timedelta) -> DataFrame:
     )
     marks = F.when(uploaded_at.isNull(), F.array(inside)).otherwise(F.array(opening, closing))
     counted = (
-        OrderedGroups.of(journaled.select("*", F.inline(marks)), ["object_key", MONTH], ["time", "side"])
-        .with_running(so_far=sum_before(flag(side == 0)), next_at=min_after("received_at"))
+        OrderedGroups.of(events.select("*", F.inline(marks)), ["object_key", DAY], ["time", "side"])
+        .with_running(so_far=sum_before(F.when(side == 0, F.col("times"))), next_at=min_after("received_at"))
         .rows()
     )
     notifications = F.sum(side * F.col("so_far"))
     return (
         counted.where(side != 0)
-        .groupBy(MONTH, *UPLOAD_COLUMNS)
+        .groupBy(DAY, *UPLOAD_COLUMNS)
         .agg(
             notifications.alias("notifications"),
             F.when(notifications > 0, F.min("next_at")).alias("first_received_at"),

@@ -10,15 +10,27 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.lake import Lake
-from ticketmill.operators.batches import batch_by_hash, batch_by_time
-from ticketmill.plans.raw_zone import restore_uploads
-from ticketmill.schema import VERSION_ORDER
-from ticketmill.sources.tables import read_table
-from ticketmill.streaming import ingest, notifications, tickets
+from ticketmill.models.message_labels import IssueType
+from ticketmill.models.outcomes import BreachRisk
+from ticketmill.models.training import train_on_early_tickets
+from ticketmill.operators.batches import batch_by_hash, batch_by_time, split_by_time
+from ticketmill.plans import merge
+from ticketmill.plans.publish import attach_all
+from ticketmill.schema import CATEGORY_COLUMNS, VERSION_ORDER
+from ticketmill.sources.tables import read_standardized, read_table
+from ticketmill.streaming import ingest, notifications, tickets, triage
 from ticketmill.streaming.inbox import replay
 
 BATCHES = 3
 
+# The rows, ids, resolutions and breaches per plan in a table, which the two markers name in the result and for SQL.
+_PLAN_COUNTS_SQL = """
+SELECT :shown AS table_name, sla_plan, count(*) AS tickets, count(DISTINCT ticket_id) AS ticket_ids,
+       sum(is_resolved) AS resolved, sum(sla_breached) AS breached
+FROM IDENTIFIER(:qualified)
+GROUP BY sla_plan
+"""
+
 Result = TypeVar("Result")
 
 
@@ -29,13 +41,6 @@ def _replayed(job: Callable[[Lake, DataFrame], Result], rows: DataFrame) -> Resu
     return result
 
 
-def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot that is published once the files in the raw-zone folder have been noticed."""
-    lake = Lake.scratch(spark)
-    restore_uploads(lake, read_table(spark, data_dir, "upload_files"))
-    return ingest.ingest_raw_zone(lake).processed
-
-
 def ingest_on_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last of the snapshots that are rebuilt as the uploads arrive."""
     return _replayed(ingest.refresh_on_uploads, read_table(spark, data_dir, "upload_files")).processed
@@ -86,3 +91,29 @@ def stream_upload_event_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         result = notifications.track_missed_uploads(lake, *streams)
     return result
+
+
+def stream_ticket_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted issue type and a breach risk for each ticket that is opened after the export."""
+    exported = read_standardized(spark, data_dir)
+    folders = [train_on_early_tickets(kind, exported)[1] for kind in (IssueType, BreachRisk)]
+    columns = ["ticket_id", *VERSION_ORDER, "created_at", *CATEGORY_COLUMNS, "initial_message"]
+    updates = read_table(spark, data_dir, "ticket_updates").select(columns)
+    return _replayed(lambda lake, stream: triage.track_triage(lake, stream, exported, *folders), updates)
+
+
+def catalog_incremental_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds, per plan, in a merged and an appended table once their names are restored from storage."""
+    lake = Lake.scratch(spark)
+    merge.store_by_month(lake, read_table(spark, data_dir, "tickets"), "merged")
+    for batch in split_by_time(read_table(spark, data_dir, "ticket_updates"), "arrived_at", BATCHES):
+        merge.merge_updates(lake, batch, "merged")
+    uploads = read_table(spark, data_dir, "upload_files")
+    for stream in replay(uploads, batch_by_hash(uploads, BATCHES), BATCHES):
+        ingest.append_uploads(lake, stream, "appended")
+
+    lake.catalog.drop()
+    attach_all(lake)
+    names = map(lake.catalog.processed_name, ("merged", "appended"))
+    counts = (spark.sql(_PLAN_COUNTS_SQL, {"shown": name.partition(".")[2], "qualified": name}) for name in names)
+    return DataFrame.union(*counts)

@@ -1,22 +1,14 @@
-"""Running streams, and turning their progress into tables.
+"""Running streams, and following their progress without a callback from the JVM."""
 
-Spark's file sink can only append, and it appends an aggregate only once a watermark has closed it, which
-loses late rows. So an aggregate lives in Spark's state store, where a batch touches only its own keys
-and nothing is ever too late. After each batch, Spark's `statestore` source carries it over into a table.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from ticketmill.lake import Lake
-from ticketmill.operators.versions import last_per_key
-from ticketmill.schema import no_rows
 from ticketmill.session import settings_applied
 from ticketmill.sources import paths
+from ticketmill.workspace import releasing_stages
 
 _STREAM_SETTINGS = {
     # State grows with the tickets, so it is kept on disk, and a batch uploads only its changes.
@@ -33,14 +25,14 @@ _POLL_SECONDS = 1
 def run_streams(
     lake: Lake,
     writers: Mapping[str, DataStreamWriter],
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[], None] | None = None,
     every: str | None = None,
 ) -> None:
     """Run the streams side by side, each with the checkpoint of its name.
 
     Args:
-        after_batch: Called with the number of the first stream's newest finished batch, or -1 if there is
-            none. It is called again after a restart, and skips batches if it can't keep up with them.
+        after_batch: Called at every start, and whenever the first stream has finished further batches. What it
+            stages is released when it returns.
         every: The interval between batches. Without it, the streams stop once they have caught up.
     """
     queries, handled = [], None
@@ -50,9 +42,10 @@ def run_streams(
         ended = False
         while not ended:
             ended = all([query.awaitTermination(_POLL_SECONDS) for query in queries])
-            newest = _newest_batch(lake, next(iter(writers)))
+            newest = newest_batch(lake, next(iter(writers)))
             if after_batch and newest != handled and (newest >= 0 or ended):
-                after_batch(newest)
+                with releasing_stages():
+                    after_batch()
                 handled = newest
     finally:
         for query in queries:
@@ -69,86 +62,13 @@ def read_appended(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def maintain_aggregate(
-    lake: Lake,
-    name: str,
-    aggregate: DataFrame,
-    columns: Sequence[str] = ("*",),
-    beside: Mapping[str, DataStreamWriter] | None = None,
-    every: str | None = None,
-) -> DataFrame:
-    """Run a streaming aggregation, keep its current rows in the table `name`, and return that.
-
-    A batch writes only the rows that it has changed.
-
-    Args:
-        aggregate: A plain `groupBy(...).agg(...)` of counts, integer sums, minima and maxima. The stored
-            state of these is their value.
-        columns: What to keep of each row; at least the grouping keys.
-        beside: Further streams to run at the same time.
-    """
-    table = lake.table(name)
-    retained_batches = int(lake.spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
-
-    def publish(batch: int) -> None:
-        head = table.head()
-        published = int(head.label) if head and head.label else None
-        if published == batch:
-            return
-        if published is None or not 0 < batch - published < retained_batches:
-            table.replace(_read_state(lake, name, batch, aggregate.schema).select(*columns), label=str(batch))
-        else:
-            keys, changed = _read_changes(lake, name, published + 1, batch, aggregate.schema)
-            table.supersede(changed.select(*columns), keys, str(batch))
-
-    run_streams(lake, {name: _into_state(aggregate), **(beside or {})}, publish, every)
-    return table.read()
-
-
-def maintain_summary(
-    lake: Lake, name: str, aggregate: DataFrame, summarize: Callable[[DataFrame], DataFrame], every: str | None = None
-) -> DataFrame:
-    """Like `maintain_aggregate`, for a table that `summarize` derives anew from all the aggregate's rows."""
-    table = lake.table(name)
-
-    def publish(batch: int) -> None:
-        if not table.has_label(str(batch)):
-            table.replace(summarize(_read_state(lake, name, batch, aggregate.schema)), label=str(batch))
-
-    run_streams(lake, {name: _into_state(aggregate)}, publish, every)
-    return table.read()
-
-
-def _into_state(aggregate: DataFrame) -> DataStreamWriter:
-    return aggregate.writeStream.outputMode("update").format("noop")
-
-
 def _start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with settings_applied(lake.spark, _STREAM_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=lake.path("checkpoints", name))
 
 
-def _newest_batch(lake: Lake, name: str) -> int:
+def newest_batch(lake: Lake, name: str) -> int:
+    """The number of the stream's last finished batch, or -1."""
     finished = paths.names_in(lake.spark, lake.path("checkpoints", name, "commits"))
     return max((int(batch) for batch in finished if batch.isdigit()), default=-1)
-
-
-def _read_state(lake: Lake, name: str, batch: int, schema: StructType) -> DataFrame:
-    if batch < 0:
-        return no_rows(lake.spark, schema)
-    return _as_rows(lake.spark.read.load(lake.path("checkpoints", name), "statestore", batchId=batch), schema)
-
-
-def _read_changes(lake: Lake, name: str, first: int, last: int, schema: StructType) -> tuple[list[str], DataFrame]:
-    """The names of the grouping keys, and the newest row of each key that those batches changed."""
-    options = {"readChangeFeed": True, "changeStartBatchId": first, "changeEndBatchId": last}
-    feed = lake.spark.read.load(lake.path("checkpoints", name), "statestore", **options)
-    newest = feed if first == last else last_per_key(feed, ["key"], ["batch_id"])
-    return schema.names[: len(feed.schema["key"].dataType)], _as_rows(newest, schema)
-
-
-def _as_rows(state: DataFrame, schema: StructType) -> DataFrame:
-    keys, fields = len(state.schema["key"].dataType), schema.toNullable()
-    named = state.select(F.col("key").cast(fields[:keys]), F.col("value").cast(fields[keys:]))
-    return named.select("key.*", "value.*")

@@ -7,16 +7,16 @@ the result. Spark combines a key's rows in every task before the shuffle, so hot
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.tickets import sla_limit, was_reopened
+from ticketmill.functions.tickets import flag, sla_limit, was_reopened
 from ticketmill.functions.times import hours_between
 from ticketmill.lake import Lake
 from ticketmill.operators.cleaning import dated, parse_created_at, title_case
 from ticketmill.operators.features import add_is_resolved, add_sla_breached
 from ticketmill.operators.versions import identified
 from ticketmill.reports.customers import with_customer
-from ticketmill.reports.service_levels import outcome_counts
 from ticketmill.schema import VERSION_ORDER
-from ticketmill.streaming.runner import maintain_aggregate, maintain_summary
+from ticketmill.sources.snapshots import SnapshotTable
+from ticketmill.streaming.live_tables import Aggregate, maintain_aggregate, maintain_summary
 
 # A longer silence of a customer ends an episode.
 EPISODE_GAP_HOURS = 24
@@ -24,23 +24,29 @@ EPISODE_GAP_HOURS = 24
 
 def track_hourly_kpis(lake: Lake, tickets: DataFrame, name: str = "hourly_kpis", every: str | None = None) -> DataFrame:
     """Keep the counts of tickets, resolutions and breaches per hour of creation and plan."""
-    hour_start = F.date_trunc("hour", "created_at").alias("hour_start")
     cleaned = dated(parse_created_at(title_case(tickets, ["status", "sla_plan"])))
-    counts = add_sla_breached(add_is_resolved(cleaned)).groupBy(hour_start, "sla_plan").agg(*outcome_counts())
-    return maintain_aggregate(lake, name, counts, every=every)
+    flagged = add_sla_breached(add_is_resolved(cleaned)).withColumn("hour_start", F.date_trunc("hour", "created_at"))
+    totals = {"tickets": F.lit(1), "resolved": F.col("is_resolved"), "breached": F.col("sla_breached")}
+    return maintain_aggregate(lake, name, Aggregate(flagged, ["hour_start", "sla_plan"], totals), every=every)
 
 
 def track_queues(lake: Lake, updates: DataFrame, name: str = "queue_counts", every: str | None = None) -> DataFrame:
-    """Keep the number of tickets whose newest version has each status and priority."""
+    """Keep the number of tickets whose newest version has each status and priority.
+
+    A batch takes its tickets out of their old queues and adds them to their new ones. No other ticket is counted.
+    """
     queue = ["status", "priority"]
-    newest = F.max(F.struct(*VERSION_ORDER, *queue, "reopened")).alias("newest")
-    current = title_case(identified(updates), queue).groupBy("ticket_id").agg(newest)
+    newest = F.struct(*VERSION_ORDER, *queue, flag(was_reopened()).alias("reopened"))
+    current = Aggregate(title_case(identified(updates), queue), ["ticket_id"], greatest={"newest": newest})
 
-    def count_queues(state: DataFrame) -> DataFrame:
-        queues = state.select("newest.*").groupBy(*queue)
-        return queues.agg(F.count("*").alias("tickets"), F.count_if(was_reopened()).alias("reopened"))
+    def move(table: SnapshotTable, before: DataFrame, after: DataFrame, label: str) -> None:
+        left = before.select("newest.*").selectExpr(*queue, "-1L AS tickets", "-reopened AS reopened")
+        moves = left.union(after.select("newest.*").selectExpr(*queue, "1L", "reopened"))
+        queues = (moves.union(table.read()) if table.exists() else moves).groupBy(*queue)
+        counts = queues.agg(F.sum("tickets").alias("tickets"), F.sum("reopened").alias("reopened"))
+        table.replace(counts.where("tickets > 0"), label=label)
 
-    return maintain_summary(lake, name, current, count_queues, every)
+    return maintain_summary(lake, name, current, ["ticket_id"], move, every)
 
 
 def track_breach_alerts(
@@ -53,10 +59,10 @@ def track_breach_alerts(
             "still_open": F.isnull("resolution_time_hours"),
         }
     )
-    earliest = F.min(F.struct(*VERSION_ORDER, "sla_plan", "elapsed_hours", "still_open")).alias("alert")
-    alerts = versions.where(F.col("elapsed_hours") > sla_limit()).groupBy("ticket_id").agg(earliest)
-    fields = (f"alert.{field}" for field in ("update_id", "exported_at", "sla_plan", "elapsed_hours", "still_open"))
-    return maintain_aggregate(lake, name, alerts, ["ticket_id", *fields], every=every)
+    alert = F.struct(*VERSION_ORDER, "sla_plan", "elapsed_hours", "still_open")
+    alerts = Aggregate(versions.where(F.col("elapsed_hours") > sla_limit()), ["ticket_id"], least={"alert": alert})
+    fields = [f"alert.{field}" for field in ("update_id", "exported_at", "sla_plan", "elapsed_hours", "still_open")]
+    return maintain_aggregate(lake, name, alerts, lambda rows: rows.select("ticket_id", *fields), every=every)
 
 
 def track_episodes(
@@ -65,20 +71,22 @@ def track_episodes(
     """Keep each customer's episodes: runs of tickets that are at most `EPISODE_GAP_HOURS` apart.
 
     The state is one summary per customer and slot of that length, since a slot's tickets always belong
-    together. Slots are chained when the table is published, so a late ticket can join two episodes.
+    together. A batch chains its customers' slots again, so a late ticket can join two episodes.
     """
-    slot = F.floor(hours_between(F.timestamp_seconds(F.lit(0)), "created_at") / EPISODE_GAP_HOURS).alias("slot")
-    slots = (
-        dated(parse_created_at(with_customer(tickets)))
-        .groupBy("customer_id", slot)
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("tickets"),
-            F.count_if(was_reopened()).alias("reopened"),
-        )
+    created_at = F.col("created_at")
+    slot = F.floor(hours_between(F.timestamp_seconds(F.lit(0)), created_at) / EPISODE_GAP_HOURS)
+    slots = Aggregate(
+        dated(parse_created_at(with_customer(tickets))).withColumn("slot", slot),
+        ["customer_id", "slot"],
+        totals={"tickets": F.lit(1), "reopened": flag(was_reopened())},
+        least={"first_at": created_at},
+        greatest={"last_at": created_at},
     )
-    return maintain_summary(lake, name, slots, _chain_slots, every)
+
+    def rechain(table: SnapshotTable, _before: DataFrame, after: DataFrame, label: str) -> None:
+        table.supersede(_chain_slots(after), ["customer_id"], label)
+
+    return maintain_summary(lake, name, slots, ["customer_id"], rechain, every)
 
 
 def _chain_slots(slots: DataFrame) -> DataFrame:
