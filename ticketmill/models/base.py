@@ -70,6 +70,11 @@ class TicketModel(ABC):
             raise NothingToLearn(f"no training ticket has a known {cls.actual}")
         return cls(Pipeline(stages=cls.stages()).fit(examples.rows))
 
+    @classmethod
+    def untrained(cls) -> Self:
+        """A model that predicts its `prior` for every ticket."""
+        return cls(PipelineModel([]))
+
     @classmethod
     def load(cls, path: str) -> Self:
         return cls(PipelineModel.load(path))
@@ -78,12 +83,12 @@ class TicketModel(ABC):
         """Store the model in a folder that doesn't exist yet."""
         self.pipeline.save(path)
 
-    def score(self, tickets: DataFrame, keep: tuple[str, ...] = IDENTITY) -> DataFrame:
-        """One row per ticket: the `keep` columns, the true value if known, and the prediction."""
+    def predict(self, tickets: DataFrame) -> DataFrame:
+        """Add the prediction to a batch or a stream of tickets."""
+        outcome = self.outcome() if self.pipeline.stages else F.lit(self.prior)
         scored = self.pipeline.transform(tickets.withColumns(self.inputs()))
-        return scored.select(*keep, self.truth().alias(self.actual), self.outcome().alias(self.predicted))
+        return scored.select(*tickets.columns, outcome.alias(self.predicted))
 
-    @classmethod
-    def guess(cls, tickets: DataFrame, keep: tuple[str, ...] = IDENTITY) -> DataFrame:
-        """The rows of `score`, with the `prior` as every prediction."""
-        return tickets.select(*keep, cls.truth().alias(cls.actual), F.lit(cls.prior).alias(cls.predicted))
+    def score(self, tickets: DataFrame, keep: tuple[str, ...] = IDENTITY) -> DataFrame:
+        """One row per ticket: the `keep` columns, the true value if known, and the prediction."""
+        return self.predict(tickets).select(*keep, self.truth().alias(self.actual), self.predicted)

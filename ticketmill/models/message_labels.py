@@ -9,25 +9,27 @@ from ticketmill.functions.text import words
 from ticketmill.functions.tickets import sentiment_level
 from ticketmill.models.base import LABEL, WEIGHT, TicketModel
 
-VOCABULARY_SIZE = 20_000
+# Every word counts, however rare. Hashing them into this many terms bounds the size of the model.
+TERMS = 1 << 20
 
 
 class _MessageModel(TicketModel):
     @classmethod
     def inputs(cls) -> dict[str, Column]:
-        # The empty word is in every message, so there is a vocabulary even if all messages are blank.
-        return {"in_words": F.array_union(words(F.coalesce("initial_message", F.lit(""))), F.lit([""]))}
+        terms = F.transform(words("initial_message"), lambda word: F.pmod(F.xxhash64(word), TERMS).cast("string"))
+        # The empty term is in every message, so there is a vocabulary even if all messages are blank.
+        return {"in_words": F.coalesce(F.array_union(terms, F.lit([""])), F.array())}
 
     @classmethod
     def examples(cls, labelled: DataFrame) -> DataFrame:
-        """Messages hardly repeat, so merging equal ones would not repay its shuffle."""
-        return labelled.withColumn(WEIGHT, F.lit(1.0))
+        """The tickets that have a message. These hardly repeat, so merging equal ones would not repay its shuffle."""
+        return labelled.where(F.size("in_words") > 0).withColumn(WEIGHT, F.lit(1.0))
 
     @classmethod
     def stages(cls) -> list:
         return [
             StringIndexer(inputCol=LABEL, outputCol="label_no"),
-            CountVectorizer(inputCol="in_words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            CountVectorizer(inputCol="in_words", outputCol="features", vocabSize=TERMS + 1),
             NaiveBayes(labelCol="label_no", weightCol=WEIGHT),
         ]
 

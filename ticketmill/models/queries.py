@@ -3,14 +3,12 @@
 Each learns from the earlier tickets, is saved in a scratch lake, and is applied to tickets it has not seen.
 """
 
-import logging
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.tickets import sla_limit
-from ticketmill.functions.times import moment
 from ticketmill.lake import Lake
 from ticketmill.models import clusters
 from ticketmill.models.base import IDENTITY, NothingToLearn, TicketModel
@@ -18,18 +16,11 @@ from ticketmill.models.forecast import forecast_volume
 from ticketmill.models.message_labels import IssueType, MessageSentiment
 from ticketmill.models.outcomes import BreachRisk, DetractorRisk, ResolutionHours
 from ticketmill.models.topics import Themes
+from ticketmill.models.training import is_early, train_on_early_tickets
 from ticketmill.operators.cleaning import dated
 from ticketmill.sources.tables import read_processed, read_standardized, read_table
 from ticketmill.workspace import stage
 
-TRAINING_END = datetime(2025, 1, 1, tzinfo=UTC)
-
-_log = logging.getLogger(__name__)
-
-
-def _is_early() -> Column:
-    return F.col("created_at") < moment(TRAINING_END)
-
 
 def _dated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(read_standardized(spark, data_dir))
@@ -43,40 +34,35 @@ def _predictions(
     kind: type[TicketModel], tickets: DataFrame, wanted: Column, keep: tuple[str, ...] = IDENTITY
 ) -> DataFrame:
     """Fit and save a model on the early tickets, and score the `wanted` ones."""
-    try:
-        model = kind.fit(tickets.where(_is_early()))
-    except NothingToLearn as reason:
-        _log.warning("%s; predicting %r for every ticket", reason, kind.prior)
-        return kind.guess(tickets.where(wanted), keep)
-    model.save(Lake.scratch(tickets.sparkSession).path("models", kind.__name__))
+    model, _ = train_on_early_tickets(kind, tickets)
     return model.score(tickets.where(wanted), keep)
 
 
 def breach_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a breach for each later ticket whose plan has a limit."""
     tickets = _dated_tickets(spark, data_dir).where(sla_limit().isNotNull())
-    return _predictions(BreachRisk, tickets, ~_is_early(), (*IDENTITY, "sla_plan"))
+    return _predictions(BreachRisk, tickets, ~is_early(), (*IDENTITY, "sla_plan"))
 
 
 def resolution_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted hours of each later ticket."""
-    return _predictions(ResolutionHours, _dated_tickets(spark, data_dir), ~_is_early())
+    return _predictions(ResolutionHours, _dated_tickets(spark, data_dir), ~is_early())
 
 
 def issue_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted issue type of each later ticket that has a message."""
-    return _predictions(IssueType, _with_message(_dated_tickets(spark, data_dir)), ~_is_early())
+    return _predictions(IssueType, _with_message(_dated_tickets(spark, data_dir)), ~is_early())
 
 
 def message_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sentiment of each later message, and of earlier ones for which none was recorded."""
     tickets = _with_message(_dated_tickets(spark, data_dir))
-    return _predictions(MessageSentiment, tickets, ~_is_early() | MessageSentiment.truth().isNull())
+    return _predictions(MessageSentiment, tickets, ~is_early() | MessageSentiment.truth().isNull())
 
 
 def detractor_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of an unhappy customer for each later ticket, and for earlier ones that were not rated."""
-    return _predictions(DetractorRisk, _dated_tickets(spark, data_dir), ~_is_early() | DetractorRisk.truth().isNull())
+    return _predictions(DetractorRisk, _dated_tickets(spark, data_dir), ~is_early() | DetractorRisk.truth().isNull())
 
 
 def daily_volume_forecast(

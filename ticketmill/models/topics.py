@@ -1,97 +1,89 @@
-"""Recurring themes in the customers' messages: frequent combinations of the words that say what one is about.
+"""Recurring themes in the customers' messages, learned from their text alone.
 
-Such *telling* words point to a product area, which greetings and pleasantries don't. Words that point even more
-to an issue type are left out, so that the themes cut across the given types instead of finding them again.
+A theme is the two-word name of something that customers write about, such as `tax receipt`. Such a phrase recurs, its
+words attract each other, and it turns up in many different surroundings. The last sets it apart from greetings and
+stock sentences, whose word pairs recur just as often but always between the same neighbours.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.numbers import jaccard
-from ticketmill.functions.text import words
 from ticketmill.operators.joins import join_lookup
+from ticketmill.operators.windows import split_window, sum_before
 from ticketmill.sources.snapshots import SnapshotTable
-from ticketmill.workspace import Staged, stage
+from ticketmill.workspace import stage
 
-VOCABULARY_SIZE = 5000
-
-# A word or a combination recurs if it is in at least this many messages, and in at least this share of them.
-# The share also bounds the number of themes.
-FEWEST_MESSAGES = 5
-LEAST_SHARE = 0.002
-
-# A word points to a category if it takes the category's chance at least this far towards certainty.
-LEAST_PULL = 0.5
-
-_CATEGORIES = ["product_area", "issue_type"]
+# A word may hold hyphens and apostrophes. Whatever ends a sentence becomes an empty word.
+_WORD_OR_STOP = r"(\p{L}[\p{L}\p{M}'-]*)|[.!?:;\n。]"
 
 
 @dataclass(frozen=True)
 class Themes:
-    """The telling words, and the themes from the most frequent on, each as its words joined by spaces."""
+    """A table of `topic_words`, their `uses`, and `topic_no`, which counts from 0 for the most used."""
 
-    vocabulary: list[str]
-    names: list[str]
+    table: DataFrame
 
     @classmethod
-    def fit(cls, standardized: DataFrame) -> Self:
-        messages = stage(standardized.select(*_CATEGORIES, F.array_distinct(words("initial_message")).alias("words")))
-        vocabulary = _telling_words(messages)
-        combinations = messages.rows.groupBy(_combination(F.col("words"), vocabulary).alias("name")).count()
-        recurring = combinations.where(F.col("count") >= _fewest(messages)).orderBy(F.desc("count"), "name")
-        return cls(vocabulary, [row.name for row in recurring.collect() if row.name])
+    def fit(cls, tickets: DataFrame, fewest_uses: int = 5, least_lift: float = 20, most_alike: float = 0.8) -> Self:
+        """Find all themes of `initial_message`. Copies of a message count once.
+
+        Args:
+            fewest_uses: How often a theme must be used, however many messages there are.
+            least_lift: How many times more often its words must follow each other than if they stood at random.
+            most_alike: The greatest share of its uses that may have the same words before it, or after it.
+        """
+        uses = _phrases(tickets.select("initial_message").distinct())
+        neighbours = uses.select("first", "second", F.posexplode(F.array("before", "after")).alias("side", "words"))
+        alike = neighbours.groupBy("first", "second", "side", "words").count()
+        all_uses = F.sum(F.when(F.col("side") == 0, F.col("count"))).alias("uses")
+        phrases = stage(alike.groupBy("first", "second").agg(all_uses, F.max("count").alias("alike"))).rows
+
+        varied = phrases.where((F.col("uses") >= fewest_uses) & (F.col("alike") <= most_alike * F.col("uses")))
+        for word in ("first", "second"):
+            varied = join_lookup(varied, phrases.groupBy(word).agg(F.sum("uses").alias(f"as_{word}")), [word])
+        (total,) = phrases.agg(F.sum("uses")).first()
+        lift = F.col("uses") / F.col("as_first") * total / F.col("as_second")
+        named = F.concat_ws(" ", "first", "second").alias("topic_words")
+        themes = varied.where(lift >= least_lift).select(named, "uses", (-F.col("uses")).alias("rarity"))
+        in_one_group = themes.withColumn("group", F.lit(0))
+        numbered = split_window(in_one_group, ["group"], ["rarity", "topic_words"], topic_no=sum_before(F.lit(1)))
+        return cls(stage(numbered.select(F.col("topic_no").cast("int"), "topic_words", "uses")).rows)
 
     @classmethod
     def load(cls, table: SnapshotTable) -> Self:
-        return cls(**table.read().first().asDict())
+        return cls(table.read())
 
     def save(self, table: SnapshotTable) -> None:
-        columns = {name: pa.array([texts], pa.list_(pa.string())) for name, texts in vars(self).items()}
-        table.replace(table.spark.createDataFrame(pa.table(columns)))
+        table.replace(self.table)
 
     def assign(self, tickets: DataFrame) -> DataFrame:
-        """Add `topic_no` and `topic_words` of the theme most like each message; null if none shares a word."""
-        names, found = F.lit(self.names).cast("array<string>"), F.col("_combination")
-
-        def likeness(name: Column) -> Column:
-            ours, theirs = F.split(found, " "), F.split(name, " ")
-            return jaccard(F.size(F.array_intersect(ours, theirs)), F.size(ours), F.size(theirs))
-
-        # Most messages are a theme exactly, and need not be compared with the others.
-        scored = tickets.withColumn("_combination", _combination(words("initial_message"), self.vocabulary)).withColumn(
-            "_scores", F.when(~F.array_contains(names, found), F.transform(names, likeness))
-        )
-        nearest = F.array_position("_scores", F.nullifzero(F.array_max("_scores")))
-        number = (F.coalesce(F.nullifzero(F.array_position(names, found)), nearest) - 1).cast("int")
-        return scored.select(*tickets.columns, number.alias("topic_no"), F.get(names, number).alias("topic_words"))
-
-
-def _combination(found: Column, vocabulary: list[str]) -> Column:
-    return F.array_join(F.sort_array(F.array_distinct(F.filter(found, lambda word: word.isin(vocabulary)))), " ")
-
-
-def _fewest(messages: Staged) -> float:
-    return max(FEWEST_MESSAGES, LEAST_SHARE * messages.count)
-
-
-def _telling_words(messages: Staged) -> list[str]:
-    """The most frequent words that point to a product area more than to any issue type."""
-    labelled = messages.rows.unpivot("words", _CATEGORIES, "column", "value").dropna()
-    sizes = labelled.groupBy("column", "value").agg(F.count("*").alias("size"))
-    uses = stage(labelled.withColumn("word", F.explode("words")).groupBy("word", "column", "value").count()).rows
-    totals = uses.groupBy("word", "column").agg(F.sum("count").alias("messages"))
-    frequent = totals.where(F.col("messages") >= _fewest(messages))
-    shares = join_lookup(join_lookup(uses, frequent, ["word", "column"]), sizes, ["column", "value"])
-    usual = F.col("size") / messages.count
-    pulls = shares.withColumn("pull", F.try_divide(F.col("count") / F.col("messages") - usual, 1 - usual))
-    per_word = (
-        pulls.where(F.col("pull") >= LEAST_PULL)
-        .groupBy("word")
-        .agg(F.max(F.struct("pull", "column"))["column"].alias("points_to"), F.max("messages").alias("messages"))
-    )
-    telling = per_word.where(F.col("points_to") == "product_area")
-    return [row.word for row in telling.orderBy(F.desc("messages"), "word").limit(VOCABULARY_SIZE).collect()]
+        """Add `topic_no` and `topic_words` of the theme that each message names first; null if it names none."""
+        digest = F.unhex(F.md5("initial_message")).alias("_digest")
+        uses = _phrases(tickets).select(digest, "place", F.concat_ws(" ", "first", "second").alias("topic_words"))
+        earliest = F.min(F.struct("place", "topic_no", "topic_words")).alias("_theme")
+        named = join_lookup(uses, self.table, ["topic_words"]).groupBy("_digest").agg(earliest)
+        themed = join_lookup(tickets.select("*", digest), named, ["_digest"], "left")
+        return themed.select(*tickets.columns, "_theme.topic_no", "_theme.topic_words")
+
+
+def _phrases(messages: DataFrame) -> DataFrame:
+    """Each pair of words within a sentence, with its `place`, the two words `before` it, and the one `after`.
+
+    Two are taken before it to see past an article.
+    """
+
+    def pairs(words: Column) -> Column:
+        def pair(first: Column, place: Column) -> Column:
+            earlier, previous, second, after = (F.coalesce(F.get(words, place + n), F.lit("")) for n in (-2, -1, 1, 2))
+            before = F.when(previous == "", "").otherwise(F.concat_ws(" ", earlier, previous))
+            parts = {"place": place, "first": first, "second": second, "before": before, "after": after}
+            return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+        return F.transform(words, pair)
+
+    words = F.regexp_extract_all(F.lower("initial_message"), F.lit(_WORD_OR_STOP), 1)
+    found = messages.select("initial_message", F.inline(F.transform(F.array(words), pairs)[0]))
+    return found.where("first != '' AND second != ''")
