@@ -1,57 +1,38 @@
 """Raking (iterative proportional fitting) of the cells of a contingency table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.joins import join_lookup
-from ticketmill.workspace import stage
+from ticketmill.workspace import stage, stage_result
 
-# A table of cells up to this size is raked in one task, which saves a shuffle for every step.
-ONE_TASK_BYTES = 32 << 20
 
-
-def rake(
-    cells: DataFrame,
-    margins: Sequence[str],
-    sample: str,
-    target: str,
-    sweeps: int,
-    one_task_bytes: int = ONE_TASK_BYTES,
-) -> DataFrame:
+def rake(cells: DataFrame, margins: Sequence[str], sample: str, target: str, sweeps: int) -> DataFrame:
     """Add a `weight`, such that weight times `sample` sums to about `target` for each value of each margin.
 
     A sweep rescales the weights to fit each margin in turn, so the last one fits exactly. Null is a
     value, and every cell's `sample` must be positive.
+
+    A weight is the product of one factor per margin. So the cells are written once, and each step only
+    computes the small table of one margin's factors from those of the others.
     """
-    start = stage(cells.withColumn("weight", F.lit(1.0)))
-    fit = _rake_in_one_task if start.fits(one_task_bytes) else _rake_with_joins
-    return fit(start.rows, list(margins) * sweeps, sample, target)
-
-
-def _rake_with_joins(cells: DataFrame, steps: list[str], sample: str, target: str) -> DataFrame:
-    factor = (F.sum(target) / F.sum(F.col("weight") * F.col(sample))).alias("_factor")
-    for margin in steps:
-        # Inside a struct, null joins with null.
-        keyed = cells.withColumn("_value", F.struct(margin))
-        scaled = join_lookup(keyed, keyed.groupBy("_value").agg(factor), ["_value"])
-        cells = stage(scaled.withColumn("weight", F.col("weight") * F.col("_factor")).select(*cells.columns)).rows
-    return cells
-
-
-def _rake_in_one_task(cells: DataFrame, steps: list[str], sample: str, target: str) -> DataFrame:
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        table = pa.concat_batches(parts)
-        values = {name: table[name].dictionary_encode("encode").indices.to_numpy() for name in set(steps)}
-        weights, samples, targets = (table[name].to_numpy() for name in ("weight", sample, target))
-        for margin in steps:
-            value = values[margin]
-            weights = weights * (np.bincount(value, targets) / np.bincount(value, weights * samples))[value]
-        yield table.drop_columns("weight").append_column("weight", pa.array(weights))
-
-    return cells.coalesce(1).mapInArrow(fit, cells.schema)
+
+    def fit() -> DataFrame:
+        staged, factors = stage(cells).rows, {}
+        factor = (F.sum(target) / F.sum(F.col("weight") * F.col(sample))).alias("_factor")
+        for margin in list(margins) * sweeps:
+            factors.pop(margin, None)
+            factors[margin] = stage(_weighted(staged, factors).groupBy(F.col(margin).alias("_value")).agg(factor)).rows
+        return _weighted(staged, factors)
+
+    return stage_result(cells.sparkSession, fit).rows
+
+
+def _weighted(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
+    """Both sides of each join are staged, so Spark knows their sizes and can split the frequent values."""
+    weighted = cells.withColumn("weight", F.lit(1.0))
+    for margin, table in factors.items():
+        joined = weighted.join(table, F.col(margin).eqNullSafe(F.col("_value")))
+        weighted = joined.select(*cells.columns, (F.col("weight") * F.col("_factor")).alias("weight"))
+    return weighted
