@@ -1,10 +1,12 @@
 """Reports per customer. One customer may file a third of all tickets, so none gathers a customer's rows."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.tickets import lookup, rating, sla_limit, sound_hours, was_reopened
-from ticketmill.functions.times import SECONDS_PER_DAY, hours_between, month_start, open_seconds
+from ticketmill.functions.tickets import INFINITY, lookup, rating, sla_limit, sound_hours, was_reopened
+from ticketmill.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, moment, month_start, open_seconds
 from ticketmill.operators.cleaning import dated
 from ticketmill.operators.windows import OrderedGroups, max_before, min_after, split_window, sum_before
 from ticketmill.reports.service_levels import outcome_counts
@@ -64,49 +66,63 @@ def mark_repeat_contacts(processed: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def lasting_resolutions(processed: DataFrame, days: int = 7) -> DataFrame:
-    """Per product area and month, the resolved tickets, and those that `held`.
+def lasting_resolutions(processed: DataFrame, now: datetime | None = None, days: int = 7) -> DataFrame:
+    """Per product area and month of creation: the distinct `resolved` tickets, and those that `held`.
 
-    A resolution holds if the ticket isn't reopened and the customer files no later one about that area within `days`.
+    A resolution holds if the ticket isn't reopened and the customer files no other about that area within `days`
+    after it was resolved. It is `unobserved` if its time is unknown, or those days are not over by `now`, which
+    defaults to the present. `held_share` is taken of the others.
     """
-    keys = ["customer_id", "product_area"]
-    contacts = (
-        processed.dropna(subset=[*keys, "created_at"])
-        .groupBy(*keys, "created_at")
+    keys, created, second = ["customer_id", "product_area"], F.unix_seconds("created_at"), F.col("second")
+    known = processed.dropna(subset=[*keys, "created_at"])
+    contacts = known.select(*keys, created.alias("second"), F.lit(False).alias("is_resolution")).distinct()
+    resolutions = (
+        known.where("is_resolved = 1")
+        .groupBy(*keys, "ticket_id", "created_at", F.lit(True).alias("is_resolution"))
         .agg(
-            F.sum("is_resolved").alias("resolved"),
-            F.sum(F.when(was_reopened(), 0).otherwise(F.col("is_resolved"))).alias("not_reopened"),
+            F.max(created + open_seconds(F.col("resolution_time_hours"))).alias("second"),
+            (F.count_if(was_reopened()) > 0).alias("reopened"),
         )
     )
-    followed = split_window(contacts, keys, ["created_at"], next_at=min_after("created_at"))
-    held = F.sum(F.when(hours_between("created_at", "next_at") <= days * 24, 0).otherwise(F.col("not_reopened")))
+    events = contacts.unionByName(resolutions.drop("ticket_id"), allowMissingColumns=True)
+    next_contact = min_after(F.when(~F.col("is_resolution"), second))
+    followed = split_window(events, keys, ["second", "is_resolution"], came_back=next_contact).where("is_resolution")
+
+    watched_until = second + days * SECONDS_PER_DAY
+    is_observed = watched_until <= F.unix_seconds(moment(now) if now else F.current_timestamp())
+    stayed_away = F.isnull("came_back") | (F.col("came_back") > watched_until)
+    held, observed = F.count_if(is_observed & stayed_away & ~F.col("reopened")), F.count_if(is_observed)
     return followed.groupBy("product_area", month_start("created_at").alias("month_start")).agg(
-        F.sum("resolved").alias("resolved"),
+        F.count("*").alias("resolved"),
+        (F.count("*") - observed).alias("unobserved"),
         held.alias("held"),
-        F.try_divide(held, F.sum("resolved")).alias("held_share"),
+        F.try_divide(held, observed).alias("held_share"),
     )
 
 
 def plan_moves(processed: DataFrame) -> DataFrame:
-    """Per month and pair of plans with a limit: how often a customer's next ticket came under the other plan.
+    """Per month and pair of plans: how often a customer's next ticket came under the other plan.
 
-    `after_breach` counts the moves whose last ticket under the old plan breached. Of several plans in one second,
-    the last in alphabetical order counts.
+    Padding makes no other plan, and a blank is none. A move `is_upgrade` if the limit gets shorter, or if there was
+    none before. `after_breach` counts the moves by which the last ticket under the old plan was already past its limit,
+    and did breach. Of several plans in one second, the last in alphabetical order counts.
     """
-    state = F.max(F.struct("created_at", "sla_plan", "sla_breached")).alias("state")
-    on_a_plan = dated(with_customer(processed)).where(sla_limit().isNotNull())
-    seen = on_a_plan.groupBy("customer_id", "created_at").agg(state)
+    created, plan = F.unix_seconds("created_at"), F.nullif(F.trim("sla_plan"), F.lit(""))
+    breached_at = F.when(F.col("sla_breached") == 1, created + sla_limit() * SECONDS_PER_HOUR)
+    state = F.max(F.struct("created_at", plan.alias("plan"), breached_at.alias("breached_at"))).alias("state")
+    seen = dated(with_customer(processed)).where(plan.isNotNull()).groupBy("customer_id", "created_at").agg(state)
     moves = split_window(seen, ["customer_id"], ["created_at"], before=max_before("state")).select(
         month_start("created_at").alias("month_start"),
-        F.col("before.sla_plan").alias("from_plan"),
-        F.col("state.sla_plan").alias("to_plan"),
-        "before.sla_breached",
+        F.col("before.plan").alias("from_plan"),
+        F.col("state.plan").alias("to_plan"),
+        (F.col("before.breached_at") < created).alias("after_breach"),
     )
     old, new = F.col("from_plan"), F.col("to_plan")
+    old_limit, new_limit = (F.coalesce(lookup(side, SLA_HOURS), F.lit(INFINITY)) for side in (old, new))
     return (
         moves.where(old != new)
-        .groupBy("month_start", old, new, (lookup(new, SLA_HOURS) < lookup(old, SLA_HOURS)).alias("is_upgrade"))
-        .agg(F.count("*").alias("moves"), F.sum("sla_breached").alias("after_breach"))
+        .groupBy("month_start", old, new, (new_limit < old_limit).alias("is_upgrade"))
+        .agg(F.count("*").alias("moves"), F.count_if("after_breach").alias("after_breach"))
     )
 
 

@@ -40,6 +40,12 @@ def office_hours_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_levels.breaches_in_office_hours(read_processed(spark, data_dir))
 
 
+def desk_hours_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each plan's breaches remain if only the hours count in which the region's own desk is open."""
+    calendars = (read_table(spark, data_dir, name) for name in ("office_hours", "office_holidays"))
+    return service_levels.breaches_in_desk_hours(read_processed(spark, data_dir), *calendars)
+
+
 def overdue_open_tickets(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """The queue of open tickets that are already past their limit."""
     return service_levels.overdue_queue(read_standardized(spark, data_dir), now)
@@ -144,7 +150,7 @@ def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of resolved tickets after which the customer had no need to come back."""
-    return customers.lasting_resolutions(read_processed(spark, data_dir))
+    return customers.lasting_resolutions(read_processed(spark, data_dir), EXPORTED_AT)
 
 
 def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:

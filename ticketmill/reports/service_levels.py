@@ -12,6 +12,7 @@ from ticketmill.functions.tickets import sla_limit
 from ticketmill.functions.times import SECONDS_PER_HOUR, hours_between, moment, office_clock, open_seconds
 from ticketmill.operators.calendar import day_window
 from ticketmill.operators.cleaning import dated
+from ticketmill.operators.desk_clock import with_desk_seconds
 from ticketmill.operators.joins import join_lookup
 from ticketmill.operators.rollups import with_rollups
 from ticketmill.operators.windows import split_window, sum_before
@@ -68,19 +69,39 @@ def breaches_under_limits(processed: DataFrame, limits: Sequence[int]) -> DataFr
 
 
 def breaches_in_office_hours(processed: DataFrame, opens: int = 9, closes: int = 17) -> DataFrame:
-    """Per plan, the finished tickets' mean hours and breaches, around the clock and in office hours only.
+    """Per plan, the tickets' breaches and the `finished` ones' mean hours, around the clock and in office hours only.
 
-    The office is open from hour `opens` to hour `closes` (UTC) on Monday to Friday.
+    The office is open from hour `opens` to hour `closes` (UTC) on Monday to Friday. `breached` has all breaches, and
+    `untimed` those among them whose office hours cannot be told, for lack of a valid start or duration.
     """
-    start, lasts = F.unix_seconds("created_at"), open_seconds(F.col("resolution_time_hours"))
-    worked = (office_clock(F.col("end"), opens, closes) - office_clock(start, opens, closes)) / SECONDS_PER_HOUR
-    finished = processed.withColumn("end", start + lasts).dropna(subset=["end"]).withColumn("worked", worked)
-    return finished.groupBy("sla_plan").agg(
-        F.count("*").alias("finished"),
-        F.avg("resolution_time_hours").alias("mean_hours"),
-        F.avg("worked").alias("mean_office_hours"),
+    seconds = office_clock(F.col("end"), opens, closes) - office_clock(F.col("start"), opens, closes)
+    return _compare_clocks(_open_spans(processed).withColumn("office_seconds", seconds))
+
+
+def breaches_in_desk_hours(processed: DataFrame, shifts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """`breaches_in_office_hours` under each region's own shifts, zone and holidays; see `with_desk_seconds`.
+
+    Breaches in a region without a desk are `untimed` too.
+    """
+    measured = with_desk_seconds(_open_spans(processed), shifts, holidays)
+    return _compare_clocks(measured.withColumnRenamed("desk_seconds", "office_seconds"))
+
+
+def _open_spans(processed: DataFrame) -> DataFrame:
+    start, hours = F.unix_seconds("created_at"), F.col("resolution_time_hours")
+    end = start + open_seconds(hours)
+    return processed.select("sla_plan", "region", hours, "sla_breached", start.alias("start"), end.alias("end"))
+
+
+def _compare_clocks(measured: DataFrame) -> DataFrame:
+    worked = F.col("office_seconds") / SECONDS_PER_HOUR
+    return measured.groupBy("sla_plan").agg(
+        F.count(worked).alias("finished"),
+        F.avg(F.when(worked.isNotNull(), F.col("resolution_time_hours"))).alias("mean_hours"),
+        F.avg(worked).alias("mean_office_hours"),
         F.sum("sla_breached").alias("breached"),
-        F.count_if(F.col("worked") > sla_limit()).alias("office_breached"),
+        F.count_if(worked > sla_limit()).alias("office_breached"),
+        F.count_if(worked.isNull() & (F.col("sla_breached") == 1)).alias("untimed"),
     )
 
 
