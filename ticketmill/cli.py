@@ -14,7 +14,7 @@ from ticketmill.models.message_labels import IssueType, MessageSentiment
 from ticketmill.models.outcomes import BreachRisk, DetractorRisk, ResolutionHours
 from ticketmill.operators.cleaning import standardize
 from ticketmill.operators.transform import transform_tickets
-from ticketmill.plans import adhoc, compaction, etl, history, merge, publish, raw_zone, star, validation
+from ticketmill.plans import adhoc, compaction, erasure, etl, history, merge, publish, raw_zone, star, validation
 from ticketmill.registry import named_queries
 from ticketmill.reports import customers, dashboards, resolution, sampling, satisfaction, service_levels, volume
 from ticketmill.rules import AS_CODED, CORRECTED
@@ -22,7 +22,7 @@ from ticketmill.schema import MESSAGE_SCHEMA, TICKET_SCHEMA, UPDATE_SCHEMA, UPLO
 from ticketmill.session import build_session
 from ticketmill.sources.catalog import DEFAULT_DATABASE
 from ticketmill.sources.sinks import export_result
-from ticketmill.streaming import ingest, notifications, tickets
+from ticketmill.streaming import ingest, notifications, tickets, triage
 
 _PRESETS = {"as-coded": AS_CODED, "corrected": CORRECTED}
 
@@ -82,7 +82,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.root, args.database)
+    return Lake(spark, args.root, args.database, getattr(args, "keep_versions", None))
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,7 +111,17 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Transform all CSV files in the raw zone and replace the flat snapshot."""
-    return raw_zone.load_raw_zone(_lake(spark, args), args.prefix, rules=_PRESETS[args.rules]).processed
+    options = {"rules": _PRESETS[args.rules], "with_source": args.with_source, "extra_columns": args.extra_columns}
+    return raw_zone.load_raw_zone(_lake(spark, args), args.prefix, **options).processed
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Remove some customers' records from the raw files and from the flat snapshot."""
+    options = {"rules": _PRESETS[args.rules], "extra_columns": args.extra_columns}
+    erased = erasure.erase_customers(_lake(spark, args), args.customers, args.prefix, **options)
+    for path in erased.not_searched:
+        print("not searched:", path)
+    return erased.files.where("records_removed > 0")
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -152,6 +162,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compaction.compact(_lake(spark, args).table(args.table), args.order_by)
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a table's older versions expire, and list the folders that nothing uses any more."""
+    for folder in _lake(spark, args).table(args.table).clean(args.keep_versions or 1):
+        print(folder)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the lake's tables and save the result as CSV."""
     lake = _lake(spark, args)
@@ -183,6 +199,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(_lake(spark, args), *streams, every=args.every)
 
 
+def _triage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Predict the issue type and breach risk of arriving tickets that a Parquet export doesn't hold yet."""
+    updates = spark.readStream.schema(UPDATE_SCHEMA).parquet(args.updates, recursiveFileLookup=True)
+    models = args.issue_type_model, args.breach_risk_model
+    return triage.track_triage(_lake(spark, args), updates, spark.read.parquet(args.source), *models, every=args.every)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model on a Parquet export, and save it in a new folder."""
     _MODELS[args.model].fit(standardize(spark.read.parquet(args.source))).save(args.model_folder)
@@ -218,6 +241,10 @@ def _parser() -> argparse.ArgumentParser:
         "model": _one_of(_MODELS, "model"),
         "model_folder": {"help": "where the fitted model lies"},
         "folders": {"nargs": "+", "help": "the folder to watch; for upload_notifications, uploads and notifications"},
+        "updates": {"help": "the folder in which ticket versions arrive"},
+        "issue_type_model": {"help": "the folder of a trained issue_type model"},
+        "breach_risk_model": {"help": "the folder of a trained breach_risk model"},
+        "customers": {"nargs": "+", "help": "the ids of the customers to erase"},
         "data_dir": {"help": "the folder of input tables"},
         "--database": {"default": DEFAULT_DATABASE, "help": "the lake's catalog database"},
         "--rules": {"choices": _PRESETS, "default": "as-coded"},
@@ -226,17 +253,21 @@ def _parser() -> argparse.ArgumentParser:
         "--option": {**settings, "help": "an option for the reader"},
         "--arg": {**settings, "help": "the value of a :name marker"},
         "--by-region": {"action": "store_true", "help": "store one folder per region"},
+        "--with-source": {"action": "store_true", "help": "keep each row's file key, and whether that is compressed"},
+        "--extra-columns": {"action": "store_true", "help": "keep the columns beyond the declared schema, as text"},
+        "--keep-versions": {"type": int, "metavar": "N", "help": "let all but the newest N versions expire"},
         "--append": {"action": "store_true", "help": "add the new files' rows instead of rebuilding the snapshot"},
         "--order-by": {"default": "created_at", "help": "the column that queries mostly filter on"},
         "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds' or so"},
         "--save": {"metavar": "FOLDER", "help": "save the whole result as CSV below this folder"},
     }
-    in_lake = ("root", "--database")
+    in_lake, saved_models = ("root", "--database"), ("issue_type_model", "breach_risk_model")
     commands = {
         "etl": (_etl, "source", "target", "--rules", "--format", "--option"),
         "publish": (_publish, *in_lake, "source", "--rules", "--format", "--option", "--by-region"),
         "validate": (_validate, *in_lake, "source", "--rules"),
-        "load": (_load, *in_lake, "--prefix", "--rules"),
+        "load": (_load, *in_lake, "--prefix", "--rules", "--with-source", "--extra-columns"),
+        "erase": (_erase, *in_lake, "customers", "--prefix", "--rules", "--extra-columns"),
         "catalog": (_catalog, *in_lake, "--prefix"),
         "notified": (_notified, *in_lake, "source", "--prefix", "--rules"),
         "ingest": (_ingest, *in_lake, "--prefix", "--rules", "--append"),
@@ -244,10 +275,12 @@ def _parser() -> argparse.ArgumentParser:
         "merge": (_merge, *in_lake, "source", "--rules"),
         "history": (_history, *in_lake, "source"),
         "compact": (_compact, *in_lake, "table", "--order-by"),
+        "clean": (_clean, *in_lake, "table", "--keep-versions"),
         "sql": (_sql, *in_lake, "text", "--arg"),
         "report": (_report, *in_lake, "report"),
         "star": (_star, *in_lake),
-        "stream": (_stream, *in_lake, "job", "folders", "--every"),
+        "stream": (_stream, *in_lake, "job", "folders", "--every", "--keep-versions"),
+        "triage": (_triage, *in_lake, "source", "updates", *saved_models, "--every", "--keep-versions"),
         "train": (_train, "model", "model_folder", "source"),
         "score": (_score, "model", "model_folder", "source", "--save"),
         "query": (_query, "name", "data_dir", "--save"),

@@ -27,5 +27,7 @@ def expand(sql: str) -> str:
 def duckdb_sql(query: Callable) -> str | None:
     """The self-contained statement for a query function, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return expand(file.read_text(encoding="utf-8")) if file.is_file() else None
