@@ -100,11 +100,11 @@ def messages(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, rows, MESSAGE_SCHEMA)
 
 
-def put_files(root, files: dict[str, str]) -> None:
+def put_files(root, files: dict[str, str | bytes]) -> None:
     for key, content in files.items():
         path = Path(root, key)
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content.encode())
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
 def failing(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows, with a small tolerance for floating-point figures."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,18 +9,18 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("tickets", "ticket_updates", "upload_files", "upload_events")
+from ticketmill.session import settings_applied
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB that holds the input tables under their names."""
+def connect(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB that holds the input tables which `sql` names."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        files = str(path / "*.parquet" if path.is_dir() else path)
-        connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [files])
+    for path in Path(data_dir).glob("*.parquet"):
+        if re.search(rf"\b(FROM|JOIN) {path.stem}\b", sql):
+            files = str(path / "*.parquet" if path.is_dir() else path)
+            connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet(?)", [files])
     return connection
 
 
@@ -40,7 +41,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives for `sql`."""
-    with connect(data_dir) as connection:
+    with connect(data_dir, sql) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns, types)
@@ -53,6 +54,15 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the Parquet readers hand on while the frame is computed."""
+    with settings_applied(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
 def _naive(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 

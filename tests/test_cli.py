@@ -53,6 +53,16 @@ def test_versions_are_merged_and_kept_as_history(spark, lake, run, export, tmp_p
     assert lake.table("tickets_by_month").head().partition_by == "created_month"
 
 
+def test_a_customer_is_erased_and_old_versions_expire(lake, run, export):
+    put_files(lake.root, {"raw/a.csv": csv_text(ticket("T77", customer_id="C2"), ticket("T88"))})
+    assert "raw/a.csv" in run("erase", "C2", "C3")
+    assert "T77" not in run("load", "--with-source", "--extra-columns")
+    run("publish", export(ticket()))
+    run("publish", export(ticket()))
+    run("clean", "tickets")
+    assert list(lake.table("tickets").versions()) == [2]
+
+
 def test_a_csv_export_is_transformed_with_reader_options(spark, tmp_path):
     put_files(tmp_path, {"in.csv": csv_text(ticket(csat_score=None)).replace(",", ";")})
     paths = [str(tmp_path / "in.csv"), str(tmp_path / "out")]

@@ -121,10 +121,16 @@ def test_components_equal_those_of_a_plain_search(spark):
     assert_same_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
-def test_raking_with_joins_equals_raking_in_one_task(spark):
+def test_raking_by_factors_equals_rescaling_every_cell(spark, as_if_large):
     rows = [("a", "x", 1, 9), ("a", None, 4, 5), (None, "x", 2, 3), (None, None, 3, 20), ("b", "y", 1, 1)]
-    arguments = frame(spark, rows, "one string, two string, rated long, all long"), ["one", "two"], "rated", "all", 2
-    assert_same_rows(rake(*arguments, one_task_bytes=0), rake(*arguments))
+    weights = dict.fromkeys(rows, 1.0)
+    for margin in (0, 1, 0, 1):
+        for value in {row[margin] for row in rows}:
+            cells = [row for row in rows if row[margin] == value]
+            factor = sum(cell[3] for cell in cells) / sum(weights[cell] * cell[2] for cell in cells)
+            weights |= {cell: weights[cell] * factor for cell in cells}
+    raked = rake(frame(spark, rows, "one string, two string, rated long, all long"), ["one", "two"], "rated", "all", 2)
+    assert_same_rows(raked, [(*row, weight) for row, weight in weights.items()])
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, monkeypatch, tmp_path):

@@ -1,5 +1,6 @@
 """The batch loads: from an export, from the raw zone, on notification, and in strict mode."""
 
+import gzip
 import math
 
 import pytest
@@ -12,6 +13,7 @@ from ticketmill.plans.etl import run_etl
 from ticketmill.plans.raw_zone import catalog_raw_folder, load_raw_zone, publish_notified
 from ticketmill.plans.steps import CheckFailed, StepFailed
 from ticketmill.schema import TICKET_COLUMNS, MissingColumnsError
+from ticketmill.sources.csv_files import read_export
 
 WITHOUT_REGION = [name for name in TICKET_COLUMNS if name != "region"]
 
@@ -30,6 +32,24 @@ def test_the_rules_and_the_format_are_options_of_the_job(spark, tmp_path):
     assert (row.sentiment_score, row.csat_bucket) == (2, None)
 
 
+def test_one_large_quoted_export_is_read_right_by_several_tasks(spark, tmp_path):
+    rows = [ticket(f"T{number:05}", initial_message='a "quoted",\r\nline ' * 200) for number in range(5000)]
+    put_files(tmp_path, {"export.csv": csv_text(*rows)})
+    stored = run_etl(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), source_format="csv")
+    assert_same_rows(stored["ticket_id", "extra_col"], [(row["ticket_id"], 1) for row in rows])
+    read = read_export(spark, str(tmp_path / "export.csv"), piece_bytes=1 << 20)
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_an_export_passes_unknown_columns_through_but_must_have_the_required_ones(spark, tmp_path):
+    wider = csv_text(ticket(team="7"), columns=["Team", *TICKET_COLUMNS])
+    put_files(tmp_path, {"in/a.csv": wider, "in/_SUCCESS": "{}", "in/empty": ""})
+    assert_same_rows(read_export(spark, str(tmp_path / "in"))["team", "ticket_id"], [("7", "T1")])
+    put_files(tmp_path, {"in/b.csv": csv_text(ticket(), columns=WITHOUT_REGION)})
+    with pytest.raises(MissingColumnsError, match="region"):
+        read_export(spark, str(tmp_path / "in"))
+
+
 def test_a_missing_column_fails_before_the_output_is_touched(spark, export, tmp_path):
     narrow, target = str(tmp_path / "narrow"), str(tmp_path / "out")
     run_etl(spark, export(ticket()), target)
@@ -66,6 +86,38 @@ def test_the_raw_zone_is_loaded_and_rejected_files_are_listed(lake):
         assert_same_rows(load.rejected.select("object_key", "missing_columns"), [("raw/narrow.csv", "region")])
 
 
+def test_the_first_bytes_tell_a_compressed_file_and_a_damaged_one_is_rejected_whole(lake):
+    text = csv_text(*[ticket()] * 50)
+    packed = gzip.compress(text.encode())
+    # The last two files are deliberately damaged.
+    files = {"raw/a.csv": packed, "raw/b.gz": text, "raw/cut.gz": packed[:-5], "raw/flipped.gz": packed[:-8] + bytes(8)}
+    put_files(lake.root, files)
+    load = load_raw_zone(lake, with_source=True)
+    counts = load.processed.groupBy("object_key", "compressed").count()
+    assert_same_rows(counts, [("raw/a.csv", True, 50), ("raw/b.gz", False, 50)])
+    assert values(load.rejected, "reason") == ["cannot be unpacked"] * 2
+
+
+def test_extra_columns_reach_the_table_from_the_files_that_have_them(lake):
+    extra = {"a.b c": " x ", "content": "007", "is_resolved": "no", "": "nameless"}
+    files = {
+        "raw/plain.csv": csv_text(ticket("T1")),
+        "raw/wide.csv": csv_text(ticket("T2") | extra, columns=[*TICKET_COLUMNS, *map(str.upper, extra)]),
+        "raw/rejected.csv": "other\n1",
+    }
+    put_files(lake.root, files)
+    assert len(load_raw_zone(lake, extra_columns=True).processed.columns) == 23 + 2
+    found = lake.catalog.sql("SELECT ticket_id, `a.b c`, content, is_resolved FROM processed_snapshot")
+    assert_same_rows(found, [("T1", None, None, 1), ("T2", " x ", "007", 1)])
+
+
+def test_any_number_of_columns_is_cataloged(lake):
+    names = [*TICKET_COLUMNS, *(f"c{number}" for number in range(1990))]
+    put_files(lake.root, {"raw/wide.csv": csv_text(ticket(c1989=7), columns=names)})
+    assert catalog_raw_folder(lake).count() == 2010
+    assert values(lake.catalog.sql("SELECT c1989 FROM raw_uploads"), "c1989") == [7]
+
+
 @pytest.mark.parametrize("prefix", ["", "p", "processed/", "results/old/"])
 def test_a_prefix_may_not_admit_the_output(lake, prefix):
     with pytest.raises(ValueError, match="own output"):
@@ -91,6 +143,19 @@ def test_only_notified_files_are_published_and_each_once(spark, lake):
     assert_same_rows(lake.catalog.sql("SELECT object_key, region FROM processed_uploads"), [("raw/a b.csv", "Eu")])
 
 
+def test_notifying_files_one_by_one_publishes_them_all(spark, lake):
+    def notify(key):
+        load = publish_notified(lake, messages(spark, message(1, notification(key))))
+        return load and values(load.processed)
+
+    put_files(lake.root, {"raw/a.csv": csv_text(ticket("T1")), "raw/note": "hello"})
+    assert (notify("raw/a.csv"), notify("raw/early.csv")) == (["T1"], None)
+    put_files(lake.root, {"raw/early.csv": csv_text(ticket("T2"))})
+    assert notify("raw/note") == ["T1", "T2"]
+    put_files(lake.root, {"raw/a.csv": csv_text(ticket("T33"))})
+    assert notify("raw/a.csv") == ["T2", "T33"]
+
+
 def test_notifications_of_other_keys_publish_nothing(spark, lake):
     put_files(lake.root, {"processed/a.csv": csv_text(ticket())})
     assert publish_notified(lake, messages(spark, message(1, notification("processed/a.csv")))) is None

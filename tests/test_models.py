@@ -2,6 +2,8 @@
 
 import math
 from datetime import date, timedelta
+from itertools import cycle, islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -18,7 +20,9 @@ from ticketmill.models.message_labels import IssueType
 from ticketmill.models.outcomes import BreachRisk
 from ticketmill.models.topics import Themes
 from ticketmill.operators.cleaning import standardize
-from ticketmill.sources.tables import read_processed, read_standardized
+from ticketmill.operators.versions import newest_versions
+from ticketmill.sources.tables import read_processed, read_standardized, read_table
+from ticketmill.streaming.queries import stream_ticket_triage
 
 # For each query, a condition that every one of its rows meets.
 SOUND_PREDICTIONS = {
@@ -113,21 +117,41 @@ def test_habits_are_shares_of_all_rows_of_a_customer(spark, tmp_path):
     assert_same_rows(queries.customer_clusters(spark, str(tmp_path)), [("C1", math.log10(5), 0.2, 0.4, 0.2, 0)])
 
 
-def test_themes_cut_across_issue_types_and_ignore_pleasantries(spark, lake):
-    subjects = {"invoice total": "billing", "refund form": "billing", "passkey prompt": "login", "pie chart": "reports"}
+def test_themes_come_from_the_text_alone_and_ignore_pleasantries(spark, lake):
+    subjects = ["invoice total", "refund form", "sign-in prompt", "pie chart", "dark mode", "tax receipt"]
+    sentences = ["The {} is broken.", "We cannot open the {} any more!", "Please look at the {}.", "Our {} lags badly."]
+    greetings = ["Hi.", "Good morning to the whole team!", "Dear madam or sir:"]
+    areas = cycle(["billing", "login", "reports", "calendar", None])
     rows = (
-        ticket(subject, product_area=area, issue_type=issue, initial_message=f"{greeting}, the {subject} is {issue}")
-        for subject, area in subjects.items()
-        for issue in ("broken", "slow", "missing")
-        for greeting in ("Hi", "Good morning to the whole team", "Dear madam or sir")
+        ticket(subject, product_area=next(areas), initial_message=f"{greeting} {sentence.format(subject)} Kind regards")
+        for subject, sentence, greeting in product(subjects, sentences, greetings)
     )
-    odd = [ticket("silent", initial_message=None), ticket("vague"), ticket("pie chart", initial_message="That chart!")]
-    standardized = standardize(tickets(spark, *rows, *odd))
-    Themes.fit(standardized).save(lake.table("themes", "models"))
-    assigned = Themes.load(lake.table("themes", "models")).assign(standardized)
-    named = [(subject, " ".join(sorted(subject.split()))) for subject in subjects]
+    odd = [ticket("silent", initial_message=None), *[ticket("vague", initial_message="It broke again")] * 50]
+    all_tickets = tickets(spark, *rows, *odd)
+    Themes.fit(all_tickets.select("initial_message")).save(lake.table("themes", "models"))
+    assigned = Themes.load(lake.table("themes", "models")).assign(all_tickets)
     found = assigned.select("ticket_id", "topic_words").distinct()
-    assert_same_rows(found, [("silent", None), ("vague", None), *named])
+    assert_same_rows(found, [("silent", None), ("vague", None), *zip(subjects, subjects)])
+    assert values(assigned.select("topic_no").distinct(), "topic_no") == [*range(6), None]
+
+
+def test_the_rarest_of_very_many_words_can_decide_a_prediction(spark):
+    common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 25_000)))
+    known = [*[ticket(initial_message=common)] * 3, ticket(initial_message="xylophone", issue_type="how_to")]
+    new = standardize(tickets(spark, *(ticket(initial_message=text) for text in ("xylophone", "unheard"))))
+    scored = IssueType.fit(standardize(tickets(spark, *known))).predict(new)
+    assert_same_rows(scored["initial_message", "predicted_type"], [("xylophone", "How_to"), ("unheard", "Defect")])
+
+
+def test_the_saved_models_keep_their_accuracy_on_arriving_tickets(spark, medium_tables):
+    triaged = stream_ticket_triage(spark, medium_tables)
+    newest = standardize(newest_versions(read_table(spark, medium_tables, "ticket_updates")))
+    new = newest.join(read_table(spark, medium_tables, "tickets"), "ticket_id", "left_anti")
+    assert values(triaged) == values(new)
+    assert triaged.selectExpr("avg(int(issue_type = predicted_type))").first()[0] >= 0.75
+    outcomes = triaged.join(new.select("ticket_id", BreachRisk.truth().alias("breached")), "ticket_id")
+    scored = outcomes.select("breached", "risk").dropna().toPandas()
+    assert area_under_curve(scored.breached, scored.risk) >= 0.7
 
 
 @pytest.mark.parametrize("query", SOUND_PREDICTIONS)

@@ -1,17 +1,24 @@
 """Listing, finding and reading the files of the store, and unpacking its notifications."""
 
+import gzip
+import json
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.builders import csv_text, frame, message, messages, notification, put_files, ticket, tickets, values
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan, rows_of
+from ticketmill.functions import csv_text as grammar
 from ticketmill.functions.object_keys import decode_key
-from ticketmill.sources.csv_records import read_records
+from ticketmill.sources.csv_records import loadable, read_records
 from ticketmill.sources.notifications import route_notifications
-from ticketmill.sources.object_store import find_objects, list_objects, put_objects, read_objects
+from ticketmill.sources.object_store import find_entries, list_objects, read_objects, read_zone
+from ticketmill.sources.store_files import HEAD_BYTES, StoreFiles
 
-ADMITTED = ["raw/.dot", "raw/_under.csv", "raw/a.csv", "raw/sub/deep/b", "raw/é 100%+[1].gz"]
+ADMITTED = ["raw/.dot", "raw/10:30.csv", "raw/_under.csv", "raw/a.csv", "raw/sub/deep/b", "raw/é 100%+[1].gz"]
 OUTSIDE = ["raw2/c.csv", "RAW/d.csv", "processed/raw/e.csv", "raw.csv"]
 
 
@@ -22,18 +29,30 @@ def test_the_prefix_alone_decides_what_is_listed(spark, tmp_path):
     assert list_objects(spark, str(tmp_path), "elsewhere/").isEmpty()
 
 
-def test_any_key_can_be_stored_and_none_leaves_the_root(spark, tmp_path):
-    keys = ["raw/a", "raw/a/b", "raw//c", "raw/../../d", "raw/", f"raw/{'x' * 400}"]
-    stored, root = [(key, f"text of {key}") for key in keys], str(tmp_path / "store")
-    assert put_objects(frame(spark, stored, "object_key string, content string"), root) == len(keys)
-    assert_same_rows(read_objects(list_objects(spark, root), root), stored)
-    assert [path.name for path in tmp_path.iterdir()] == ["store"]
+def test_every_name_is_read_once_and_ordinary_ones_without_python(spark, tmp_path):
+    root = str(tmp_path / "a [store]")
+
+    def zone():
+        return read_zone(list_objects(spark, root), root, "raw/", loadable)
+
+    put_files(root, {"raw/a.csv": csv_text(ticket())})
+    assert "MapInArrow" not in final_plan(zone())
+    put_files(root, dict.fromkeys(ADMITTED + OUTSIDE, csv_text(ticket())))
+    assert_same_rows(zone()["object_key", "content"], [(key, csv_text(ticket())) for key in ADMITTED])
+
+
+def test_a_flat_folder_is_listed_page_by_page(tmp_path):
+    put_files(tmp_path, {f"raw/{number}": "" for number in range(1500)})
+    entries = StoreFiles(f"file:{tmp_path}").files_below("raw", None, None)
+    next(entries)
+    put_files(tmp_path, {f"raw/{number}": "grown" for number in range(1500)})
+    assert [size for _, size, _ in entries] == [0] * 999 + [5] * 500
 
 
 def test_a_notified_key_cannot_reach_other_files(spark, tmp_path):
     put_files(tmp_path, {"store/raw/a.csv": "a", "store/processed/b": "b", "private": "c"})
-    keys = ["raw/a.csv", "raw/a.csv", "raw/gone.csv", "raw/../processed/b", "raw/../../private"]
-    found = find_objects(frame(spark, zip(keys), "object_key string"), str(tmp_path / "store"))
+    keys = ["raw/a.csv", "raw/a.csv", "raw/gone.csv", "raw/../processed/b", "raw/../../private", "raw/" + "x" * 400]
+    found = find_entries(frame(spark, zip(keys), "object_key string"), str(tmp_path / "store"))
     assert values(found, "object_key") == ["raw/a.csv"]
 
 
@@ -43,7 +62,39 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
     put_files(tmp_path, {"raw/large.csv": "\N{BYTE ORDER MARK}\n" + csv_text(*rows)})
     pieces = read_objects(list_objects(spark, str(tmp_path)), str(tmp_path), piece_bytes=piece_bytes)
     assert pieces.count() > 10
-    assert_same_rows(read_records(pieces).drop("object_key"), tickets(spark, *rows))
+    assert_same_rows(read_records(pieces.select("content")), tickets(spark, *rows))
+
+
+@pytest.mark.parametrize(("seed", "piece_bytes"), [(0, 1), (2_696_847_715, 5), (549_364_067, 23)])
+def test_the_cuts_change_no_record_whatever_the_quotes(spark, tmp_path, seed, piece_bytes):
+    # The files are deliberately damaged: stray, doubled and unclosed quotes stand anywhere, in headers too.
+    chance, root = random.Random(seed), str(tmp_path)
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", '27" é', "\N{BYTE ORDER MARK}"]
+    headers = ["a,b\n", '\N{BYTE ORDER MARK}"a\n",b"c\r\n', 'a,27" b\n', ""]
+    texts = [chance.choice(headers) + "".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(150)]
+    put_files(root, {f"raw/{n}": gzip.compress(text.encode()) if n % 3 == 0 else text for n, text in enumerate(texts)})
+
+    def records(pieces):
+        found, split = defaultdict(list), grammar.records(F.col("content"))
+        for key, _, header_and_records in sorted(rows_of(pieces.select("object_key", "start", split))):
+            for record in header_and_records[1:]:
+                found[key, header_and_records[0]].append(record)
+        return found
+
+    listing = list_objects(spark, root)
+    readable = values(listing.where("problem IS NULL"), "object_key")
+    whole = [(key, 0, texts[int(key.removeprefix("raw/"))]) for key in readable]
+    expected = records(frame(spark, whole, "object_key string, start long, content string"))
+    assert len(readable) > 130
+    assert records(read_zone(listing, root, "raw/", lambda files: files, piece_bytes)) == expected
+    assert records(read_zone(listing, root, "raw/", lambda files: files)) == expected
+
+
+def test_no_quote_makes_a_large_file_its_own_header(spark, tmp_path):
+    lines = "more text\n" * HEAD_BYTES
+    put_files(tmp_path, {"raw/stray": f'a 27" screen\n{lines}', "raw/unclosed": f'"a note\n{lines}'})
+    expected = [("raw/stray", b'a 27" screen\n', None), ("raw/unclosed", b"", "the header does not end")]
+    assert_same_rows(list_objects(spark, str(tmp_path))["object_key", "head", "problem"], expected)
 
 
 def test_a_file_that_has_grown_since_it_was_listed_is_not_read_in_part(spark, tmp_path):
@@ -73,3 +124,13 @@ def test_each_record_of_a_notification_is_routed(spark):
         *((number, 0, None, "unreadable") for number in (4, 5, 6)),
     ]
     assert_same_rows(found.select("event_id", "record_no", "object_key", "action"), expected)
+
+
+def test_a_notification_is_exactly_one_object_whose_records_are_objects(spark):
+    # These payloads are deliberately damaged.
+    sound = notification("raw/a.csv")
+    trailing = [sound + rest for rest in (',"x":1', ",{}", "]", ',{"closing mark":""}]')]
+    as_text = json.dumps({"Records": [json.dumps(json.loads(sound)["Records"][0])]})
+    payloads = [*trailing, as_text, f" {sound}\n", sound.replace('"bucket"', '"bucket": 1, "bucket"')]
+    found = route_notifications(messages(spark, *(message(number, text) for number, text in enumerate(payloads))))
+    assert_same_rows(found["event_id", "action"], enumerate(["unreadable"] * 4 + ["invalid", "process", "process"]))

@@ -63,7 +63,7 @@ def test_a_restart_catalogs_a_complete_snapshot_without_writing_it_again(lake, e
     run_gated_publish(lake, export(ticket("T1")))
     second = export(ticket("T2"))
     with monkeypatch.context() as outage, pytest.raises(StepFailed, match="'catalog output'"):
-        outage.delattr(Catalog, "register_processed")
+        outage.delattr(Catalog, "register_folders")
         run_gated_publish(lake, second, run_id="second")
     assert values(published(lake)) == ["T1"]
 
@@ -82,7 +82,24 @@ def test_a_new_catalog_finds_every_table_of_the_lake(spark, lake):
     assert values(attach(later, "tickets"), "region") == ["", "Eu"]
     attach_all(later)
     assert values(later.catalog.sql("SELECT * FROM processed_snapshot")) == ["T1"]
-    assert values(later.catalog.sql("SELECT * FROM processed_tickets_by_month")) == ["T1", "T2"]
+    assert values(spark.table(later.catalog.processed_name("tickets_by_month"))) == ["T1", "T2"]
+
+
+def test_names_of_tables_in_several_folders_are_restored_from_storage(spark, lake):
+    for status in ("open", "closed"):
+        lake.table("appended").append(tickets(spark, ticket(status=status)), separate_by=F.col("status"))
+        lake.table("keyed").supersede(tickets(spark, ticket(status=status), ticket(status, status="new")), ["ticket_id"])
+    merge.store_by_month(lake, tickets(spark), "empty")
+    lake.table("empty").replace_partitions(lake.table("empty").read(), [])
+    attach_all(lake)
+    files = set(Path(lake.root).rglob("*"))
+
+    lake.catalog.drop()
+    assert not [table for table in spark.catalog.listTables(lake.database) if not table.isTemporary]
+    attach_all(lake)
+    for name, statuses in {"appended": ["closed", "open"], "keyed": ["closed", "new", "new"], "empty": []}.items():
+        assert values(spark.table(lake.catalog.processed_name(name)), "status") == statuses
+    assert set(Path(lake.root).rglob("*")) == files
 
 
 def test_of_two_writers_the_second_to_finish_fails(spark, lake):
@@ -111,14 +128,17 @@ def test_the_published_name_follows_the_columns(spark, lake):
 def test_every_region_survives_its_folder(spark, lake):
     publish(lake, "tickets", in_regions(spark, "gone"), partition_by="region")
     regions = ["eu", "EU", "eu ", "", " ", "007", "1e3", "n/a", "a=b", "100%", "%41", "océanie", "..", None]
-    rows = in_regions(spark, *regions)
+    rows = in_regions(spark, *regions, "a/" * 70, "a/" * 71, "日" * 90, "~long-1")
     assert_same_rows(publish(lake, "tickets", rows, partition_by="region"), rows)
+    assert_same_rows(lake.table("tickets").read().fillna("", ["region"]), rows)
+    assert_same_rows(write_partitioned(rows, lake.path("results", "plain")).fillna("", ["region"]), rows)
 
 
 def test_a_query_for_one_region_opens_no_other_folder(spark, lake):
-    publish(lake, "tickets", in_regions(spark, "eu", "apac"), partition_by="region")
-    (other,) = Path(lake.root).rglob("region=Apac/*.parquet")
-    other.write_text("deliberately no longer Parquet")
+    publish(lake, "tickets", in_regions(spark, "eu", "apac", "long" * 99), partition_by="region")
+    for folder in ("region=Apac", "region=~long-*"):
+        (other,) = Path(lake.root).rglob(f"{folder}/*.parquet")
+        other.write_text("deliberately no longer Parquet")
     assert values(published(lake).where("region = 'Eu'")) == ["T1"]
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs. Each call of a job is a restart from its checkpoint."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -7,14 +8,23 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import csv_text, frame, message, notification, put_files, ticket, upload, values, version
-from tests.compare import assert_same_rows
+from tests.builders import csv_text, frame, message, notification, put_files, ticket, tickets, upload, values, version
+from tests.compare import assert_same_rows, rows_scanned
+from ticketmill import transform_tickets
+from ticketmill.models.message_labels import IssueType
+from ticketmill.models.outcomes import BreachRisk
+from ticketmill.operators.cleaning import standardize
+from ticketmill.plans.publish import publish
+from ticketmill.plans.raw_zone import load_raw_zone
 from ticketmill.schema import MESSAGE_SCHEMA, TICKET_SCHEMA, UPDATE_SCHEMA, UPLOAD_SCHEMA
+from ticketmill.session import settings_applied
 from ticketmill.sources import snapshots
 from ticketmill.streaming.inbox import Inbox
 from ticketmill.streaming.ingest import append_uploads, ingest_raw_zone, refresh_on_uploads
 from ticketmill.streaming.notifications import track_load_requests, track_missed_uploads
 from ticketmill.streaming.tickets import track_breach_alerts, track_episodes, track_hourly_kpis, track_queues
+from ticketmill.streaming.triage import track_triage
+from ticketmill.workspace import shared_folder, stage
 
 
 @pytest.fixture
@@ -53,6 +63,10 @@ def test_each_upload_is_appended_exactly_once(lake, arrive):
     assert set(earlier_files) < set(load.processed.inputFiles())
     assert values(load.rejected, "object_key") == ["raw/note"]
 
+    put_files(lake.root, {"processed/appended/part-unfinished.parquet": "deliberately half written"})
+    append_uploads(lake, arrive(UPLOAD_SCHEMA, upload(5, "raw/c", file_of("T3"))))
+    assert values(lake.catalog.sql("SELECT * FROM processed_appended")) == ["T1", "T1", "T2", "T3"]
+
 
 def test_a_snapshot_holds_the_newest_upload_of_each_key(lake, arrive):
     first = [upload(number, f"raw/{number}", file_of(f"T{number}"), second=10) for number in (1, 2, 3)]
@@ -75,6 +89,39 @@ def test_only_raw_uploads_start_a_rebuild(lake, arrive):
     assert lake.table("tickets").head() == built
 
 
+def test_without_a_new_raw_upload_a_table_that_another_job_published_stays(spark, lake, arrive):
+    exported = transform_tickets(tickets(spark, ticket("exported")))
+    publish(lake, "tickets", exported)
+    first = refresh_on_uploads(lake, arrive(UPLOAD_SCHEMA, upload(1, "results/x.csv", file_of("T1"))))
+    assert values(first.processed) == values(ingest_raw_zone(lake).processed) == ["exported"]
+
+    refresh_on_uploads(lake, arrive(UPLOAD_SCHEMA, upload(2, "raw/a", file_of("T2"))))
+    publish(lake, "tickets", exported)
+    assert values(refresh_on_uploads(lake, arrive(UPLOAD_SCHEMA)).processed) == ["exported"]
+
+
+def test_a_refresh_follows_renamed_deleted_and_backdated_files(lake):
+    raw = Path(lake.root, "raw")
+    put_files(raw, {"a.csv": file_of("T1"), "b.csv": file_of("T2"), "c.csv": file_of("T3")})
+    ingest_raw_zone(lake)
+    (raw / "a.csv").rename(raw / "renamed.csv")
+    (raw / "c.csv").unlink()
+    put_files(raw, {"b.csv": file_of("T4")})
+    os.utime(raw / "b.csv", (1e9, 1e9))
+    refreshed = ingest_raw_zone(lake).processed
+    assert values(refreshed) == ["T1", "T4"]
+    assert_same_rows(refreshed, load_raw_zone(lake).processed)
+
+
+def test_a_file_is_appended_once_even_if_the_job_stopped_before_noting_it(lake, monkeypatch):
+    put_files(lake.root, {"raw/a.csv": file_of("T1")})
+    append = snapshots.SnapshotTable.append
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(snapshots.SnapshotTable, "append", lambda table, rows: append(table, rows) or 1 / 0)
+        ingest_raw_zone(lake, "append")
+    assert values(ingest_raw_zone(lake, "append").processed) == ["T1"]
+
+
 @pytest.mark.parametrize(("mode", "expected"), [("refresh", ["T22", "T3"]), ("append", ["T1", "T22", "T3"])])
 def test_the_raw_zone_is_watched_for_new_and_rewritten_files(lake, mode, expected):
     put_files(lake.root, {"raw/a.csv": file_of("T1")})
@@ -113,6 +160,36 @@ def test_a_batch_writes_only_what_it_changed_until_the_table_is_written_afresh(s
     assert_same_rows(counts.select("sla_plan", "tickets"), [("Gold", 2), ("Trial", 1), (None, 2)])
 
 
+def test_every_batch_of_a_backlog_gets_its_own_commit(spark, lake, tmp_path):
+    folder, table = str(tmp_path / "backlog"), lake.table("hourly_kpis")
+    tickets(spark, *[ticket()] * 10).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(folder)
+    track_hourly_kpis(lake, spark.readStream.schema(TICKET_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder))
+    assert [values(table.read(number), "tickets") for number in table.versions()] == [[n] for n in range(1, 11)]
+
+
+def test_a_batch_of_one_row_reads_little_of_the_state_and_leaves_nothing_staged(spark, lake, arrive):
+    track_queues(lake, arrive(UPDATE_SCHEMA, *(version(number, f"T{number}", hour=0) for number in range(20_000))))
+    workspace = Path(shared_folder(spark).removeprefix("file:"), "ticketmill")
+    staged = set(workspace.glob("stage-*"))
+    counts = track_queues(lake, arrive(UPDATE_SCHEMA, version(-1, "T7", hour=1, status="open")))
+    assert_same_rows(counts["status", "tickets"], [("Resolved", 19_999), ("Open", 1)])
+    assert set(workspace.glob("stage-*")) == staged
+
+    one_key = stage(frame(spark, [("T7",)], "ticket_id string"))
+    lookup = lake.table("queue_counts_groups", "checkpoints").read_keys(one_key)
+    assert rows_scanned(lookup) < 20_000 / 10 and values(lookup) == ["T7"]
+
+
+def test_a_stop_between_the_two_commits_of_a_summary_moves_no_ticket_twice(lake, arrive, monkeypatch):
+    track_queues(lake, arrive(UPDATE_SCHEMA, version(1, "T1", hour=0, status="open")))
+    with monkeypatch.context() as outage, pytest.raises(AttributeError):
+        outage.delattr(snapshots.SnapshotTable, "supersede")
+        track_queues(lake, arrive(UPDATE_SCHEMA, version(2, "T1", hour=1)))
+    with settings_applied(lake.spark, {"spark.sql.streaming.minBatchesToRetain": "1"}):
+        counts = track_queues(lake, arrive(UPDATE_SCHEMA, version(3, "T2", hour=1)))
+    assert_same_rows(counts["status", "tickets"], [("Resolved", 2)])
+
+
 def test_a_job_without_input_has_an_empty_table(lake, arrive):
     assert track_queues(lake, arrive(UPDATE_SCHEMA)).isEmpty()
 
@@ -120,9 +197,9 @@ def test_a_job_without_input_has_an_empty_table(lake, arrive):
 def test_a_running_job_updates_its_table_after_each_batch(spark, lake, arrive):
     table = lake.table("hourly_kpis")
 
-    def wait_for(tickets):
+    def wait_for(count):
         deadline = time.monotonic() + 120
-        while not (table.exists() and values(table.read(), "tickets") == [tickets]):
+        while not (table.exists() and values(table.read(), "tickets") == [count]):
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
@@ -183,10 +260,24 @@ def test_a_notification_counts_for_the_uploads_of_the_quarter_hour_before(lake,
     assert_same_rows(seen.select("upload_id", "notifications", "missed"), expected)
 
 
-def test_only_months_with_new_rows_are_matched_again(lake, arrive):
+def test_only_the_keys_and_days_of_a_batch_are_matched_again(spark, lake, arrive):
     end_of_june, in_august = upload(1, "raw/a", second=-60), upload(2, "raw/a", second=40 * 24 * 3600)
-    track_missed_uploads(lake, arrive(UPLOAD_SCHEMA, end_of_june, in_august), arrive(MESSAGE_SCHEMA))
+    other_key = upload(3, "raw/b", second=-60)
+    track_missed_uploads(lake, arrive(UPLOAD_SCHEMA, end_of_june, in_august, other_key), arrive(MESSAGE_SCHEMA))
     in_july = message(1, notification("raw/a"), second=60)
     seen = track_missed_uploads(lake, arrive(UPLOAD_SCHEMA), arrive(MESSAGE_SCHEMA, in_july))
-    assert_same_rows(seen.select("upload_id", "missed"), [(1, False), (2, True)])
-    assert list(lake.table("upload_notifications").head().folders.values()) == [["2025-08"], ["2025-06"]]
+    assert_same_rows(seen.select("upload_id", "missed"), [(1, False), (2, True), (3, True)])
+    assert values(spark.read.parquet(lake.table("upload_notifications").locations()[-1]), "upload_id") == [1]
+
+
+def test_a_new_ticket_is_triaged_by_its_earliest_version(spark, lake, arrive):
+    known = standardize(tickets(spark, ticket("old", initial_message="crash"), ticket(None, issue_type="how_to")))
+    folders = lake.path("models", "issue_type"), lake.path("models", "breach_risk")
+    IssueType.fit(known).save(folders[0])
+    BreachRisk.untrained().save(folders[1])
+    silent = version(3, "T2", hour=0, initial_message=None, sla_plan="trial")
+    first = version(1, "T1", hour=5), version(2, "old", hour=0), silent, version(4, None, hour=0)
+    track_triage(lake, arrive(UPDATE_SCHEMA, *first), known, *folders)
+    late = version(5, "T1", hour=1, initial_message="A crash!", issue_type=None, created_at="never")
+    triaged = track_triage(lake, arrive(UPDATE_SCHEMA, late, silent), known, *folders)
+    assert_same_rows(triaged, [("T1", 5, "Gold", None, "Defect", 0.5), ("T2", 3, "Trial", "Defect", None, None)])
