@@ -88,7 +88,8 @@ def test_a_new_catalog_finds_every_table_of_the_lake(spark, lake):
 def test_names_of_tables_in_several_folders_are_restored_from_storage(spark, lake):
     for status in ("open", "closed"):
         lake.table("appended").append(tickets(spark, ticket(status=status)), separate_by=F.col("status"))
-        lake.table("keyed").supersede(tickets(spark, ticket(status=status), ticket(status, status="new")), ["ticket_id"])
+        changes = tickets(spark, ticket(status=status), ticket(status, status="new"))
+        lake.table("keyed").supersede(changes, ["ticket_id"])
     merge.store_by_month(lake, tickets(spark), "empty")
     lake.table("empty").replace_partitions(lake.table("empty").read(), [])
     attach_all(lake)

@@ -5,11 +5,13 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from tests.builders import frame, ticket, tickets
+from tests.builders import frame, ticket, tickets, updates, version
 from tests.compare import assert_same_rows, rows_of
 from ticketmill import transform_tickets
+from ticketmill.messages import wording
+from ticketmill.operators.cleaning import standardize
 from ticketmill.operators.desk_clock import with_desk_seconds
-from ticketmill.reports import customers, queries, service_levels
+from ticketmill.reports import customers, queries, resolution, satisfaction, service_levels, volume
 
 MARCH = date(2024, 3, 1)
 SHIFTS = "region string, time_zone string, weekday_no int, opens_minute int, closes_minute int"
@@ -89,3 +91,101 @@ def test_no_clock_loses_a_breach_of_a_whole_table(spark, small_tables):
     breaches = rows_of(queries.sla_breach_by_plan(spark, small_tables)["sla_plan", "breached"])
     for query in (queries.office_hours_breaches, queries.desk_hours_breaches):
         assert_same_rows(query(spark, small_tables)["sla_plan", "breached"], breaches)
+
+
+def test_breach_rates_by_plan_over_a_window_and_under_other_limits(spark):
+    rows = processed(spark, on(0, hours=30), on(27, hours=24), on(28, hours=50, status="open"), on(28, hours=None))
+    assert_same_rows(service_levels.breaches_by_plan(rows), [("Gold", 4, 3, 2, 0.5)])
+    rolling = [(MARCH, 1, 1.0), (date(2024, 3, 28), 2, 0.5), (date(2024, 3, 29), 3, 1 / 3)]
+    assert_same_rows(service_levels.rolling_breaches(rows)["created_day", "tickets_28d", "breach_rate_28d"], rolling)
+    what_if = [("Gold", 8, 4, 3, 0.75, 1), ("Gold", 30, 4, 1, 0.25, -1)]
+    assert_same_rows(service_levels.breaches_under_limits(rows, [8, 30]), what_if)
+
+
+def test_open_tickets_are_queued_and_banded_by_their_age(spark):
+    waiting = (on(day, name, hours=None) for day, name in [(0, "a"), (0, "b"), (5, "c"), (9, "at limit"), (11, "x")])
+    rows, now = standardize(tickets(spark, *waiting, on(0, "finished"))), datetime(2024, 3, 11)
+    queue = service_levels.overdue_queue(rows, now)["ticket_id", "hours_over", "queue_rank"]
+    assert_same_rows(queue, [("a", 216.0, 1), ("b", 216.0, 1), ("c", 96.0, 3)])
+    bands = volume.open_by_age(rows, now)["from_days", "tickets", "mean_age_days"]
+    assert_same_rows(bands, [(7, 2, 10.0), (1, 2, 3.0)])
+
+
+def test_a_pattern_is_risky_from_one_and_a_half_times_the_usual_rate(spark):
+    rows = processed(spark, *[on(0, hours=30, channel="phone")] * 3, on(0, channel="phone"), on(0), on(0))
+    found = service_levels.risky_patterns(rows, ["channel", "priority"], most_columns=1)
+    assert_same_rows(found, [("Phone", None, 4, 3, 1.5)])
+
+
+def test_volume_by_day_month_and_hour(spark):
+    rows = processed(spark, on(-366), on(-1), on(0), on(0.01, status="open"), on(7))
+    daily = [(MARCH, 2, 1), (date(2024, 3, 2), 0, 0)]
+    assert_same_rows(volume.daily_volume(rows, "Eu", MARCH, date(2024, 3, 2)), daily)
+    months = [(date(2023, 3, 1), 1, 0, 0, None, 1), (date(2024, 2, 1), 1, 0, 0, None, 1), (MARCH, 3, 1, 1, 2.0, 4)]
+    assert_same_rows(volume.monthly_trend(rows).drop("product_area"), months)
+    cells = [(3, 0, 1, 0.2, 1), (4, 0, 1, 0.2, 1), (5, 0, 3, 0.6, 2)]
+    assert_same_rows(volume.weekly_heatmap(rows).drop("channel"), cells)
+
+
+def test_top_issues_break_ties_by_name(spark):
+    rows = processed(spark, on(0, reopened=1), on(0), *(on(0, issue_type=kind) for kind in ("b", "a", None)))
+    expected = [(1, "Defect", 2, 0.5, 0.5), (2, "A", 1, 0.25, 0.0)]
+    assert_same_rows(volume.top_issues(rows, 2).drop("region", "product_area"), expected)
+
+
+def test_the_backlog_starts_with_what_was_open_before(spark):
+    rows = processed(spark, on(-5, hours=None), on(-5, hours=1), on(-1, hours=30), on(0.5, hours=12), on(0, hours=-1))
+    expected = [("Low", MARCH, 1, 1, 2), ("Low", date(2024, 3, 2), 0, 1, 1)]
+    assert_same_rows(volume.backlog(rows, MARCH, date(2024, 3, 2)), expected)
+
+
+def test_a_spike_lies_beyond_three_deviations_and_not_on_them(spark):
+    days = {"on it": [0, 1, 1, 1] + [2] * 5, "beyond": [0, 1, 1, 1] + [2] * 6}
+    rows = processed(spark, *(on(day, product_area=area) for area in days for day in days[area]))
+    found = volume.spikes(rows, MARCH, date(2024, 3, 9), baseline_days=2)
+    assert_same_rows(found, [("Beyond", date(2024, 3, 3), 6, 2.0, 1.0)])
+
+
+def test_percentiles_skip_open_tickets_and_survival_counts_them_while_observed(spark):
+    rows = tickets(spark, *(on(0, hours=hours) for hours in (1, 2, 2, 12)), on(0.75, hours=None))
+    assert_same_rows(resolution.exact_percentiles(transform_tickets(rows)), [("Gold", "Low", 4, 4.25, 2.0, 9.0, 11.7)])
+    curve = resolution.survival(standardize(rows), datetime(2024, 3, 2), [4, 8, 24])
+    assert_same_rows(curve.drop("priority"), [(4, 2, 0.4), (8, 1, 0.4), (24, 0, 0.0)])
+
+
+def test_a_stay_in_a_status_lasts_from_its_first_version(spark):
+    states = [(0, "open"), (1, "OPEN"), (3, "resolved"), (4, None), (5, "open"), (12, "resolved")]
+    versions = updates(spark, *(version(hour, "T1", hour, status=status) for hour, status in states))
+    expected = [("Open", "Resolved", 2, 1, 5.0, 7.0), ("Resolved", "Open", 1, 1, 2.0, 2.0)]
+    assert_same_rows(resolution.transitions(versions), expected)
+
+
+def test_satisfaction_figures(spark):
+    rated = on(0, hours=1, csat_score=5), on(0, hours=2, csat_score=3), on(0, hours=3, csat_score=1, reopened=1)
+    rows = processed(spark, *rated, on(0, csat_score=None, customer_sentiment="very_negative"))
+    assert_same_rows(satisfaction.mean_sentiment(rows), [("Billing", 4, 0.0, -0.5)])
+    buckets = [("Promoter", 2, 1, 0.5), ("Neutral", 1, 0, 0.25), ("Detractor", 1, 0, 0.25)]
+    assert_same_rows(satisfaction.buckets_by_speed(rows).drop("resolution_speed"), buckets)
+    assert_same_rows(satisfaction.rating_correlations(rows), [("Individual", 3, 0.0, -1.0, -math.sqrt(3) / 2)])
+
+
+def test_customer_figures(spark):
+    busy = on(0, "a", hours=48), on(1, "b", hours=24), on(2, "c", csat_score=1), on(40, "d", sla_plan="platinum")
+    rows = processed(spark, *busy, on(3, "e", customer_id="C2"), on(3, "f", customer_id=None))
+    card = customers.scorecard(rows)["customer_id", "tickets", "breached", "mean_csat", "latest_plan"]
+    assert_same_rows(card, [("C1", 4, 1, 3.25, "Platinum"), ("C2", 1, 0, 4.0, "Gold")])
+    assert_same_rows(customers.mark_repeat_contacts(rows)["ticket_id", "prior_7d"], zip("abcde", [0, 1, 2, 0, 0]))
+    assert_same_rows(customers.cohorts(rows), [(MARCH, 0, 2, 4, 2, 1.0), (MARCH, 1, 1, 1, 2, 0.5)])
+    peaks = [("C1", 4, 2, datetime(2024, 3, 2)), ("C2", 1, 1, datetime(2024, 3, 4))]
+    assert_same_rows(customers.peak_open_tickets(rows), peaks)
+
+
+def test_keywords_and_stock_replies(spark):
+    rows = tickets(
+        spark,
+        ticket(initial_message="Crash, crash here", agent_first_reply="Back in 4 hours", csat_score=2, reopened=1),
+        ticket(initial_message="here", agent_first_reply="back  in 48 HOURS ", csat_score=None, issue_type="how_to"),
+    )
+    marks = [("Defect", 1, "crash", 1, math.log(2)), ("How_to", 1, "here", 1, 0.0)]
+    assert_same_rows(wording.keywords(standardize(rows), 1), marks)
+    assert_same_rows(wording.stock_replies(rows), [("back in # hours", 2, 1, 2.0, 0.5)])

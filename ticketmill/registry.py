@@ -3,6 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,10 @@ _QUERY_PACKAGES = ("operators", "plans", "quality", "reports", "messages", "stre
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the packages' `queries` modules."""
     modules = (importlib.import_module(f"ticketmill.{package}.queries") for package in _QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: function for module in modules for name, function in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines for others."""
+    members = inspect.getmembers(module, inspect.isfunction)
+    return {name: member for name, member in members if member.__module__ == module.__name__ and name[0] != "_"}

@@ -7,7 +7,6 @@ this spells, and any `problem` that makes it unreadable. Files are read as *piec
 """
 
 import math
-import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
