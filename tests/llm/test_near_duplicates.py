@@ -78,18 +78,37 @@ def test_no_link_is_lost_in_groups_of_many_blocks(spark, as_if_large):
     assert_same_rows(duplicate_classes(documents(spark, rows), Likeness(block_members=8)), expected)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    tiles_per_member, links_in_tiles = [], group_links._links_in_tiles
+@pytest.fixture
+def rows_in_tiles(monkeypatch):
+    """For each pass of comparisons, its members and the rows that it deals out to tiles."""
+    counts, links_in_tiles = [], group_links._links_in_tiles
 
     def counting(members, tiles, similar):
-        tiles_per_member.append(members.agg(F.avg(F.size(tiles))).first()[0])
+        counts.append(tuple(members.agg(F.count("*"), F.zeroifnull(F.sum(F.size(tiles)))).first()))
         return links_in_tiles(members, tiles, similar)
 
     monkeypatch.setattr(group_links, "_links_in_tiles", counting)
-    chance, base = random.Random(0), made_up_words(120)
-    crowd = numbered(spark, [" ".join(reworded(base, 1, chance)) for _ in range(1500)])
-    assert set(values(duplicate_classes(crowd, Likeness(block_members=32)), "class_id")) == {0}
-    assert max(tiles_per_member) < 1.2
+    return counts
+
+
+def test_neither_near_copies_nor_pages_of_one_template_are_compared_pair_by_pair(spark, rows_in_tiles):
+    chance, base, template = random.Random(0), made_up_words(120), prose(100, seed=1)
+    copies = [" ".join(reworded(base, 1, chance)) for _ in range(1000)]
+    pages = [f"{template} {prose(20, seed)}" for seed in range(2, 1002)]
+    classes = duplicate_classes(numbered(spark, [*copies, *pages, f"{pages[0]} twin"]), Likeness(block_members=32))
+    assert values(classes, "class_id") == [0] * 1000 + [1000, *range(1000, 2000)]
+    assert not [(members, rows) for members, rows in rows_in_tiles if rows > 1.2 * members]
+
+
+def test_copies_just_below_the_threshold_are_compared_only_where_their_edits_coincide(spark, rows_in_tiles):
+    chance, base = random.Random(0), made_up_words(100)
+    rows = [(0, " ".join(base))]
+    for doc_id in range(1, 600):
+        changes = {place: f"typo{chance.randrange(12)}" for place in chance.sample(range(5, 95, 5), 3)}
+        rows.append((doc_id, " ".join(changes.get(place, word) for place, word in enumerate(base))))
+    assert_same_rows(duplicate_classes(documents(spark, rows), Likeness(block_members=24)), by_all_pairs(rows))
+    members, dealt_out = rows_in_tiles[1]
+    assert dealt_out <= 1.2 * members
 
 
 def test_odd_rows_have_a_defined_result(spark):

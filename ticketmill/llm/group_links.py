@@ -7,6 +7,7 @@ work. The others are compared with every block, so no connection is lost.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from ticketmill.workspace import stage
 Similar = Callable[[pa.Array, slice, slice], np.ndarray]
 
 _BLOCK_BYTES = 1 << 20
+_TILE_KEY = "group", "first", "second"
 _HUB, _LEFT, _RIGHT = range(3)
 
 
@@ -69,28 +71,36 @@ def _links_in_tiles(members: DataFrame, tiles: Column, similar: Similar) -> Data
     """Link each member `b` of a tile to the first member `a` that it is connected to there."""
 
     def link(batches: Batches) -> Iterator[Values]:
-        for batch in batches:
-            sides, docs, payloads = batch["members"].flatten().flatten()
-            sides, sizes = sides.to_numpy(), batch["members"].value_lengths().to_numpy()
-            roots, start = np.arange(len(sides)), 0
-            for size in sizes.tolist():
-                tile = slice(start, start + size)
-                on_left = np.count_nonzero(sides[tile] != _RIGHT)
+        for batch, starts in _whole_tiles(batches):
+            sides, docs, payloads = batch["side"].to_numpy(), batch["doc"], batch["payload"]
+            roots = np.arange(len(batch))
+            for start, end in pairwise([*starts, len(batch)]):
+                size, on_left = end - start, np.count_nonzero(sides[start:end] != _RIGHT)
                 if on_left and size > 1:
                     right = slice(on_left if on_left < size else 0, size)
-                    lefts, rights = np.nonzero(similar(payloads[tile], slice(0, on_left), right))
-                    roots[tile] = start + _first_connected(size, lefts, rights + right.start)
-                start += size
+                    lefts, rights = np.nonzero(similar(payloads[start:end], slice(0, on_left), right))
+                    roots[start:end] = start + _first_connected(size, lefts, rights + right.start)
             linked = np.flatnonzero(roots != np.arange(len(roots)))
-            groups = np.repeat(batch["group"].to_numpy(), sizes)
-            yield groups[linked], docs.take(roots[linked]), docs.take(linked), sides[roots[linked]] == _HUB
+            yield batch["group"].take(linked), docs.take(roots[linked]), docs.take(linked), sides[roots[linked]] == _HUB
 
     placed = members.select("group", "doc", "payload", F.inline(tiles))
     # Comparing costs far more than the bytes suggest, so Spark must not merge these partitions.
-    dealt = placed.repartition(shuffle_partitions(members.sparkSession), "group", "first", "second")
-    in_order = F.sort_array(F.collect_list(F.struct("side", "doc", "payload")))
-    gathered = dealt.groupBy("group", "first", "second").agg(in_order.alias("members"))
-    return map_batches(gathered, link, f"group long, a {DOCUMENT_KEY}, b {DOCUMENT_KEY}, to_hub boolean")
+    dealt = placed.repartition(shuffle_partitions(members.sparkSession), *_TILE_KEY)
+    in_order = dealt.sortWithinPartitions(*_TILE_KEY, "side", "doc")
+    return map_batches(in_order, link, f"group long, a {DOCUMENT_KEY}, b {DOCUMENT_KEY}, to_hub boolean")
+
+
+def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """The sorted rows in batches that cut no tile, each with the places where its tiles start."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        keys = np.array([batch[name].to_numpy() for name in _TILE_KEY])
+        *starts, last = 0, *(np.flatnonzero(np.diff(keys).any(axis=0)) + 1).tolist()
+        unfinished = [batch[last:]]
+        yield batch[:last], starts
+    for batch in unfinished:
+        yield batch, [0]
 
 
 def _first_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

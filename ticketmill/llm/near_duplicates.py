@@ -1,11 +1,12 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures and an exact check.
 
-1. One pass gives every document a fingerprint and a signature, of which one byte per coordinate is kept.
+1. One pass gives every document a fingerprint and a signature, kept as a hash per band and a byte per coordinate.
 2. Documents with the same shingles are merged, and only their first goes on.
-3. Documents that agree in a whole band meet. Those whose signatures agree enough overall form families.
+3. Documents that agree in a whole band form a group. Those whose signatures agree enough overall form families.
 4. The texts of each family are compared exactly, and the connected documents form a class.
 
-So only signatures travel once per band, and only members of a family are compared by their texts.
+So only signatures travel once per band, and only members of a family are compared by their texts. Large groups
+and families are first thinned out by `crowds`, and what remains of them is split by `group_links`.
 """
 
 import math
@@ -18,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.llm.arrays import Ragged
+from ticketmill.llm.arrays import Ragged, combine
+from ticketmill.llm.crowds import thin_out
 from ticketmill.llm.dart_minhash import dart_signatures, shingles, weighted_jaccard, weighted_sets
-from ticketmill.llm.group_links import spanning_links
+from ticketmill.llm.group_links import Similar, spanning_links
 from ticketmill.llm.relations import DOCUMENT_KEY, document_key, text_of
 from ticketmill.llm.tasks import Batches, Values, map_batches, sliced
 from ticketmill.operators.graph import connected_components
@@ -29,6 +31,9 @@ from ticketmill.workspace import stage, stage_result
 # Signatures may agree this many standard deviations less than the threshold before a pair is passed over.
 _DOUBT = 4
 
+# Keeps a similarity that equals the threshold from falling just below it in floating point.
+_ROUNDING = 1e-10
+
 # The darts of a short text take as much memory as this much text.
 _SIGNING_BYTES = 1024
 
@@ -64,7 +69,7 @@ class Likeness:
         return agreeing >= self.threshold * self.coordinates - _DOUBT * deviation
 
     def texts_agree(self, texts: pa.Array, left: slice, right: slice) -> np.ndarray:
-        return weighted_jaccard(shingles(texts, self.shingle_words), left, right) >= self.threshold - 1e-12
+        return weighted_jaccard(shingles(texts, self.shingle_words), left, right) >= self.threshold - _ROUNDING
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -93,17 +98,21 @@ def _roots(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(document_key().alias("doc"), text_of().alias("text"))
     signed = stage(_signed(texts, likeness)).rows
     by_shingles = signed.where("doc.id IS NOT NULL").groupBy("fingerprint")
-    distinct = stage(
-        by_shingles.agg(F.min("doc").alias("doc"), F.first("payload").alias("payload"), F.count("*").alias("copies"))
-    ).rows
+    alike = (F.first(name).alias(name) for name in ("bands", "signature", "mass"))
+    distinct = stage(by_shingles.agg(F.min("doc").alias("doc"), *alike, F.count("*").alias("copies"))).rows
+
+    met = _band_groups(distinct, likeness).join(distinct.select("doc", "signature", "mass"), "doc")
+    suspects = stage(met.join(texts, "doc").dropDuplicates(["doc"])).rows
 
-    met = stage(_band_groups(distinct, likeness)).rows
-    in_bands = met.join(distinct, "doc").select(F.explode("groups").alias("group"), "doc", "payload", "centrality")
-    families = connected_components(spanning_links(in_bands, likeness.signatures_agree, likeness.block_members))
+    def connect(members: DataFrame, payload: str, similar: Similar) -> DataFrame:
+        hopeful = thin_out(members, suspects, likeness.threshold, likeness.shingle_words, likeness.block_members)
+        loaded = hopeful.join(suspects, "doc").select("group", "doc", F.col(payload).alias("payload"), "centrality")
+        return connected_components(spanning_links(loaded, similar, likeness.block_members))
 
-    relatives = families.select(F.xxhash64("root").alias("group"), F.col("node").alias("doc")).join(met, "doc")
-    with_texts = relatives.join(texts, "doc").select("group", "doc", F.col("text").alias("payload"), "centrality")
-    classes = connected_components(spanning_links(with_texts, likeness.texts_agree, likeness.block_members))
+    families = connect(suspects.select("doc", F.inline("groups")), "signature", likeness.signatures_agree)
+    relatives = families.select(F.xxhash64("root").alias("group"), F.col("node").alias("doc"))
+    sizes = stage(relatives.groupBy("group").agg(F.count("*").alias("size"))).rows
+    classes = connect(stage(relatives.join(sizes, "group")).rows, "text", likeness.texts_agree)
 
     classed = distinct.join(classes.withColumnRenamed("node", "doc"), "doc", "left")
     shared = classed.where("root IS NOT NULL OR copies > 1").selectExpr("fingerprint", "coalesce(root, doc) AS root")
@@ -112,16 +121,24 @@ def _roots(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document's `fingerprint`, and as its `payload` the lowest byte of every coordinate of its signature."""
+    """Each document's `fingerprint`, the hashes of its `bands`, its `signature` in bytes, and its total `mass`."""
 
     def sign(batches: Batches) -> Iterator[Values]:
         for batch in sliced(batches, "text", row_bytes=_SIGNING_BYTES):
             hashes = shingles(batch["text"], likeness.shingle_words)
-            signatures = dart_signatures(*weighted_sets(hashes), likeness.coordinates).astype(np.uint8)
-            fingerprints = [*map(xxhash.xxh3_128_digest, hashes.to_binary().to_pylist())]
-            yield batch["doc"], fingerprints, [signature.tobytes() for signature in signatures]
+            sets, weights = weighted_sets(hashes)
+            darts = dart_signatures(sets, weights, likeness.coordinates)
+            bands = combine(darts, np.arange(likeness.coordinates)).reshape(-1, likeness.band_size).sum(axis=1)
+            yield (
+                batch["doc"],
+                [*map(xxhash.xxh3_128_digest, hashes.to_binary().to_pylist())],
+                Ragged.of_lengths(bands.view(np.int64), [likeness.bands] * len(batch)).to_lists(),
+                [*map(bytes, darts.astype(np.uint8))],
+                Ragged(weights, sets.bounds).sums(),
+            )
 
-    return map_batches(texts, sign, f"doc {DOCUMENT_KEY}, fingerprint binary, payload binary")
+    schema = f"doc {DOCUMENT_KEY}, fingerprint binary, bands array<long>, signature binary, mass double"
+    return map_batches(texts, sign, schema)
 
 
 def _band_groups(distinct: DataFrame, likeness: Likeness) -> DataFrame:
@@ -129,9 +146,8 @@ def _band_groups(distinct: DataFrame, likeness: Likeness) -> DataFrame:
 
     A group is named by its members, so that documents which share many bands are compared once.
     """
-    starts = F.sequence(F.lit(1), F.lit(likeness.coordinates), F.lit(likeness.band_size))
-    bands = distinct.select("doc", "payload", F.explode(starts).alias("start"))
-    bands = bands.selectExpr("doc", f"xxhash64(start, substring(payload, start, {likeness.band_size})) AS band")
+    bands = distinct.select("doc", F.explode("bands").alias("band"))
     groups = bands.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("group"))
     met = bands.join(stage(groups.where("size > 1")).rows, "band")
-    return met.groupBy("doc").agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
+    own_groups = F.collect_set(F.struct("group", "size")).alias("groups")
+    return met.groupBy("doc").agg(own_groups, F.sum("size").alias("centrality"))
