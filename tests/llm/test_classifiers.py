@@ -81,7 +81,7 @@ def test_insults_are_found_anywhere_in_odd_texts(spark):
     chance, vocabulary, insults = random.Random(0), made_up_words(300), "zorgle Blarghead"
     texts = [" ".join(chance.choices(vocabulary, k=40)) + f" {insults}" * (n % 5 == 0) for n in range(300)]
     labels = [*((n, int(n % 5 == 0)) for n in range(300)), (0, 1), (1, None), (None, 1), (300, 0), (999, 1)]
-    training = with_clashing_columns(numbered(spark, [*texts, None])), with_clashing_columns(frame(spark, labels, LABELS))
+    training = map(with_clashing_columns, [numbered(spark, [*texts, None]), frame(spark, labels, LABELS)])
     long_text = " ".join(chance.choices(vocabulary, k=40_000))
     cases = [(n, text, 0) for n, text in enumerate([*ODD_TEXTS, long_text])]
     cases += [(50, f"{long_text} {insults}", 1), (None, insults.upper(), 1), *[(51, f"you {insults}!", 1)] * 2]

@@ -28,8 +28,8 @@ def quotations(docs, items):
         found = plain_words(text)
         return set(zip(*(found[shift:] for shift in range(13))))
 
-    sought = [(item_id, runs(text)) for item_id, text in items]
-    return {(doc_id, item) for doc_id, own in ((n, runs(text)) for n, text in docs) for item, its in sought if its & own}
+    sought, held = ([(row_id, runs(text)) for row_id, text in rows] for rows in (items, docs))
+    return {(doc_id, item_id) for doc_id, own in held for item_id, its in sought if its & own}
 
 
 @settings(max_examples=300)

@@ -55,7 +55,7 @@ def test_lines_within_the_bound_share_an_anchor_and_a_variant(edits, line, chanc
     pair = EditBound(unit="character").symbols(pa.array([line, "".join(edited(line, edits, chance))]))
     found = anchors(pair, edits, shortest=4)
     assert set(found[0]) & set(found[1])
-    variants = [{key for rows, keys, _ in deletion_variants(pair, edits) for key in keys[rows == row]} for row in (0, 1)]
+    variants = [{key for rows, keys, _ in deletion_variants(pair, edits) for key in keys[rows == n]} for n in (0, 1)]
     assert variants[0] & variants[1]
     assert within_edits(pair[0], pair[1], edits - 1) == (edit_distance(pair[0], pair[1]) < edits)
 

@@ -64,9 +64,10 @@ def test_the_models_tell_unseen_random_strings_from_unseen_identifiers(spark, sm
     chance = random.Random(0)
     unseen = rows_of(read_table(spark, small_tables, "documents").where("doc_id % 2 = 1").select("text"))
     words = re.findall(r"\b[a-z]{5,}\b", " ".join(text for (text,) in unseen))
-    styles = ["_".join, "-".join, "/".join, lambda some: "".join(map(str.title, some)), lambda some: "_".join(some).upper()]
-    identifiers = [style(chance.sample(words, 4)) for style in styles * 100] + ["4111111111111111"]
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"]
+    phrases = [" ".join(chance.sample(words, 4)) for _ in range(100)]
+    styles = [(str.lower, "_"), (str.lower, "-"), (str.lower, "/"), (str.title, ""), (str.upper, "_")]
+    identifiers = [case(phrase).replace(" ", glue) for phrase in phrases for case, glue in styles] + ["4" + "1" * 15]
+    alphabets = [string.digits + letters for letters in (string.ascii_letters + "+/", string.ascii_uppercase, "ABCDEF")]
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets * 100]
 
     def share_reported(tokens):
