@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ticketmill.llm.dart_minhash import shingles, weighted_sets
 from ticketmill.llm.relations import DOCUMENT_KEY
 from ticketmill.llm.tasks import Batches, Values, map_batches, sliced
-from ticketmill.operators.versions import top_per_group
 from ticketmill.workspace import stage
 
 # Covers the rounding of masses, so that nobody leaves who is right at the threshold.
@@ -59,8 +58,10 @@ def _rare_shingles(docs: DataFrame, shingle_words: int, few: int) -> DataFrame:
             yield sets.values.view(np.int64), batch["doc"].take(sets.rows), weights
 
     held = map_batches(docs.select("doc", "text"), scatter, f"shingle long, doc {DOCUMENT_KEY}, weight double")
-    some_holders = top_per_group(held, ["shingle"], ["shingle"], few + 1)
-    holders = some_holders.groupBy("shingle").agg(F.collect_list(F.struct("doc", "weight")).alias("holders"))
-    rare = holders.withColumn("size", F.size("holders")).where(F.col("size") <= few)
+    # Common shingles are counted first, so that their holders are never gathered.
+    common = stage(held.groupBy("shingle").count().where(F.col("count") > few).select("shingle")).rows
+    uncommon = stage(held.join(common, "shingle", "left_anti")).rows
+    holders = F.collect_list(F.struct("doc", "weight")).alias("holders")
+    rare = uncommon.groupBy("shingle").agg(holders, F.count("*").alias("size"))
     weights = rare.select(F.xxhash64(F.sort_array("holders.doc")).alias("group"), "size", F.inline("holders"))
     return weights.groupBy("group", "size", "doc").agg(F.sum("weight").alias("weight"))

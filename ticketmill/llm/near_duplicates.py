@@ -101,7 +101,7 @@ def _roots(docs: DataFrame, likeness: Likeness) -> DataFrame:
     alike = (F.first(name).alias(name) for name in ("bands", "signature", "mass"))
     distinct = stage(by_shingles.agg(F.min("doc").alias("doc"), *alike, F.count("*").alias("copies"))).rows
 
-    met = _band_groups(distinct, likeness).join(distinct.select("doc", "signature", "mass"), "doc")
+    met = stage(_band_groups(distinct, likeness).join(distinct.select("doc", "signature", "mass"), "doc")).rows
     suspects = stage(met.join(texts, "doc").dropDuplicates(["doc"])).rows
 
     def connect(members: DataFrame, payload: str, similar: Similar) -> DataFrame:
