@@ -18,7 +18,7 @@ def connect(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the input tables which `sql` names."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        if re.search(rf"\b(FROM|JOIN) {path.stem}\b", sql):
+        if re.search(rf"\b{path.stem}\b", sql):
             files = str(path / "*.parquet" if path.is_dir() else path)
             connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet(?)", [files])
     return connection

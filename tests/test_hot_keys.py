@@ -134,7 +134,8 @@ def test_raking_by_factors_equals_rescaling_every_cell(spark, as_if_large):
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: {"spark.checkpoint.dir": str(tmp_path)}[key])
+    named = {"spark.checkpoint.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: named.get(key, default))
     assert stage(spark.range(3)).count == 3
     assert list(Path(tmp_path).rglob("*.parquet"))
 

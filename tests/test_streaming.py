@@ -180,13 +180,15 @@ def test_a_batch_of_one_row_reads_little_of_the_state_and_leaves_nothing_staged(
     assert rows_scanned(lookup) < 20_000 / 10 and values(lookup) == ["T7"]
 
 
-def test_a_stop_between_the_two_commits_of_a_summary_moves_no_ticket_twice(lake, arrive, monkeypatch):
+@pytest.mark.parametrize("retained_batches", ["100", "2"])
+def test_a_stop_between_the_two_commits_of_a_summary_moves_no_ticket_twice(lake, arrive, monkeypatch, retained_batches):
     track_queues(lake, arrive(UPDATE_SCHEMA, version(1, "T1", hour=0, status="open")))
-    with monkeypatch.context() as outage, pytest.raises(AttributeError):
-        outage.delattr(snapshots.SnapshotTable, "supersede")
-        track_queues(lake, arrive(UPDATE_SCHEMA, version(2, "T1", hour=1)))
-    with settings_applied(lake.spark, {"spark.sql.streaming.minBatchesToRetain": "1"}):
-        counts = track_queues(lake, arrive(UPDATE_SCHEMA, version(3, "T2", hour=1)))
+    with settings_applied(lake.spark, {"spark.sql.streaming.minBatchesToRetain": retained_batches}):
+        for hour, commit in enumerate(["replace", "supersede"], 2):
+            with monkeypatch.context() as outage, pytest.raises(AttributeError):
+                outage.delattr(snapshots.SnapshotTable, commit)
+                track_queues(lake, arrive(UPDATE_SCHEMA, version(hour, "T1", hour)))
+        counts = track_queues(lake, arrive(UPDATE_SCHEMA, version(4, "T2", hour=1)))
     assert_same_rows(counts["status", "tickets"], [("Resolved", 2)])
 
 

@@ -84,7 +84,7 @@ class ParsedFiles:
         if not (self.files.exists() and listing.isEmpty()):
             unread = loadable(listing)
             # A stop between the two appends leaves records of files that are not listed yet.
-            if self.records.exists():
+            if self.records.versions().stop != self.files.versions().stop:
                 unread = unread.join(self.records.read().select("upload_id").distinct(), "upload_id", "left_anti")
             pieces = read_objects(stage(unread).rows, self.root, ["upload_id"])
             self.records.append(convert(read_records(pieces.select("upload_id", "object_key", "content"))))
@@ -117,7 +117,7 @@ def publish_notified(
         with step("find files"):
             keys = stage(notified_uploads(messages, prefix).select("object_key").distinct())
             if keys.count:
-                notified.append(keys.rows)
+                notified.supersede(keys.rows, ["object_key"])
             if find_entries(keys.rows, lake.root).isEmpty():
                 return None
         with step("catalog input"):

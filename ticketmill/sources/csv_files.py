@@ -1,13 +1,12 @@
 """CSV exports: a file, or a folder of files, that is loaded whole or not at all."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketmill.schema import TICKET_SCHEMA, MissingColumnsError
 from ticketmill.sources import paths
 from ticketmill.sources.csv_records import header_names, loadable, read_records, rejected, text_schema
-from ticketmill.sources.object_store import PIECE_BYTES, find_entries, list_entries, read_objects, read_zone, with_heads
+from ticketmill.sources.object_store import PIECE_BYTES, read_objects, read_zone, visible_files, with_heads
 
 # Reader options for files whose quoted fields hold line breaks and doubled quotes.
 QUOTED_TEXT = {"multiLine": True, "escape": '"'}
@@ -19,29 +18,28 @@ _INFERRED_TIMES = {"timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]"
 def read_export(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The tickets in standard CSV, plain or gzip, read as the raw zone is: a large file by many tasks.
 
-    Declared columns get their types and all others pass through as text, under lower-cased names. In a folder,
-    empty files and names that start with `_` or `.` are no part of the export.
+    Declared columns get their types and all others pass through as text, under lower-cased names. Empty files, and
+    names that start with `_` or `.`, are no part of an export.
 
     Raises:
+        FileNotFoundError: if there is no file.
         MissingColumnsError: if any file lacks a required column.
         ValueError: if any file cannot be read.
     """
-    if is_folder := paths.is_folder(spark, path):
-        root, entries = path, list_entries(spark, path, "").where(~F.col("object_key").rlike("(^|/)[_.]"))
-    else:
-        root, _, name = paths.qualified(spark, path).rpartition("/")
-        entries = find_entries(spark.range(1, numPartitions=1).select(F.lit(name).alias("object_key")), root)
-    listing = with_heads(entries.where("size > 0"), root)
+    is_folder = paths.is_folder(spark, path)
+    root = path if is_folder else paths.qualified(spark, path).rpartition("/")[0]
+    listing = with_heads(visible_files(spark, root, path).where("size > 0"), root)
     if unfit := rejected(listing).first():
         if unfit.problem:
             raise ValueError(f"{unfit.object_key}: {unfit.problem}")
         raise MissingColumnsError(unfit.missing_columns.split(","))
+    if not (names := [name for name in header_names(listing) if name]):
+        raise FileNotFoundError(f"{path} holds no export")
     if is_folder:
         pieces = read_zone(listing, root, "", loadable, piece_bytes)
     else:
         pieces = read_objects(listing, root, piece_bytes=piece_bytes)
-    names = [name for name in header_names(listing) if name]
-    return read_records(pieces.select("content"), text_schema(names) or TICKET_SCHEMA)
+    return read_records(pieces.select("content"), text_schema(names))
 
 
 def header_schema(spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA, **options) -> StructType:

@@ -50,6 +50,16 @@ def list_entries(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> Da
     return _for_each(entries, root, StoreFiles.files_below, _ENTRY)
 
 
+def visible_files(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The entry and the `content` of each file at or below `path` that Spark's own sources can see."""
+    return spark.read.load(paths.without_wildcards(path), "binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(paths.join(paths.qualified(spark, root), "")) + 1)).alias("object_key"),
+        F.col("length").alias("size"),
+        F.unix_micros("modificationTime").alias("modified"),
+        "content",
+    )
+
+
 def find_entries(keys: DataFrame, root: str) -> DataFrame:
     """The entries of the files named in `object_key`. Keys without a file are left out."""
     return _for_each(_spread(keys.select("object_key").distinct(), "object_key"), root, StoreFiles.find, _ENTRY)
@@ -78,15 +88,10 @@ def read_zone(
     spark, folder = listing.sparkSession, paths.join(root, prefix.rpartition("/")[0])
     if not paths.exists(spark, folder):
         return read_objects(wanted(listing), root, piece_bytes=piece_bytes)
-    files = spark.read.load(paths.without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
     # Hadoop cannot open a local file with a colon in its name.
-    files = files.where((F.col("length") <= piece_bytes) & ~F.col("_metadata.file_name").contains(":")).select(
-        F.substr("path", F.lit(len(paths.join(paths.qualified(spark, root), "")) + 1)).alias("object_key"),
-        F.col("length").alias("size"),
-        F.lit(False).alias("compressed"),
-        F.lit(0).cast("long").alias("start"),
-        "content",
-    )
+    can_open = (F.col("size") <= piece_bytes) & ~F.col("_metadata.file_name").contains(":")
+    whole = {"compressed": F.lit(False), "start": F.lit(0).cast("long")}
+    files = visible_files(spark, root, folder).where(can_open).drop("modified").withColumns(whole)
     others = wanted(listing).join(files.drop("content"), ["object_key", "size", "compressed"], "left_anti")
 
     content = F.col("content")

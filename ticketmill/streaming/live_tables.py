@@ -114,18 +114,24 @@ def _follow(
         return named.select("key.*", "value.*")
 
     def catch_up() -> None:
-        head = progress.head()
-        published = int(head.label) if head else -1
+        published, begun = _last_batch(progress), _last_batch(lake.table(name))
         while published < (newest := newest_batch(lake, name)):
             # Spark forgets old changes. A table that has fallen that far behind takes all rows at once.
-            if newest - published > surely_retained and not lake.table(name).has_label(str(published + 1)):
-                published, changed = newest, state(batchId=newest)
+            batch = newest if newest - published > surely_retained else published + 1
+            batch = begun if begun > published else batch
+            if batch == published + 1:
+                changed = state(readChangeFeed=True, changeStartBatchId=batch, changeEndBatchId=batch)
             else:
-                published += 1
-                changed = state(readChangeFeed=True, changeStartBatchId=published, changeEndBatchId=published)
+                changed = state(batchId=batch)
             with releasing_stages():
-                publish(changed, published)
+                publish(changed, batch)
+            published = batch
         if not progress.exists():
             publish(no_rows(spark, fields), published)
 
     run_streams(lake, {name: stream.writeStream.outputMode("update").format("noop"), **beside}, catch_up, every)
+
+
+def _last_batch(table: SnapshotTable) -> int:
+    head = table.head()
+    return int(head.label) if head else -1
