@@ -59,11 +59,17 @@ class LatentSpace:
     places: np.ndarray
     basis: np.ndarray
 
+    def weights(self, passages: Passages) -> np.ndarray:
+        """The weight of each word. Together, those of one term have its `idf` times the root of their number."""
+        terms = passages.terms.T.astype(np.int32, order="C")
+        counts = sum((terms == column).view(np.uint8) for column in terms)
+        return self.idf.take(passages.terms) / np.sqrt(counts, dtype=np.float32).T
+
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' TF-IDF vectors in this space."""
         vectors = np.zeros((len(passages.terms), self.basis.shape[1]), np.float32)
-        for terms in passages.terms.T:
-            vectors += self.basis.take(self.places.take(terms), axis=0) * self.idf.take(terms)[:, None]
+        for terms, weights in zip(passages.terms.T, self.weights(passages).T):
+            vectors += self.basis.take(self.places.take(terms), axis=0) * weights[:, None]
         return vectors
 
 
@@ -72,7 +78,8 @@ def fit_latent_space(docs: DataFrame, sought: DataFrame, rank: int, fit_document
 
     Inverse frequencies count the passages of all documents. The singular vectors are those of all sought passages
     together with the passages of about `fit_documents` documents. Both parts weigh the same in sum, since the corpus
-    alone would spend every dimension on its most frequent words.
+    alone would spend every dimension on its most frequent words. A term that is not sought and stands in just one
+    sampled passage says nothing about the company it keeps, and gets no direction.
     """
     corpus, sought = docs.select(text_of().alias("text"), lot().alias("lot")), sought.select(text_of().alias("text"))
     frequencies = _passage_frequencies(corpus.select("text"))
@@ -83,10 +90,11 @@ def fit_latent_space(docs: DataFrame, sought: DataFrame, rank: int, fit_document
         parts = [stage(part).rows for part in (drawn, sought.distinct())]
         counts = [_passage_frequencies(part) for part in parts]
         weighted = [part.withColumn("weight", F.lit(1 / max(n[_PADDING], 1))) for part, n in zip(parts, counts)]
-        fitted = np.flatnonzero(sum(counts)[:_PADDING])
+        fitted = np.flatnonzero(((counts[0] > 1) | (counts[1] > 0))[:_PADDING])
         places = np.zeros(_PADDING + 1, np.int32)
         places[fitted] = np.arange(1, len(fitted) + 1)
         directions = np.random.default_rng(0).standard_normal((len(fitted) + 1, rank + _OVERSAMPLING), np.float32)
+        directions[0] = 0
         return _singular_space(weighted[0].union(weighted[1]), LatentSpace(idf, places, directions), rank)
 
 
@@ -127,13 +135,12 @@ def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
         product = np.zeros(local.basis.shape[::-1], np.float32)
         for batch in sliced(batches, "text"):
             passages = cut_passages(words(batch["text"]))
-            terms, idf = passages.terms, local.idf[passages.terms]
-            squared_lengths = (idf**2 * (terms[:, :, None] == terms[:, None, :]).sum(axis=2)).sum(axis=1)
+            squared_lengths = np.square(local.idf[passages.terms]).sum(axis=1)
             scales = (batch["weight"].to_numpy()[passages.rows] / squared_lengths).astype(np.float32)
-            places = local.places[terms].ravel()
+            places, weights = local.places[passages.terms].ravel(), local.weights(passages)
             for column, coordinates in zip(product, local.project(passages).T * scales):
-                np.add.at(column, places, (idf * coordinates[:, None]).ravel())
-        touched = np.flatnonzero(product.any(axis=0))
+                np.add.at(column, places, (weights * coordinates[:, None]).ravel())
+        touched = 1 + np.flatnonzero(product[:, 1:].any(axis=0))
         yield touched, *product[:, touched]
 
     names = [f"x{column}" for column in range(space.basis.shape[1])]

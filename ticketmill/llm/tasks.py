@@ -39,6 +39,8 @@ def map_batches(
     def typed(batches: Batches) -> Batches:
         for columns in function(batches):
             yield _record_batch(columns, arrow_schema)
+        # The worker lives on, and what it keeps counts against its executor.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

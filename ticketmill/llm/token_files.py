@@ -60,7 +60,7 @@ def write_token_files(
     if paths.exists(spark, folder):
         raise FileExistsError(folder)
     vocabulary = Vocabulary(spark, tokenizer_path)
-    id_count = max(vocabulary.size, end_id + 1)
+    id_count = max(vocabulary.size(), end_id + 1)
     dtype = np.min_scalar_type(id_count - 1)
 
     def ids_of(batches: Batches) -> Iterator[np.ndarray]:

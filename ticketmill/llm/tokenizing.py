@@ -27,7 +27,7 @@ _SLICE_BYTES = 5 << 20
 _CALL_BYTES = 1 << 15
 
 # A worker forgets the later half of its chunks beyond this size. Frequent chunks were met early, and stay.
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 24 << 20
 
 # By byte: ASCII letters; other ASCII; and first bytes of characters that cannot be white space.
 _LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
@@ -48,9 +48,11 @@ class Vocabulary:
     """A tokenizer file, read once and sent to the executors, so that they need no access to its path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        definition = paths.read_text(spark, path)
-        self.size = _encoder(definition).size
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(paths.read_text(spark, path))
+
+    def size(self) -> int:
+        """One more than the greatest id."""
+        return max(Tokenizer.from_str(self._definition.value).get_vocab().values()) + 1
 
     def encode(self, batches: Batches, end_id: int | None = None) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """Inside a task: slices of the batches, each with the ids of its `text`, which `end_id` closes if given."""
@@ -70,7 +72,6 @@ class ChunkEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = max(self._tokenizer.get_vocab().values()) + 1
         self._can_cut = _splits_by_byte_level_pattern(json.loads(definition))
         self._memo_bytes = memo_bytes
         self._chunks = pa.array([], pa.large_string())
