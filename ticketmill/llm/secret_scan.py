@@ -33,7 +33,7 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
-# The tokens that the Markov models judge.
+# The tokens that the Markov models are asked about.
 RANDOM = Shape("random", r"[A-Za-z0-9+/_-]{16,}", 0, 16)
 
 # The characters of such tokens, and the range of their codes.
@@ -179,6 +179,11 @@ def _transitions(token: Column) -> Column:
     """The number `128 * a + b` of each pair of neighbouring codes in a token of one or more ASCII characters."""
 
     def pairs(codes: Column) -> Column:
-        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, place: F.get(codes, place) * _CODES + code)
+        def code(place: Column) -> Column:
+            return F.ascii(F.substr(codes, place, F.lit(1)).cast("string"))
 
-    return let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), pairs)
+        all_but_last = F.slice(F.sequence(F.lit(1), F.length(codes)), 1, F.length(codes) - 1)
+        return F.transform(all_but_last, lambda place: code(place) * _CODES + code(place + 1))
+
+    # A place is found at once in bytes, but only by counting in a string.
+    return let(token.cast("binary"), pairs)
