@@ -30,6 +30,7 @@ class Lake:
     ```
 
     With `keep_versions`, a table is cleaned of all older versions whenever it changes; see `SnapshotTable.clean`.
+    Keep at least two where others read along, since they are still on the previous version at that moment.
     """
 
     spark: SparkSession
