@@ -93,8 +93,9 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 20_000) ->
     if not code.size:
         return model
 
-    shares = [(lang, number, docs_per_language / size) for number, (lang, size) in enumerate(sizes)]
-    drawn = known.join(F.broadcast(spark.createDataFrame(shares, "lang string, number long, share double")), "lang")
+    shares = [docs_per_language / size for _, size in sizes]
+    quotas = pa.table({"lang": model.languages, "number": range(len(sizes)), "share": shares})
+    drawn = known.join(F.broadcast(spark.createDataFrame(quotas)), "lang")
     with releasing_stages():
         sample = stage(drawn.where("lot < share").select("number", "text")).rows
         model = replace(model, classifiers=_binary_classifiers(_ngram_counts(sample, len(sizes), hash_bits), code))
