@@ -80,20 +80,24 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel(tuple(round(ratios.get(step, 0), 3) for step in range(_CODES**2)))
 
 
-def labelled_tokens(docs: DataFrame, documents: int = 200) -> DataFrame:
+def labelled_tokens(docs: DataFrame, documents: int = 300, phrases_each: int = 200) -> DataFrame:
     """Samples for `fit_secret_model`, for a corpus that comes without labelled secrets.
 
     Its own words are ordinary, joined in the ways that identifiers, paths and numbers are written. Digests of them
     are random, in the alphabets that keys are written in.
 
     Args:
-        documents: The bound of the training sample: the words of about this many documents are used.
+        documents: The bound of the training sample: about this many documents are drawn.
+        phrases_each: Each gives at most this many phrases of three words, spread evenly over its text.
     """
     drawn = docs.where(lot() * docs.count() < documents).select(text_of().alias("text")).distinct()
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/])[A-Za-z][a-z]*(?![A-Za-z0-9+/])"), 0)
-    triples = let(words, lambda all_words: F.transform(all_words, lambda _, place: F.slice(all_words, place + 1, 3)))
-    phrases = drawn.select(F.posexplode(triples).alias("place", "words")).where("place % 3 = 0")
 
+    def triples(found: Column) -> Column:
+        stride = F.greatest(F.ceil(F.size(found) / phrases_each), F.lit(3)).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(found), stride), lambda start: F.slice(found, start, 3))
+
+    phrases = drawn.where(F.size(words) > 0).select(F.posexplode(let(words, triples)).alias("place", "words"))
     spaced, number = F.lower(F.array_join("words", " ")), F.crc32(F.array_join("words", " ")).cast("string")
     ordinary = F.array(
         F.array_join("words", ""),
