@@ -25,7 +25,7 @@ from ticketmill.llm.text_features import characters, verbatim_words
 from ticketmill.workspace import stage, stage_result
 
 # What identifies and orders a line: its document's key and its number there.
-_LINE = "struct<id: long, version: int, number: int>"
+_LINE = "struct<id: long, version: long, number: int>"
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ticketmill.workspace import stage
 
-DOCUMENT_KEY = "struct<id: long, version: int>"
+DOCUMENT_KEY = "struct<id: long, version: long>"
 
 
 def document_key() -> Column:
-    """What identifies and orders a document: its id and, should two texts share an id, a hash of the text."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"))
+    """What identifies and orders a document: its id and, should texts share an id, a 64-bit hash of the text."""
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
 
 
 def text_of() -> Column:
