@@ -104,3 +104,12 @@ def test_no_documents_stay_none(spark):
 def test_a_bound_that_would_match_any_short_lines_is_refused():
     with pytest.raises(ValueError, match="more symbols than edits"):
         EditBound(edits=2, shortest=2)
+
+
+def test_repeated_rows_are_verified_once(spark, monkeypatch):
+    pairs, verify = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda *given: pairs.append(verify(*given).count()) or verify(*given))
+    line = "one two three four five six seven"
+    cleaned = deduplicate_lines(documents(spark, [(1, f"{line}\n{line} eight")] * 100))
+    assert_same_rows(cleaned, [(1, line, 1, 1)] * 100)
+    assert pairs == [1]

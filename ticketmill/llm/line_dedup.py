@@ -115,14 +115,15 @@ def _first_occurrences(docs: DataFrame, bound: EditBound) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The `content` of each `line` that shares an anchor with another."""
+    """The `content` of each `line` that shares an anchor with another, once however often its row is repeated."""
     anchored = with_shared_key(firsts.select("line", F.explode("anchors").alias("anchor")), "anchor")
     wanted = anchored.select("line.*").groupBy("id", "version").agg(F.collect_set("number").alias("numbers"))
     picked = let(
         F.split(text_of(), "\n"),
         lambda lines: F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("content"))),
     )
-    return docs.join(wanted, ["id", "version"]).select("id", "version", F.inline(picked)).select(_line(), "content")
+    lines = docs.join(wanted, ["id", "version"]).select("id", "version", F.inline(picked))
+    return lines.distinct().select(_line(), "content")
 
 
 def _candidate_pairs(suspects: DataFrame, bound: EditBound) -> DataFrame:
