@@ -111,6 +111,24 @@ def test_copies_just_below_the_threshold_are_compared_only_where_their_edits_coi
     assert dealt_out <= 1.2 * members
 
 
+def test_a_short_member_does_not_make_a_crowd_compare_all_its_pairs(spark, rows_in_tiles):
+    template = made_up_words(100, seed=1)
+    pages = [f"{' '.join(template)} {prose(20, seed)}" for seed in range(2, 1002)]
+    classes = duplicate_classes(numbered(spark, [*pages, " ".join(template[:92])]), Likeness(block_members=32))
+    assert values(classes, "class_id") == list(range(1001))
+    assert not [(members, rows) for members, rows in rows_in_tiles if rows > 1.2 * members]
+
+
+def test_no_link_is_lost_in_a_crowd_of_unequal_lengths(spark):
+    chance, template = random.Random(0), made_up_words(100)
+    endings = [made_up_words(30, seed) for seed in range(1, 150)]
+    pages = (template[chance.choice([0, 0, 6]) :] + chance.choice(endings)[: chance.randint(9, 30)] for _ in range(260))
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(pages)]
+    expected = by_all_pairs(rows)
+    assert 30 < sum(keep for *_, keep in expected) < 200
+    assert_same_rows(duplicate_classes(documents(spark, rows), Likeness(block_members=8)), expected)
+
+
 def test_odd_rows_have_a_defined_result(spark):
     nine, long = made_up_words(9), made_up_words(50_000, seed=1)
     cases = [

@@ -3,7 +3,11 @@
 Pages of one template and loosely edited copies make such crowds, and comparing them would take quadratic time. But if
 a document can share only so much of its mass, a partner may be only so heavy: that is its *reach*. One that cannot
 reach the lightest member of a crowd leaves it. One that can do so only with the help of rare shingles leaves too, and
-the few holders of each of these form a group instead. Every pair that can be linked still meets in some group.
+the few holders of each of these form a group instead.
+
+The lighter document of a linked pair reaches the other, and so at least its own mass. One that cannot do that without
+rare shingles is *passive*: in its crowd it need not be compared with other passive ones. Every pair that can be linked
+still meets in some group.
 """
 
 from collections.abc import Iterator
@@ -23,7 +27,7 @@ _GENEROSITY = 1 + 1e-9
 
 
 def thin_out(members: DataFrame, docs: DataFrame, threshold: float, shingle_words: int, few: int) -> DataFrame:
-    """Each `doc` with each `group` in which it has to be compared.
+    """Each `doc` with each `group` in which it has to be compared, and whether it is `passive` there.
 
     Args:
         members: Each `doc` with each of its `group`s and that group's `size`.
@@ -32,21 +36,28 @@ def thin_out(members: DataFrame, docs: DataFrame, threshold: float, shingle_word
     """
     crowded = members.where(F.col("size") > few)
     if crowded.isEmpty():
-        return members.select("group", "doc")
+        return _active(members)
     crowded = stage(crowded.join(docs, "doc").select("group", "doc", "mass")).rows
     rare = stage(_rare_shingles(docs.join(crowded, "doc", "left_semi"), shingle_words, few)).rows
     unshared = rare.groupBy("doc").agg(F.sum("weight").alias("rare"), F.expr("sum(if(size = 1, weight, 0)) AS own"))
     lightest = stage(crowded.groupBy("group").agg(F.min("mass").alias("lightest"))).rows
 
-    def reaches_without(weight: str) -> Column:
-        shared = F.col("mass") - F.zeroifnull(weight)
-        return shared * (1 + 1 / threshold) * _GENEROSITY - F.col("mass") >= F.col("lightest")
+    def reaches(partner: str, without: str) -> Column:
+        shared = F.col("mass") - F.zeroifnull(without)
+        return shared * (1 + 1 / threshold) * _GENEROSITY - F.col("mass") >= F.col(partner)
 
     judged = crowded.join(unshared, "doc", "left").join(lightest, "group")
-    hopeful = stage(judged.where(reaches_without("own")).withColumn("stays", reaches_without("rare"))).rows
-    needed = rare.where("size > 1").join(hopeful.where("NOT stays"), "doc", "left_semi")
-    parts = members.where(F.col("size") <= few), hopeful.where("stays"), rare.join(needed, "group", "left_semi")
-    return reduce(DataFrame.union, (part.select("group", "doc") for part in parts))
+    hopeful = stage(judged.where(reaches("lightest", without="own"))).rows
+    stays, passive = reaches("lightest", without="rare"), ~reaches("mass", without="rare")
+    relying = hopeful.where(~stays | (passive & reaches("mass", without="own")))
+    needed = rare.where("size > 1").join(relying, "doc", "left_semi")
+    staying = hopeful.where(stays).select("group", "doc", passive.alias("passive"))
+    small_groups = members.where(F.col("size") <= few), rare.join(needed, "group", "left_semi")
+    return reduce(DataFrame.union, map(_active, small_groups), staying)
+
+
+def _active(members: DataFrame) -> DataFrame:
+    return members.select("group", "doc", F.lit(False).alias("passive"))
 
 
 def _rare_shingles(docs: DataFrame, shingle_words: int, few: int) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Groups are cut into blocks of bounded size. A task compares a tile of one or two blocks as matrices, and emits only
 a spanning forest of what it finds. A group of several blocks first compares each block with its most central member,
-the hub. Members that connect to the hub need no comparison with one another, so a crowd of near copies costs linear
-work. The others are compared with every block, so no connection is lost.
+the hub. Members that connect to the hub are *settled* and need no comparison with one another, so a crowd of near
+copies costs linear work. Nor do *passive* members, which the caller knows not to be similar to one another. All other
+pairs of blocks are compared, so no connection is lost.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,21 @@ _BLOCK_BYTES = 1 << 20
 _TILE_KEY = "group", "first", "second"
 _HUB, _LEFT, _RIGHT = range(3)
 
+# The kinds of members, in the order in which their blocks are numbered.
+_KINDS = _OPEN, _PASSIVE, _SETTLED, _PASSIVE_SETTLED = range(4)
+
 
 def spanning_links(members: DataFrame, similar: Similar, block_members: int) -> DataFrame:
     """Links `(a, b)` that connect exactly what the similar pairs within each group would connect.
 
     Args:
-        members: A long `group`, the member's key `doc`, its `payload`, and its `centrality`, which picks the hubs.
+        members: A long `group`, the member's key `doc`, its `payload`, whether it is `passive`, and its `centrality`,
+            which picks the hubs. A pair of passive members may go uncompared.
         block_members: A block holds about this many members, or fewer if their payloads exceed a megabyte.
     """
     load = F.greatest(F.lit(1 / block_members), F.octet_length("payload") / _BLOCK_BYTES)
     members = stage(members.withColumn("load", F.least(load, F.lit(1.0)))).rows
-    hub = F.max(F.struct("centrality", "doc"))["doc"].alias("hub")
+    hub = F.max(F.struct(~F.col("passive"), "centrality", "doc"))["doc"].alias("hub")
     crowds = stage(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), hub).where("blocks > 1")).rows
 
     own_block = F.array(_tile(_block(F.col("blocks")), F.lit(0), _LEFT))
@@ -44,25 +49,32 @@ def spanning_links(members: DataFrame, similar: Similar, block_members: int) ->
     hub_tiles = F.when(F.col("doc") == F.col("hub"), F.concat(own_block, all_blocks)).otherwise(own_block)
     settled = stage(_links_in_tiles(members.join(crowds, "group"), hub_tiles, similar).where("to_hub")).rows
 
-    marks = settled.select("group", F.col("b").alias("doc"), F.lit(True).alias("settled")).distinct()
-    marked = members.join(marks, ["group", "doc"], "left").fillna({"settled": False})
-    block_counts = (
-        F.ceil(F.sum(F.col("load") * (F.col("settled") == state).cast("int"))).alias(name)
-        for name, state in (("open_blocks", False), ("settled_blocks", True))
-    )
-    layouts = stage(marked.join(crowds, "group", "left_semi").groupBy("group").agg(*block_counts)).rows
-    laid_out = marked.join(layouts, "group", "left").fillna({"open_blocks": 1, "settled_blocks": 0})
-    return _links_in_tiles(laid_out, _remaining_tiles(), similar).unionByName(settled).select("a", "b")
+    marks = settled.select("group", F.col("b").alias("doc"), F.lit(_SETTLED).alias("kind")).distinct()
+    own_kind = F.coalesce("kind", F.lit(_OPEN)) + F.col("passive").cast("int") * _PASSIVE
+    marked = members.join(marks, ["group", "doc"], "left").withColumn("kind", own_kind)
+    block_counts = (F.ceil(F.sum(F.col("load") * (F.col("kind") == kind).cast("int"))) for kind in _KINDS)
+    borders = F.array(*accumulate(block_counts, initial=F.lit(0))).alias("borders")
+    layouts = stage(marked.join(crowds, "group", "left_semi").groupBy("group").agg(borders)).rows
+    tiles = F.when(F.isnull("borders"), F.array(_tile(F.lit(0), F.lit(0), _LEFT))).otherwise(_remaining_tiles())
+    return _links_in_tiles(marked.join(layouts, "group", "left"), tiles, similar).unionByName(settled).select("a", "b")
 
 
 def _remaining_tiles() -> Column:
-    """Open blocks are numbered first. Each is the left side of a tile with itself and with every later block."""
-    open_blocks, all_blocks = F.col("open_blocks"), F.col("open_blocks") + F.col("settled_blocks")
-    own = F.when(F.col("settled"), open_blocks + _block(F.col("settled_blocks"))).otherwise(_block(open_blocks))
-    earlier = _span(F.lit(0), F.least(own, open_blocks))
-    later = _span(own, F.when(F.col("settled"), own).otherwise(all_blocks))
+    """A member's tiles, given its `kind` and the `borders` between the blocks of each kind.
+
+    An open block is the left side of a tile with itself and with every later block, and a passive one with every
+    block that is settled but not passive.
+    """
+    kind, borders = F.col("kind"), F.col("borders")
+    own = borders[kind] + _block(borders[kind + 1] - borders[kind])
+    earlier_end = F.when(kind == _OPEN, own).when(kind == _SETTLED, borders[_SETTLED]).otherwise(borders[_PASSIVE])
+    later = (
+        F.when(kind == _OPEN, _span(own, borders[len(_KINDS)]))
+        .when(kind == _PASSIVE, _span(borders[_SETTLED], borders[_PASSIVE_SETTLED]))
+        .otherwise(F.array())
+    )
     return F.concat(
-        F.transform(earlier, lambda block: _tile(block, own, _RIGHT)),
+        F.transform(_span(F.lit(0), earlier_end), lambda block: _tile(block, own, _RIGHT)),
         F.transform(later, lambda block: _tile(own, block, _LEFT)),
     )
 

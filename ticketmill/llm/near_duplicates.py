@@ -106,7 +106,7 @@ def _roots(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     def connect(members: DataFrame, payload: str, similar: Similar) -> DataFrame:
         hopeful = thin_out(members, suspects, likeness.threshold, likeness.shingle_words, likeness.block_members)
-        loaded = hopeful.join(suspects, "doc").select("group", "doc", F.col(payload).alias("payload"), "centrality")
+        loaded = hopeful.join(suspects.select("doc", F.col(payload).alias("payload"), "centrality"), "doc")
         return connected_components(spanning_links(loaded, similar, likeness.block_members))
 
     families = connect(suspects.select("doc", F.inline("groups")), "signature", likeness.signatures_agree)
