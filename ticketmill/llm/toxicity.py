@@ -50,16 +50,16 @@ class ToxicityModel:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int = 100_000) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` marks with `toxic` 0 or 1.
 
-    Null labels, and labels without a document, are ignored. Copies of a text count once, and as toxic if any is so
-    marked. A null text is empty. With only one class or no examples, all texts get the same score, and it is below
-    0.5 unless toxic examples prevail.
+    Null labels, and labels without a document, are ignored. Repeated labels and copies of a text count once, and as
+    toxic if any is so marked. A null text is empty. With only one class or no examples, all texts get the same score,
+    and it is below 0.5 unless toxic examples prevail.
 
     Args:
         most_examples: The bound of the training sample, and so of the labels that are broadcast to find their texts.
     """
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    drawn = marked.select("doc_id", (F.col("toxic").cast("int") != 0).cast("long").alias("label"))
-    drawn = drawn.orderBy(lot(), "label").limit(most_examples)
+    label = F.max((F.col("toxic").cast("int") != 0).cast("long")).alias("label")
+    drawn = marked.groupBy("doc_id").agg(label).orderBy(lot(), "doc_id").limit(most_examples)
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
     with releasing_stages():
         examples = stage(texts.groupBy("text").agg(F.max("label").alias("label"))).rows
