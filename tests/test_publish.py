@@ -32,6 +32,16 @@ def test_a_csv_export_is_cataloged_and_published(lake):
     assert values(lake.catalog.sql("SELECT region FROM raw_tickets"), "region") == ["eu", "eu"]
 
 
+def test_one_large_export_with_line_breaks_in_its_fields_is_published_by_several_tasks(lake):
+    message, ids = 'a "made-up", long\nmessage ' * 200, [f"T{number:04}" for number in range(5000)]
+    put_files(lake.root, {"raw/large.csv": csv_text(*(ticket(name, initial_message=message) for name in ids))})
+    for _ in range(2):
+        assert values(run_gated_publish(lake, f"{lake.root}/raw/large.csv", source_format="csv", run_id="same")) == ids
+    raw = lake.catalog.sql("SELECT initial_message FROM raw_tickets")
+    assert values(raw.distinct(), "initial_message") == [message] and len(raw.inputFiles()) > 1
+    assert list(lake.table("tickets", "parsed").versions()) == [1]
+
+
 def test_any_csv_folder_can_be_cataloged_with_inferred_types(lake):
     files = {"raw/a.csv": "id,at\nT1,2024-03-01T10:00:00\n", "raw/b/c": "id,at\nT2,2024-03-01 12:00:00+02:00"}
     put_files(lake.root, files)

@@ -10,8 +10,9 @@ from ticketmill.lake import Lake
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans.steps import step
 from ticketmill.sources import paths
-from ticketmill.sources.csv_files import QUOTED_TEXT, header_schema
+from ticketmill.sources.csv_files import QUOTED_TEXT, header_schema, read_export
 from ticketmill.sources.sinks import group_for_folders
+from ticketmill.workspace import releasing_stages
 
 # What Spark leaves in a plain folder after a finished batch write, and in the folder of a stream.
 _COMPLETE_FOLDER_MARKS = {"_SUCCESS", "_spark_metadata"}
@@ -100,17 +101,30 @@ def run_gated_publish(
 ) -> DataFrame:
     """Catalog the export at `source` as `raw_<name>`, transform it, and publish it as `processed_<name>`.
 
-    Each step runs only when the one before has finished. CSV is read with the declared types, in one pass.
+    Each step runs only when the one before has finished. CSV is read with the declared types. Standard CSV is parsed
+    into `parsed/<name>` first, a large file by many tasks, and must have the required columns. With reader `options`
+    for another dialect, the files are cataloged where they lie and each is read by one task.
 
     Raises:
         StepFailed: naming `catalog input`, `transform`, `write` or `catalog output`.
     """
-    if paths.overlap(lake.spark, source, lake.table(name).path):
+    if any(paths.overlap(lake.spark, source, lake.table(name, zone).path) for zone in ("parsed", "processed")):
         raise ValueError(f"the input {source} overlaps the job's own output")
     with step("catalog input"):
-        options = {"recursiveFileLookup": True} | (QUOTED_TEXT if source_format == "csv" else {}) | options
-        schema = header_schema(lake.spark, source, **options) if source_format == "csv" else None
-        raw = lake.catalog.register_raw(name, source, source_format, schema, **options)
+        if source_format == "csv" and not options:
+            raw = _catalog_standard_csv(lake, name, source, run_id)
+        else:
+            options = {"recursiveFileLookup": True} | (QUOTED_TEXT if source_format == "csv" else {}) | options
+            schema = header_schema(lake.spark, source, **options) if source_format == "csv" else None
+            raw = lake.catalog.register_raw(name, source, source_format, schema, **options)
     with step("transform"):
         processed = transform(raw)
     return publish(lake, name, processed, partition_by, run_id)
+
+
+def _catalog_standard_csv(lake: Lake, name: str, source: str, run_id: str | None) -> DataFrame:
+    parsed = lake.table(name, "parsed")
+    if run_id is None or not parsed.has_label(run_id):
+        with releasing_stages():
+            parsed.replace(read_export(lake.spark, source), label=run_id)
+    return attach_raw(lake, name)
