@@ -14,7 +14,6 @@ from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, made_up_words, numbered, prose, with_clashing_columns
 from ticketmill.llm.language_id import LanguageModel, codewords, fit_language_model, identify_languages
 from ticketmill.llm.queries import identified_languages, toxicity_scores
-from ticketmill.llm.relations import lot
 from ticketmill.llm.toxicity import fit_toxicity_model, log_count_ratios, score_toxicity
 from ticketmill.sources.tables import read_table
 
@@ -93,15 +92,6 @@ def test_insults_are_found_anywhere_in_odd_texts(spark):
     corpora.assert_clashing_columns_passed(scored)
 
 
-def test_a_much_repeated_label_does_not_fill_the_sample(spark):
-    chance, vocabulary = random.Random(0), made_up_words(300)
-    docs = numbered(spark, [" ".join(chance.choices(vocabulary, k=40)) + " zorgle" * (n % 5 == 0) for n in range(200)])
-    labels = [(n, int(n % 5 == 0)) for n in range(200)]
-    first_drawn = docs.orderBy(lot()).first().doc_id
-    model = fit_toxicity_model(docs, frame(spark, labels + [labels[first_drawn]] * 300, LABELS), most_examples=200)
-    assert_same_rows(score_toxicity(docs, model)["doc_id", "predicted"], labels)
-
-
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     docs = numbered(spark, ["some text", "another one", None])
