@@ -46,7 +46,7 @@ def test_the_common_subsequence_is_that_of_the_usual_table(first, second):
 def test_words_that_keep_the_same_company_come_close_in_the_latent_space(spark):
     chance, topics = random.Random(0), [made_up_words(20, seed) for seed in range(3)]
     docs = numbered(spark, [" ".join(chance.sample(topic, 12)) for topic in topics * 60])
-    space = fit_latent_space(docs, docs.limit(9), rank=3, fit_documents=1000)
+    space = fit_latent_space(docs, docs.limit(9), rank=3)
     assert space.basis.T @ space.basis == pytest.approx(np.eye(3), abs=1e-3)
 
     texts = pa.array([" ".join(part) for part in (topics[0][:10], topics[0][10:], topics[1][:10])])
@@ -114,3 +114,13 @@ def test_the_index_finds_nearly_all_rewordings_that_the_check_accepts(spark, med
     found = set(rows_of(find_leaks(documents(spark, rows), benchmark)["doc_id", "item_id"]))
     assert len(found & planted) >= 0.97 * len(planted)
     assert found <= planted | quotations(rows, items)
+
+
+def test_every_document_shapes_the_latent_space(spark):
+    rare = [made_up_words(12, seed) for seed in range(1, 21)]
+    docs = numbered(spark, [" ".join(made_up_words(12))] * 3000 + [" ".join(text) for text in rare])
+    space = fit_latent_space(docs, docs.limit(1), rank=32)
+    halves = (pa.array([" ".join(text[part]) for text in rare]) for part in (slice(6), slice(6, None)))
+    one, other = (space.project(cut_passages(words(texts))) for texts in halves)
+    cosines = one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
+    assert cosines == pytest.approx(np.eye(len(rare)), abs=0.05)

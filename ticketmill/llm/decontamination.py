@@ -43,7 +43,6 @@ class LeakRules:
         least_cosine: How close a window must come to a passage of an item to be checked.
         least_overlap: How much of that passage the window must hold: of its vector, and of its words in their order.
         rank: The dimensions of the latent space.
-        fit_documents: The bound of the sample that the space is fitted on. All documents are searched.
         block_bytes: The items are broadcast and sought in blocks with this much text.
     """
 
@@ -54,7 +53,6 @@ class LeakRules:
     least_cosine: float = 0.35
     least_overlap: float = 0.4
     rank: int = 96
-    fit_documents: int = 300
     block_bytes: int = 2 << 20
 
 
@@ -170,7 +168,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where(text_of() != "").select("item_id", "text", answer.cast("string").alias("answer")).distinct()
-    space = spark.sparkContext.broadcast(fit_latent_space(docs, items, rules.rank, rules.fit_documents))
+    space = spark.sparkContext.broadcast(fit_latent_space(docs, items, rules.rank))
     texts = docs.select(document_key().alias("doc"), text_of().alias("text"))
     size = F.octet_length(F.concat_ws("", "text", "answer")) + PASSAGE_WORDS
     folders = [

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm.arrays import Ragged, spread
-from ticketmill.llm.relations import lot, text_of
+from ticketmill.llm.relations import text_of
 from ticketmill.llm.tasks import Batches, Values, count_cells, map_batches, sliced
 from ticketmill.llm.text_features import words
-from ticketmill.workspace import releasing_stages, stage
 
 PASSAGE_WORDS = 16
 
@@ -27,6 +26,12 @@ _PADDING = 1 << _TERM_BITS
 # Random directions beyond the rank, which make it likely that the leading singular vectors are caught.
 _OVERSAMPLING = 8
 
+# The sought terms and this many of the most frequent ones have a row of the basis each. The rest share as many rows.
+_CORPUS_ROWS = 1 << 13
+
+# Every task hands in a matrix of the size of the basis, so there are only this many for each core.
+_TASKS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -53,7 +58,7 @@ def cut_passages(texts: Ragged) -> Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term has its `idf` and its place among the rows of `basis`. Terms outside the fit share the zero row 0."""
+    """Each term has its `idf` and its place among the rows of `basis`. Terms in no text share the zero row 0."""
 
     idf: np.ndarray
     places: np.ndarray
@@ -67,35 +72,35 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' TF-IDF vectors in this space."""
-        vectors = np.zeros((len(passages.terms), self.basis.shape[1]), np.float32)
-        for terms, weights in zip(passages.terms.T, self.weights(passages).T):
-            vectors += self.basis.take(self.places.take(terms), axis=0) * weights[:, None]
-        return vectors
+        return _weighted_sums(self.basis, self.places.take(passages.terms), self.weights(passages))
 
 
-def fit_latent_space(docs: DataFrame, sought: DataFrame, rank: int, fit_documents: int) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, sought: DataFrame, rank: int) -> LatentSpace:
     """A space in which passages of the `sought` texts can be told from those of the corpus.
 
     Inverse frequencies count the passages of all documents. The singular vectors are those of all sought passages
-    together with the passages of about `fit_documents` documents. Both parts weigh the same in sum, since the corpus
-    alone would spend every dimension on its most frequent words. A term that is not sought and stands in just one
-    sampled passage says nothing about the company it keeps, and gets no direction.
+    together with all passages of all documents. Both parts weigh the same in sum, since the corpus alone would spend
+    every dimension on its most frequent words.
     """
-    corpus, sought = docs.select(text_of().alias("text"), lot().alias("lot")), sought.select(text_of().alias("text"))
-    frequencies = _passage_frequencies(corpus.select("text"))
-    idf = (np.log((frequencies[_PADDING] + 1) / (frequencies + 1)) + 0.1).astype(np.float32)
+    parts = docs.select(text_of().alias("text")), sought.select(text_of().alias("text")).distinct()
+    counts = [_passage_frequencies(part) for part in parts]
+    idf = (np.log((counts[0][_PADDING] + 1) / (counts[0] + 1)) + 0.1).astype(np.float32)
     idf[_PADDING] = 0
-    with releasing_stages():
-        drawn = corpus.where(F.col("lot") * docs.count() < fit_documents).select("text").distinct()
-        parts = [stage(part).rows for part in (drawn, sought.distinct())]
-        counts = [_passage_frequencies(part) for part in parts]
-        weighted = [part.withColumn("weight", F.lit(1 / max(n[_PADDING], 1))) for part, n in zip(parts, counts)]
-        fitted = np.flatnonzero(((counts[0] > 1) | (counts[1] > 0))[:_PADDING])
-        places = np.zeros(_PADDING + 1, np.int32)
-        places[fitted] = np.arange(1, len(fitted) + 1)
-        directions = np.random.default_rng(0).standard_normal((len(fitted) + 1, rank + _OVERSAMPLING), np.float32)
-        directions[0] = 0
-        return _singular_space(weighted[0].union(weighted[1]), LatentSpace(idf, places, directions), rank)
+    weighted = [part.withColumn("weight", F.lit(1 / max(n[_PADDING], 1))) for part, n in zip(parts, counts)]
+    places = _places(*(n[:_PADDING] for n in counts))
+    directions = np.random.default_rng(0).standard_normal((places.max() + 1, rank + _OVERSAMPLING), np.float32)
+    directions[0] = 0
+    return _singular_space(weighted[0].union(weighted[1]), LatentSpace(idf, places, directions), rank)
+
+
+def _places(in_corpus: np.ndarray, in_sought: np.ndarray) -> np.ndarray:
+    """A row of the basis, from 1, for every term that occurs."""
+    sought, others = np.flatnonzero(in_sought), np.flatnonzero((in_corpus > 0) & (in_sought == 0))
+    others, ranks = others[np.argsort(-in_corpus[others], kind="stable")], np.arange(len(others))
+    places = np.zeros(_PADDING + 1, np.int32)
+    places[sought] = np.arange(1, len(sought) + 1)
+    places[others] = len(sought) + 1 + np.minimum(ranks, _CORPUS_ROWS + ranks % _CORPUS_ROWS)
+    return places
 
 
 def _passage_frequencies(texts: DataFrame) -> np.ndarray:
@@ -111,12 +116,12 @@ def _passage_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _singular_space(texts: DataFrame, random: LatentSpace, rank: int) -> LatentSpace:
-    """One pass finds the range that the random directions are drawn to, and a second the singular vectors within it."""
+    """The leading singular vectors, from a single pass over the texts (Nyström's method; Tropp et al., 2017)."""
     sketch = _gram_product(texts, random)
-    energies, axes = _leading_axes(sketch.T @ sketch)
-    spanning = replace(random, basis=sketch @ (axes / np.sqrt(energies)))
-    _, axes = _leading_axes(spanning.basis.T @ _gram_product(texts, spanning))
-    return replace(random, basis=spanning.basis @ axes[:, :rank])
+    energies, axes = _leading_axes(random.basis.T @ sketch)
+    root = sketch @ (axes / np.sqrt(energies))
+    energies, axes = _leading_axes(root.T @ root)
+    return replace(random, basis=root @ (axes / np.sqrt(energies))[:, :rank])
 
 
 def _leading_axes(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,23 +137,46 @@ def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
 
     def multiply(batches: Batches) -> Iterator[Values]:
         local = shared.value
-        product = np.zeros(local.basis.shape[::-1], np.float32)
+        product = np.zeros(local.basis.shape, np.float32)
         for batch in sliced(batches, "text"):
             passages = cut_passages(words(batch["text"]))
-            squared_lengths = np.square(local.idf[passages.terms]).sum(axis=1)
+            squared_lengths = np.square(local.idf.take(passages.terms)).sum(axis=1)
             scales = (batch["weight"].to_numpy()[passages.rows] / squared_lengths).astype(np.float32)
-            places, weights = local.places[passages.terms].ravel(), local.weights(passages)
-            for column, coordinates in zip(product, local.project(passages).T * scales):
-                np.add.at(column, places, (weights * coordinates[:, None]).ravel())
-        touched = 1 + np.flatnonzero(product[:, 1:].any(axis=0))
-        yield touched, *product[:, touched]
+            places, weights = local.places.take(passages.terms), local.weights(passages)
+            _add_to_places(product, places, weights, _weighted_sums(local.basis, places, weights) * scales[:, None])
+        touched = 1 + np.flatnonzero(product[1:].any(axis=1))
+        yield touched, *np.ascontiguousarray(product[touched].T)
 
     names = [f"x{column}" for column in range(space.basis.shape[1])]
     product = np.zeros(space.basis.shape, np.float32)
-    if names:
-        partial = map_batches(texts, multiply, "place long, " + ", ".join(f"{name} float" for name in names))
-        summed = partial.groupBy("place").agg(*(F.expr(f"float(sum({name})) AS {name}") for name in names)).toArrow()
-        for column, name in enumerate(names):
-            product[summed["place"].to_numpy(), column] = summed[name].to_numpy()
+    few = texts.coalesce(_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    partial = map_batches(few, multiply, "place long, " + ", ".join(f"{name} float" for name in names))
+    summed = partial.groupBy("place").agg(*(F.expr(f"float(sum({name})) AS {name}") for name in names)).toArrow()
+    for column, name in enumerate(names):
+        product[summed["place"].to_numpy(), column] = summed[name].to_numpy()
     shared.destroy()
     return product
+
+
+def _weighted_sums(vectors: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each line of `rows`, the sum of those `vectors` times their weights. Few are gathered at a time."""
+    sums, step = np.empty((len(rows), 1, vectors.shape[1]), np.float32), max(1024 // rows.shape[1], 1)
+    for start in range(0, len(rows), step):
+        lines = slice(start, start + step)
+        np.matmul(weights[lines, None], vectors.take(rows[lines], axis=0), out=sums[lines])
+    return sums[:, 0]
+
+
+def _add_to_places(product: np.ndarray, places: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each passage's vector to the rows of its words. Rows with about as many uses are summed together."""
+    keys = np.sort(places.ravel().astype(np.int64) << 32 | np.arange(places.size))
+    rows, uses = keys >> 32, keys & 0xFFFFFFFF
+    starts = np.flatnonzero(np.diff(rows, prepend=0))
+    counts = np.diff(starts, append=len(rows))
+    magnitudes = np.ceil(np.log2(counts))
+    for magnitude in np.unique(magnitudes):
+        firsts, lengths = starts[magnitudes == magnitude], counts[magnitudes == magnitude]
+        steps = np.arange(lengths.max())
+        own = uses.take(firsts[:, None] + steps, mode="clip")
+        own_weights = weights.ravel().take(own) * (steps < lengths[:, None])
+        product[rows[firsts]] += _weighted_sums(vectors, own // PASSAGE_WORDS, own_weights)
