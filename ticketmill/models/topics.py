@@ -35,8 +35,10 @@ class Themes:
             least_lift: How many times more often its words must follow each other than if they stood at random.
             most_alike: The greatest share of its uses that may have the same words before it, or after it.
         """
-        uses = _phrases(tickets.select("initial_message").distinct())
-        neighbours = uses.select("first", "second", F.posexplode(F.array("before", "after")).alias("side", "words"))
+        uses = _phrases(tickets.select("initial_message").distinct(), earlier=-2, previous=-1, after=2)
+        # Two words are taken before a phrase to see past an article.
+        before = F.when(F.col("previous") == "", "").otherwise(F.concat_ws(" ", "earlier", "previous"))
+        neighbours = uses.select("first", "second", F.posexplode(F.array(before, "after")).alias("side", "words"))
         alike = neighbours.groupBy("first", "second", "side", "words").count()
         all_uses = F.sum(F.when(F.col("side") == 0, F.col("count"))).alias("uses")
         phrases = stage(alike.groupBy("first", "second").agg(all_uses, F.max("count").alias("alike"))).rows
@@ -62,28 +64,22 @@ class Themes:
     def assign(self, tickets: DataFrame) -> DataFrame:
         """Add `topic_no` and `topic_words` of the theme that each message names first; null if it names none."""
         digest = F.unhex(F.md5("initial_message")).alias("_digest")
-        uses = _phrases(tickets).select(digest, "place", F.concat_ws(" ", "first", "second").alias("topic_words"))
+        uses = _phrases(tickets, digest).withColumn("topic_words", F.concat_ws(" ", "first", "second"))
         earliest = F.min(F.struct("place", "topic_no", "topic_words")).alias("_theme")
         named = join_lookup(uses, self.table, ["topic_words"]).groupBy("_digest").agg(earliest)
         themed = join_lookup(tickets.select("*", digest), named, ["_digest"], "left")
         return themed.select(*tickets.columns, "_theme.topic_no", "_theme.topic_words")
 
 
-def _phrases(messages: DataFrame) -> DataFrame:
-    """Each pair of words within a sentence, with its `place`, the two words `before` it, and the one `after`.
+def _phrases(messages: DataFrame, *carried: Column, **neighbours: int) -> DataFrame:
+    """Each pair of words within a sentence, with its `place` and the named words at up to two places from `first`.
 
-    Two are taken before it to see past an article.
+    What is `carried` is computed once per message. Shifted copies of the words are zipped, because Spark compiles
+    that, while it would interpret a lambda for every word.
     """
-
-    def pairs(words: Column) -> Column:
-        def pair(first: Column, place: Column) -> Column:
-            earlier, previous, second, after = (F.coalesce(F.get(words, place + n), F.lit("")) for n in (-2, -1, 1, 2))
-            before = F.when(previous == "", "").otherwise(F.concat_ws(" ", earlier, previous))
-            parts = {"place": place, "first": first, "second": second, "before": before, "after": after}
-            return F.struct(*(value.alias(name) for name, value in parts.items()))
-
-        return F.transform(words, pair)
-
-    words = F.regexp_extract_all(F.lower("initial_message"), F.lit(_WORD_OR_STOP), 1)
-    found = messages.select("initial_message", F.inline(F.transform(F.array(words), pairs)[0]))
-    return found.where("first != '' AND second != ''")
+    words, margin = F.regexp_extract_all(F.lower("initial_message"), F.lit(_WORD_OR_STOP), 1), F.lit(["", ""])
+    padded = messages.select(*carried, F.concat(margin, words, margin).alias("padded"))
+    shifts, count = {"first": 0, "second": 1, **neighbours}, F.array_size("padded") - 4
+    zipped = F.arrays_zip(*(F.slice("padded", 3 + shift, count).alias(name) for name, shift in shifts.items()))
+    found = padded.select(*padded.columns[:-1], F.posexplode(zipped).alias("place", "phrase"))
+    return found.select("*", "phrase.*").drop("phrase").where("first != '' AND second != ''")
