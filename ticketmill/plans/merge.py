@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.lake import Lake
-from ticketmill.operators.joins import can_broadcast, join_lookup
+from ticketmill.operators.joins import can_broadcast, join_lookup, with_may_match
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.operators.versions import newest_versions
 from ticketmill.plans.publish import attach
 from ticketmill.rules import AS_CODED, Rules
 from ticketmill.schema import VERSION_ORDER
+from ticketmill.session import settings_applied
 from ticketmill.sources.sinks import group_for_folders
 from ticketmill.sources.snapshots import SnapshotTable
 from ticketmill.workspace import Staged, stage, stage_result
@@ -21,12 +22,16 @@ MONTH = "created_month"
 UNKNOWN_MONTH = "unknown"
 TABLE_NAME = "tickets_by_month"
 
+# A task gets rows of few months, so it keeps a file open for each. Only with more does Spark sort its rows first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def store_by_month(lake: Lake, tickets: DataFrame, name: str = TABLE_NAME, rules: Rules = AS_CODED) -> DataFrame:
     """Start `processed_<name>` from a full export. Its rows have no version, so any update is newer."""
     unversioned = {"exported_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long")}
     rows = _with_month(transform_tickets(tickets, rules).withColumns(unversioned))
-    lake.table(name).replace(group_for_folders(rows, [MONTH]), MONTH)
+    with settings_applied(lake.spark, _UNSORTED_WRITES):
+        lake.table(name).replace(group_for_folders(rows, [MONTH]), MONTH)
     return attach(lake, name)
 
 
@@ -54,13 +59,16 @@ def _merge(table: SnapshotTable, versions: DataFrame) -> DataFrame:
     changes = stage(_month_changes(stored, winners.rows)).rows
     if touched := [row[MONTH] for row in changes.where("rewritten").collect()]:
         added, replaced_ids = winners.rows.drop("replaces"), winners.where("size(replaces) > 0").select("ticket_id")
-        kept = join_lookup(stored.where(F.col(MONTH).isin(touched)), replaced_ids, ["ticket_id"], "left_anti")
-        # After a broadcast join the kept rows still lie together by month, and only the new ones need a shuffle.
+        affected = stored.where(F.col(MONTH).isin(touched))
+        # Stored rows already lie together by month, so only new ones and those in doubt go through a shuffle.
         if can_broadcast(replaced_ids):
-            rewritten = group_for_folders(added, [MONTH]).unionByName(kept)
+            kept = join_lookup(affected, replaced_ids, ["ticket_id"], "left_anti")
         else:
-            rewritten = group_for_folders(added.unionByName(kept), [MONTH])
-        table.replace_partitions(rewritten, touched)
+            marked = with_may_match(affected, replaced_ids, ["ticket_id"])
+            kept, in_doubt = (marked.where(side).drop("may_match") for side in ("NOT may_match", "may_match"))
+            added = added.unionByName(join_lookup(in_doubt, replaced_ids, ["ticket_id"], "left_anti"))
+        with settings_applied(table.spark, _UNSORTED_WRITES):
+            table.replace_partitions(group_for_folders(added, [MONTH]).unionByName(kept), touched)
     return changes
 
 
@@ -75,7 +83,9 @@ def _newer_than_stored(newest: Staged, stored: DataFrame) -> Staged:
     """
     version = F.struct(*VERSION_ORDER)
     ids = stored.select("ticket_id", MONTH, version.alias("stored"))
-    per_month = join_lookup(ids, newest.select("ticket_id"), ["ticket_id"], "left_semi").groupBy("ticket_id", MONTH)
+    if not can_broadcast(batch_ids := newest.select("ticket_id")):
+        ids = with_may_match(ids, batch_ids, ["ticket_id"]).where("may_match")
+    per_month = join_lookup(ids, batch_ids, ["ticket_id"], "left_semi").groupBy("ticket_id", MONTH)
     found = (
         per_month.agg(F.count("*").alias("rows"), F.max("stored").alias("stored"))
         .groupBy("ticket_id")
