@@ -11,19 +11,24 @@ from ticketmill.operators.cleaning import dated
 from ticketmill.operators.rollups import with_rollups
 from ticketmill.reports.customers import with_customer
 from ticketmill.reports.service_levels import outcome_counts
+from ticketmill.workspace import stage
 
 SLICERS = ("region", "customer_segment", "priority", "channel")
 
 # A sketch has 2 ** SKETCH_BITS registers: at most 16 KB, with a standard error below one per cent.
 SKETCH_BITS = 14
 
+# A task can tell this many rolled-up rows apart in memory.
+_ROLLED_ROWS_PER_TASK = 1 << 20
+
 
 def slicer_cube(processed: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     """Key figures for every combination of the slicers. `rolled_up` has a bit set for each one left open.
 
     Sums are rolled up from the finest cells. Customers cannot be added up, so each one's distinct cells are
     brought together and rolled up where they lie: only the cube's own rows are shuffled after that. A customer
-    has at most one row per cell by then, however many tickets they file.
+    has at most one row per cell by then, however many tickets they file. The tasks are sized by the rolled-up rows;
+    Spark would go by the far fewer shuffled ones, and the rest would spill.
     """
     sums = processed.groupBy(*slicers).agg(
         *outcome_counts(),
@@ -32,7 +37,10 @@ def slicer_cube(processed: DataFrame, slicers: Sequence[str] = SLICERS) -> DataF
         F.sum(rating()).alias("points"),
         F.count(rating()).alias("rated"),
     )
-    visited = with_customer(processed).select(*slicers, "customer_id").distinct().repartition("customer_id")
+    sums = stage(sums).rows
+    rolled_rows = (sums.agg(F.sum("tickets")).first()[0] or 0) << len(slicers)
+    tasks = max(rolled_rows // _ROLLED_ROWS_PER_TASK + 1, processed.sparkSession.sparkContext.defaultParallelism)
+    visited = with_customer(processed).select(*slicers, "customer_id").distinct().repartition(tasks, "customer_id")
     customers = with_rollups(visited, slicers).distinct().groupBy("rolled_up", *slicers).count()
     return (
         with_rollups(sums, slicers)
