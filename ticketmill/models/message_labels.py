@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.text import words
 from ticketmill.functions.tickets import sentiment_level
 from ticketmill.models.base import LABEL, WEIGHT, TicketModel
+from ticketmill.workspace import stage
 
 # Every word counts, however rare. Hashing them into this many terms bounds the size of the model.
 TERMS = 1 << 20
@@ -22,8 +23,22 @@ class _MessageModel(TicketModel):
 
     @classmethod
     def examples(cls, labelled: DataFrame) -> DataFrame:
-        """The tickets that have a message. These hardly repeat, so merging equal ones would not repay its shuffle."""
-        return labelled.where(F.size("in_words") > 0).withColumn(WEIGHT, F.lit(1.0))
+        """A few weighted rows per label, with the same totals as all its tickets that have a message.
+
+        Naive Bayes learns only how many tickets have each label, and how many of those use each term. The weights are
+        1, 2, 4 and so on, and a rest that completes the label's tickets. A term is in rows that add up to its count.
+        """
+        uses = labelled.select(LABEL, F.explode_outer("in_words").alias("term"))
+        counts = stage(uses.groupBy(LABEL, "term").count()).rows.dropna()
+        tickets = counts.where("term = ''").selectExpr(LABEL, "count AS tickets", "length(bin(count)) - 1 AS top")
+        parts = counts.join(F.broadcast(tickets), LABEL).withColumn("bit", F.explode(F.sequence(F.lit(0), "top")))
+        power, is_rest = F.expr("shiftleft(1L, top)"), F.col("bit") == F.col("top")
+        rest, needs_rest = F.col("tickets") - power + 1, F.col("count") >= power
+        remaining = F.col("count") - F.when(needs_rest, rest).otherwise(0)
+        is_used = F.when(is_rest, needs_rest).otherwise(F.getbit(remaining, "bit") == 1)
+        weight = F.when(is_rest, rest).otherwise(F.expr("shiftleft(1L, bit)")).cast("double").alias(WEIGHT)
+        terms = F.collect_list(F.when(is_used, F.col("term"))).alias("in_words")
+        return parts.groupBy(LABEL, "bit", weight).agg(terms).drop("bit")
 
     @classmethod
     def stages(cls) -> list:
