@@ -3,8 +3,10 @@
 import gzip
 import json
 import random
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from ticketmill.functions.object_keys import decode_key
 from ticketmill.sources.csv_records import loadable, read_records
 from ticketmill.sources.notifications import route_notifications
 from ticketmill.sources.object_store import find_entries, list_objects, read_objects, read_zone
-from ticketmill.sources.store_files import HEAD_BYTES, StoreFiles
+from ticketmill.sources.store_files import HEAD_BYTES, StoreFiles, for_each_row, task
 
 ADMITTED = ["raw/.dot", "raw/10:30.csv", "raw/_under.csv", "raw/a.csv", "raw/sub/deep/b", "raw/é 100%+[1].gz"]
 OUTSIDE = ["raw2/c.csv", "RAW/d.csv", "processed/raw/e.csv", "raw.csv"]
@@ -49,6 +51,28 @@ def test_a_flat_folder_is_listed_page_by_page(tmp_path):
     assert [size for _, size, _ in entries] == [0] * 999 + [5] * 500
 
 
+def run_traced(root, method, row: dict, expected: dict, times: int) -> int:
+    """Give a task the row that many times, check each answer, and return the most bytes that Python held."""
+    rows, answer = pa.RecordBatch.from_pylist([row] * times), pa.RecordBatch.from_pylist([expected])
+    batches = task(f"file:{root}", for_each_row(method), answer.schema)([rows])
+    tracemalloc.start()
+    try:
+        assert sum(batch.slice(place, 1) == answer for batch in batches for place in range(len(batch))) == times
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_task_holds_only_a_few_large_pieces_at_a_time(tmp_path, compressed):
+    text = b"a\n" + random.Random(0).randbytes(2 << 20).hex("\n", 100).encode()
+    stored = gzip.compress(text, 1) if compressed else text
+    put_files(tmp_path, {"raw/a": stored})
+    piece = {"object_key": "raw/a", "compressed": compressed, "start": 2}
+    row = piece | {"size": len(stored), "head": b"a\n", "end": len(stored), "piece_bytes": len(text)}
+    assert run_traced(tmp_path, StoreFiles.pieces, row, piece | {"content": text}, times=20) < 6 * len(text)
+
+
 def test_a_notified_key_cannot_reach_other_files(spark, tmp_path):
     put_files(tmp_path, {"store/raw/a.csv": "a", "store/processed/b": "b", "private": "c"})
     keys = ["raw/a.csv", "raw/a.csv", "raw/gone.csv", "raw/../processed/b", "raw/../../private", "raw/" + "x" * 400]

@@ -34,6 +34,9 @@ _REQUESTS_AT_ONCE = 16
 _FIRST_READ_BYTES = 1 << 12
 _BATCH_BYTES, _ROW_BYTES = 4 << 20, 1 << 10
 
+# About how many times larger CSV text is once it is unpacked.
+_GZIP_RATIO = 8
+
 _HEAD = re.compile(csv_text.THROUGH_HEADER.encode())
 _WHOLE_RECORDS = re.compile(f"(?:{csv_text.THROUGH_RECORD_END})*+".encode())
 _CLOSING_QUOTE = re.compile(csv_text.THROUGH_CLOSING_QUOTE.encode())
@@ -183,6 +186,19 @@ def _rest_of_line(file: BinaryIO) -> bytes:
     return b"".join(parts).partition(b"\n")[0] + b"\n"
 
 
+def _asked_together(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """The rows in groups whose answers are held at the same time: many small pieces, but few large ones."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += row["size"] * _GZIP_RATIO if row.get("compressed") else row.get("end", 0) - row.get("start", 0)
+        if len(some) == _REQUESTS_AT_ONCE or size >= _BATCH_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def for_each_row(method: Callable[..., Iterator[tuple]]) -> Callable[[StoreFiles, Iterable[dict]], Iterator[tuple]]:
     """Call a method with each row's columns. Several calls wait for their first answer at the same time."""
 
@@ -192,7 +208,7 @@ def for_each_row(method: Callable[..., Iterator[tuple]]) -> Callable[[StoreFiles
             return chain(list(islice(results, 1)), results)
 
         with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-            for some in batched(rows, _REQUESTS_AT_ONCE):
+            for some in _asked_together(rows):
                 yield from chain.from_iterable(pool.map(started, some))
 
     return run
