@@ -73,6 +73,12 @@ def test_a_task_holds_only_a_few_large_pieces_at_a_time(tmp_path, compressed):
     assert run_traced(tmp_path, StoreFiles.pieces, row, piece | {"content": text}, times=20) < 6 * len(text)
 
 
+def test_a_task_decodes_only_a_few_rows_of_a_long_listing_at_a_time(tmp_path):
+    put_files(tmp_path, {"raw/a": "a\n"})
+    entry = {"object_key": "raw/a", "size": 2, "modified": 0}
+    assert run_traced(tmp_path, StoreFiles.opened, entry, entry, times=20_000) < 2 << 20
+
+
 def test_a_notified_key_cannot_reach_other_files(spark, tmp_path):
     put_files(tmp_path, {"store/raw/a.csv": "a", "store/processed/b": "b", "private": "c"})
     keys = ["raw/a.csv", "raw/a.csv", "raw/gone.csv", "raw/../processed/b", "raw/../../private", "raw/" + "x" * 400]

@@ -33,6 +33,7 @@ _REQUESTS_AT_ONCE = 16
 
 _FIRST_READ_BYTES = 1 << 12
 _BATCH_BYTES, _ROW_BYTES = 4 << 20, 1 << 10
+_ROWS_DECODED_AT_ONCE = 64
 
 # About how many times larger CSV text is once it is unpacked.
 _GZIP_RATIO = 8
@@ -199,6 +200,12 @@ def _asked_together(rows: Iterable[dict]) -> Iterator[list[dict]]:
         yield some
 
 
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
+            yield from batch.slice(first, _ROWS_DECODED_AT_ONCE).to_pylist()
+
+
 def for_each_row(method: Callable[..., Iterator[tuple]]) -> Callable[[StoreFiles, Iterable[dict]], Iterator[tuple]]:
     """Call a method with each row's columns. Several calls wait for their first answer at the same time."""
 
@@ -222,7 +229,7 @@ def task(root: str, work: Callable[[StoreFiles, Iterable[dict]], Iterator[tuple]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for row in work(StoreFiles(root), (row for batch in batches for row in batch.to_pylist())):
+        for row in work(StoreFiles(root), _decoded(batches)):
             found.append(row)
             size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
             if size >= _BATCH_BYTES:
