@@ -17,7 +17,7 @@ from ticketmill.functions import csv_text as grammar
 from ticketmill.functions.object_keys import decode_key
 from ticketmill.sources.csv_records import loadable, read_records
 from ticketmill.sources.notifications import route_notifications
-from ticketmill.sources.object_store import find_entries, list_objects, read_objects, read_zone
+from ticketmill.sources.object_store import find_entries, list_objects, read_objects, read_zone, rewrite_objects
 from ticketmill.sources.store_files import HEAD_BYTES, StoreFiles, for_each_row, task
 
 ADMITTED = ["raw/.dot", "raw/10:30.csv", "raw/_under.csv", "raw/a.csv", "raw/sub/deep/b", "raw/é 100%+[1].gz"]
@@ -135,6 +135,27 @@ def test_a_file_that_has_grown_since_it_was_listed_is_not_read_in_part(spark, tm
         read_objects(listing, str(tmp_path)).collect()
 
 
+def test_a_failed_rewrite_changes_no_file_and_leaves_no_draft(spark, tmp_path):
+    put_files(tmp_path, {"raw/a": "old"})
+    # The missing text deliberately fails the draft.
+    parts = frame(spark, [("raw/a", b"new"), ("raw/a", None)], "object_key string, text binary")
+    with pytest.raises(PythonException):
+        rewrite_objects(parts.withColumn("compressed", F.lit(False)), [], str(tmp_path), "drafts")
+    assert [file.read_text() for file in tmp_path.rglob("*") if file.is_file()] == ["old"]
+
+
+def test_a_draft_can_be_committed_twice_but_must_not_be_lost(tmp_path):
+    put_files(tmp_path, {"raw/a": "old", "raw/b": "old"})
+    store = StoreFiles(f"file:{tmp_path}")
+    ((key, draft, size),) = store.rewrite([{"object_key": "raw/a", "compressed": False, "text": b"newer"}], "drafts")
+    assert (tmp_path / key).read_text() == "old"
+    for _ in range(2):
+        assert list(store.commit(key, draft, size)) == [(key,)]
+        assert (tmp_path / key).read_text() == "newer"
+    with pytest.raises(OSError, match="is gone"):
+        list(store.commit("raw/b", draft, size))
+
+
 def test_keys_are_decoded_unless_they_are_malformed(spark):
     cases = {"a+b%2Bc": "a b+c", "%C3%a9": "é", "%2520": "%20", "%EF%BF%BD": "\N{REPLACEMENT CHARACTER}"}
     cases |= {key: key for key in ("a+100%", "%zz+", "%-1", "%C3+")}

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tests.awkward_tables import AS_IF_LARGE
 from tests.builders import csv_text, failing, put_files, ticket, tickets, updates, values, version
 from tests.compare import assert_same_rows
 from ticketmill import Lake
-from ticketmill.plans import erasure, merge
+from ticketmill.plans import erasure, merge, raw_zone
 from ticketmill.plans.erasure import erase_customers
 from ticketmill.plans.raw_zone import catalog_raw_folder, load_raw_zone
 from ticketmill.plans.steps import StepFailed
-from ticketmill.sources import snapshots
+from ticketmill.session import settings_applied
+from ticketmill.sources import object_store, snapshots
 from ticketmill.workspace import releasing_stages, stage, stage_result
 
 
@@ -111,3 +113,53 @@ def test_a_stopped_erasure_is_completed_and_names_what_it_did_not_search(lake, m
         erase_customers(lake, ["C2"])
     assert erase_customers(lake, ["C2"]).not_searched == [lake.path("parsed", "uploads")]
     assert values(lake.catalog.sql("SELECT * FROM processed_snapshot")) == ["T1"]
+
+
+def test_an_erasure_reads_back_only_rewritten_files_and_stages_no_records(lake, monkeypatch):
+    staying = [ticket(f"T{number}") for number in range(20)]
+    put_files(lake.root, {"raw/a": csv_text(*staying, ticket(customer_id="C2")), "raw/b": csv_text(*staying)})
+    listed, read, staged = [], [], []
+
+    def watch(module, name, note):
+        call = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: note(result := call(*args)) or result)
+
+    for module in (erasure, raw_zone):
+        watch(module, "list_objects", listed.append)
+    for name in ("read_zone", "read_objects"):
+        watch(erasure, name, lambda pieces: read.extend(values(pieces, "object_key")))
+    for module in (erasure, object_store):
+        watch(module, "stage", lambda result: staged.append(result.count))
+
+    assert_same_rows(erase_customers(lake, ["C2"]).files, [("raw/a", True, 1, 20, 20), ("raw/b", True, 0, 20, 20)])
+    assert (len(listed), read.count("raw/b"), max(staged)) == (2, 1, 2)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["few customers", "many customers"])
+def test_an_erasure_counts_null_ids_repeats_and_files_without_records(spark, lake, settings):
+    theirs, nameless = ticket(customer_id="C2"), ticket(None, customer_id=None)
+    # The damaged files are made up for this test.
+    files = {
+        "raw/repeats": csv_text(theirs, nameless, theirs, nameless),
+        "raw/emptied": csv_text(theirs),
+        "raw/header": csv_text(),
+        "raw/narrow": "customer_id,note\n\nC1,x\nC1,x\n,C2",
+        "raw/other": "note\nC2\nC2\n",
+        "raw/blank": "\n\n",
+        "raw/unclosed": '"customer_id\nC2\n',
+    }
+    put_files(lake.root, files)
+    with settings_applied(spark, settings):
+        erased = erase_customers(lake, ["C2", "C2", "", None])
+    searched = [("raw/repeats", 2, 2, 2), ("raw/emptied", 1, 0, 0), ("raw/header", 0, 0, 0), ("raw/narrow", 0, 3, 0)]
+    others = [("raw/other", False, 0, 2, 0), ("raw/blank", False, 0, 0, 0), ("raw/unclosed", False, 0, 0, 0)]
+    assert_same_rows(erased.files, [(key, True, *counts) for key, *counts in searched] + others)
+
+
+def test_uploads_during_an_erasure_are_counted_and_abandoned_drafts_are_named(lake, monkeypatch):
+    one, two = csv_text(ticket()), csv_text(ticket(), ticket())
+    put_files(lake.root, {"raw/a": one, "checkpoints/erasure_drafts/killed/draft": one})
+    monkeypatch.setattr(erasure, "rewrite_objects", lambda *_: put_files(lake.root, {"raw/a": two, "raw/b": one}))
+    erased = erase_customers(lake, ["C2"])
+    assert_same_rows(erased.files, [("raw/a", True, 0, 2, 2), ("raw/b", True, 0, 1, 1)])
+    assert erased.not_searched == [lake.path("checkpoints", "erasure_drafts", "killed")]

@@ -32,7 +32,8 @@ class Erasure:
     Attributes:
         files: Per raw `object_key`: whether it is `searchable`, having a `customer_id` column, its `records_removed`
             and `records_left`, and its `rows_left` in the snapshot.
-        not_searched: What other jobs keep in the lake. It may still hold the customers, and needs rebuilding.
+        not_searched: What other jobs keep in the lake, and any drafts of an erasure that was killed. It may still hold
+            the customers, and needs rebuilding or removing.
     """
 
     files: DataFrame
@@ -64,17 +65,22 @@ def erase_customers(
         with step("find records"):
             erased = stage(customers.select("customer_id", F.lit(True).alias("erased")).distinct())
             listing = list_objects(spark, lake.root, prefix)
-            removed = stage(_records_to_remove(read_zone(listing, lake.root, prefix, _searchable), erased)).rows
+            found = _records_to_remove(read_zone(listing, lake.root, prefix, _searchable), erased)
+            searched = stage(listing.join(found, "object_key", "left")).rows
         with step("rewrite files"):
-            parts = stage(_remaining_parts(listing.join(removed, "object_key", "left_semi"), lake.root, erased)).rows
+            parts = _remaining_parts(searched.where(F.col("records_removed") > 0), lake.root, erased)
             rewrite_objects(parts, ["start", "record_no"], lake.root, _DRAFTS)
         with step("load"):
-            snapshot = load_raw_zone(lake, prefix, name, rules, with_source=True, extra_columns=extra_columns).processed
-        return _report(lake, prefix, removed, snapshot)
+            after = list_objects(spark, lake.root, prefix)
+            options = {"with_source": True, "extra_columns": extra_columns, "listing": after}
+            snapshot = load_raw_zone(lake, prefix, name, rules, **options).processed
+        return _report(lake.root, after, searched, snapshot)
 
     files = stage_result(spark, erase).rows
-    stored = [lake.path(zone, table) for zone in OUTPUT_ZONES for table in paths.names_in(spark, lake.path(zone))]
-    covered = lake.path("processed", name), lake.path("quarantine", f"{name}_files"), paths.join(lake.root, _DRAFTS)
+    drafts = paths.join(lake.root, _DRAFTS)
+    folders = *map(lake.path, OUTPUT_ZONES), drafts
+    stored = [paths.join(folder, entry) for folder in folders for entry in paths.names_in(spark, folder)]
+    covered = lake.path("processed", name), lake.path("quarantine", f"{name}_files"), drafts
     return Erasure(files, [path for path in stored if path not in covered])
 
 
@@ -87,10 +93,11 @@ def _searchable(files: DataFrame) -> DataFrame:
 
 
 def _records_to_remove(pieces: DataFrame, erased: Staged) -> DataFrame:
+    """Per file that has records: how many it has, and how many of them are the customers'."""
     records, texts = split_named_records(pieces, ["customer_id"])
     named = records.select("object_key", texts["customer_id"].alias("customer_id"))
-    theirs = join_lookup(named, erased, ["customer_id"], "left_semi")
-    return theirs.groupBy("object_key").agg(F.count("*").alias("records_removed"))
+    per_file = join_lookup(named, erased, ["customer_id"], "left").groupBy("object_key")
+    return per_file.agg(F.count("*").alias("records_found"), F.count("erased").alias("records_removed"))
 
 
 def _remaining_parts(listing: DataFrame, root: str, erased: Staged) -> DataFrame:
@@ -112,14 +119,23 @@ def _remaining_parts(listing: DataFrame, root: str, erased: Staged) -> DataFrame
     return heads.unionByName(staying, allowMissingColumns=True)
 
 
-def _report(lake: Lake, prefix: str, removed: DataFrame, snapshot: DataFrame) -> DataFrame:
-    listing = list_objects(lake.spark, lake.root, prefix)
+def _report(root: str, listing: DataFrame, searched: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Count what the store holds. A file that is still as the search found it is not read a second time."""
+    version = F.struct("size", "modified")
+    earlier = searched.select("object_key", version.alias("searched"), "records_found", "records_removed")
+    untouched = (F.col("records_removed") == 0) & (version == F.col("searched"))
+    # Both sides grow with the store, and are far larger in memory than their staged files suggest.
+    known = listing.join(earlier.hint("merge"), "object_key", "left")
+    files = stage(known.withColumn("records_left", F.when(untouched, F.col("records_found")))).rows
+
+    pieces = read_objects(files.where(F.isnull("records_left")), root)
     records = F.greatest(F.size(csv_text.records(F.col("content"))) - 1, F.lit(0))
-    pieces = read_zone(listing, lake.root, prefix, lambda files: files)
     counts = (
-        listing.select("object_key", _is_searchable().alias("searchable"))
-        .join(removed, "object_key", "left")
-        .join(pieces.groupBy("object_key").agg(F.sum(records).alias("records_left")), "object_key", "left")
-        .join(snapshot.groupBy("object_key").agg(F.count("*").alias("rows_left")), "object_key", "left")
+        files.select("object_key", _is_searchable().alias("searchable"), "records_removed", "records_left")
+        .unionByName(pieces.select("object_key", records.alias("records_left")), allowMissingColumns=True)
+        .unionByName(snapshot.select("object_key", F.lit(1).alias("rows_left")), allowMissingColumns=True)
     )
-    return counts.fillna(0)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("records_removed", "records_left", "rows_left"))
+    per_file = counts.groupBy("object_key").agg(F.max("searchable").alias("searchable"), *totals)
+    # The load may have read a file that came too late for the listing.
+    return per_file.dropna(subset="searchable")

@@ -41,6 +41,7 @@ def load_raw_zone(
     rules: Rules = AS_CODED,
     with_source: bool = False,
     extra_columns: bool = False,
+    listing: DataFrame | None = None,
 ) -> Load:
     """Transform every record of the files under the prefix, and replace the flat folder behind `processed_<name>`.
 
@@ -50,11 +51,13 @@ def load_raw_zone(
     Args:
         with_source: Start each row with its file's `object_key` and whether that is `compressed`.
         extra_columns: Keep every further column that an accepted file names, as text; null for the other files.
+        listing: What `list_objects` says of the prefix, for a caller that has just asked.
     """
     refuse_own_output(prefix)
     source = SOURCE_COLUMNS if with_source else ()
     with releasing_stages():
-        listing = list_objects(lake.spark, lake.root, prefix)
+        if listing is None:
+            listing = list_objects(lake.spark, lake.root, prefix)
         named = header_names(loadable(listing)) if extra_columns else []
         extra = sorted(set(named) - {"", *source, *TICKET_COLUMNS, *FEATURE_COLUMNS})
         files = read_zone(listing, lake.root, prefix, loadable).select(*source, "content")

@@ -7,6 +7,7 @@ this spells, and any `problem` that makes it unreadable. Files are read as *piec
 """
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -30,6 +31,7 @@ TASK_BYTES = 128 << 20
 _SHARED_LEVELS = 2
 
 _ENTRY = "object_key string, size long, modified long"
+_DRAFT = "object_key string, draft string, size long"
 _BLOCK = (
     "object_key string, start long, if_outside long, if_inside long, "
     "opens boolean, stays_open boolean, can_close boolean"
@@ -128,13 +130,21 @@ def read_objects(listing: DataFrame, root: str, carry: Sequence[str] = (), piece
 def rewrite_objects(parts: DataFrame, order: Sequence[str], root: str, drafts: str) -> None:
     """Replace the content of each `object_key` with the binary `text` of its parts, packed if it is `compressed`.
 
-    A file keeps its old content until the new one is complete. `parts` must not be read from these very files.
+    No file changes until all new contents are complete. So `parts` may be read from these very files, also by a task
+    that has to run again.
 
     Args:
-        drafts: A folder below the root, outside the raw zone, in which new contents are written first.
+        drafts: A folder below the root, outside the raw zone, with room for the new contents. Each call makes a
+            subfolder there, and removes it when it ends.
     """
+    own_drafts = paths.join(drafts, uuid.uuid4().hex)
+    file_system, location = paths.locate(parts.sparkSession, paths.join(root, own_drafts))
     in_order = _spread(parts, "object_key").sortWithinPartitions("object_key", *order)
-    _in_tasks(in_order, root, partial(StoreFiles.rewrite, drafts=drafts), "object_key string").count()
+    try:
+        drafted = stage(_in_tasks(in_order, root, partial(StoreFiles.rewrite, drafts=own_drafts), _DRAFT)).rows
+        _for_each(drafted, root, StoreFiles.commit, "object_key string").write.save(format="noop", mode="overwrite")
+    finally:
+        file_system.delete(location, True)
 
 
 def _cut_between_records(listing: DataFrame, root: str, piece_bytes: int, tasks: int) -> DataFrame:

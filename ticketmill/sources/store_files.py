@@ -132,15 +132,22 @@ class StoreFiles:
                     start, pending = start + cut, pending[cut:]
 
     def rewrite(self, parts: Iterable[dict], drafts: str) -> Iterator[tuple]:
-        """Give each file the `text` of its consecutive parts. It is drafted aside, and takes the key in one step."""
+        """Draft each file anew from the `text` of its consecutive parts, and yield the row that `commit` takes."""
         self._system.create_dir(self._base + drafts)
         for (object_key, compressed), own_parts in groupby(parts, itemgetter("object_key", "compressed")):
             draft = f"{self._base}{drafts}/{uuid.uuid4().hex}"
             with self._system.open_output_stream(draft, "gzip" if compressed else None, HEAD_BYTES) as file:
                 for part in own_parts:
                     file.write(part["text"])
+            yield object_key, draft, self._system.get_file_info(draft).size
+
+    def commit(self, object_key: str, draft: str, size: int) -> Iterator[tuple]:
+        """Let a draft take the key in one step, unless an earlier attempt of the task has done so."""
+        if self._system.get_file_info(draft).is_file:
             self._system.move(draft, self._base + object_key)
-            yield (object_key,)
+        elif self._system.get_file_info(self._base + object_key).size != size:
+            raise OSError(f"the draft of {object_key} is gone; run the job again")
+        yield (object_key,)
 
     def _entries(self, folder_key: str) -> Iterator[tuple]:
         """Mounted folders are read in pages. For a remote store Arrow offers only one call for a whole folder."""
