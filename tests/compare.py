@@ -2,12 +2,13 @@
 
 import math
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.session import settings_applied
 
@@ -63,6 +64,20 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
 
 
+def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
+    """How many rows the jobs that `run` starts write to shuffles."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        run()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _naive(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+
+from tests.awkward_tables import AS_IF_LARGE
 from tests.builders import (
     csv_text,
     frame,
@@ -15,11 +18,12 @@ from tests.builders import (
     uploads,
     version,
 )
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_shuffled
 from ticketmill import transform_tickets
 from ticketmill.quality import categories, profiles, repeats, rule_effects
 from ticketmill.quality.updates import lateness_by_day, preview_merge
 from ticketmill.quality.uploads import classify_uploads, notification_delays, reconcile_load, reconcile_notifications
+from ticketmill.session import settings_applied
 
 
 def test_spellings_that_stay_split(spark):
@@ -65,6 +69,35 @@ def test_a_preview_names_what_a_merge_would_do(spark):
     assert_same_rows(found, [*expected, ("other", "changed", "status,is_resolved")])
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small batch", "large batch"])
+def test_a_preview_of_nulls_repeats_and_empty_inputs(spark, settings):
+    odd = {"status": None, "resolution_time_hours": float("nan")}
+    rows = ticket(None), ticket(""), *[ticket("odd", **odd)] * 40, ticket("split"), ticket("split", extra_col=None)
+    stored = transform_tickets(tickets(spark, *rows))
+    versions = version(1, None, 0), version(2, "", 1, channel=None), version(3, "", 0), version(4, "split", 0)
+    batch = updates(spark, *versions, *versions, version(5, "odd", 0), version(6, "odd", 0, **odd))
+    expected = [("", "changed", "channel"), ("odd", "unchanged", None), ("split", "ambiguous", None)]
+    with settings_applied(spark, settings):
+        assert_same_rows(preview_merge(stored, batch), expected)
+        assert_same_rows(preview_merge(stored.limit(0), batch), [(name, "added", None) for name, *_ in expected])
+        assert_same_rows(preview_merge(stored, batch.limit(0)), [])
+
+
+def test_a_preview_matches_ids_of_different_types(spark, as_if_large):
+    stored = transform_tickets(tickets(spark, ticket("7")))
+    numbered = stored.withColumn("ticket_id", stored.ticket_id.cast("long"))
+    batch = updates(spark, version(1, "7", 0))
+    found = preview_merge(numbered, batch.withColumn("ticket_id", batch.ticket_id.cast("int")))
+    assert_same_rows(found, [(7, "unchanged", None)])
+
+
+def test_a_preview_of_a_batch_too_large_to_broadcast_shuffles_few_stored_rows(spark, as_if_large):
+    stored = transform_tickets(tickets(spark, *(ticket(f"T{n}") for n in range(4000))))
+    batch = updates(spark, *(version(n, f"T{n}", 0) for n in range(40)))
+    expected = [(f"T{n}", "unchanged", None) for n in range(40)]
+    assert rows_shuffled(spark, lambda: assert_same_rows(preview_merge(stored, batch), expected)) < 1000
+
+
 def test_late_overtaken_and_redelivered_versions(spark):
     late, on_time = version(1, "T1", hour=0, delay_hours=5), version(2, "T1", hour=1, delay_hours=1)
     assert_same_rows(lateness_by_day(updates(spark, late, late, on_time)), [(date(2025, 7, 1), 3, 2, 1, 1, 18_000)])

snapshot_diff: shuffle only the rows that are compared

Symptom: A merge preview shuffled 181 MB for 0.06 GB of input.
Evidence: With too many updated ids to broadcast, 998,002 stored rows (142 MB) were shuffled whole to look up 108,310 ids. The newest versions were shuffled a second time, because staging them lost their partitioning.
Fix: Stage only the updated ids, and drop other stored rows at the scan with the bounded Bloom filter that merges use; the exact join still follows. The newest versions are picked before they are transformed, and keep their partitioning for the comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 352 -> 281 s, shuffle 1.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 220 -> 143 MB; at 6 GB of input CPU 973 -> 679 s, shuffle 11.31 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.87 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 364 -> 264 s, shuffle 1.86 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 219 -> 143 MB.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.text import names_where
 from ticketmill.functions.times import SECONDS_PER_HOUR
-from ticketmill.operators.joins import join_lookup
+from ticketmill.operators.joins import can_broadcast, join_lookup, with_may_match
 from ticketmill.operators.transform import transform_tickets
-from ticketmill.operators.versions import newest_versions
+from ticketmill.operators.versions import identified, newest_versions
 from ticketmill.operators.windows import min_after, split_window
 from ticketmill.schema import VERSION_ORDER
 from ticketmill.workspace import stage
@@ -20,8 +20,14 @@ def preview_merge(processed: DataFrame, updates: DataFrame) -> DataFrame:
     table holds differing rows under that id.
     """
     row = F.struct(*processed.columns)
-    newest = stage(newest_versions(transform_tickets(updates)).select(*processed.columns)).rows
-    concerned = join_lookup(processed, newest.select("ticket_id"), ["ticket_id"], "left_semi")
+    # Only the ids are staged, so that the shuffle which finds the newest versions also serves the join below.
+    newest = transform_tickets(newest_versions(updates))
+    ids = stage(identified(updates).select("ticket_id").distinct())
+    candidates = processed
+    # Equal ids of different types have different hashes, so a Bloom filter would miss them.
+    if not can_broadcast(ids) and ids.rows.dtypes == processed.select("ticket_id").dtypes:
+        candidates = with_may_match(processed, ids, ["ticket_id"]).where("may_match")
+    concerned = join_lookup(candidates, ids, ["ticket_id"], "left_semi")
     stored = concerned.groupBy("ticket_id").agg(F.min(row).alias("old"), (F.min(row) != F.max(row)).alias("ambiguous"))
 
     old, new = F.col("old"), F.col("new")
