@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import csv_text, failing, put_files, ticket, tickets, updates, values, version
-from tests.compare import assert_same_rows, final_plan
+from tests.compare import assert_same_rows, final_plan, rows_shuffled
 from ticketmill import Lake, transform_tickets
 from ticketmill.plans import merge
 from ticketmill.plans.adhoc import BREACH_LIST_SQL, run_sql
 from ticketmill.plans.publish import attach, attach_all, publish, run_gated_publish
+from ticketmill.plans.queries import region_partitioned_publish
 from ticketmill.plans.steps import StepFailed
 from ticketmill.reports.queries import region_daily_volume
 from ticketmill.sources.catalog import Catalog
-from ticketmill.sources.sinks import write_parquet, write_partitioned
+from ticketmill.sources.sinks import large_folders, write_parquet, write_partitioned
 
 
 def published(lake):
@@ -145,6 +146,28 @@ def test_every_region_survives_its_folder(spark, lake):
     assert_same_rows(write_partitioned(rows, lake.path("results", "plain")).fillna("", ["region"]), rows)
 
 
+def test_only_small_regions_are_shuffled_and_each_gets_one_file(spark, tmp_path):
+    regions = ["eu", None, "apac"] * 300 + [f"rare{number}" for number in range(12)] * 4
+    raw = tickets(spark, *(ticket(region=region) for region in regions))
+    raw.repartition(4).write.parquet(str(tmp_path / "tickets.parquet"))
+    tables = []
+    assert rows_shuffled(spark, lambda: tables.append(region_partitioned_publish(spark, str(tmp_path)))) < 200
+    assert_same_rows(tables[0], transform_tickets(raw))
+    assert tables[0].where("region LIKE 'Rare%'").select(F.input_file_name()).distinct().count() == 12
+
+
+@pytest.mark.parametrize("large", [["", None, "日" * 90, "a/b=%41"], [" ", "007"]], ids=["escaped", "plain"])
+def test_odd_regions_and_repeated_rows_survive_in_large_and_small_folders(spark, lake, large):
+    rows = in_regions(spark, "", None, "日" * 90, "a/b=%41", " ", "007", *large * 40).replace("Unknown", None, "region")
+    assert_same_rows(publish(lake, "tickets", rows, "region", rereadable=True), rows.fillna("", ["region"]))
+    assert_same_rows(publish(lake, "tickets", rows.limit(0), "region", rereadable=True), [])
+
+
+def test_only_a_few_folders_count_as_large(spark):
+    assert spark.range(20).where(large_folders(spark.range(20), ["id"])).count() == 4
+    assert large_folders(spark.range(100), ["id"]) is None
+
+
 def test_a_query_for_one_region_opens_no_other_folder(spark, lake):
     publish(lake, "tickets", in_regions(spark, "eu", "apac", "long" * 99), partition_by="region")
     for folder in ("region=Apac", "region=~long-*"):

region_partitioned_publish: shuffle only the small regions

Symptom: Publishing by region shuffled 137 MB for 0.05 GB of input.
Evidence: The plan's one exchange regrouped all 1,000,000 rows to keep files few, although four regions hold 88% of them and fill a file in any task.
Fix: For rows that are cheap to read again, publish counts the regions and writes up to four large ones straight from the scan, unsorted and with small page buffers. The other regions are grouped as before.
Effect: at 1 GB of input CPU 306 -> 321 s, shuffle 1.35 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.57 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 252 -> 34 MB; at 6 GB of input CPU 1162 -> 1211 s, shuffle 8.12 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 3.40 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 403 -> 34 MB; with hot keys, at 1 GB of input CPU 311 -> 340 s, shuffle 1.35 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.56 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 252 -> 34 MB.

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from ticketmill.lake import Lake
 from ticketmill.operators.transform import transform_tickets
 from ticketmill.plans.steps import step
+from ticketmill.session import settings_applied
 from ticketmill.sources import paths
 from ticketmill.sources.csv_files import QUOTED_TEXT, header_schema, read_export
-from ticketmill.sources.sinks import group_for_folders
+from ticketmill.sources.sinks import LARGE_FOLDER_WRITES, group_for_folders, large_folders
 from ticketmill.workspace import releasing_stages
 
 # What Spark leaves in a plain folder after a finished batch write, and in the folder of a stream.
@@ -28,6 +29,7 @@ def publish(
     partition_by: str | None = None,
     run_id: str | None = None,
     check: Callable[[DataFrame], None] | None = None,
+    rereadable: bool = False,
 ) -> DataFrame:
     """Write `rows` as a new snapshot, point `processed_<name>` at it, and return the rows through it.
 
@@ -35,6 +37,8 @@ def publish(
         partition_by: A column without nulls that gets one folder per value.
         run_id: Names the input. A restart under the same id doesn't write again what is complete.
         check: Inspects the written rows, and stops the publication by raising.
+        rereadable: `rows` are cheap to read again and always the same, like a projection of Parquet files. Then the
+            large folders are written straight from the scan, and only the rows of the others are shuffled.
 
     Raises:
         StepFailed: naming `write` or `catalog output`. Readers are still on the previous snapshot.
@@ -42,8 +46,9 @@ def publish(
     table = lake.table(name)
     with step("write"):
         if run_id is None or not table.has_label(run_id):
-            grouped = group_for_folders(rows, [partition_by]) if partition_by else rows
-            table.replace(grouped, partition_by, run_id, check)
+            grouped, settings = _for_folders(rows, partition_by, rereadable) if partition_by else (rows, {})
+            with settings_applied(lake.spark, settings):
+                table.replace(grouped, partition_by, run_id, check)
     with step("catalog output"):
         return attach(lake, name)
 
@@ -122,6 +127,14 @@ def run_gated_publish(
     return publish(lake, name, processed, partition_by, run_id)
 
 
+def _for_folders(rows: DataFrame, by: str, rereadable: bool) -> tuple[DataFrame, dict[str, str]]:
+    """The rows, arranged so that small folders get few files, and the settings under which to write them."""
+    is_large = large_folders(rows, [by]) if rereadable else None
+    if is_large is None:
+        return group_for_folders(rows, [by]), {}
+    return rows.where(is_large).union(group_for_folders(rows.where(~is_large), [by])), LARGE_FOLDER_WRITES
+
+
 def _catalog_standard_csv(lake: Lake, name: str, source: str, run_id: str | None) -> DataFrame:
     parsed = lake.table(name, "parsed")
     if run_id is None or not parsed.has_label(run_id):

@@ -70,7 +70,9 @@ def catalog_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_partitioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed tickets, published with one folder per region so that regional queries read less."""
-    return publish(Lake.scratch(spark), "tickets", read_processed(spark, data_dir), partition_by="region")
+    return publish(
+        Lake.scratch(spark), "tickets", read_processed(spark, data_dir), partition_by="region", rereadable=True
+    )
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,20 @@ _CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Only so many folders count as large, since every open file takes memory, and only from this part of the rows.
+_MOST_LARGE_FOLDERS = 4
+_LARGE_PART = 0.02
+
+# Lets a task write to all large folders at once.
+LARGE_FOLDER_WRITES = {
+    # Spark sorts a task's remaining rows as soon as this many files are open.
+    "spark.sql.maxConcurrentOutputFileWriters": str(_MOST_LARGE_FOLDERS + 1),
+    # Each open file holds a page and a dictionary of every column, outside the memory that Spark can spill.
+    "parquet.page.row.count.limit": "5000",
+    "parquet.page.size": str(64 << 10),
+    "parquet.dictionary.page.size": str(64 << 10),
+}
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder with flat Parquet files.
@@ -40,6 +54,19 @@ def group_for_folders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *by)
 
 
+def large_folders(rows: DataFrame, by: Sequence[str]) -> Column | None:
+    """A condition, never null, for the few folders so large that any task can fill a file; None if there are none.
+
+    Their rows need no `group_for_folders`, and under `LARGE_FOLDER_WRITES` no sorting either.
+    """
+    folder = F.xxhash64(*by)
+    sizes = rows.select(folder.alias("folder")).rollup("folder").count()
+    largest = dict(sizes.orderBy(F.desc("count"), "folder").limit(_MOST_LARGE_FOLDERS + 1).collect())
+    total = largest.pop(None, 0)
+    large = [key for key, count in largest.items() if count >= _LARGE_PART * total]
+    return folder.isin(large) if large else None
+
+
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str] = ("region",)) -> DataFrame:
     """Replace the folder with one subfolder per value of `by`. Spark reads an empty value back as null."""
     _refuse_foreign_files(rows.sparkSession, path)
